@@ -1,0 +1,47 @@
+"""Working space that every executor can reach and that outlives the loss of one."""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripledger.errors import LoadError
+from tripledger.sources.storage import Location
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, where tasks share one machine and one JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder that the cluster names in ``spark.checkpoint.dir``. Only local mode can do without."""
+    context = spark.sparkContext
+    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not runs_in_one_process(spark):
+            raise LoadError(f"set {_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tripledger-"))
+        folder = context.getCheckpointDir()
+    return Location(spark, folder)
+
+
+def scratch_folder(spark: SparkSession) -> Location:
+    """A new, empty folder inside the shared folder, which lasts as long as the application."""
+    folder = shared_folder(spark) / f"tripledger-{uuid.uuid4().hex}"
+    folder.make_temporary_folder()
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """The same rows, computed once and read from a table in the shared folder from then on.
+
+    This fixes a random sample and cuts the lineage of a loop. Unlike a cache it survives lost executors,
+    and unlike ``checkpoint()`` it tells Spark the table's true size when a join is planned.
+    """
+    table = scratch_folder(rows.sparkSession) / "rows"
+    rows.write.parquet(str(table))
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.literal)

@@ -1,0 +1,78 @@
+"""Files and folders on any file system that Spark can reach. Only names pass through here, never rows."""
+
+from __future__ import annotations
+
+import re
+from os import PathLike
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """The place of a file or folder, which need not exist."""
+
+    def __init__(self, spark: SparkSession, path: Folder):
+        self.spark = spark
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._path_class(str(path))
+        self._file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._file_system.makeQualified(given)
+        self._text = self._path.toString().rstrip("/")
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self}/{name}")
+
+    @property
+    def literal(self) -> str:
+        """The path for Spark's readers, which would take brackets, braces and stars in it for a pattern."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self._text)
+
+    def exists(self) -> bool:
+        """False only if the file system confirms that nothing is there; other failures raise."""
+        return self._file_system.exists(self._path)
+
+    def is_file(self) -> bool:
+        """Whether a plain file is there."""
+        return self._file_system.isFile(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries; none if the folder is absent."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
+
+    def holds(self, pattern: str) -> bool:
+        """Whether anything in the folder matches the glob pattern."""
+        return bool(self._file_system.globStatus(self._path_class(f"{self.literal}/{pattern}")))
+
+    def make_folder(self) -> None:
+        """Create the folder and any missing parents."""
+        if not self._file_system.mkdirs(self._path):
+            raise OSError(f"cannot create {self}")
+
+    def touch(self) -> None:
+        """Create an empty file. Fails if one is there already."""
+        self._file_system.create(self._path, False).close()
+
+    def move_to(self, destination: Location) -> None:
+        """Rename to a destination that must be free, creating its parent if needed."""
+        if destination.exists():
+            raise FileExistsError(f"cannot move {self}: {destination} exists")
+        parent = destination._path.getParent()
+        if not self._file_system.exists(parent):
+            self._file_system.mkdirs(parent)
+        if not self._file_system.rename(self._path, destination._path):
+            raise OSError(f"cannot move {self} to {destination}")
+
+    def make_temporary_folder(self) -> None:
+        """Create a folder that must be new, and have it removed when this application ends."""
+        if self.exists():
+            raise FileExistsError(f"{self} exists")
+        self.make_folder()
+        self._file_system.deleteOnExit(self._path)
+
+
+Folder = str | PathLike | Location
