@@ -31,8 +31,8 @@ NUMBERS = (
 )
 INTEGERS = (None, 0, -1, 9_999_999_999, 10_000_000_000, -10_000_000_000, 2**63 - 1, 2**63 - 2, -(2**63))
 FLAGS = (
-    *(None, "", " ", " N", "N ", "y", "Ｎ", "🚕", "é", "N,N", '"', '""', "\\", 'a\\"b', "a,\\", "#", "\0"),
-    *("\n", "a\r\nb", " ", "x" * 5000),
+    *(None, "", " ", " N", "N ", "y", "Ｎ", "🚕", "e\u0301", "N,N", '"', '""', "\\", 'a\\"b', "a,\\", "#", "\0"),
+    *("\n", "a\r\nb", "\u2028", "x" * 5000),
 )
 
 _TEXT, _TIME = StringType(), TimestampNTZType()

@@ -4,7 +4,9 @@ import math
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -77,6 +79,22 @@ def files_in(folder):
     return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
 
 
+class Stopped(Exception):
+    """Stands for the sudden end of a job."""
+
+
+def stop_at_call(owner, method, number):
+    """Let a method work ``number`` times, and raise ``Stopped`` in place of the next call."""
+    original, calls = getattr(owner, method), count()
+
+    def counted(*args, **kwargs):
+        if next(calls) == number:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    return mock.patch.object(owner, method, counted)
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change settings of the session for a while."""

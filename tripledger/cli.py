@@ -1,0 +1,250 @@
+"""The command line. Each command runs one job and prints what it reports as a line of JSON."""
+
+import argparse
+import dataclasses
+import importlib
+import inspect
+import json
+import logging
+import pkgutil
+import sys
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripledger import queries, trips
+from tripledger.errors import LoadError
+from tripledger.plans import daily_totals, database_load, file_load, lake_load, maintenance, quarantine, transfer
+from tripledger.plans.merge_mode import MergeMode
+from tripledger.session import build_session
+from tripledger.sources.database import Connection
+from tripledger.sources.monthly import MonthlyFiles, current_month
+from tripledger.sources.trip_targets import trip_table
+from tripledger.streaming import hourly_totals, loads, reversals
+from tripledger.streaming.runner import Feed
+
+_OPTIONS = {
+    "input": {"required": True, "help": "the folder of the monthly files"},
+    "target": {"required": True, "help": "the folder of the stored trips"},
+    "output": {"required": True, "help": "the folder for the result"},
+    "quarantine": {"required": True, "help": "the folder for what is set aside"},
+    "month": {"help": "yyyy-MM; by default the current month"},
+    "first": {"required": True, "help": "the first month, as yyyy-MM"},
+    "last": {"required": True, "help": "the last month, as yyyy-MM"},
+    "mode": {"type": MergeMode, "choices": list(MergeMode), "default": MergeMode.UPSERT, "help": "how to merge"},
+    "single-file": {"action": "store_true", "help": "write exactly one CSV file"},
+    "row-cap": {"type": int, "help": "load only this many rows, as a trial"},
+    "sample": {"type": float, "help": "load only this random fraction of the rows, as a trial"},
+    "load-time": {"type": datetime.fromisoformat, "help": "the stamp for create_ts; by default now, in UTC"},
+    "keep-stamps": {"action": "store_true", "help": "stamp only the incoming rows"},
+    "fingerprints": {"action": "store_true", "help": "hash keys as a rekeyed table has them"},
+    "replace": {"action": "store_true", "help": "overwrite a table that already has rows"},
+    "url": {"required": True, "help": "the database's JDBC URL"},
+    "table": {"default": Connection.table, "help": "the table's name"},
+    "properties": {"type": Path, "help": "a JSON file with the user, password and other JDBC options"},
+    "parallelism": {"type": int, "default": Connection.parallelism, "help": "connections used at once"},
+    "journal": {"help": "a lasting folder for the table's journal"},
+    "checkpoint": {"required": True, "help": "a lasting folder for the stream's progress"},
+    "interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
+    "fares": {"required": True, "help": "the folder in which all fares are remembered"},
+    "name": {"required": True, "help": "the query's name"},
+    "data": {"required": True, "help": "the folder with one Parquet table per name"},
+    "save-to": {"help": "publish the result as a Parquet folder instead of showing its first rows"},
+}
+_DATABASE = ("url", "table", "properties", "parallelism", "journal")
+_RULES = ("mode", "load-time", "keep-stamps", "fingerprints")
+_FEED = ("input", "checkpoint", "interval")
+
+Command = Callable[[SparkSession, Namespace], object]
+_COMMANDS: dict[Command, Sequence[str]] = {}
+
+
+def _command(*options: str) -> Callable[[Command], Command]:
+    def register(function: Command) -> Command:
+        _COMMANDS[function] = options
+        return function
+
+    return register
+
+
+@_command("input", "month", "sample", *_DATABASE, *_RULES)
+def load_database(spark: SparkSession, args: Namespace) -> object:
+    """Merge one month's file into the database table."""
+    return database_load.load_month_to_database(
+        spark, args.input, _connection(args), args.month, rules=_rules(args), sample_fraction=args.sample
+    )
+
+
+@_command("input", *_DATABASE, *_RULES)
+def catch_up_database(spark: SparkSession, args: Namespace) -> object:
+    """Merge all monthly files into the database table with one overwrite."""
+    return database_load.catch_up_database(spark, args.input, _connection(args), rules=_rules(args))
+
+
+@_command("input", "target", "month", "mode", "single-file", "row-cap")
+def load_files(spark: SparkSession, args: Namespace) -> object:
+    """Merge one month's file into a folder of CSV files."""
+    return file_load.load_month_to_files(
+        spark, args.input, args.target, args.month, mode=args.mode, single_file=args.single_file, row_cap=args.row_cap
+    )
+
+
+@_command("input", "target", "first", "last")
+def load_period(spark: SparkSession, args: Namespace) -> object:
+    """Upsert each month of a period into the partitioned target."""
+    return [run._asdict() for run in lake_load.load_period(spark, args.input, args.target, args.first, args.last)]
+
+
+@_command("input", "target", "output", "month")
+def load_with_totals(spark: SparkSession, args: Namespace) -> object:
+    """Upsert one month into the partitioned target and refresh the daily totals."""
+    month = args.month or current_month()
+    return daily_totals.load_month_with_totals(spark, args.input, args.target, args.output, month)
+
+
+@_command("input", "target")
+def backfill(spark: SparkSession, args: Namespace) -> object:
+    """Upsert all monthly files into the partitioned target at once."""
+    return lake_load.backfill(spark, args.input, args.target)
+
+
+@_command("input", "output")
+def merge_editions(spark: SparkSession, args: Namespace) -> object:
+    """Rebuild a snapshot from first deliveries and republished files."""
+    return lake_load.merge_editions(spark, args.input, args.output)
+
+
+@_command("input", "output", "quarantine")
+def validate(spark: SparkSession, args: Namespace) -> object:
+    """Divide the rows of the monthly files into accepted and quarantined ones."""
+    batches = MonthlyFiles(spark, args.input).read_all(trips.EDITION_SCHEMA)
+    verdicts = [] if batches is None else quarantine.validate_batches(batches, args.output, args.quarantine)
+    return [verdict._asdict() for verdict in verdicts]
+
+
+@_command("target", "quarantine")
+def damaged_lines(spark: SparkSession, args: Namespace) -> object:
+    """Copy the damaged lines of a CSV target to a quarantine folder."""
+    return {"damaged_lines": quarantine.quarantine_damaged_lines(spark, args.target, args.quarantine)}
+
+
+@_command("target", "load-time", "replace", *_DATABASE)
+def migrate(spark: SparkSession, args: Namespace) -> object:
+    """Copy a CSV target into a new database table."""
+    connection = _connection(args)
+    return transfer.migrate_to_database(spark, args.target, connection, load_time=args.load_time, replace=args.replace)
+
+
+@_command("output", "single-file", *_DATABASE)
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Publish the database table as CSV files."""
+    transfer.export_to_csv(spark, _connection(args), args.output, single_file=args.single_file)
+
+
+@_command(*_DATABASE)
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Remove multiplied rows from the database table."""
+    maintenance.remove_copies(trip_table(spark, _connection(args)))
+
+
+@_command(*_DATABASE)
+def rekey(spark: SparkSession, args: Namespace) -> None:
+    """Replace the database table's 32-bit key hashes with fingerprints."""
+    maintenance.rekey(trip_table(spark, _connection(args)))
+
+
+@_command(*_DATABASE)
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Finish an interrupted overwrite of the database table without loading anything."""
+    trip_table(spark, _connection(args)).recover()
+
+
+@_command("target", *_FEED)
+def stream_upsert(spark: SparkSession, args: Namespace) -> None:
+    """Upsert files into the partitioned target as they arrive."""
+    loads.start_upsert(spark, _feed(args), args.target).awaitTermination()
+
+
+@_command("target", "output", *_FEED)
+def stream_new_trips(spark: SparkSession, args: Namespace) -> None:
+    """Append the arriving rows whose key a Parquet target lacks."""
+    loads.start_append_new(spark, _feed(args), spark.read.parquet(args.target), args.output).awaitTermination()
+
+
+@_command("output", *_FEED)
+def stream_hourly_totals(spark: SparkSession, args: Namespace) -> None:
+    """Keep totals per pickup hour and zone as files arrive."""
+    hourly_totals.start_hourly_totals(spark, _feed(args), args.output).awaitTermination()
+
+
+@_command("output", "fares", *_FEED)
+def stream_reversals(spark: SparkSession, args: Namespace) -> None:
+    """Pair reversals with their fares as files arrive."""
+    reversals.start_reversal_matching(spark, _feed(args), args.output, args.fares).awaitTermination()
+
+
+@_command("name", "data", "save-to")
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a query of tripledger.queries over a data folder."""
+    known = _queries()
+    if args.name not in known:
+        raise LoadError(f"there is no query {args.name!r}; choose from {', '.join(sorted(known))}")
+    result = known[args.name](spark, args.data)
+    if args.save_to:
+        quarantine.set_aside(result, args.save_to)
+    else:
+        result.show()
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return the exit status."""
+    args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tripledger").setLevel(logging.INFO)
+    try:
+        report = args.command(spark or build_session(f"tripledger {args.command.__name__}"), args)
+    except LoadError as error:
+        print(f"tripledger: {error}", file=sys.stderr)
+        return 1
+    if report is not None:
+        print(json.dumps(report, default=dataclasses.asdict))
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tripledger", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for function, options in _COMMANDS.items():
+        name = function.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        command.set_defaults(command=function)
+        for option in options:
+            command.add_argument(f"--{option}", **_OPTIONS[option])
+    return parser
+
+
+def _connection(args: Namespace) -> Connection:
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    texts = {name: str(value) for name, value in properties.items()}
+    return Connection(args.url, args.table, texts, args.parallelism, args.journal)
+
+
+def _rules(args: Namespace) -> database_load.MergeRules:
+    return database_load.MergeRules(args.mode, args.load_time, not args.keep_stamps, args.fingerprints)
+
+
+def _feed(args: Namespace) -> Feed:
+    return Feed(args.input, args.checkpoint, args.interval)
+
+
+def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    modules = (importlib.import_module(f"{queries.__name__}.{each.name}") for each in pkgutil.iter_modules(queries.__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -1,12 +1,10 @@
 """Declared column types: a Spark type plus a limit on an integer's digits or a text's characters."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralType, StringType, StructField
 
-from tripledger.functions.columns import column
+from tripledger.functions.columns import column, quoted
 
 _SIZE = "size"
 
@@ -21,37 +19,33 @@ def declared_size(field: StructField) -> int | None:
     return field.metadata.get(_SIZE)
 
 
-def exceeds(field: StructField) -> Column:
-    """True where the column of the field's name has a value that the field cannot hold; never null.
+def exceeds(field: StructField, source_type: DataType) -> Column | None:
+    """True where the column of the field's name has a value that the field cannot hold, else false.
 
-    Numbers are compared with the first value that would round up to one digit too many. That is much
-    cheaper than converting them, and also catches NaN and the infinities.
+    None if the field holds every value of ``source_type``. Numbers are compared with the first value that
+    would gain a digit too many, which is much cheaper than converting them and also catches NaN.
     """
-    value, size = column(field.name), declared_size(field)
-    if isinstance(field.dataType, DecimalType):
-        fits = _within(value, field.dataType.precision - field.dataType.scale, field.dataType.scale)
+    name, size, declared = quoted(field.name), declared_size(field), field.dataType
+    if isinstance(declared, DecimalType) and declared != source_type:
+        limit = f"{'9' * (declared.precision - declared.scale)}.{'9' * declared.scale}5"
     elif size is None:
-        return F.lit(False)
-    elif isinstance(field.dataType, StringType):
-        fits = F.length(value) <= size
+        return None
+    elif isinstance(declared, StringType):
+        return F.expr(f"(length({name}) > {size}) IS TRUE")
     else:
-        fits = _within(value, size, 0)
-    return fits.eqNullSafe(False)
+        limit = f"{'9' * size}.5"
+    return F.expr(f"({name} <= -{limit} OR {name} >= {limit}) IS TRUE")
 
 
 def to_declared(field: StructField, source_type: DataType) -> Column:
-    """The column of the field's name in the field's type; null where it exceeds the field or is empty text.
+    """The column of the field's name in the field's type, for values that do not exceed it.
 
-    Halves go away from zero, judged by a number's shortest decimal form: 1.005 becomes 1.01.
+    Empty text becomes null. Halves go away from zero, judged by a number's shortest decimal form: 1.005
+    becomes 1.01.
     """
     value = column(field.name)
     if isinstance(field.dataType, StringType):
-        value = F.nullif(value.cast("string"), F.lit(""))
-    elif isinstance(field.dataType, IntegralType) and isinstance(source_type, FractionalType):
+        return F.nullif(value.cast("string"), F.lit(""))
+    if isinstance(field.dataType, IntegralType) and isinstance(source_type, FractionalType):
         value = F.round(value)
-    return F.when(~exceeds(field), value.cast(field.dataType))
-
-
-def _within(number: Column, whole_digits: int, decimals: int) -> Column:
-    limit = f"{'9' * whole_digits}.{'9' * decimals}5"
-    return (number > Decimal(f"-{limit}")) & (number < Decimal(limit))
+    return value if source_type == field.dataType else value.try_cast(field.dataType)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StructField, StructType
 
 from tripledger.errors import SchemaMismatch
-from tripledger.functions.columns import column, columns, count_true
-from tripledger.functions.declared import exceeds, to_declared
+from tripledger.functions.columns import any_of, column, columns, count_true
+from tripledger.functions.declared import declared_size, exceeds, to_declared
 
 
 def match_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -36,23 +36,52 @@ def cast_columns(rows: DataFrame, schema: StructType, keep: Sequence[str] = ())
     Nothing is made null or cut off: a fraction bound for an integer column fails the job.
     """
     matched = match_columns(rows, [*schema.names, *keep])
-    found = {field.name: field.dataType for field in matched.schema}
-    casts = {field.name: _cast(field, found[field.name]) for field in schema if found[field.name] != field.dataType}
+    found = _types(matched)
+    casts = {each.name: _cast(each, found[each.name]) for each in schema if found[each.name] != each.dataType}
     return matched.withColumns(casts) if casts else matched
 
 
-def conform(
-    rows: DataFrame, schema: StructType, keep: Sequence[str] = (), count_column: str | None = None
-) -> DataFrame:
+def conform(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns as they are, then the schema's columns in their declared types.
 
-    A value that its column cannot hold becomes null. ``count_column`` names a last column that counts them.
+    A value that its column cannot hold becomes null, and a last column counts these ``lost_values``.
     """
     matched = match_columns(rows, [*keep, *schema.names])
-    converted = [to_declared(field, matched.schema[field.name].dataType).alias(field.name) for field in schema]
-    if count_column:
-        converted.append(count_true(map(exceeds, schema)).alias(count_column))
-    return matched.select(*columns(keep), *converted)
+    excesses, converted = excess_conditions(matched, schema), _conversions(matched, schema)
+    # A cast makes null of what overflows a type, but knows nothing of a declared size.
+    for field in filter(declared_size, schema):
+        converted[field.name] = F.when(~excesses[field.name], converted[field.name])
+    return matched.withColumns({**converted, "lost_values": count_true(excesses.values())})
+
+
+def fit_rows(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows that lose no value in the schema's declared types, in those types, then the ``keep`` columns."""
+    matched = match_columns(rows, [*schema.names, *keep])
+    unfit = any_of(excess_conditions(matched, schema).values())
+    return matched.where(~unfit).withColumns(_conversions(matched, schema))
+
+
+def count_unfit(rows: DataFrame, schema: StructType) -> tuple[int, int]:
+    """The number of rows, and how many of them ``fit_rows`` leaves out."""
+    matched = match_columns(rows, schema.names)
+    unfit = any_of(excess_conditions(matched, schema).values())
+    return tuple(matched.agg(F.count("*"), F.count_if(unfit)).first())
+
+
+def excess_conditions(rows: DataFrame, schema: StructType) -> dict[str, Column]:
+    """For each column that may have a value too large for its declared field, the condition that it has."""
+    found = _types(rows)
+    conditions = {field.name: exceeds(field, found[field.name]) for field in schema}
+    return {name: condition for name, condition in conditions.items() if condition is not None}
+
+
+def _conversions(rows: DataFrame, schema: StructType) -> dict[str, Column]:
+    found = _types(rows)
+    return {field.name: to_declared(field, found[field.name]) for field in schema}
+
+
+def _types(rows: DataFrame) -> dict[str, DataType]:
+    return {field.name: field.dataType for field in rows.schema}
 
 
 def _cast(field: StructField, source_type: DataType) -> Column:

@@ -26,7 +26,6 @@ def daily_totals_table(spark: SparkSession, folder: Folder) -> PartitionedFolder
 def build_daily_totals(spark: SparkSession, target_folder: Folder, totals_folder: Folder) -> None:
     """Compute the daily totals per pickup zone from the whole partitioned target."""
     totals = daily_totals_table(spark, totals_folder)
-    totals.recover()
     totals.publish(daily_zone_totals(trip_lake(spark, target_folder).read_partitions()), label="build")
 
 

@@ -93,7 +93,7 @@ def backfill(spark: SparkSession, input_folder: Folder, target_folder: Folder) -
     file that reaches back to it.
     """
     job = f"backfill from {input_folder} into {target_folder}"
-    batches = MonthlyFiles(spark, input_folder).read_all(lambda file: cast_columns(file, trips.COMMON_SCHEMA))
+    batches = MonthlyFiles(spark, input_folder).read_all(trips.COMMON_SCHEMA)
     if batches is None:
         return LoadReport(Status.SKIPPED).logged(job)
     lake = trip_lake(spark, target_folder)
@@ -113,12 +113,10 @@ def merge_editions(spark: SparkSession, input_folder: Folder, target_folder: Fol
     correction that came with March. A trip that an edition no longer lists keeps its earlier rows.
     """
     job = f"merge of the editions in {input_folder} into {target_folder}"
-    files = MonthlyFiles(spark, input_folder)
-    deliveries = files.read_all(lambda file: cast_columns(file, trips.EDITION_SCHEMA), editions=True)
+    deliveries = MonthlyFiles(spark, input_folder).read_all(trips.EDITION_SCHEMA, editions=True)
     if deliveries is None:
         return LoadReport(Status.SKIPPED).logged(job)
     snapshot = ParquetFolder(spark, target_folder)
-    snapshot.recover()
     report = LoadReport(Status.LOADED, first_load=not snapshot.exists(), batch_rows=deliveries.count())
     snapshot.publish(latest_versions(deliveries, trips.KEY, [trips.BATCH_MONTH, trips.RECEIVED_AT]))
     return report.logged(job)

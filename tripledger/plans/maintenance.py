@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger import trips
+from tripledger.errors import TargetError
 from tripledger.functions.keys import key_fingerprint, key_hash
 from tripledger.operators.keyed import group_by
 from tripledger.reports.zones import apply_zone_updates
@@ -18,8 +19,7 @@ def remove_copies(target: Target) -> None:
     Rows must agree in every trip column, so a fare and its reversal both stay. The row that stays gets a
     fresh key hash and the latest stamp of its copies; a Parquet snapshot also records their number.
     """
-    target.recover()
-    distinct = group_by(target.read_existing(), trips.COLUMNS).agg(
+    distinct = group_by(_stored_rows(target), trips.COLUMNS).agg(
         F.max(trips.CREATE_TS).alias(trips.CREATE_TS), F.count("*").alias("copies")
     )
     fresh_hash = key_hash(trips.KEY).cast("string").alias(trips.KEY_HASH)
@@ -28,12 +28,16 @@ def remove_copies(target: Target) -> None:
 
 def rekey(target: Target) -> None:
     """Replace the 32-bit key hash with a fingerprint, in the database table or a Parquet snapshot of it."""
-    target.recover()
-    target.publish(target.read_existing().withColumn(trips.KEY_HASH, key_fingerprint(trips.KEY)), label="rekey")
+    target.publish(_stored_rows(target).withColumn(trips.KEY_HASH, key_fingerprint(trips.KEY)), label="rekey")
 
 
 def update_zones(spark: SparkSession, zones: DataFrame, updates: DataFrame, output_folder: Folder) -> None:
     """Publish the zone lookup with its corrections applied."""
-    lookup = ParquetFolder(spark, output_folder)
-    lookup.recover()
-    lookup.publish(apply_zone_updates(zones, updates))
+    ParquetFolder(spark, output_folder).publish(apply_zone_updates(zones, updates))
+
+
+def _stored_rows(target: Target) -> DataFrame:
+    rows = target.read_for_update()
+    if rows is None:
+        raise TargetError(f"{target} does not exist")
+    return rows

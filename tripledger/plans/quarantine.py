@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tripledger import trips
 from tripledger.functions.columns import any_of
-from tripledger.functions.declared import exceeds
 from tripledger.operators import merge
+from tripledger.operators.conform import excess_conditions
 from tripledger.sources.folders import ParquetFolder
 from tripledger.sources.storage import Folder
 from tripledger.sources.trip_targets import trip_files
@@ -26,19 +26,21 @@ class Verdict(NamedTuple):
     quarantined_rows: int
 
 
-def failed_checks() -> Column:
+def failed_checks(rows: DataFrame) -> Column:
     """The checks that a trip row fails, separated by commas; empty text if it passes them all."""
+    excesses = excess_conditions(rows, trips.DECLARED_SCHEMA)
+    long_flag = excesses.pop(trips.FLAG)
     checks = {
         "null_key": any_of(map(F.isnull, trips.KEY)),
-        "bad_number": any_of(exceeds(field) for field in trips.DECLARED_SCHEMA if field.name != trips.FLAG),
-        "long_flag": exceeds(trips.DECLARED_SCHEMA[trips.FLAG]),
+        "bad_number": any_of(excesses.values()),
+        "long_flag": long_flag,
     }
     return F.concat_ws(",", *(F.when(failed, name) for name, failed in checks.items()))
 
 
 def validate_batches(batches: DataFrame, accepted_folder: Folder, quarantine_folder: Folder) -> list[Verdict]:
     """Divide the rows of monthly files into those fit for the database and those that fail, with reasons."""
-    checked = batches.withColumn("reasons", failed_checks())
+    checked = batches.withColumn("reasons", failed_checks(batches))
     passed = F.col("reasons") == ""
     accepted = _count_per_month(set_aside(checked.where(passed).drop("reasons"), accepted_folder))
     quarantined = _count_per_month(set_aside(checked.where(~passed), quarantine_folder))
@@ -72,7 +74,6 @@ def quarantine_damaged_lines(spark: SparkSession, csv_folder: Folder, quarantine
 def set_aside(rows: DataFrame, folder: Folder) -> DataFrame:
     """Publish the rows as a Parquet folder, in place of those of an earlier run, and read them back."""
     destination = ParquetFolder(rows.sparkSession, folder)
-    destination.recover()
     destination.publish(rows)
     return destination.read_existing()
 

@@ -33,7 +33,7 @@ SELECT batch_month, {sql.KEY}, {sql.KEY_TEXT} AS key_text, key_hash FROM {sql.ha
 def conform_to_target_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The republished files in the database's column order and types, with the values that each row lost."""
     reissues = Tables(spark, data_dir).trip_reissues
-    return conform(reissues, trips.DECLARED_SCHEMA, keep=[BATCH_MONTH, trips.RECEIVED_AT], count_column="lost_values")
+    return conform(reissues, trips.DECLARED_SCHEMA, keep=[BATCH_MONTH, trips.RECEIVED_AT])
 
 
 CONFORM_TO_TARGET_TYPES_SQL = f"""

@@ -78,7 +78,7 @@ def upsert_keep_stamps(spark: SparkSession, data_dir: str, load_time: datetime |
     """An upsert that stamps only the incoming rows; with the present moment if ``load_time`` is None."""
     tables = Tables(spark, data_dir)
     return merge_with_stamps(
-        target=cast_columns(tables.stored_trips, trips.COMMON_SCHEMA, keep=[trips.KEY_HASH, trips.CREATE_TS]),
+        target=cast_columns(tables.stored_trips, trips.COMMON_SCHEMA, keep=trips.STAMPS),
         batch=cast_columns(tables.trip_batches, trips.COMMON_SCHEMA),
         rules=MergeRules(load_time=load_time, restamp_all=False),
     )

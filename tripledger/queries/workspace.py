@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tripledger import trips
 from tripledger.errors import LoadError
+from tripledger.operators.conform import fit_rows
 from tripledger.operators.csv_lines import FILE_NAME, LINE_NO, LINE_TEXT
-from tripledger.plans.database_load import check_types, only_fit
 from tripledger.queries.tables import Tables
 from tripledger.reports.history import as_stored_version
 from tripledger.sources.database import Connection
@@ -90,7 +90,8 @@ class Workspace(Tables):
     def start_database_target(self) -> Connection:
         """A database whose trip table has the declared types and holds the ``stored_trips`` that fit them."""
         connection = self.empty_database()
-        trip_table(self.spark, connection).publish(only_fit(check_types(self.stored_trips)))
+        stored = fit_rows(self.stored_trips, trips.DECLARED_SCHEMA, keep=trips.STAMPS)
+        trip_table(self.spark, connection).publish(stored)
         return connection
 
     def read_database_target(self, connection: Connection) -> DataFrame:

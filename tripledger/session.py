@@ -9,6 +9,10 @@ SETTINGS = {
     # Joins rely on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM only interprets a generated method beyond this size; Spark then splits the stage's code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -17,7 +17,7 @@ from tripledger.functions.declared import declared_size
 from tripledger.operators.conform import cast_columns
 from tripledger.sources.dialects import Dialect, dialect_of
 from tripledger.sources.journal import Entry
-from tripledger.sources.scratch import shared_folder
+from tripledger.sources.scratch import materialize, shared_folder
 from tripledger.sources.storage import Folder, Location
 from tripledger.sources.target import Target, no_rows
 
@@ -102,6 +102,21 @@ class DatabaseTable(Target):
         """The number of rows, counted by the database."""
         return int(self._query(f"SELECT COUNT(*) AS n FROM {self.connection.table}").first()[0])
 
+    def read_for_update(self) -> DataFrame | None:
+        """The table's rows as Parquet, so that the database is scanned once however often they are used.
+
+        If an overwrite was interrupted they are its staged rows. The coming overwrite then takes its place,
+        which saves refilling the table twice.
+        """
+        interrupted = self.journal.unfinished()
+        if interrupted is not None:
+            log.warning("%s is half written; continuing from %s", self, interrupted.folder)
+            return self._read_staged(interrupted)
+        return materialize(self._read()) if self.exists() else None
+
+    def _read_staged(self, entry: Entry) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(entry.staged.literal)
+
     def _read(self) -> DataFrame:
         tasks = self.connection.parallelism
         spread = self._dialect.row_hash or self._value_spread()
@@ -123,7 +138,7 @@ class DatabaseTable(Target):
 
         A task whose executor is lost just after its commit runs again and inserts its rows twice.
         """
-        staged = self.spark.read.schema(self.schema).parquet(entry.staged.literal)
+        staged = self._read_staged(entry)
         expected = staged.count()
         for _ in range(_WRITE_ATTEMPTS):
             if not self.create_if_absent():

@@ -24,6 +24,11 @@ class FolderTarget(Target):
             raise TargetError(f"{self} is a file, not a folder")
         return self.folder.holds("[^._]*")
 
+    def publish(self, rows: DataFrame, label: str = "load") -> None:
+        """Put the rows in place, after any write that an earlier run left unfinished."""
+        self.recover()
+        super().publish(rows, label)
+
     def _apply(self, entry: Entry) -> None:
         self._swap(self.folder, staged=entry.staged, replaced=entry.replaced)
 

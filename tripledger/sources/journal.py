@@ -13,17 +13,20 @@ writer. Nothing in a journal is ever deleted by this package.
 """
 
 import re
+from dataclasses import dataclass
 
 from tripledger.sources.storage import Location
 
 _ENTRY_NAME = re.compile(r"(?P<number>\d{8})-(?P<label>[\w.-]+)")
 
 
+@dataclass(frozen=True)
 class Entry:
     """One write to a target."""
 
-    def __init__(self, folder: Location):
-        self.folder = folder
+    folder: Location
+    number: int
+    label: str
 
     @property
     def staged(self) -> Location:
@@ -58,26 +61,24 @@ class Journal:
     def __init__(self, folder: Location):
         self.folder = folder
 
+    def entries(self) -> list[Entry]:
+        """All writes that were begun, oldest first."""
+        names = filter(None, map(_ENTRY_NAME.fullmatch, self.folder.names()))
+        return [Entry(self.folder / name.string, int(name["number"]), name["label"]) for name in names]
+
     def begin(self, label: str) -> Entry:
         """A new entry, numbered after all others."""
-        names = self._entry_names()
-        name = f"{int(names[-1]['number']) + 1 if names else 1:08d}-{label}"
+        number = max((entry.number for entry in self.entries()), default=0) + 1
+        name = f"{number:08d}-{label}"
         if not _ENTRY_NAME.fullmatch(name):
             raise ValueError(f"a label consists of letters, digits, dots and dashes, unlike {label!r}")
-        return Entry(self.folder / name)
+        return Entry(self.folder / name, number, label)
 
     def unfinished(self) -> Entry | None:
-        """The write that was committed but has not fully reached the target. Only the last can be one."""
-        names = self._entry_names()
-        if not names:
-            return None
-        last = Entry(self.folder / names[-1].string)
-        return last if not last.is_finished() and last.is_committed() else None
+        """The last committed write, if it has not fully reached the target."""
+        last = next(filter(Entry.is_committed, reversed(self.entries())), None)
+        return None if last is None or last.is_finished() else last
 
     def has_committed(self, label: str) -> bool:
         """Whether a write with this label was committed."""
-        labelled = (name.string for name in self._entry_names() if name["label"] == label)
-        return any(Entry(self.folder / name).is_committed() for name in labelled)
-
-    def _entry_names(self) -> list[re.Match]:
-        return [match for match in map(_ENTRY_NAME.fullmatch, self.folder.names()) if match]
+        return any(entry.label == label and entry.is_committed() for entry in self.entries())

@@ -5,17 +5,18 @@ arrival: ``yellow_tripdata_2025-01_20250318T064012.parquet``. Either may be a fo
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripledger import trips
 from tripledger.functions.times import clock_time
-from tripledger.operators.conform import match_columns
+from tripledger.operators.conform import cast_columns, match_columns
 from tripledger.sources.storage import Folder, Location
 
 _PREFIX, _SUFFIX = "yellow_tripdata_", ".parquet"
@@ -60,10 +61,10 @@ class MonthlyFiles:
         delivery = Delivery(month)
         return self._read(delivery) if (self.folder / delivery.file_name).exists() else None
 
-    def read_all(self, convert: Callable[[DataFrame], DataFrame], *, editions: bool = False) -> DataFrame | None:
+    def read_all(self, schema: StructType, *, editions: bool = False) -> DataFrame | None:
         """The rows of every month with their ``batch_month``, or None if there is no file.
 
-        Layouts drift, so each file is read with its own schema and ``convert`` brings it to common types.
+        Layouts drift, so each file is read with its own schema and then cast to ``schema``.
         With ``editions``, republished files are included and rows carry ``received_at`` as well.
         """
         files = []
@@ -72,7 +73,7 @@ class MonthlyFiles:
                 origin = {trips.BATCH_MONTH: F.lit(delivery.month)}
                 if editions:
                     origin[trips.RECEIVED_AT] = clock_time(delivery.received_at)
-                files.append(convert(self._read(delivery)).withColumns(origin))
+                files.append(cast_columns(self._read(delivery), schema).withColumns(origin))
         return reduce(DataFrame.unionByName, files) if files else None
 
     def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:

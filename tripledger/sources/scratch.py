@@ -31,9 +31,7 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def scratch_folder(spark: SparkSession) -> Location:
     """A new, empty folder inside the shared folder, which lasts as long as the application."""
-    folder = shared_folder(spark) / f"tripledger-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
-    return folder
+    return shared_folder(spark).make_temporary_folder(f"tripledger-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import re
 from os import PathLike
 
@@ -13,17 +14,18 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: Folder):
         self.spark = spark
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        given = self._path_class(str(path))
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._as_path(str(path))
         self._file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._file_system.makeQualified(given)
-        self._text = self._path.toString().rstrip("/")
+        self._text = self._file_system.makeQualified(given).toString()
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._text = f"{self._text.rstrip('/')}/{name}"
+        return child
 
     @property
     def literal(self) -> str:
@@ -32,47 +34,44 @@ class Location:
 
     def exists(self) -> bool:
         """False only if the file system confirms that nothing is there; other failures raise."""
-        return self._file_system.exists(self._path)
+        return self._file_system.exists(self._as_path(self._text))
 
     def is_file(self) -> bool:
         """Whether a plain file is there."""
-        return self._file_system.isFile(self._path)
+        return self._file_system.isFile(self._as_path(self._text))
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder is absent."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        entries = self._file_system.listStatus(self._as_path(self._text))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def holds(self, pattern: str) -> bool:
         """Whether anything in the folder matches the glob pattern."""
-        return bool(self._file_system.globStatus(self._path_class(f"{self.literal}/{pattern}")))
-
-    def make_folder(self) -> None:
-        """Create the folder and any missing parents."""
-        if not self._file_system.mkdirs(self._path):
-            raise OSError(f"cannot create {self}")
+        return bool(self._file_system.globStatus(self._as_path(f"{self.literal}/{pattern}")))
 
     def touch(self) -> None:
         """Create an empty file. Fails if one is there already."""
-        self._file_system.create(self._path, False).close()
+        self._file_system.create(self._as_path(self._text), False).close()
 
     def move_to(self, destination: Location) -> None:
         """Rename to a destination that must be free, creating its parent if needed."""
-        if destination.exists():
+        path = self._as_path(str(destination))
+        if self._file_system.exists(path):
             raise FileExistsError(f"cannot move {self}: {destination} exists")
-        parent = destination._path.getParent()
-        if not self._file_system.exists(parent):
-            self._file_system.mkdirs(parent)
-        if not self._file_system.rename(self._path, destination._path):
+        self._file_system.mkdirs(path.getParent())
+        if not self._file_system.rename(self._as_path(self._text), path):
             raise OSError(f"cannot move {self} to {destination}")
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that must be new, and have it removed when this application ends."""
-        if self.exists():
-            raise FileExistsError(f"{self} exists")
-        self.make_folder()
-        self._file_system.deleteOnExit(self._path)
+    def make_temporary_folder(self, name: str) -> Location:
+        """Create a subfolder that must be new, and have it removed when this application ends."""
+        folder = self / name
+        path = self._as_path(str(folder))
+        if self._file_system.exists(path) or not self._file_system.mkdirs(path):
+            raise OSError(f"cannot create {folder} as a new folder")
+        self._file_system.deleteOnExit(path)
+        return folder
 
 
 Folder = str | PathLike | Location

@@ -18,7 +18,7 @@ class Target(ABC):
     """A stored table that is changed in two steps: stage all new rows, then apply them.
 
     Spark empties a destination before it reads the input, so overwriting a table with rows derived from it
-    would lose them. A job that writes calls ``recover``, ``read`` and ``publish``, in that order.
+    would lose them. A job that writes calls ``read_for_update``, then ``publish``.
     """
 
     def __init__(self, journal_folder: Location):
@@ -30,7 +30,10 @@ class Target(ABC):
         """False only for confirmed absence. Any doubt raises, as it must not pass for a first load."""
 
     def read(self) -> DataFrame | None:
-        """All rows, or None if the table does not exist. The result is valid until the next ``publish``."""
+        """All rows, or None if the table does not exist. The result is valid until the next ``publish``.
+
+        A table that is half written raises ``TargetError``.
+        """
         self._require_whole()
         return self._read() if self.exists() else None
 
@@ -41,9 +44,13 @@ class Target(ABC):
             raise TargetError(f"{self} does not exist")
         return rows
 
+    def read_for_update(self) -> DataFrame | None:
+        """Like ``read``, for the table's one writer, who takes over a write that an earlier run left."""
+        self.recover()
+        return self.read()
+
     def publish(self, rows: DataFrame, label: str = "load") -> None:
-        """Put the rows in place. If computing or writing them fails, the table stays as it was."""
-        self._require_whole()
+        """Put the rows in place. If computing or staging them fails, the table stays as it was."""
         entry = self.journal.begin(label)
         self._stage(rows, entry.staged)
         entry.commit()

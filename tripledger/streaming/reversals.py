@@ -51,7 +51,6 @@ def start_reversal_matching(
     )
 
     def publish(batch: DataFrame, label: str) -> None:
-        fares.recover()
         pairs.recover()
         touched = pairs.count_incoming(batch)
         fares.publish(batch.where(F.col("fare_month").isNotNull()), label)

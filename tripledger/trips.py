@@ -26,6 +26,9 @@ BATCH_MONTH = "batch_month"
 RECEIVED_AT = "received_at"
 PICKUP_MONTH = "pickup_month"
 
+# What the database stores beside the trip columns.
+STAMPS = (KEY_HASH, CREATE_TS)
+
 # Trips have no id. The key is not unique (a fare and its reversal share one) and may hold nulls.
 KEY = (VENDOR, PICKUP, DROPOFF, PICKUP_ZONE, DROPOFF_ZONE)
 
