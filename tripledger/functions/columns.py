@@ -1,33 +1,35 @@
-"""Helpers for naming columns and combining conditions."""
+"""Helpers for naming columns and combining conditions.
+
+Every operation on a ``Column`` is several calls into the JVM. Expressions that are repeated for each column of
+a wide table are therefore put together as Spark SQL text and handed over at once.
+"""
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
-    """A column's name as Spark SQL writes it, even if it holds dots or backticks."""
+    """A column's name as Spark reads it, even if it holds dots or backticks."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def quoted_names(names: Iterable[str]) -> list[str]:
+    """These names, each ``quoted``."""
+    return [quoted(name) for name in names]
+
+
 def column(name: str) -> Column:
     """The column with exactly this name."""
     return F.col(quoted(name))
 
 
-def columns(names: Iterable[str]) -> list[Column]:
-    """The columns with these names."""
-    return [column(name) for name in names]
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True where at least one of the conditions is; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+def any_of(conditions: Iterable[str]) -> Column:
+    """True where at least one of the SQL conditions is; false if there are none."""
+    return F.expr(" OR ".join(f"({condition})" for condition in conditions) or "false")
 
 
-def count_true(conditions: Iterable[Column]) -> Column:
-    """How many of the conditions hold in a row. None of them may be null."""
-    return reduce(operator.add, (condition.cast("int") for condition in conditions), F.lit(0))
+def count_true(conditions: Iterable[str]) -> Column:
+    """How many of the SQL conditions hold in a row. None of them may be null."""
+    return F.expr(" + ".join(f"int({condition})" for condition in conditions) or "0")

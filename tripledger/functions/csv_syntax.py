@@ -73,21 +73,22 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def field_text(field: Column) -> Column:
-    """What a field says, without its quotes and escapes; null if that is nothing."""
-    inside = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), r'\\(["\\])', "$1")
-    return F.nullif(F.when(field.startswith('"'), inside).otherwise(field), F.lit(""))
+def field_text(field: str) -> str:
+    """SQL for what a field says, without its quotes and escapes; null if that is nothing."""
+    inside = rf"""regexp_replace(substring({field}, 2, length({field}) - 2), r'\\(["\\])', '$1')"""
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {inside} ELSE {field} END"""
 
 
-def field_value(field: Column, data_type: DataType) -> Column:
-    """The value of a field from a well-formed line."""
+def field_value(field: str, data_type: DataType) -> str:
+    """SQL for the value of a field from a well-formed line."""
     if isinstance(data_type, StringType):
         return field_text(field)
+    text = f"""replace({field}, '"')"""
     if isinstance(data_type, TimestampNTZType):
-        text = F.regexp_extract(field, r"\d.{18}[.\d]*", 0)
-    else:
-        text = F.btrim(field, F.lit('"'))
-    return F.nullif(text, F.lit("")).try_cast(data_type)
+        # An offset begins at a plus, or at the minus that follows the two of the date.
+        text = f"substring_index(substring_index({text}, '+', 1), '-', 3)"
+    # Empty text would become null by itself, but only by way of an exception.
+    return f"if({field} = '', NULL, try_cast({text} AS {data_type.simpleString()}))"
 
 
 def writable_text(text: Column) -> Column:
@@ -103,7 +104,7 @@ def _field_pattern(data_type: DataType) -> str:
     if isinstance(data_type, StringType):
         return _ANY_FIELD
     value = _value_pattern(data_type)
-    return f'(?:{value}||"(?:{value})?")'
+    return f'(?:(?![^,])|{value}|"(?:{value})?")'
 
 
 def _value_pattern(data_type: DataType) -> str:
@@ -123,8 +124,9 @@ def _value_pattern(data_type: DataType) -> str:
 
 def _integer_pattern(bits: int) -> str:
     bound = 2 ** (bits - 1)
-    short = rf"-?0*\d{{1,{len(str(bound)) - 1}}}"
-    return f"{short}|0*+(?:{_not_above(bound - 1)})|-0*+(?:{_not_above(bound)})"
+    safe_digits = len(str(bound)) - 1
+    long = rf"-?0*\d{{1,{safe_digits}}}|0*+(?:{_not_above(bound - 1)})|-0*+(?:{_not_above(bound)})"
+    return rf"-?\d{{1,{safe_digits}}}+|(?=-?\d{{{safe_digits + 1}}})(?:{long})"
 
 
 def _not_above(limit: int) -> str:

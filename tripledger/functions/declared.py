@@ -1,10 +1,8 @@
 """Declared column types: a Spark type plus a limit on an integer's digits or a text's characters."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralType, StringType, StructField
 
-from tripledger.functions.columns import column, quoted
+from tripledger.functions.columns import quoted
 
 _SIZE = "size"
 
@@ -19,8 +17,8 @@ def declared_size(field: StructField) -> int | None:
     return field.metadata.get(_SIZE)
 
 
-def exceeds(field: StructField, source_type: DataType) -> Column | None:
-    """True where the column of the field's name has a value that the field cannot hold, else false.
+def exceeds(field: StructField, source_type: DataType) -> str | None:
+    """SQL that is true where the column of the field's name has a value that the field cannot hold, else false.
 
     None if the field holds every value of ``source_type``. Numbers are compared with the first value that
     would gain a digit too many, which is much cheaper than converting them and also catches NaN.
@@ -31,21 +29,25 @@ def exceeds(field: StructField, source_type: DataType) -> Column | None:
     elif size is None:
         return None
     elif isinstance(declared, StringType):
-        return F.expr(f"(length({name}) > {size}) IS TRUE")
+        return f"(length({name}) > {size}) IS TRUE"
     else:
         limit = f"{'9' * size}.5"
-    return F.expr(f"({name} <= -{limit} OR {name} >= {limit}) IS TRUE")
+    if isinstance(source_type, IntegralType):
+        # Against a limit with a fraction, Spark would turn every integer into a decimal.
+        largest = limit.partition(".")[0] or "0"
+        return f"({name} < -{largest} OR {name} > {largest}) IS TRUE"
+    return f"({name} <= -{limit} OR {name} >= {limit}) IS TRUE"
 
 
-def to_declared(field: StructField, source_type: DataType) -> Column:
-    """The column of the field's name in the field's type, for values that do not exceed it.
+def to_declared(field: StructField, source_type: DataType) -> str:
+    """SQL for the column of the field's name in the field's type, for values that do not exceed it.
 
     Empty text becomes null. Halves go away from zero, judged by a number's shortest decimal form: 1.005
     becomes 1.01.
     """
-    value = column(field.name)
+    value = quoted(field.name)
     if isinstance(field.dataType, StringType):
-        return F.nullif(value.cast("string"), F.lit(""))
+        return f"nullif(CAST({value} AS string), '')"
     if isinstance(field.dataType, IntegralType) and isinstance(source_type, FractionalType):
-        value = F.round(value)
-    return value if source_type == field.dataType else value.try_cast(field.dataType)
+        value = f"round({value})"
+    return value if source_type == field.dataType else f"try_cast({value} AS {field.dataType.simpleString()})"

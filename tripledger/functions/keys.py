@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripledger.functions.columns import columns
+from tripledger.functions.columns import quoted_names
 
 
 def key_text(key: Sequence[str]) -> Column:
     """The key's values run together without a separator; null if any of them is null."""
-    return F.concat(*(part.cast("string") for part in columns(key)))
+    return F.concat(*_texts(key))
 
 
 def key_hash(key: Sequence[str]) -> Column:
@@ -27,14 +27,17 @@ def key_fingerprint(key: Sequence[str]) -> Column:
 
     Each value is hashed behind its length, and a null as a dash, so different keys never share an input.
     """
-    texts = (part.cast("string") for part in columns(key))
-    framed = (F.coalesce(F.concat(F.length(text), F.lit(":"), text), F.lit("-")) for text in texts)
+    framed = (F.coalesce(F.concat(F.length(text), F.lit(":"), text), F.lit("-")) for text in _texts(key))
     return F.sha2(F.concat(*framed), 256)
 
 
 def key_digest(key: Sequence[str], seed: int = 0) -> Column:
-    """A fast, evenly spread 64-bit hash for sketches and samples. It depends on the columns' types.
+    """A fast, evenly spread 64-bit hash for sketches, samples and filters. It depends on the columns' types.
 
     Spark's hash skips nulls, so each value is followed by a flag that keeps (1, null) from (null, 1).
     """
-    return F.xxhash64(F.lit(seed), *(item for part in columns(key) for item in (part, part.isNull())))
+    return F.xxhash64(F.lit(seed), *(item for name in quoted_names(key) for item in (name, F.isnull(name))))
+
+
+def _texts(key: Sequence[str]) -> list[Column]:
+    return [F.expr(f"CAST({name} AS string)") for name in quoted_names(key)]

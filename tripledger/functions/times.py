@@ -9,6 +9,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripledger.functions.columns import quoted
+
 UNKNOWN_MONTH = "unknown"
 
 
@@ -41,8 +43,7 @@ def hour_of(time: str) -> Column:
 
 def microseconds(time: str) -> Column:
     """Microseconds since the clock showed 1970-01-01 00:00:00."""
-    seconds = (F.col(time) - clock_time(datetime(1970, 1, 1))).cast("decimal(20,6)")
-    return (seconds * 1_000_000).cast("long")
+    return F.expr(f"({quoted(time)} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND")
 
 
 def seconds_between(start: str, end: str) -> Column:

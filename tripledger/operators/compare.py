@@ -9,39 +9,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.columns import columns
 from tripledger.operators.keyed import group_by
 
 
-def row_changes(*, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The fewest insertions and deletions that turn ``before`` into ``after``.
-
-    One row per distinct row whose number differs, with ``change_type`` ('insert' or 'delete') and ``copies``.
-    """
-    gained = F.col("_after") - F.col("_before")
-    differing = _count_on_both_sides(before, after).where(gained != 0)
-    change_type = F.when(gained > 0, "insert").otherwise("delete")
-    return differing.select(
-        *columns(before.columns), change_type.alias("change_type"), F.abs(gained).alias("copies")
-    )
-
-
 def compare_keys(*, before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key of either table.
 
     ``rows_before`` and ``rows_after`` count its rows. ``same_values`` says that both tables have the same set
     of distinct rows for it, and ``same_copies`` that they also have each of them equally often.
     """
-    return group_by(_count_on_both_sides(before, after), key).agg(
+    stacked = before.withColumn("_is_after", F.lit(False)).unionByName(after.withColumn("_is_after", F.lit(True)))
+    per_row = group_by(stacked, before.columns).agg(
+        F.count_if(~F.col("_is_after")).alias("_before"), F.count_if("_is_after").alias("_after")
+    )
+    return group_by(per_row, key).agg(
         F.sum("_before").alias("rows_before"),
         F.sum("_after").alias("rows_after"),
         F.bool_and(F.least("_before", "_after") > 0).alias("same_values"),
         F.bool_and(F.col("_before") == F.col("_after")).alias("same_copies"),
     )
-
-
-def _count_on_both_sides(before: DataFrame, after: DataFrame) -> DataFrame:
-    stacked = before.withColumn("_is_after", F.lit(False)).unionByName(after.withColumn("_is_after", F.lit(True)))
-    return group_by(stacked, before.columns).agg(
-        F.count_if(~F.col("_is_after")).alias("_before"), F.count_if("_is_after").alias("_after")
-    )

@@ -1,14 +1,14 @@
 """Bringing rows to a table's columns and types."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StructField, StructType
 
 from tripledger.errors import SchemaMismatch
-from tripledger.functions.columns import any_of, column, columns, count_true
+from tripledger.functions.columns import any_of, count_true, quoted
 from tripledger.functions.declared import declared_size, exceeds, to_declared
 
 
@@ -26,8 +26,8 @@ def match_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     ambiguous = [name for name in names if found[name.lower()] > 1]
     if ambiguous:
         raise SchemaMismatch(f"columns that occur more than once: {ambiguous}")
-    wanted = {name.lower(): name for name in names}
-    return rows.toDF(*(wanted.get(name.lower(), name) for name in rows.columns)).select(*columns(names))
+    spelling = {name.lower(): name for name in rows.columns}
+    return rows.selectExpr(*(f"{quoted(spelling[name.lower()])} AS {quoted(name)}" for name in names))
 
 
 def cast_columns(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
@@ -38,7 +38,7 @@ def cast_columns(rows: DataFrame, schema: StructType, keep: Sequence[str] = ())
     matched = match_columns(rows, [*schema.names, *keep])
     found = _types(matched)
     casts = {each.name: _cast(each, found[each.name]) for each in schema if found[each.name] != each.dataType}
-    return matched.withColumns(casts) if casts else matched
+    return _replace(matched, casts) if casts else matched
 
 
 def conform(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
@@ -50,15 +50,15 @@ def conform(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> Da
     excesses, converted = excess_conditions(matched, schema), _conversions(matched, schema)
     # A cast makes null of what overflows a type, but knows nothing of a declared size.
     for field in filter(declared_size, schema):
-        converted[field.name] = F.when(~excesses[field.name], converted[field.name])
-    return matched.withColumns({**converted, "lost_values": count_true(excesses.values())})
+        converted[field.name] = f"if({excesses[field.name]}, NULL, {converted[field.name]})"
+    return _replace(matched.withColumn("lost_values", count_true(excesses.values())), converted)
 
 
 def fit_rows(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """The rows that lose no value in the schema's declared types, in those types, then the ``keep`` columns."""
     matched = match_columns(rows, [*schema.names, *keep])
     unfit = any_of(excess_conditions(matched, schema).values())
-    return matched.where(~unfit).withColumns(_conversions(matched, schema))
+    return _replace(matched.where(~unfit), _conversions(matched, schema))
 
 
 def count_unfit(rows: DataFrame, schema: StructType) -> tuple[int, int]:
@@ -68,14 +68,14 @@ def count_unfit(rows: DataFrame, schema: StructType) -> tuple[int, int]:
     return tuple(matched.agg(F.count("*"), F.count_if(unfit)).first())
 
 
-def excess_conditions(rows: DataFrame, schema: StructType) -> dict[str, Column]:
-    """For each column that may have a value too large for its declared field, the condition that it has."""
+def excess_conditions(rows: DataFrame, schema: StructType) -> dict[str, str]:
+    """For each column that may have a value too large for its declared field, SQL that says whether it has."""
     found = _types(rows)
     conditions = {field.name: exceeds(field, found[field.name]) for field in schema}
     return {name: condition for name, condition in conditions.items() if condition is not None}
 
 
-def _conversions(rows: DataFrame, schema: StructType) -> dict[str, Column]:
+def _conversions(rows: DataFrame, schema: StructType) -> dict[str, str]:
     found = _types(rows)
     return {field.name: to_declared(field, found[field.name]) for field in schema}
 
@@ -84,10 +84,14 @@ def _types(rows: DataFrame) -> dict[str, DataType]:
     return {field.name: field.dataType for field in rows.schema}
 
 
-def _cast(field: StructField, source_type: DataType) -> Column:
-    value = column(field.name)
+def _replace(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr(*(f"{expressions.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns))
+
+
+def _cast(field: StructField, source_type: DataType) -> str:
+    value, kind = quoted(field.name), field.dataType.simpleString()
     if isinstance(source_type, FractionalType) and isinstance(field.dataType, IntegralType):
-        whole = value.try_cast(field.dataType)
-        complaint = F.concat(F.lit(f"{field.name} must be a whole number, not "), value.cast("string"))
-        return F.when(whole.eqNullSafe(value), whole).otherwise(F.raise_error(complaint))
-    return value.cast(field.dataType)
+        whole = f"try_cast({value} AS {kind})"
+        complaint = f"concat({field.name!r}, ' must be a whole number, not ', {value})"
+        return f"if({whole} <=> {value}, {whole}, raise_error({complaint}))"
+    return f"CAST({value} AS {kind})"

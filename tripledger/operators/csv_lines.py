@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType, TimestampNTZType
 
 from tripledger.functions import csv_syntax
-from tripledger.functions.columns import columns
+from tripledger.functions.columns import quoted, quoted_names
 
 FILE_NAME = "file_name"
 LINE_NO = "line_no"
@@ -26,12 +26,12 @@ def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ())
     line = F.col(LINE_TEXT)
     # Exploding a single element stops later filters from moving down here and splitting the line again.
     fields = F.explode(F.array(csv_syntax.split_fields(line))).alias("_fields")
-    split = lines.where(csv_syntax.is_well_formed(line, schema)).select(fields, *columns(keep))
+    split = lines.where(csv_syntax.is_well_formed(line, schema)).select(fields, *quoted_names(keep))
     values = (
-        csv_syntax.field_value(F.get("_fields", position), field.dataType).alias(field.name)
+        csv_syntax.field_value(f"get(_fields, {position})", field.dataType) + f" AS {quoted(field.name)}"
         for position, field in enumerate(schema)
     )
-    return split.select(*values, *columns(keep))
+    return split.selectExpr(*values, *quoted_names(keep))
 
 
 def damaged_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -60,7 +60,7 @@ def infer_field_types(lines: DataFrame, field_count: int) -> DataFrame:
     texts = (
         lines.where(csv_syntax.has_field_count(line, field_count))
         .select(F.posexplode(csv_syntax.split_fields(line)).alias("position", "field"))
-        .select("position", csv_syntax.field_text(F.col("field")).alias("text"))
+        .withColumn("text", F.expr(csv_syntax.field_text("field")))
     )
     every_position = lines.sparkSession.range(0, field_count, 1, 1).select(F.col("id").cast("int").alias("position"))
     readable_as = (

@@ -7,27 +7,36 @@ many tasks. Whether a side is broadcast instead is left to Spark's check of its
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
+from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from tripledger.functions.columns import column, columns
+from tripledger.functions.columns import quoted, quoted_names
+from tripledger.functions.keys import key_digest
+
+
+class Repetition(NamedTuple):
+    """A table divided into the rows that are ``alone`` with their key and the ``others``."""
+
+    alone: DataFrame
+    others: DataFrame
 
 
 def group_by(rows: DataFrame, names: Sequence[str]) -> GroupedData:
     """Group by the named columns, which come out in the order that sorts fastest."""
-    return rows.groupBy(*columns(_times_first(rows, names)))
+    return rows.groupBy(*quoted_names(_times_first(rows, names)))
 
 
 def window_by(rows: DataFrame, names: Sequence[str]) -> WindowSpec:
     """A window per value of the named columns, for rows already aggregated to a few per value."""
-    return Window.partitionBy(*columns(_times_first(rows, names)))
+    return Window.partitionBy(*quoted_names(_times_first(rows, names)))
 
 
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, with the key columns only."""
-    return rows.select(*columns(key)).distinct()
+    return rows.select(*quoted_names(key)).distinct()
 
 
 def count_by(rows: DataFrame, names: Sequence[str], count_name: str) -> DataFrame:
@@ -35,17 +44,26 @@ def count_by(rows: DataFrame, names: Sequence[str], count_name: str) -> DataFram
     return group_by(rows, names).agg(F.count("*").alias(count_name))
 
 
-def join_on_key(
-    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, also: Column | None = None
-) -> DataFrame:
-    """Join on equal keys and an optional further condition, keeping the key columns of ``rows``."""
+def join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join on equal keys, keeping the key columns of ``rows``."""
     if not key:
         raise ValueError("a key needs at least one column")
     twins = {name: f"_other_key_{position}" for position, name in enumerate(_times_first(rows, key))}
-    conditions = [column(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    if also is not None:
-        conditions.append(also)
-    return rows.join(other.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
+    same_key = F.expr(" AND ".join(f"{quoted(name)} <=> {twin}" for name, twin in twins.items()))
+    return rows.join(other.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+
+
+def split_by_repetition(rows: DataFrame, key: Sequence[str]) -> Repetition:
+    """Set apart the rows whose key has no other row.
+
+    Most keys are like that, and nothing about them needs comparing. They are found by counting 64-bit digests,
+    so that the several groupings of whole rows which a comparison takes are left with a fraction of the table.
+    A lone key that shares its digest by chance stays among the others, where it does no harm.
+    """
+    digested = rows.withColumn("_digest", key_digest(key))
+    repeated = count_by(digested, ["_digest"], "_rows").where("_rows > 1")
+    marked = join_on_key(digested, repeated, ["_digest"], "left").drop("_digest")
+    return Repetition(marked.where("_rows IS NULL").drop("_rows"), marked.where("_rows IS NOT NULL").drop("_rows"))
 
 
 def _times_first(rows: DataFrame, names: Sequence[str]) -> list[str]:

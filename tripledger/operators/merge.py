@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.errors import DuplicateKeys, SchemaMismatch
-from tripledger.functions.columns import columns
+from tripledger.functions.columns import quoted_names
 from tripledger.operators.keyed import count_by, distinct_keys, group_by, join_on_key
 from tripledger.operators.versions import latest_versions
 
@@ -60,12 +60,15 @@ def upsert_in_order(
 
     The result has the target's columns, so the version is kept only if the target stores it.
     """
-    latest = latest_versions(batch, key, version)
     if target is None:
-        return latest
-    latest = latest.drop(*(name for name in version if name not in target.columns))
-    _require_same_columns(target, latest, key)
-    return retained_rows(target=target, batch=batch, key=key).unionByName(latest)
+        return latest_versions(batch, key, version)
+    unstored = [name for name in version if name not in target.columns]
+    _require_same_columns(target, batch.drop(*unstored), key)
+    stored, incoming = target.withColumn("_incoming", F.lit(False)), batch.withColumn("_incoming", F.lit(True))
+    versions = stored.unionByName(incoming, allowMissingColumns=True)
+    # Whatever versions the stored rows of a key carry, together they are its oldest one.
+    rank = F.when(F.col("_incoming"), F.struct(*quoted_names(version)))
+    return latest_versions(versions.withColumn("_rank", rank), key, ["_rank"]).drop("_incoming", "_rank", *unstored)
 
 
 def upsert_unambiguous(*, target: DataFrame | None, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -133,7 +136,7 @@ def align(*, target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFra
     stored = retained_rows(target=target, batch=batch, key=key).withColumn("side", F.lit("target"))
     incoming = new_rows(target=target, batch=batch, key=key).withColumn("side", F.lit("batch"))
     aligned = both.unionByName(stored, allowMissingColumns=True).unionByName(incoming, allowMissingColumns=True)
-    return aligned.select(*columns([*key, "side", *others]))
+    return aligned.select(*quoted_names([*key, "side", *others]))
 
 
 def _repeated_keys(batch: DataFrame, key: Sequence[str]) -> DataFrame:

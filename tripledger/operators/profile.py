@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tripledger.functions.amounts import finite
-from tripledger.functions.columns import any_of, column
+from tripledger.functions.columns import any_of, column, quoted
 
 
 def profile_columns(rows: DataFrame, group: str, names: Sequence[str]) -> DataFrame:
@@ -18,9 +18,9 @@ def profile_columns(rows: DataFrame, group: str, names: Sequence[str]) -> DataFr
     """
     types = [rows.schema[name].dataType for name in names]
     slots = {data_type: f"_slot_{number}" for number, data_type in enumerate(dict.fromkeys(types))}
-    vacant = {slot: F.lit(None).cast(data_type).alias(slot) for data_type, slot in slots.items()}
+    vacant = {slot: F.expr(f"CAST(NULL AS {kind.simpleString()}) AS {slot}") for kind, slot in slots.items()}
     cells = (
-        F.struct(F.lit(position).alias("_position"), *{**vacant, slot: column(name).alias(slot)}.values())
+        F.struct(F.expr(f"{position} AS _position"), *{**vacant, slot: F.expr(f"{quoted(name)} AS {slot}")}.values())
         for position, (name, slot) in enumerate(zip(names, map(slots.get, types)))
     )
     values = (
@@ -28,7 +28,7 @@ def profile_columns(rows: DataFrame, group: str, names: Sequence[str]) -> DataFr
         .groupBy(column(group), "_position", *vacant)
         .agg(F.count("*").alias("_rows"))
     )
-    present = any_of(F.col(slot).isNotNull() for slot in vacant)
+    present = any_of(f"{slot} IS NOT NULL" for slot in vacant)
     numbers = [finite(F.col(slot)) for data_type, slot in slots.items() if isinstance(data_type, NumericType)]
     number = F.coalesce(*numbers, F.lit(None).cast("double"))
     column_name = F.get(F.lit(list(names)), "_position").alias("column_name")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.functions.columns import column, columns
+from tripledger.functions.columns import column, quoted_names
 from tripledger.operators.components import connected_components
 from tripledger.operators.keyed import join_on_key
 from tripledger.sources.scratch import materialize
@@ -31,11 +31,11 @@ def group_nearby(points: DataFrame, within: Sequence[str], x: str, y: str, toler
     if tolerance < 0:
         raise ValueError("a tolerance cannot be negative")
     side = tolerance + 1
-    cell = _cell(F.struct(*columns(within)), _floor_divide(column(x), side), _floor_divide(column(y), side))
+    cell = _cell(F.struct(*quoted_names(within)), _floor_divide(column(x), side), _floor_divide(column(y), side))
     candidates = materialize(_not_alone(points, within, x, y, tolerance).distinct().withColumn("node", cell))
     roots = connected_components(_linked_cells(candidates, column(x), column(y), tolerance), "near", "far")
     members = join_on_key(candidates, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
-    point = F.struct(*columns(dict.fromkeys([x, y, *points.columns])))
+    point = F.struct(*quoted_names(dict.fromkeys([x, y, *points.columns])))
     groups = members.groupBy("root").agg(F.min(point).alias("first"), F.count("*").alias("group_size"))
     return join_on_key(members, groups.where(F.col("group_size") > 1), ["root"], "inner").drop("node", "root")
 
@@ -50,7 +50,7 @@ def _not_alone(points: DataFrame, within: Sequence[str], x: str, y: str, toleran
     reach = F.sequence(_floor_divide(column(x), width), _floor_divide(column(x) + tolerance, width))
     placed, strip = points.withColumn("_strip", F.explode(reach)), ["_strip", *within]
     varied = (F.min(column(x)) < F.max(column(x))) | (F.min(column(y)) < F.max(column(y)))
-    shared = placed.groupBy(*columns(strip)).agg(varied.alias("_varied")).where("_varied")
+    shared = placed.groupBy(*quoted_names(strip)).agg(varied.alias("_varied")).where("_varied")
     return join_on_key(placed, shared, strip, "left_semi").drop("_strip")
 
 

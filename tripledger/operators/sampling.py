@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.functions.columns import columns
+from tripledger.functions.columns import quoted_names
 from tripledger.functions.keys import key_digest
 
 
@@ -47,7 +47,7 @@ def first_rows_per_group(rows: DataFrame, group: str, count: int, order: Sequenc
     ordering = _total_order(rows, order)
 
     def ranked(candidates: DataFrame, *within: str) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy(*columns(within)).orderBy(*ordering))
+        position = F.row_number().over(Window.partitionBy(*quoted_names(within)).orderBy(*ordering))
         return candidates.withColumn("row_position", position).where(F.col("row_position") <= count)
 
     if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
@@ -57,4 +57,4 @@ def first_rows_per_group(rows: DataFrame, group: str, count: int, order: Sequenc
 
 
 def _total_order(rows: DataFrame, order: Sequence[str]) -> list[Column]:
-    return columns([*order, *(name for name in rows.columns if name not in order)])
+    return quoted_names([*order, *(name for name in rows.columns if name not in order)])

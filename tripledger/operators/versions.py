@@ -10,16 +10,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.columns import column, columns
+from tripledger.functions.columns import column, quoted, quoted_names
 from tripledger.operators.keyed import group_by, join_on_key, window_by
 
 
 def latest_versions(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """All rows of each key's newest version. Only keys with several versions take part in the join."""
-    rank = F.struct(*columns(version))
-    spans = group_by(rows, key).agg(F.min(rank).alias("_oldest"), F.max(rank).alias("_newest"))
-    revised = spans.where(F.col("_oldest") < F.col("_newest")).drop("_oldest")
-    return join_on_key(rows, revised, key, "left_anti", also=rank < F.col("_newest"))
+    """All rows of each key's newest version."""
+    return _mark_newest(rows, key, version).where("_is_newest").drop("_is_newest", "_is_alone")
+
+
+def net_changes(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """The fewest insertions and deletions that turn the rows of version null into the ``latest_versions``.
+
+    One row per distinct row whose number differs, with ``change_type`` ('insert' or 'delete') and ``copies``.
+    A row that is alone with its key has nothing to cancel out against, so it skips the grouping.
+    """
+    values = [name for name in rows.columns if name != version]
+    gain = F.expr(f"bigint(_is_newest) - bigint({quoted(version)} IS NULL)")
+    weighed = _mark_newest(rows, key, [version]).withColumn("_gain", gain).where("_gain != 0")
+    netted = group_by(weighed.where("NOT _is_alone"), values).agg(F.sum("_gain").alias("_gain"))
+    changes = weighed.where("_is_alone").select(*quoted_names(values), "_gain").unionByName(netted.where("_gain != 0"))
+    kind = F.when(F.col("_gain") > 0, "insert").otherwise("delete")
+    return changes.withColumns({"change_type": kind, "copies": F.abs("_gain")}).drop("_gain")
 
 
 def summarize_latest(rows: DataFrame, key: Sequence[str], version: str, /, **aggregates: Column) -> DataFrame:
@@ -30,9 +42,9 @@ def summarize_latest(rows: DataFrame, key: Sequence[str], version: str, /, **agg
     per_version = group_by(rows, [*key, version]).agg(
         *(aggregate.alias(name) for name, aggregate in aggregates.items())
     )
-    newest = F.max(F.struct(*columns([version, *aggregates]))).alias("_newest")
+    newest = F.max(F.struct(*quoted_names([version, *aggregates]))).alias("_newest")
     per_key = group_by(per_version, key).agg(newest)
-    return per_key.select(*columns(key), *(F.col("_newest")[name].alias(name) for name in aggregates))
+    return per_key.select(*quoted_names(key), *(F.col("_newest")[name].alias(name) for name in aggregates))
 
 
 def version_changes(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -48,7 +60,7 @@ def version_changes(rows: DataFrame, key: Sequence[str], version: str) -> DataFr
     sightings = (
         group_by(rows, values)
         .agg(seen_in)
-        .select(*columns(key), "_seen_in", F.posexplode("_seen_in").alias("_position", "_version"))
+        .select(*quoted_names(key), "_seen_in", F.posexplode("_seen_in").alias("_position", "_version"))
     )
     per_version = group_by(sightings, [*key, "_version"]).agg(
         F.count("*").alias("_rows"),
@@ -58,7 +70,7 @@ def version_changes(rows: DataFrame, key: Sequence[str], version: str) -> DataFr
     previous = F.lag("_version").over(history)
     same_rows = (F.col("_all_seen_in") == previous) & (F.col("_rows") == F.lag("_rows").over(history))
     change = F.when(previous.isNull(), "inserted").when(same_rows, "unchanged").otherwise("updated")
-    return per_version.select(*columns(key), "_version.*", previous.alias("previous"), change.alias("change"))
+    return per_version.select(*quoted_names(key), "_version.*", previous.alias("previous"), change.alias("change"))
 
 
 def single_row_steps(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -66,8 +78,21 @@ def single_row_steps(rows: DataFrame, key: Sequence[str], version: str) -> DataF
 
     Where a version has several rows there is no telling which became which, so it takes part in no step.
     """
-    values = F.struct(*columns(name for name in rows.columns if name not in (*key, version)))
+    values = F.struct(*quoted_names(name for name in rows.columns if name not in (*key, version)))
     per_version = group_by(rows, [*key, version]).agg(F.when(F.count("*") == 1, F.first(values)).alias("after"))
     before = F.lag("after").over(window_by(per_version, key).orderBy(column(version)))
-    steps = per_version.select(*columns([*key, version]), before.alias("before"), "after")
+    steps = per_version.select(*quoted_names([*key, version]), before.alias("before"), "after")
     return steps.where(F.col("before").isNotNull() & F.col("after").isNotNull())
+
+
+def _mark_newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The rows with ``_is_newest`` and ``_is_alone``. Only keys with several rows are looked up.
+
+    This is an outer join because Spark would run an anti join once for each file of a union of deliveries.
+    """
+    rank = F.struct(*quoted_names(version))
+    per_key = group_by(rows, key).agg(F.max(rank).alias("_newest"), F.count("*").alias("_rows"))
+    joined = join_on_key(rows, per_key.where("_rows > 1").drop("_rows"), key, "left")
+    is_alone = F.isnull("_newest")
+    marks = {"_is_newest": is_alone | (rank == F.col("_newest")), "_is_alone": is_alone}
+    return joined.withColumns(marks).drop("_newest")

@@ -31,7 +31,7 @@ def failed_checks(rows: DataFrame) -> Column:
     excesses = excess_conditions(rows, trips.DECLARED_SCHEMA)
     long_flag = excesses.pop(trips.FLAG)
     checks = {
-        "null_key": any_of(map(F.isnull, trips.KEY)),
+        "null_key": any_of(f"{name} IS NULL" for name in trips.KEY),
         "bad_number": any_of(excesses.values()),
         "long_flag": long_flag,
     }

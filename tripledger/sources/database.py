@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripledger.errors import TargetError
-from tripledger.functions.columns import any_of, column
+from tripledger.functions.columns import any_of, quoted
 from tripledger.functions.declared import declared_size
 from tripledger.operators.conform import cast_columns
 from tripledger.sources.dialects import Dialect, dialect_of
@@ -174,7 +174,7 @@ def _without_null_texts(rows: DataFrame) -> Iterator[DataFrame]:
     """The rows divided by which text columns are null, each part without those columns."""
     texts = [each.name for each in rows.schema if isinstance(each.dataType, StringType)]
     for nulls in itertools.product([False, True], repeat=len(texts)):
-        differs = any_of(column(name).isNull() != null for name, null in zip(texts, nulls))
+        differs = any_of(f"isnull({quoted(name)}) != {null}" for name, null in zip(texts, nulls))
         yield rows.where(~differs).drop(*itertools.compress(texts, nulls))
 
 
