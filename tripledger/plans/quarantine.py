@@ -33,7 +33,7 @@ def failed_checks(rows: DataFrame) -> Column:
     checks = {
         "null_key": any_of(f"{name} IS NULL" for name in trips.KEY),
         "bad_number": any_of(excesses.values()),
-        "long_flag": long_flag,
+        "long_flag": F.expr(long_flag),
     }
     return F.concat_ws(",", *(F.when(failed, name) for name, failed in checks.items()))
 

@@ -6,22 +6,16 @@ from pyspark.sql import functions as F
 from tripledger import trips
 from tripledger.functions.amounts import cents, total
 from tripledger.functions.times import UNKNOWN_MONTH, month_of
-from tripledger.operators.compare import row_changes
 from tripledger.operators.conform import cast_columns
 from tripledger.operators.keyed import count_by, group_by, window_by
-from tripledger.operators.merge import matched_rows
-from tripledger.operators.versions import latest_versions, single_row_steps, version_changes
+from tripledger.operators.versions import net_changes, single_row_steps, version_changes
 from tripledger.reports.history import trip_history
 from tripledger.trips import BATCH_MONTH, KEY, PICKUP_MONTH, RECEIVED_AT
 
 
 def change_feed(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """The fewest deletions and insertions of rows that bring the stored trips up to date."""
-    replaced = matched_rows(target=stored, batch=batches, key=KEY)
-    incoming = latest_versions(batches, KEY, [BATCH_MONTH])
-    return row_changes(
-        before=cast_columns(replaced, trips.COMMON_SCHEMA), after=cast_columns(incoming, trips.COMMON_SCHEMA)
-    )
+    return net_changes(trip_history(stored, batches), KEY, BATCH_MONTH)
 
 
 def load_changes(stored: DataFrame, batches: DataFrame) -> DataFrame:
