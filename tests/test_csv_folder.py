@@ -58,7 +58,7 @@ def test_values_survive_writing_and_reading(spark, tmp_path_factory, rows):
     folder = CsvFolder(spark, tmp_path_factory.mktemp("csv") / "table", EVERY_TYPE)
     folder.publish(frame(spark, rows, EVERY_TYPE))
     assert bag(folder.read()) == bag([tuple(map(as_written, row)) for row in rows])
-    assert folder.count_damaged_lines() == 0
+    assert folder.parse_once().damaged_lines == 0
 
 
 def test_exactly_the_real_dates_are_accepted(spark):
@@ -93,7 +93,7 @@ def test_all_csv_files_are_read_and_nothing_else(spark, tmp_path):
     table = CsvFolder(spark, folder, PAIRS)
     expected = [(1, "a", "one + two.csv"), (2, "b", "one + two.csv"), (3, "c", "headless.csv")]
     assert bag(table.read_with_file_names()) == bag(expected)
-    assert table.count_damaged_lines() == 0
+    assert table.parse_once().damaged_lines == 0
 
 
 def test_a_folder_without_csv_files_is_an_absent_table(spark, tmp_path):
@@ -120,7 +120,7 @@ def test_damaged_lines_keep_their_numbers_when_files_are_read_in_many_splits(spa
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}):
         expected = [(name, number, *found) for name in ("a.csv", "b.csv") for number, found in damage.items()]
         assert bag(table.damaged_lines()) == bag(expected)
-        assert table.count_damaged_lines() == len(expected)
+        assert table.parse_once().damaged_lines == len(expected)
 
 
 @pytest.mark.parametrize(("single_file", "rows", "files"), [(True, 20, 1), (True, 0, 1), (False, 20, 4)])

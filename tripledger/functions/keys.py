@@ -36,7 +36,8 @@ def key_digest(key: Sequence[str], seed: int = 0) -> Column:
 
     Spark's hash skips nulls, so each value is followed by a flag that keeps (1, null) from (null, 1).
     """
-    return F.xxhash64(F.lit(seed), *(item for name in quoted_names(key) for item in (name, F.isnull(name))))
+    parts = "".join(f", {name}, isnull({name})" for name in quoted_names(key))
+    return F.expr(f"xxhash64({seed:d}{parts})")
 
 
 def _texts(key: Sequence[str]) -> list[Column]:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tripledger import trips
 from tripledger.models.features import Feature, categorical, count_bins, look_up, scaled, trip_minutes
-from tripledger.operators.keyed import count_by, join_on_key
+from tripledger.operators.hot_keys import look_up_key
+from tripledger.operators.keyed import count_by
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class AnomalyModel:
 def score_incoming_trips(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """Every incoming row with its score, its main reason, and the ``stored_rows`` that it would overwrite."""
     model = AnomalyModel.fit(stored, F.col(trips.CREATE_TS).cast("date"))
-    at_stake = join_on_key(batches, count_by(stored, trips.KEY, "stored_rows"), trips.KEY, "left")
+    at_stake = look_up_key(batches, count_by(stored, trips.KEY, "stored_rows"), trips.KEY, "left")
     return model.score(at_stake.fillna({"stored_rows": 0}), F.col(trips.BATCH_MONTH).try_cast("date"))
 
 

@@ -55,9 +55,11 @@ def trip_minutes() -> Column:
 
 def count_bins(rows: DataFrame, features: Sequence[Feature], label: Column, labels: int) -> list[np.ndarray]:
     """For each feature, the number of rows per label and bin. ``label`` must lie in ``range(labels)``."""
-    bins = F.posexplode(F.array(*(feature.bin for feature in features))).alias("feature", "bin")
+    # In a step of their own the features share their common terms, which inside the explode they would not.
+    binned = rows.select(label.alias("label"), F.array(*(feature.bin for feature in features)).alias("bins"))
+    cells = binned.select("label", F.posexplode_outer("bins").alias("feature", "bin"))
     counts = [np.zeros((labels, feature.size)) for feature in features]
-    for row in rows.select(label.alias("label"), bins).groupBy("feature", "label", "bin").count().collect():
+    for row in cells.groupBy("feature", "label", "bin").count().collect():
         counts[row["feature"]][row["label"], row["bin"]] = row["count"]
     return counts
 

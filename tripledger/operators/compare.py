@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.functions.columns import quoted_names
 from tripledger.operators.keyed import group_by
 
 
@@ -18,13 +19,21 @@ def compare_keys(*, before: DataFrame, after: DataFrame, key: Sequence[str]) ->
     ``rows_before`` and ``rows_after`` count its rows. ``same_values`` says that both tables have the same set
     of distinct rows for it, and ``same_copies`` that they also have each of them equally often.
     """
-    stacked = before.withColumn("_is_after", F.lit(False)).unionByName(after.withColumn("_is_after", F.lit(True)))
-    per_row = group_by(stacked, before.columns).agg(
-        F.count_if(~F.col("_is_after")).alias("_before"), F.count_if("_is_after").alias("_after")
-    )
-    return group_by(per_row, key).agg(
+    return group_by(_count_copies(before, after), key).agg(
         F.sum("_before").alias("rows_before"),
         F.sum("_after").alias("rows_after"),
         F.bool_and(F.least("_before", "_after") > 0).alias("same_values"),
         F.bool_and(F.col("_before") == F.col("_after")).alias("same_copies"),
     )
+
+
+def added_rows(*, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows that only ``after`` has. ``subtract`` gives the same, but shuffles them twice."""
+    return _count_copies(before, after).where("_before = 0").select(*quoted_names(after.columns))
+
+
+def _count_copies(before: DataFrame, after: DataFrame) -> DataFrame:
+    stacked = before.withColumn("_is_after", F.lit(False)).unionByName(after.withColumn("_is_after", F.lit(True)))
+    return group_by(stacked, before.columns).agg(
+        F.count_if(~F.col("_is_after")).alias("_before"), F.count_if("_is_after").alias("_after")
+    )

@@ -8,7 +8,7 @@ holds a component or a node's neighbours.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.operators.keyed import join_on_key
+from tripledger.operators.hot_keys import look_up_key
 from tripledger.sources.scratch import materialize
 
 
@@ -28,13 +28,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Let every edge that ends in a node end in that node's least neighbour instead."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return join_on_key(edges, onward, ["root"], "left").select("node", F.coalesce("least", "root").alias("root"))
+    return look_up_key(edges, onward, ["root"], "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and its lesser neighbours to the least of them."""
     tied = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = join_on_key(edges, _least_neighbours(edges), ["node"], "inner")
+    joined = look_up_key(edges, _least_neighbours(edges), ["node"], "inner")
     return joined.select(tied.alias("node"), F.col("least").alias("root")).distinct()
 
 

@@ -5,7 +5,7 @@ Every function takes a DataFrame with one row per line, whose text is in ``line_
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType, TimestampNTZType
 
@@ -20,6 +20,9 @@ LINE_TEXT = "line_text"
 _INT, _BIGINT, _DOUBLE, _TIMESTAMP = 1, 2, 4, 8
 _TYPE_NAMES = {_INT: "int", _BIGINT: "bigint", _DOUBLE: "double", _TIMESTAMP: "timestamp"}
 
+# Fields up to this long are codes and amounts, which repeat. Longer ones, such as times, mostly do not.
+_SHORT_FIELD = 6
+
 
 def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per well-formed line, followed by the line's ``keep`` columns."""
@@ -54,27 +57,25 @@ def infer_field_types(lines: DataFrame, field_count: int) -> DataFrame:
     """Per ``field_position``, the narrowest type that takes all its values, and how many are ``filled``.
 
     Every line with ``field_count`` fields is used, so headers must be left out beforehand. A position
-    without values is a 'string'.
+    without values is a 'string'. Short values are counted first and examined once each; long ones are examined
+    where they are read, so that the shuffle stays small.
     """
-    line, text = F.col(LINE_TEXT), F.col("text")
+    line, short = F.col(LINE_TEXT), F.col("short")
     texts = (
         lines.where(csv_syntax.has_field_count(line, field_count))
         .select(F.posexplode(csv_syntax.split_fields(line)).alias("position", "field"))
-        .withColumn("text", F.expr(csv_syntax.field_text("field")))
+        .selectExpr("position", f"{csv_syntax.field_text('field')} AS text")
     )
-    every_position = lines.sparkSession.range(0, field_count, 1, 1).select(F.col("id").cast("int").alias("position"))
-    readable_as = (
-        F.when(text.isNull(), None)
-        .when(csv_syntax.is_valid(text, IntegerType()), _INT | _BIGINT | _DOUBLE)
-        .when(csv_syntax.is_valid(text, LongType()), _BIGINT | _DOUBLE)
-        .when(csv_syntax.is_valid(text, DoubleType()), _DOUBLE)
-        .when(csv_syntax.is_valid(text, TimestampNTZType()), _TIMESTAMP)
-        .otherwise(0)
+    is_short = F.octet_length("text") <= _SHORT_FIELD
+    counted = texts.groupBy("position", F.when(is_short, F.col("text")).alias("short")).agg(
+        F.bit_and(F.when(~is_short, _readable_as(F.col("text")))).alias("types"), F.count("text").alias("filled")
     )
+    every_position = lines.sparkSession.range(0, field_count, 1, 1).selectExpr("int(id) AS position", "0 AS filled")
+    types = F.when(short.isNotNull(), _readable_as(short)).otherwise(F.col("types"))
     per_position = (
-        texts.unionByName(every_position, allowMissingColumns=True)
+        counted.unionByName(every_position, allowMissingColumns=True)
         .groupBy("position")
-        .agg(F.bit_and(readable_as).alias("types"), F.count(text).alias("filled"))
+        .agg(F.bit_and(types).alias("types"), F.sum("filled").alias("filled"))
     )
     candidates = (F.when(F.col("types").bitwiseAND(bit) > 0, name) for bit, name in _TYPE_NAMES.items())
     return per_position.select(
@@ -82,3 +83,13 @@ def infer_field_types(lines: DataFrame, field_count: int) -> DataFrame:
         F.coalesce(*candidates, F.lit("string")).alias("inferred_type"),
         "filled",
     )
+
+
+def _readable_as(text: Column) -> Column:
+    return (
+        F.when(csv_syntax.is_valid(text, IntegerType()), _INT | _BIGINT | _DOUBLE)
+        .when(csv_syntax.is_valid(text, TimestampNTZType()), _TIMESTAMP)
+        .when(csv_syntax.is_valid(text, LongType()), _BIGINT | _DOUBLE)
+        .when(csv_syntax.is_valid(text, DoubleType()), _DOUBLE)
+        .otherwise(0)
+    )

@@ -5,16 +5,19 @@ Groups are deliveries, such as monthly files, so the windows across groups hold
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.functions.amounts import finite
-from tripledger.functions.columns import column
+from tripledger.functions.columns import column, quoted_names
 from tripledger.functions.keys import key_digest
 
 # HyperLogLog with 2^17 registers takes 128 KB and has a standard error of 0.3%.
 _REGISTER_BITS = 17
 
+# Every reading task yields a sketch. They are merged in this many lanes first, so that no task gets them all.
+_MERGE_LANES = 256
+
 # A quantile's rank is off by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 4000
 
@@ -22,8 +25,7 @@ _QUANTILE_ACCURACY = 4000
 def estimate_distinct_keys(rows: DataFrame, key: Sequence[str], group: str) -> DataFrame:
     """Per group its exact ``row_count``, its ``keys``, and the ``cumulative_keys`` up to that group."""
     so_far = Window.orderBy(column(group)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sketches = rows.groupBy(column(group)).agg(F.count("*").alias("row_count"), _sketch(key))
-    return sketches.select(
+    return _sketches(rows, key, [group]).select(
         column(group),
         "row_count",
         F.least(F.hll_sketch_estimate("_sketch"), "row_count").alias("keys"),
@@ -36,13 +38,13 @@ def estimate_overlap(*, target: DataFrame, batch: DataFrame, key: Sequence[str],
 
     New keys are those by which the union exceeds the target, so the error is relative to the union's size.
     """
-    incoming = batch.groupBy(column(group)).agg(_sketch(key), F.lit(False).alias("_is_target"))
-    stored = target.agg(_sketch(key), F.lit(True).alias("_is_target"))
+    incoming = _sketches(batch, key, [group]).withColumn("_is_target", F.lit(False))
+    stored = _sketches(target, key, []).where("row_count > 0").withColumn("_is_target", F.lit(True))
     target_sketch = F.max(F.when(F.col("_is_target"), F.col("_sketch"))).over(Window.partitionBy())
     sketches = incoming.unionByName(stored, allowMissingColumns=True).withColumn("_target", target_sketch)
     keys = F.hll_sketch_estimate("_sketch")
     growth = F.hll_sketch_estimate(F.hll_union("_sketch", "_target")) - F.hll_sketch_estimate("_target")
-    new_keys = F.least(F.greatest(growth, F.lit(0)), keys)
+    new_keys = F.least(F.greatest(F.coalesce(growth, keys), F.lit(0)), keys)
     return sketches.where(~F.col("_is_target")).select(
         column(group), (keys - new_keys).alias("matched_keys"), new_keys.alias("new_keys")
     )
@@ -69,5 +71,11 @@ def estimate_quantiles(rows: DataFrame, group: str, names: Sequence[str], percen
     )
 
 
-def _sketch(key: Sequence[str]) -> Column:
-    return F.hll_sketch_agg(key_digest(key), _REGISTER_BITS).alias("_sketch")
+def _sketches(rows: DataFrame, key: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    lanes = rows.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES).groupBy(*quoted_names(groups), "_lane")
+    per_lane = lanes.agg(
+        F.count("*").alias("row_count"), F.hll_sketch_agg(key_digest(key), _REGISTER_BITS).alias("_sketch")
+    )
+    return per_lane.groupBy(*quoted_names(groups)).agg(
+        F.sum("row_count").alias("row_count"), F.hll_union_agg("_sketch").alias("_sketch")
+    )

@@ -1,27 +1,16 @@
 """Grouping and joining by a composite key in which null equals null.
 
-One key may hold a large share of all rows, so the operators never put a key's raw rows into a window or a
-list. They aggregate first, which Spark starts before the shuffle, and join the result back. That join has a
-shuffle on both of its inputs, which is the shape in which adaptive execution can cut the hot partition into
-many tasks. Whether a side is broadcast instead is left to Spark's check of its size.
+A grouping is safe with any key, since Spark starts to aggregate before the shuffle. A window or a join puts all
+rows of a key into one task, so rows that are not aggregated yet go through ``hot_keys`` instead.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from tripledger.functions.columns import quoted, quoted_names
-from tripledger.functions.keys import key_digest
-
-
-class Repetition(NamedTuple):
-    """A table divided into the rows that are ``alone`` with their key and the ``others``."""
-
-    alone: DataFrame
-    others: DataFrame
 
 
 def group_by(rows: DataFrame, names: Sequence[str]) -> GroupedData:
@@ -30,7 +19,7 @@ def group_by(rows: DataFrame, names: Sequence[str]) -> GroupedData:
 
 
 def window_by(rows: DataFrame, names: Sequence[str]) -> WindowSpec:
-    """A window per value of the named columns, for rows already aggregated to a few per value."""
+    """A window per value of the named columns."""
     return Window.partitionBy(*quoted_names(_times_first(rows, names)))
 
 
@@ -53,19 +42,6 @@ def join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str)
     return rows.join(other.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
-def split_by_repetition(rows: DataFrame, key: Sequence[str]) -> Repetition:
-    """Set apart the rows whose key has no other row.
-
-    Most keys are like that, and nothing about them needs comparing. They are found by counting 64-bit digests,
-    so that the several groupings of whole rows which a comparison takes are left with a fraction of the table.
-    A lone key that shares its digest by chance stays among the others, where it does no harm.
-    """
-    digested = rows.withColumn("_digest", key_digest(key))
-    repeated = count_by(digested, ["_digest"], "_rows").where("_rows > 1")
-    marked = join_on_key(digested, repeated, ["_digest"], "left").drop("_digest")
-    return Repetition(marked.where("_rows IS NULL").drop("_rows"), marked.where("_rows IS NOT NULL").drop("_rows"))
-
-
 def _times_first(rows: DataFrame, names: Sequence[str]) -> list[str]:
     """Spark sorts on a prefix of the first column and reads whole rows only on ties; times rarely tie."""
     times = {field.name for field in rows.schema if isinstance(field.dataType, TimestampNTZType | TimestampType)}

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tripledger.errors import DuplicateKeys, SchemaMismatch
 from tripledger.functions.columns import quoted_names
-from tripledger.operators.keyed import count_by, distinct_keys, group_by, join_on_key
+from tripledger.operators.hot_keys import look_up_key, salted_join, shuffle_tasks
+from tripledger.operators.keyed import count_by, distinct_keys, group_by
 from tripledger.operators.versions import latest_versions
 
 _COUNT = "_batch_rows"
@@ -29,12 +30,12 @@ _COPIES_PER_BLOCK = 4096
 
 def retained_rows(*, target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Target rows whose key the batch lacks."""
-    return join_on_key(target, distinct_keys(batch, key), key, "left_anti")
+    return look_up_key(target, distinct_keys(batch, key), key, "left_anti")
 
 
 def new_rows(*, target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Batch rows whose key the target lacks."""
-    return join_on_key(batch, distinct_keys(target, key), key, "left_anti")
+    return look_up_key(batch, distinct_keys(target, key), key, "left_anti")
 
 
 def matched_rows(
@@ -42,7 +43,7 @@ def matched_rows(
 ) -> DataFrame:
     """Target rows whose key the batch has, once each, with any ``aggregates`` of that key's batch rows."""
     per_key = group_by(batch, key).agg(*aggregates) if aggregates else distinct_keys(batch, key)
-    return join_on_key(target, per_key, key, "inner")
+    return look_up_key(target, per_key, key, "inner")
 
 
 def upsert(*, target: DataFrame | None, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -73,17 +74,17 @@ def upsert_in_order(
 
 def upsert_unambiguous(*, target: DataFrame | None, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Upsert only the keys with exactly one batch row. ``ambiguous_rows`` gives the rows left out."""
-    accepted = join_on_key(batch, _repeated_keys(batch, key), key, "left_anti")
+    accepted = look_up_key(batch, _repeated_keys(batch, key), key, "left_anti")
     if target is None:
         return accepted
     _require_same_columns(target, batch, key)
     single_keys = count_by(batch, key, _COUNT).where(F.col(_COUNT) == 1)
-    return join_on_key(target, single_keys, key, "left_anti").unionByName(accepted)
+    return look_up_key(target, single_keys, key, "left_anti").unionByName(accepted)
 
 
 def ambiguous_rows(batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows of the keys that occur more than once."""
-    return join_on_key(batch, _repeated_keys(batch, key), key, "left_semi")
+    return look_up_key(batch, _repeated_keys(batch, key), key, "left_semi")
 
 
 def require_unique_keys(batch: DataFrame, key: Sequence[str]) -> None:
@@ -126,13 +127,13 @@ def merge_pairwise(
 def align(*, target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """A full outer join: the key, ``side`` ('both', 'target' or 'batch'), then each side's other columns.
 
-    Spark can neither split a hot partition of a full outer join nor broadcast a small side of one. It can do
-    both for the inner join and the two anti joins that give the same rows here.
+    A hot key of a full outer join cannot be split, nor a small side broadcast. Both can be done for the inner
+    join and the two anti joins that give the same rows here.
     """
     others = [name for name in (*target.columns, *batch.columns) if name not in key]
     if len({name.lower() for name in ("side", *others)}) <= len(others):
         raise SchemaMismatch(f"columns outside the key need names of their own, other than 'side': {others}")
-    both = join_on_key(target, batch, key, "inner").withColumn("side", F.lit("both"))
+    both = salted_join(target, batch, key).withColumn("side", F.lit("both"))
     stored = retained_rows(target=target, batch=batch, key=key).withColumn("side", F.lit("target"))
     incoming = new_rows(target=target, batch=batch, key=key).withColumn("side", F.lit("batch"))
     aligned = both.unionByName(stored, allowMissingColumns=True).unionByName(incoming, allowMissingColumns=True)
@@ -146,14 +147,13 @@ def _repeated_keys(batch: DataFrame, key: Sequence[str]) -> DataFrame:
 def _copy_per_match(target: DataFrame, counts: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each target row as often as its key was counted, or once, with the count."""
     count, made = F.col(_COUNT), F.col("_made")
-    first_blocks = join_on_key(target, counts, key, "left").withColumn("_made", F.lit(0))
+    first_blocks = look_up_key(target, counts, key, "left").withColumn("_made", F.lit(0))
     block = F.lit(_COPIES_PER_BLOCK)
     # A fixed number of tasks, since adaptive execution would judge the blocks by their size before copying.
-    tasks = int(target.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     further_blocks = (
-        join_on_key(target, counts.where(count > block), key, "inner")
+        look_up_key(target, counts.where(count > block), key, "inner")
         .withColumn("_made", F.explode(F.sequence(block, count - 1, block)))
-        .repartition(tasks)
+        .repartition(shuffle_tasks(target))
     )
     copies = F.least(F.coalesce(count, F.lit(1)) - made, block).cast("int")
     blocks = first_blocks.unionByName(further_blocks)

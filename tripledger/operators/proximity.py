@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.columns import column, quoted_names
 from tripledger.operators.components import connected_components
-from tripledger.operators.keyed import join_on_key
+from tripledger.operators.hot_keys import look_up_key
 from tripledger.sources.scratch import materialize
 
 # Half of a cell's eight neighbours; the other half find the cell from their side.
@@ -34,10 +34,10 @@ def group_nearby(points: DataFrame, within: Sequence[str], x: str, y: str, toler
     cell = _cell(F.struct(*quoted_names(within)), _floor_divide(column(x), side), _floor_divide(column(y), side))
     candidates = materialize(_not_alone(points, within, x, y, tolerance).distinct().withColumn("node", cell))
     roots = connected_components(_linked_cells(candidates, column(x), column(y), tolerance), "near", "far")
-    members = join_on_key(candidates, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
+    members = look_up_key(candidates, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
     point = F.struct(*quoted_names(dict.fromkeys([x, y, *points.columns])))
     groups = members.groupBy("root").agg(F.min(point).alias("first"), F.count("*").alias("group_size"))
-    return join_on_key(members, groups.where(F.col("group_size") > 1), ["root"], "inner").drop("node", "root")
+    return look_up_key(members, groups.where(F.col("group_size") > 1), ["root"], "inner").drop("node", "root")
 
 
 def _not_alone(points: DataFrame, within: Sequence[str], x: str, y: str, tolerance: int) -> DataFrame:
@@ -51,7 +51,7 @@ def _not_alone(points: DataFrame, within: Sequence[str], x: str, y: str, toleran
     placed, strip = points.withColumn("_strip", F.explode(reach)), ["_strip", *within]
     varied = (F.min(column(x)) < F.max(column(x))) | (F.min(column(y)) < F.max(column(y)))
     shared = placed.groupBy(*quoted_names(strip)).agg(varied.alias("_varied")).where("_varied")
-    return join_on_key(placed, shared, strip, "left_semi").drop("_strip")
+    return look_up_key(placed, shared, strip, "left_semi").drop("_strip")
 
 
 def _linked_cells(points: DataFrame, x: Column, y: Column, tolerance: int) -> DataFrame:

@@ -11,27 +11,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.columns import column, quoted, quoted_names
-from tripledger.operators.keyed import group_by, join_on_key, window_by
+from tripledger.operators.hot_keys import gathered_by_key, rows_of_repeated_keys, with_key_aggregates
+from tripledger.operators.keyed import group_by, window_by
 
 
 def latest_versions(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """All rows of each key's newest version."""
-    return _mark_newest(rows, key, version).where("_is_newest").drop("_is_newest", "_is_alone")
+    rank = F.struct(*quoted_names(version))
+    return with_key_aggregates(rows, key, _newest=F.max(rank)).where(rank == F.col("_newest")).drop("_newest")
 
 
 def net_changes(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """The fewest insertions and deletions that turn the rows of version null into the ``latest_versions``.
 
     One row per distinct row whose number differs, with ``change_type`` ('insert' or 'delete') and ``copies``.
-    A row that is alone with its key has nothing to cancel out against, so it skips the grouping.
     """
     values = [name for name in rows.columns if name != version]
-    gain = F.expr(f"bigint(_is_newest) - bigint({quoted(version)} IS NULL)")
-    weighed = _mark_newest(rows, key, [version]).withColumn("_gain", gain).where("_gain != 0")
-    netted = group_by(weighed.where("NOT _is_alone"), values).agg(F.sum("_gain").alias("_gain"))
-    changes = weighed.where("_is_alone").select(*quoted_names(values), "_gain").unionByName(netted.where("_gain != 0"))
+    gain = F.expr(f"bigint({quoted(version)} <=> _newest) - bigint({quoted(version)} IS NULL)")
+    weighed = with_key_aggregates(rows, key, _newest=F.max(column(version))).where(gain != 0)
+    changes = group_by(weighed, values).agg(F.sum(gain).alias("_gain")).where("_gain != 0")
     kind = F.when(F.col("_gain") > 0, "insert").otherwise("delete")
-    return changes.withColumns({"change_type": kind, "copies": F.abs("_gain")}).drop("_gain")
+    return changes.select(*quoted_names(values), kind.alias("change_type"), F.abs("_gain").alias("copies"))
 
 
 def summarize_latest(rows: DataFrame, key: Sequence[str], version: str, /, **aggregates: Column) -> DataFrame:
@@ -58,7 +58,7 @@ def version_changes(rows: DataFrame, key: Sequence[str], version: str) -> DataFr
     values = [name for name in rows.columns if name != version]
     seen_in = F.sort_array(F.collect_set(F.struct(column(version)))).alias("_seen_in")
     sightings = (
-        group_by(rows, values)
+        group_by(gathered_by_key(rows, key), values)
         .agg(seen_in)
         .select(*quoted_names(key), "_seen_in", F.posexplode("_seen_in").alias("_position", "_version"))
     )
@@ -79,20 +79,8 @@ def single_row_steps(rows: DataFrame, key: Sequence[str], version: str) -> DataF
     Where a version has several rows there is no telling which became which, so it takes part in no step.
     """
     values = F.struct(*quoted_names(name for name in rows.columns if name not in (*key, version)))
-    per_version = group_by(rows, [*key, version]).agg(F.when(F.count("*") == 1, F.first(values)).alias("after"))
+    only_row = F.when(F.count("*") == 1, F.first(values))
+    per_version = group_by(rows_of_repeated_keys(rows, key), [*key, version]).agg(only_row.alias("after"))
     before = F.lag("after").over(window_by(per_version, key).orderBy(column(version)))
     steps = per_version.select(*quoted_names([*key, version]), before.alias("before"), "after")
     return steps.where(F.col("before").isNotNull() & F.col("after").isNotNull())
-
-
-def _mark_newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """The rows with ``_is_newest`` and ``_is_alone``. Only keys with several rows are looked up.
-
-    This is an outer join because Spark would run an anti join once for each file of a union of deliveries.
-    """
-    rank = F.struct(*quoted_names(version))
-    per_key = group_by(rows, key).agg(F.max(rank).alias("_newest"), F.count("*").alias("_rows"))
-    joined = join_on_key(rows, per_key.where("_rows > 1").drop("_rows"), key, "left")
-    is_alone = F.isnull("_newest")
-    marks = {"_is_newest": is_alone | (rank == F.col("_newest")), "_is_alone": is_alone}
-    return joined.withColumns(marks).drop("_newest")

@@ -10,7 +10,8 @@ from tripledger.functions.keys import key_hash, key_text
 from tripledger.functions.times import microseconds
 from tripledger.operators.compare import compare_keys
 from tripledger.operators.conform import cast_columns
-from tripledger.operators.keyed import count_by, distinct_keys, group_by, join_on_key
+from tripledger.operators.hot_keys import look_up_key, rows_of_repeated_keys
+from tripledger.operators.keyed import count_by, distinct_keys, group_by
 from tripledger.operators.merge import new_rows
 from tripledger.operators.proximity import group_nearby
 from tripledger.reports.history import trip_history
@@ -23,7 +24,8 @@ def duplicate_keys(stored: DataFrame, batches: DataFrame) -> DataFrame:
     A reversal is found by grouping on the fare's magnitude, so a key's rows are never paired with each other.
     """
     fare = F.col("fare_amount")
-    rows = count_by(trip_history(stored, batches), [*trips.COLUMNS, BATCH_MONTH], "row_count")
+    repeated = rows_of_repeated_keys(trip_history(stored, batches), [*KEY, BATCH_MONTH])
+    rows = count_by(repeated, [*trips.COLUMNS, BATCH_MONTH], "row_count")
     per_magnitude = group_by(rows.withColumn("magnitude", F.abs(fare)), [*KEY, BATCH_MONTH, "magnitude"]).agg(
         F.sum("row_count").alias("row_count"),
         F.count("*").alias("distinct_rows"),
@@ -55,7 +57,7 @@ def hash_collisions(stored: DataFrame, batches: DataFrame) -> DataFrame:
 def trips_lost_to_hash_matches(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """The new trips whose hash some stored rows carry, so that a hash-matched load would discard them."""
     hashed = batches.withColumn(KEY_HASH, key_hash(KEY).cast("string"))
-    matching = join_on_key(hashed, count_by(stored, [KEY_HASH], "stored_rows"), [KEY_HASH], "inner")
+    matching = look_up_key(hashed, count_by(stored, [KEY_HASH], "stored_rows"), [KEY_HASH], "inner")
     return new_rows(target=stored, batch=matching, key=KEY).withColumn(KEY_HASH, F.col(KEY_HASH).cast("int"))
 
 

@@ -7,6 +7,7 @@ from tripledger import trips
 from tripledger.functions.amounts import cents, total
 from tripledger.functions.times import UNKNOWN_MONTH, month_of
 from tripledger.operators.conform import cast_columns
+from tripledger.operators.hot_keys import rows_of_repeated_keys
 from tripledger.operators.keyed import count_by, group_by, window_by
 from tripledger.operators.versions import net_changes, single_row_steps, version_changes
 from tripledger.reports.history import trip_history
@@ -51,7 +52,7 @@ def discarded_corrections(stored: DataFrame, batches: DataFrame) -> DataFrame:
     last appears when its key does.
     """
     version = F.struct(BATCH_MONTH)
-    rows = group_by(trip_history(stored, batches), trips.COLUMNS).agg(
+    rows = group_by(rows_of_repeated_keys(trip_history(stored, batches), KEY), trips.COLUMNS).agg(
         F.min(version).alias("since"), F.max(version).alias("until")
     )
     spans = group_by(rows, [*KEY, "since", "until"]).agg(total(cents("total_amount")).alias("amount"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripledger import trips
 from tripledger.functions.amounts import cents, total
 from tripledger.operators.keyed import group_by
-from tripledger.operators.versions import summarize_latest
+from tripledger.operators.versions import latest_versions
 from tripledger.reports.history import trip_history
 from tripledger.trips import BATCH_MONTH, KEY
 
@@ -54,15 +54,11 @@ def daily_zone_totals(rows: DataFrame) -> DataFrame:
 
 def net_amounts(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """Per trip after all loads, its distinct charges and reversals and what they add up to."""
-    # A distinct row is in its key's newest version exactly if that is the newest month in which it occurs.
-    rows = group_by(trip_history(stored, batches), trips.COLUMNS).agg(F.max(BATCH_MONTH).alias(BATCH_MONTH))
+    loaded = latest_versions(trip_history(stored, batches), KEY, [BATCH_MONTH]).drop(BATCH_MONTH)
     reversals = F.count_if(F.col("fare_amount") < 0)
-    return summarize_latest(
-        rows,
-        KEY,
-        BATCH_MONTH,
-        charge_rows=F.count("*") - reversals,
-        reversal_rows=reversals,
-        net_fare=total(cents("fare_amount")),
-        net_total=total(cents("total_amount")),
+    return loaded.distinct().groupBy(*KEY).agg(
+        (F.count("*") - reversals).alias("charge_rows"),
+        reversals.alias("reversal_rows"),
+        total(cents("fare_amount")).alias("net_fare"),
+        total(cents("total_amount")).alias("net_total"),
     )

@@ -1,7 +1,6 @@
 """Trips seen through the zone lookup.
 
-No join here carries a broadcast hint. Spark broadcasts the lookup after checking its size, and shuffles if
-it is ever too large. Where a report allows, trips are first reduced to one row per zone or route.
+Where a report allows, trips are first reduced to one row per zone or route.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from tripledger import trips
 from tripledger.functions.amounts import cents, total
 from tripledger.functions.times import month_of
+from tripledger.operators.hot_keys import estimated_bytes, look_up_key
 from tripledger.operators.keyed import count_by, distinct_keys
 from tripledger.operators.merge import upsert_in_order
 from tripledger.operators.versions import summarize_latest
@@ -20,6 +20,9 @@ ZONE_ID = "locationid"
 ZONE_TEXTS = ("borough", "zone_name", "service_zone")
 PUBLISHED_AT = "published_at"
 
+# A city's lookup takes a few kilobytes. One beyond this size is joined like any other table.
+_MAX_BROADCAST_BYTES = 2**20
+
 
 def apply_zone_updates(zones: DataFrame, updates: DataFrame) -> DataFrame:
     """The lookup with each zone's latest update, and the ``outcome`` for the zone."""
@@ -104,5 +107,8 @@ def _updated_lookup(zones: DataFrame, updates: DataFrame) -> DataFrame:
 
 def _look_up(rows: DataFrame, zones: DataFrame, zone_column: str, **texts: str) -> DataFrame:
     """Add columns of the lookup, under new names, for the zone in ``zone_column``."""
-    lookup = zones.select(F.col(ZONE_ID).alias("_zone"), *(F.col(text).alias(name) for name, text in texts.items()))
-    return rows.join(lookup, F.col(zone_column) == F.col("_zone"), "left").drop("_zone")
+    renamed = (F.col(text).alias(name) for name, text in {zone_column: ZONE_ID, **texts}.items())
+    lookup = zones.dropna(subset=ZONE_ID).select(*renamed)
+    if estimated_bytes(lookup) > _MAX_BROADCAST_BYTES:
+        return look_up_key(rows, lookup, [zone_column], "left")
+    return rows.join(F.broadcast(lookup), zone_column, "left").select(*rows.columns, *texts)

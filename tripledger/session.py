@@ -6,9 +6,10 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Joins rely on adaptive execution to split the partition of a hot key.
+    # Partitioned writes rely on adaptive execution to cut a large month into files of a good size.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 shuffle partitions Spark would only record average block sizes, which hide the large ones.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The JVM only interprets a generated method beyond this size; Spark then splits the stage's code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.

@@ -1,12 +1,13 @@
 """A table kept as a folder of headered CSV files. Files with other endings, and subfolders, are not read."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tripledger.errors import TargetError
+from tripledger.errors import SchemaMismatch, TargetError
 from tripledger.functions import csv_syntax
 from tripledger.functions.columns import column
 from tripledger.operators import csv_lines
@@ -17,6 +18,13 @@ from tripledger.sources.scratch import materialize
 from tripledger.sources.storage import Folder, Location
 
 
+class Parsed(NamedTuple):
+    """The rows of a folder, None if it has no CSV file, and how many of its lines gave no row."""
+
+    rows: DataFrame | None
+    damaged_lines: int = 0
+
+
 class CsvFolder(FolderTarget):
     """The well-formed lines of all ``*.csv`` files in a folder.
 
@@ -33,6 +41,8 @@ class CsvFolder(FolderTarget):
         header: Mapping[str, str] | None = None,
         single_file: bool = False,
     ):
+        if all(isinstance(field.dataType, StringType) for field in schema):
+            raise SchemaMismatch("a CSV target needs a column other than text, by which rows differ from headers")
         super().__init__(spark, folder)
         self.schema = schema
         self._header = header or {}
@@ -58,16 +68,20 @@ class CsvFolder(FolderTarget):
         self._require_whole()
         return self._reader().csv(self.folder.literal, header=True, inferSchema=True) if self.exists() else None
 
-    def count_damaged_lines(self) -> int:
-        """How many lines give no row, apart from the header that opens a file. Reads every file in full."""
-        line = F.col(LINE_TEXT)
-        opens_with_header = (F.col("split_start") == 0) & F.min_by(csv_syntax.is_header(line, self.schema), "place")
-        per_split = (
-            self._numbered_within_splits()
-            .groupBy(FILE_NAME, "split_start")
-            .agg((F.count_if(~self._is_sound()) - opens_with_header.cast("long")).alias("damaged"))
-        )
-        return per_split.agg(F.sum("damaged")).first()[0] or 0
+    def parse_once(self) -> Parsed:
+        """The rows as Parquet, for a job that uses them several times: parsing is the dearest step of a load.
+
+        Every line that gave no row counts as damaged, apart from a header that opens its file.
+        """
+        rows = self.read()
+        if rows is None:
+            return Parsed(None)
+        first_is_header = F.min_by(csv_syntax.is_header(F.col(LINE_TEXT), self.schema), "place")
+        headers = ((F.col("split_start") == 0) & first_is_header).cast("long")
+        splits = self._numbered_within_splits().groupBy(FILE_NAME, "split_start")
+        (lines,) = splits.agg((F.count("*") - headers).alias("lines")).agg(F.sum("lines")).first()
+        parsed = materialize(rows)
+        return Parsed(parsed, (lines or 0) - parsed.count())
 
     def damaged_lines(self) -> DataFrame:
         """The lines below line 1 that give no row, with their file, line number and the reason.
@@ -76,7 +90,8 @@ class CsvFolder(FolderTarget):
         number is its place in its split plus the lines of the file's earlier splits.
         """
         self._require_whole()
-        unsound = F.when(~self._is_sound(), F.struct("place", LINE_TEXT)).alias("unsound")
+        is_sound = csv_syntax.is_well_formed(F.col(LINE_TEXT), self.schema)
+        unsound = F.when(~is_sound, F.struct("place", LINE_TEXT)).alias("unsound")
         counted = materialize(
             self._numbered_within_splits()
             .groupBy(FILE_NAME, "split_start", unsound)
@@ -132,6 +147,3 @@ class CsvFolder(FolderTarget):
     def _numbered_within_splits(self) -> DataFrame:
         """One task reads a split from start to end, so its lines get consecutive values of ``place``."""
         return self._lines().withColumn("place", F.monotonically_increasing_id())
-
-    def _is_sound(self) -> Column:
-        return csv_syntax.is_well_formed(F.col(LINE_TEXT), self.schema)

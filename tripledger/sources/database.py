@@ -174,7 +174,7 @@ def _without_null_texts(rows: DataFrame) -> Iterator[DataFrame]:
     """The rows divided by which text columns are null, each part without those columns."""
     texts = [each.name for each in rows.schema if isinstance(each.dataType, StringType)]
     for nulls in itertools.product([False, True], repeat=len(texts)):
-        differs = any_of(f"isnull({quoted(name)}) != {null}" for name, null in zip(texts, nulls))
+        differs = any_of(f"{quoted(name)} IS {'NOT NULL' if null else 'NULL'}" for name, null in zip(texts, nulls))
         yield rows.where(~differs).drop(*itertools.compress(texts, nulls))
 
 

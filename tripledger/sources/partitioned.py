@@ -15,6 +15,9 @@ from tripledger.sources.journal import Entry
 from tripledger.sources.storage import Folder, Location
 from tripledger.sources.target import no_rows
 
+# A small partition is written as this many files at most, however many tasks have rows for it.
+_LANES = 8
+
 
 class PartitionedFolder(FolderTarget):
     """A table whose ``publish`` replaces the partitions that occur in the rows and leaves the others alone.
@@ -67,9 +70,11 @@ class PartitionedFolder(FolderTarget):
         return reader.parquet(*(f"{self.folder.literal}/{name}" for name in chosen))
 
     def _stage(self, rows: DataFrame, folder: Location) -> None:
-        # Rebalancing gathers a small partition in one file and cuts a large one into many of a good size.
-        placed = cast_columns(rows, self.schema).select("*", self._partition).hint("rebalance", F.col(self._name))
-        placed.write.partitionBy(self._name).parquet(str(folder))
+        # Rebalancing gathers a small partition in a few files and cuts a large one into many of a good size.
+        lane = (F.spark_partition_id() % _LANES).alias("_lane")
+        placed = cast_columns(rows, self.schema).select("*", self._partition, lane)
+        balanced = placed.hint("rebalance", F.col(self._name), F.col("_lane")).drop("_lane")
+        balanced.write.partitionBy(self._name).parquet(str(folder))
 
     def _apply(self, entry: Entry) -> None:
         staged, replaced = entry.staged, entry.replaced

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger import trips
+from tripledger.operators.compare import added_rows
 from tripledger.operators.conform import cast_columns
-from tripledger.operators.keyed import join_on_key
 from tripledger.operators.merge import new_rows
 from tripledger.operators.versions import latest_versions
 from tripledger.sources.partitioned import PartitionedFolder
@@ -48,7 +48,7 @@ def start_append_new(spark: SparkSession, feed: Feed, stored: DataFrame, output_
 
     def publish(batch: DataFrame, label: str) -> None:
         output.recover()
-        unstored = new_rows(target=stored, batch=batch.distinct(), key=trips.KEY)
-        output.publish(join_on_key(unstored, output.read_touched_by(batch), trips.COLUMNS, "left_anti"), label)
+        unstored = new_rows(target=stored, batch=batch, key=trips.KEY)
+        output.publish(added_rows(before=output.read_touched_by(batch), after=unstored), label)
 
     return feed.start(feed.trips(spark).drop(trips.BATCH_MONTH), publish)

@@ -12,7 +12,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tripledger import trips
 from tripledger.functions.amounts import finite
-from tripledger.operators.keyed import group_by, join_on_key
+from tripledger.operators.hot_keys import look_up_key
+from tripledger.operators.keyed import distinct_keys, group_by
 from tripledger.sources.partitioned import PartitionedFolder
 from tripledger.sources.storage import Folder
 from tripledger.sources.trip_targets import table_by_month
@@ -55,9 +56,8 @@ def start_reversal_matching(
         touched = pairs.count_incoming(batch)
         fares.publish(batch.where(F.col("fare_month").isNotNull()), label)
         reversals = pairs.read_partitions(touched).unionByName(batch.where(F.col("reversal_month").isNotNull()))
-        wanted = reversals.select(*_MATCH).distinct()
-        found = join_on_key(fares.read_partitions(touched), wanted, _MATCH, "left_semi")
-        first_months = (F.min(name).alias(name) for name in ("reversal_month", "fare_month"))
-        pairs.publish(group_by(reversals.unionByName(found, allowMissingColumns=True), _MATCH).agg(*first_months), label)
+        found = look_up_key(fares.read_partitions(touched), distinct_keys(reversals, _MATCH), _MATCH, "left_semi")
+        both = group_by(reversals.unionByName(found, allowMissingColumns=True), _MATCH)
+        pairs.publish(both.agg(*(F.min(name).alias(name) for name in ("reversal_month", "fare_month"))), label)
 
     return feed.start(records, publish)
