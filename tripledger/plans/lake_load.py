@@ -61,7 +61,7 @@ def load_month_to_lake(
     before = lake.count_stored(incoming)
     lake.publish(merge.upsert(target=lake.read_partitions(incoming), batch=batch, key=trips.KEY), label=month)
     after = lake.count_stored(incoming)
-    return [PartitionLoad(month, name, before.get(name, 0), rows, after[name]) for name, rows in sorted(incoming.items())]
+    return [PartitionLoad(month, name, before.get(name, 0), incoming[name], after[name]) for name in sorted(incoming)]
 
 
 def load_period(

@@ -55,6 +55,21 @@ WHERE stored_rows > 0
 """
 
 
+def hash_matched_growth_forecast(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """How many rows the target would gain if a monthly file were loaded by hash once, twice and so on."""
+    tables = Tables(spark, data_dir)
+    return audits.hash_matched_growth(tables.stored_trips, tables.trip_batches, runs)
+
+
+HASH_MATCHED_GROWTH_FORECAST_SQL = f"""
+WITH incoming AS (SELECT batch_month, key_hash, count(*) AS n FROM {sql.hashed("trip_batches", "VARCHAR")} GROUP BY ALL)
+SELECT batch_month, run::INT AS run, sum(if(m IS NULL, pow(n, run), m * (pow(n, run) - 1))) AS added_rows
+FROM incoming LEFT JOIN (SELECT key_hash, count(*) AS m FROM stored_trips GROUP BY ALL) USING (key_hash),
+     range(1, 4) runs(run)
+GROUP BY 1, 2
+"""
+
+
 def stored_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows whose hash is missing or no longer fits their key."""
     return audits.stale_hashes(Tables(spark, data_dir).stored_trips)

@@ -14,7 +14,7 @@ from tripledger.queries import sql
 from tripledger.queries.tables import Tables
 from tripledger.queries.workspace import Workspace
 from tripledger.reports.history import trip_history
-from tripledger.reports.totals import control_totals
+from tripledger.reports.totals import control_totals, unbalanced_totals
 from tripledger.sources.folders import ParquetFolder
 from tripledger.trips import BATCH_MONTH, KEY
 
@@ -103,6 +103,19 @@ FROM trip_batches GROUP BY batch_month
 """
 
 
+def unbalanced_totals_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and by how much, each vendor's totals differ from their charges in each monthly file."""
+    return unbalanced_totals(Tables(spark, data_dir).trip_batches)
+
+
+_GAP_SQL = " - ".join(f"coalesce({sql.declared_number(name)}, 0)" for name in ("total_amount", *trips.CHARGES))
+UNBALANCED_TOTALS_AUDIT_SQL = f"""
+SELECT batch_month, vendorid, count(*) AS row_count, count(*) FILTER (gap <> 0) AS unbalanced_rows,
+       sum(if(gap > 0, gap, 0))::DECIMAL(20, 2) AS overstated, sum(if(gap < 0, -gap, 0))::DECIMAL(20, 2) AS understated
+FROM (SELECT *, {_GAP_SQL} AS gap FROM trip_batches) GROUP BY ALL
+"""
+
+
 def batch_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls, distinct values and range of every column in each monthly file."""
     return profile_columns(Tables(spark, data_dir).trip_batches, BATCH_MONTH, trips.COLUMNS)

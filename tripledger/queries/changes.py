@@ -105,6 +105,19 @@ FROM a FULL JOIN b ON {sql.same("a", "b", [*trips.KEY, "batch_month", "received_
 """
 
 
+def withdrawn_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded rows that the newest edition of their month no longer lists."""
+    tables = Tables(spark, data_dir)
+    return changes.withdrawn_trips(tables.trip_batches, tables.trip_reissues)
+
+
+WITHDRAWN_TRIPS_SQL = f"""
+FROM (SELECT *, (SELECT max(received_at) FROM trip_reissues e WHERE e.batch_month = d.batch_month) AS newest_edition
+      FROM {sql.LATEST_DELIVERIES} d)
+WHERE received_at IS DISTINCT FROM newest_edition
+"""
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far back each monthly file reaches, and whether its older trips are new or sent again."""
     tables = Tables(spark, data_dir)

@@ -14,7 +14,7 @@ from tripledger.queries import sql
 from tripledger.queries.tables import FIRST_MONTH, Tables
 from tripledger.queries.workspace import Workspace, original_file_name
 from tripledger.reports.audits import reconcile
-from tripledger.sources.target import no_rows
+from tripledger.sources.constants import no_rows
 from tripledger.sources.trip_targets import trip_files
 
 _BATCH_SQL = sql.hashed(sql.month_file(FIRST_MONTH))

@@ -7,8 +7,8 @@ from tripledger.plans import daily_totals, lake_load
 from tripledger.queries import sql
 from tripledger.queries.tables import FIRST_MONTH, LAST_MONTH
 from tripledger.queries.workspace import Workspace
+from tripledger.sources.constants import no_rows, report_table
 from tripledger.sources.folders import ParquetFolder
-from tripledger.sources.target import no_rows
 from tripledger.sources.trip_targets import trip_lake
 
 # Per key and delivery, its rows and the rows of the key's version before, which they replace.
@@ -27,7 +27,7 @@ def scheduled_monthly_loads(
     workspace.deliver_months()
     runs = lake_load.load_period(spark, workspace.input_folder, workspace.target_folder, first_month, last_month)
     schema = "batch_month string, status string, batch_rows bigint, replaced_rows bigint, target_rows bigint"
-    return spark.createDataFrame(runs, schema)
+    return report_table(spark, runs, schema)
 
 
 SCHEDULED_MONTHLY_LOADS_SQL = f"""
@@ -52,7 +52,7 @@ def partitioned_incremental_load(spark: SparkSession, data_dir: str) -> DataFram
     for month in workspace.deliver_months():
         partitions += lake_load.load_month_to_lake(spark, workspace.input_folder, workspace.target_folder, month)
     schema = "batch_month string, pickup_month string, rows_before bigint, batch_rows bigint, rows_after bigint"
-    return spark.createDataFrame(partitions, schema)
+    return report_table(spark, partitions, schema)
 
 
 PARTITIONED_INCREMENTAL_LOAD_SQL = f"""
@@ -88,7 +88,7 @@ def reissued_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return no_rows(spark, trips.EDITION_SNAPSHOT_SCHEMA) if snapshot is None else snapshot
 
 
-REISSUED_MONTH_LOAD_SQL = f"FROM {sql.newest(sql.DELIVERIES, 'batch_month DESC, received_at DESC NULLS LAST')}"
+REISSUED_MONTH_LOAD_SQL = f"FROM {sql.LATEST_DELIVERIES}"
 
 
 def maintain_zone_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

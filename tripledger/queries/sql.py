@@ -96,6 +96,7 @@ LOADED = newest(HISTORY)
 DELIVERIES = f"""(
     SELECT {typed(trips.EDITION_SCHEMA)}, batch_month, NULL::TIMESTAMP AS received_at FROM trip_batches
     UNION ALL SELECT {typed(trips.EDITION_SCHEMA)}, batch_month, received_at FROM trip_reissues)"""
+LATEST_DELIVERIES = newest(DELIVERIES, "batch_month DESC, received_at DESC NULLS LAST")
 
 KEY_TEXT = " || ".join(f"{name}::VARCHAR" for name in trips.KEY)
 KEY_PARTS = "[" + ", ".join(f"{name}::VARCHAR" for name in trips.KEY) + "]"

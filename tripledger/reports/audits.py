@@ -11,7 +11,7 @@ from tripledger.functions.times import microseconds
 from tripledger.operators.compare import compare_keys
 from tripledger.operators.conform import cast_columns
 from tripledger.operators.hot_keys import look_up_key, rows_of_repeated_keys
-from tripledger.operators.keyed import count_by, distinct_keys, group_by
+from tripledger.operators.keyed import count_by, distinct_keys, group_by, join_on_key
 from tripledger.operators.merge import new_rows
 from tripledger.operators.proximity import group_nearby
 from tripledger.reports.history import trip_history
@@ -36,7 +36,7 @@ def duplicate_keys(stored: DataFrame, batches: DataFrame) -> DataFrame:
         F.sum("row_count").alias("row_count"), F.sum("distinct_rows").alias("distinct_rows"), kind.alias("kind")
     )
     source_name = F.coalesce(BATCH_MONTH, F.lit("stored")).alias("source_name")
-    return per_key.where(F.col("row_count") > 1).select(source_name, *KEY, "row_count", "distinct_rows", "kind")
+    return per_key.select(source_name, *KEY, "row_count", "distinct_rows", "kind")
 
 
 def hash_collisions(stored: DataFrame, batches: DataFrame) -> DataFrame:
@@ -61,6 +61,24 @@ def trips_lost_to_hash_matches(stored: DataFrame, batches: DataFrame) -> DataFra
     return new_rows(target=stored, batch=matching, key=KEY).withColumn(KEY_HASH, F.col(KEY_HASH).cast("int"))
 
 
+def hash_matched_growth(stored: DataFrame, batches: DataFrame, runs: int = 3) -> DataFrame:
+    """Per monthly file, the ``added_rows`` that the target has after each of several hash-matched loads of it.
+
+    Every load multiplies the rows of a hash by the file's rows of that hash, so the counts alone tell the
+    outcome. It is a double because it grows exponentially.
+    """
+    hashed = batches.select(BATCH_MONTH, key_hash(KEY).cast("string").alias(KEY_HASH))
+    incoming = count_by(hashed, [KEY_HASH, BATCH_MONTH], "factor")
+    per_hash = join_on_key(incoming, count_by(stored, [KEY_HASH], "before"), [KEY_HASH], "left").fillna({"before": 0})
+    alike = count_by(per_hash, [BATCH_MONTH, "factor", "before"], "hashes")
+    after = F.greatest("before", F.lit(1)) * F.pow("factor", "run")
+    return (
+        alike.withColumn("run", F.explode(F.lit(list(range(1, runs + 1)))))
+        .groupBy(BATCH_MONTH, "run")
+        .agg(F.sum((after - F.col("before")) * F.col("hashes")).alias("added_rows"))
+    )
+
+
 def stale_hashes(stored: DataFrame) -> DataFrame:
     """The stored rows whose hash is 'missing' or 'stale', which a hash-matched reload would insert again."""
     problem = F.when(F.isnull(KEY_HASH), "missing").otherwise("stale")

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from tripledger import trips
 from tripledger.functions.amounts import cents, total
 from tripledger.functions.times import UNKNOWN_MONTH, month_of
-from tripledger.operators.conform import cast_columns
-from tripledger.operators.hot_keys import rows_of_repeated_keys
+from tripledger.operators.hot_keys import look_up_key, rows_of_repeated_keys
 from tripledger.operators.keyed import count_by, group_by, window_by
-from tripledger.operators.versions import net_changes, single_row_steps, version_changes
-from tripledger.reports.history import trip_history
+from tripledger.operators.versions import latest_versions, net_changes, single_row_steps, version_changes
+from tripledger.reports.history import edition_history, trip_history
 from tripledger.trips import BATCH_MONTH, KEY, PICKUP_MONTH, RECEIVED_AT
 
 
@@ -75,11 +74,9 @@ def discarded_corrections(stored: DataFrame, batches: DataFrame) -> DataFrame:
 
 def edition_changes(batches: DataFrame, reissues: DataFrame) -> DataFrame:
     """Per republished edition, how many keys it adds, withdraws, changes and keeps against the one before."""
-    first = cast_columns(batches, trips.EDITION_SCHEMA, keep=[BATCH_MONTH])
-    later = cast_columns(reissues, trips.EDITION_SCHEMA, keep=[BATCH_MONTH, RECEIVED_AT])
     # A list of months, unlike a join, reaches the scan and skips the files that were never republished.
-    months = [month for (month,) in later.select(BATCH_MONTH).distinct().collect()]
-    deliveries = later.unionByName(first.where(F.col(BATCH_MONTH).isin(months)), allowMissingColumns=True)
+    months = [month for (month,) in reissues.select(BATCH_MONTH).distinct().collect()]
+    deliveries = edition_history(batches.where(F.col(BATCH_MONTH).isin(months)), reissues)
     by_origin = (
         version_changes(deliveries, [*KEY, BATCH_MONTH], RECEIVED_AT)
         .groupBy(BATCH_MONTH, RECEIVED_AT, "previous")
@@ -103,6 +100,17 @@ def edition_changes(batches: DataFrame, reissues: DataFrame) -> DataFrame:
     ).where(F.col(RECEIVED_AT).isNotNull())
 
 
+def withdrawn_trips(batches: DataFrame, reissues: DataFrame) -> DataFrame:
+    """The rows that stay after all deliveries although the ``newest_edition`` of their month has dropped them.
+
+    An upsert never deletes, so these are the rows to remove if the publisher's word is to be final.
+    """
+    newest = reissues.groupBy(BATCH_MONTH).agg(F.max(RECEIVED_AT).alias("newest_edition"))
+    deliveries = look_up_key(edition_history(batches, reissues), newest, [BATCH_MONTH], "left")
+    loaded = latest_versions(deliveries, KEY, [BATCH_MONTH, RECEIVED_AT])
+    return loaded.where(~F.col(RECEIVED_AT).eqNullSafe(F.col("newest_edition")))
+
+
 def late_arrivals(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """Per monthly file and pickup month, how many rows come for the first time and how many again."""
     versions = count_by(trip_history(stored, batches), [*KEY, BATCH_MONTH], "rows")

@@ -1,4 +1,4 @@
-"""The stored trips and the monthly files as one table of versions."""
+"""Stored trips, monthly files and republished editions as tables of versions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,3 +19,9 @@ def trip_history(stored: DataFrame, batches: DataFrame) -> DataFrame:
     take one pass over this table instead of replaying the loads.
     """
     return as_stored_version(stored).unionByName(cast_columns(batches, trips.LAKE_SCHEMA))
+
+
+def edition_history(batches: DataFrame, reissues: DataFrame) -> DataFrame:
+    """Every row of the republished editions, and of the first deliveries with a null ``received_at``."""
+    first = cast_columns(batches, trips.EDITION_SCHEMA, keep=[trips.BATCH_MONTH])
+    return cast_columns(reissues, trips.EDITION_SNAPSHOT_SCHEMA).unionByName(first, allowMissingColumns=True)

@@ -32,6 +32,21 @@ def control_totals(batches: DataFrame) -> DataFrame:
     )
 
 
+def unbalanced_totals(batches: DataFrame) -> DataFrame:
+    """Per monthly file and vendor, the rows whose total is not the sum of their charges, and by how much.
+
+    A meter that starts to leave a fee out of its totals shows here before the takings are reported.
+    """
+    gap = F.col("gap")
+    gaps = batches.withColumn("gap", cents("total_amount") - sum(map(cents, trips.CHARGES)))
+    return gaps.groupBy(BATCH_MONTH, trips.VENDOR).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(gap != 0).alias("unbalanced_rows"),
+        total(F.greatest(gap, F.lit(0))).alias("overstated"),
+        total(F.greatest(-gap, F.lit(0))).alias("understated"),
+    )
+
+
 def with_pickup_date(rows: DataFrame) -> DataFrame:
     """Trips with the date of their pickup."""
     return rows.withColumn(PICKUP_DATE, F.col(trips.PICKUP).cast("date"))

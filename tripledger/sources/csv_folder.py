@@ -57,7 +57,7 @@ class CsvFolder(FolderTarget):
 
     def read_with_file_names(self) -> DataFrame | None:
         """Like ``read``, with each row's ``file_name`` as a last column."""
-        self._require_whole()
+        self._begin_read()
         return csv_lines.parse_lines(self._lines(), self.schema, keep=[FILE_NAME]) if self.exists() else None
 
     def read_inferred(self) -> DataFrame | None:
@@ -65,7 +65,7 @@ class CsvFolder(FolderTarget):
 
         This is for a look at unknown files. It takes an extra pass and shifts times that carry an offset.
         """
-        self._require_whole()
+        self._begin_read()
         return self._reader().csv(self.folder.literal, header=True, inferSchema=True) if self.exists() else None
 
     def parse_once(self) -> Parsed:
@@ -89,7 +89,7 @@ class CsvFolder(FolderTarget):
         A file is read in many splits at once. Sound lines are only counted per split, and a damaged line's
         number is its place in its split plus the lines of the file's earlier splits.
         """
-        self._require_whole()
+        self._begin_read()
         is_sound = csv_syntax.is_well_formed(F.col(LINE_TEXT), self.schema)
         unsound = F.when(~is_sound, F.struct("place", LINE_TEXT)).alias("unsound")
         counted = materialize(

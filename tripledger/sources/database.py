@@ -15,11 +15,12 @@ from tripledger.errors import TargetError
 from tripledger.functions.columns import any_of, quoted
 from tripledger.functions.declared import declared_size
 from tripledger.operators.conform import cast_columns
+from tripledger.sources.constants import no_rows
 from tripledger.sources.dialects import Dialect, dialect_of
 from tripledger.sources.journal import Entry
 from tripledger.sources.scratch import materialize, shared_folder
 from tripledger.sources.storage import Folder, Location
-from tripledger.sources.target import Target, no_rows
+from tripledger.sources.target import Target
 
 log = logging.getLogger(__name__)
 
@@ -108,6 +109,7 @@ class DatabaseTable(Target):
         If an overwrite was interrupted they are its staged rows. The coming overwrite then takes its place,
         which saves refilling the table twice.
         """
+        self._version_read = self.journal.version()
         interrupted = self.journal.unfinished()
         if interrupted is not None:
             log.warning("%s is half written; continuing from %s", self, interrupted.folder)

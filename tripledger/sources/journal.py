@@ -74,11 +74,19 @@ class Journal:
             raise ValueError(f"a label consists of letters, digits, dots and dashes, unlike {label!r}")
         return Entry(self.folder / name, number, label)
 
+    def version(self) -> int:
+        """The number of the last committed write, or 0 if there is none."""
+        last = self._last_committed()
+        return last.number if last else 0
+
     def unfinished(self) -> Entry | None:
         """The last committed write, if it has not fully reached the target."""
-        last = next(filter(Entry.is_committed, reversed(self.entries())), None)
+        last = self._last_committed()
         return None if last is None or last.is_finished() else last
 
     def has_committed(self, label: str) -> bool:
         """Whether a write with this label was committed."""
         return any(entry.label == label and entry.is_committed() for entry in self.entries())
+
+    def _last_committed(self) -> Entry | None:
+        return next(filter(Entry.is_committed, reversed(self.entries())), None)

@@ -10,10 +10,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tripledger.errors import TargetError
 from tripledger.operators import merge
 from tripledger.operators.conform import cast_columns
+from tripledger.sources.constants import no_rows
 from tripledger.sources.folders import FolderTarget
 from tripledger.sources.journal import Entry
 from tripledger.sources.storage import Folder, Location
-from tripledger.sources.target import no_rows
 
 # A small partition is written as this many files at most, however many tasks have rows for it.
 _LANES = 8
@@ -58,7 +58,7 @@ class PartitionedFolder(FolderTarget):
         return self.read_partitions()
 
     def _scan(self, partitions: Collection[str] | None) -> DataFrame:
-        self._require_whole()
+        self._begin_read()
         schema = StructType([*self.schema, StructField(self._name, StringType())])
         subfolders = self._subfolders(self.folder)
         if not subfolders and self.exists():

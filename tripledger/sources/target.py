@@ -3,9 +3,7 @@
 import logging
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from tripledger.errors import TargetError
 from tripledger.sources.journal import Entry, Journal
@@ -19,11 +17,15 @@ class Target(ABC):
 
     Spark empties a destination before it reads the input, so overwriting a table with rows derived from it
     would lose them. A job that writes calls ``read_for_update``, then ``publish``.
+
+    A table has one writer at a time. There is no lock, but a job that was overtaken by another one notices
+    before it commits, and fails instead of undoing the other's load.
     """
 
     def __init__(self, journal_folder: Location):
         self.spark = journal_folder.spark
         self.journal = Journal(journal_folder)
+        self._version_read: int | None = None
 
     @abstractmethod
     def exists(self) -> bool:
@@ -34,7 +36,7 @@ class Target(ABC):
 
         A table that is half written raises ``TargetError``.
         """
-        self._require_whole()
+        self._begin_read()
         return self._read() if self.exists() else None
 
     def read_existing(self) -> DataFrame:
@@ -51,8 +53,12 @@ class Target(ABC):
 
     def publish(self, rows: DataFrame, label: str = "load") -> None:
         """Put the rows in place. If computing or staging them fails, the table stays as it was."""
+        version = self.journal.version() if self._version_read is None else self._version_read
+        self._version_read = None
         entry = self.journal.begin(label)
         self._stage(rows, entry.staged)
+        if self.journal.version() != version:
+            raise TargetError(f"another job has written {self} in the meantime; run this one again")
         entry.commit()
         self._apply(entry)
         entry.finish()
@@ -65,7 +71,8 @@ class Target(ABC):
             self._apply(entry)
             entry.finish()
 
-    def _require_whole(self) -> None:
+    def _begin_read(self) -> None:
+        self._version_read = self.journal.version()
         if self.journal.unfinished() is not None:
             raise TargetError(f"{self} is half written; wait for its load, or rerun it if it has stopped")
 
@@ -80,9 +87,3 @@ class Target(ABC):
     @abstractmethod
     def _apply(self, entry: Entry) -> None:
         """Bring the staged rows into the table. Must be safe to run again after a stop at any point."""
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).limit(0).select(*nulls)
