@@ -1,8 +1,9 @@
 """Building trips, and comparing tables regardless of row order."""
 
+import io
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -27,6 +28,16 @@ def trip(number=0, **changes):
     return {**dict(zip(trips.COLUMNS, values, strict=True)), **changes}
 
 
+def key_of(row):
+    """The key of a trip."""
+    return tuple(row[name] for name in trips.KEY)
+
+
+def read_table(data_dir, name):
+    """The rows of one table of a data folder, as dictionaries."""
+    return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
+
+
 def write_parquet(path, rows, schema):
     """Write dictionaries as one Parquet file with a Spark schema."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)
@@ -34,8 +45,10 @@ def write_parquet(path, rows, schema):
 
 
 def deliver(folder, month, rows, schema=trips.FILE_SCHEMA):
-    """Put a month's file into an input folder."""
-    write_parquet(Path(folder) / f"yellow_tripdata_{month}.parquet", rows, schema)
+    """Put a month's file into an input folder, and return its path."""
+    path = Path(folder) / f"yellow_tripdata_{month}.parquet"
+    write_parquet(path, rows, schema)
+    return path
 
 
 def frame(spark, rows, schema):
@@ -73,6 +86,13 @@ def assert_same_table(found, expected):
     assert not surplus and not missing, f"surplus: {surplus.most_common(3)}; missing: {missing.most_common(3)}"
 
 
+def physical_plan(rows):
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def files_in(folder):
     """The visible files below a folder, each with its content."""
     paths = (path for path in Path(folder).rglob("*") if path.is_file() and path.name[0] not in "._")

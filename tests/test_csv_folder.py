@@ -147,6 +147,11 @@ def test_one_value_widens_the_inferred_type(spark):
     assert bag(found) == bag([(position, *kind) for position, kind in enumerate(kinds, 1)])
 
 
+def test_a_table_whose_header_could_pass_for_a_row_is_refused(spark, tmp_path):
+    with pytest.raises(SchemaMismatch, match="other than text"):
+        CsvFolder(spark, tmp_path, PAIRS[1:])
+
+
 def test_a_type_that_the_format_lacks_is_an_error(spark):
     with pytest.raises(SchemaMismatch, match="boolean"):
         parse(spark, [], "paid boolean")

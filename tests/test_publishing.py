@@ -11,6 +11,7 @@ from tripledger.errors import TargetError
 from tripledger.sources.csv_folder import CsvFolder
 from tripledger.sources.folders import ParquetFolder
 from tripledger.sources.partitioned import AppendOnlyFolder, PartitionedFolder
+from tripledger.sources.scratch import materialize
 from tripledger.sources.storage import Location
 
 SCHEMA = StructType().add("name", "string").add("stock", "integer")
@@ -82,6 +83,16 @@ def test_a_blind_write_first_finishes_the_one_before(spark, tmp_path):
     assert bag(table.read()) == bag([*AFTERWARDS["partitioned"], ("egg", 7)])
 
 
+@pytest.mark.parametrize("kind", AFTERWARDS)
+def test_a_job_that_was_overtaken_fails_instead_of_undoing_the_other(spark, tmp_path, kind):
+    slow = filled_table(spark, kind, tmp_path / "table")
+    outdated = materialize(slow.read_for_update())
+    open_table(spark, kind, tmp_path / "table").publish(frame(spark, NEW, SCHEMA))
+    with pytest.raises(TargetError, match="another job"):
+        slow.publish(outdated)
+    assert bag(slow.read()) == bag(AFTERWARDS[kind])
+
+
 def test_an_upsert_touches_only_the_partitions_of_its_batch(spark, tmp_path):
     table = filled_table(spark, "partitioned", tmp_path / "a [table]")
     table.upsert(frame(spark, [("banana", 7), (":x", 8)], SCHEMA), ["name"])

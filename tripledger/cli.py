@@ -17,23 +17,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger import queries, trips
 from tripledger.errors import LoadError
+from tripledger.models.anomalies import score_incoming_trips
 from tripledger.plans import daily_totals, database_load, file_load, lake_load, maintenance, quarantine, transfer
 from tripledger.plans.merge_mode import MergeMode
+from tripledger.reports import audits, changes, totals
 from tripledger.session import build_session
 from tripledger.sources.database import Connection
-from tripledger.sources.monthly import MonthlyFiles, current_month
-from tripledger.sources.trip_targets import trip_table
+from tripledger.sources.folders import ParquetFolder
+from tripledger.sources.monthly import MonthlyFiles, current_month, valid_month
+from tripledger.sources.scratch import materialize
+from tripledger.sources.storage import Location
+from tripledger.sources.trip_targets import trip_files, trip_lake, trip_table
 from tripledger.streaming import hourly_totals, loads, reversals
 from tripledger.streaming.runner import Feed
 
+# Reports on a target and the monthly files that are still to be loaded into it.
+_REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+    "load-changes": changes.load_changes,
+    "change-feed": changes.change_feed,
+    "changed-columns": changes.changed_columns,
+    "discarded-corrections": changes.discarded_corrections,
+    "late-arrivals": changes.late_arrivals,
+    "net-amounts": totals.net_amounts,
+    "duplicate-keys": audits.duplicate_keys,
+    "hash-collisions": audits.hash_collisions,
+    "retimed-trips": audits.retimed_trips,
+    "anomalies": score_incoming_trips,
+}
+
 _OPTIONS = {
     "input": {"required": True, "help": "the folder of the monthly files"},
     "target": {"required": True, "help": "the folder of the stored trips"},
     "output": {"required": True, "help": "the folder for the result"},
     "quarantine": {"required": True, "help": "the folder for what is set aside"},
-    "month": {"help": "yyyy-MM; by default the current month"},
-    "first": {"required": True, "help": "the first month, as yyyy-MM"},
-    "last": {"required": True, "help": "the last month, as yyyy-MM"},
+    "month": {"type": valid_month, "help": "yyyy-MM; by default the current month"},
+    "first": {"type": valid_month, "required": True, "help": "the first month, as yyyy-MM"},
+    "last": {"type": valid_month, "required": True, "help": "the last month, as yyyy-MM"},
     "mode": {"type": MergeMode, "choices": list(MergeMode), "default": MergeMode.UPSERT, "help": "how to merge"},
     "single-file": {"action": "store_true", "help": "write exactly one CSV file"},
     "row-cap": {"type": int, "help": "load only this many rows, as a trial"},
@@ -50,11 +69,14 @@ _OPTIONS = {
     "checkpoint": {"required": True, "help": "a lasting folder for the stream's progress"},
     "interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "fares": {"required": True, "help": "the folder in which all fares are remembered"},
+    "kind": {"required": True, "choices": list(_REPORTS), "help": "the report"},
+    "stored": {"required": True, "help": "the CSV target's or the partitioned target's folder, or a JDBC URL"},
     "name": {"required": True, "help": "the query's name"},
     "data": {"required": True, "help": "the folder with one Parquet table per name"},
     "save-to": {"help": "publish the result as a Parquet folder instead of showing its first rows"},
 }
-_DATABASE = ("url", "table", "properties", "parallelism", "journal")
+_TABLE = ("table", "properties", "parallelism", "journal")
+_DATABASE = ("url", *_TABLE)
 _RULES = ("mode", "load-time", "keep-stamps", "fingerprints")
 _FEED = ("input", "checkpoint", "interval")
 
@@ -168,10 +190,10 @@ def stream_upsert(spark: SparkSession, args: Namespace) -> None:
     loads.start_upsert(spark, _feed(args), args.target).awaitTermination()
 
 
-@_command("target", "output", *_FEED)
+@_command("stored", "output", *_FEED, *_TABLE)
 def stream_new_trips(spark: SparkSession, args: Namespace) -> None:
-    """Append the arriving rows whose key a Parquet target lacks."""
-    loads.start_append_new(spark, _feed(args), spark.read.parquet(args.target), args.output).awaitTermination()
+    """Append the arriving rows whose key a target lacks."""
+    loads.start_append_new(spark, _feed(args), _stored_trips(spark, args), args.output).awaitTermination()
 
 
 @_command("output", *_FEED)
@@ -186,17 +208,22 @@ def stream_reversals(spark: SparkSession, args: Namespace) -> None:
     reversals.start_reversal_matching(spark, _feed(args), args.output, args.fares).awaitTermination()
 
 
+@_command("kind", "input", "stored", "save-to", *_TABLE)
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Compare the monthly files with a target, without changing it."""
+    batches = MonthlyFiles(spark, args.input).read_all(trips.COMMON_SCHEMA)
+    if batches is None:
+        raise LoadError(f"{args.input} has no monthly file")
+    _present(_REPORTS[args.kind](_stored_trips(spark, args), batches), args)
+
+
 @_command("name", "data", "save-to")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a query of tripledger.queries over a data folder."""
     known = _queries()
     if args.name not in known:
         raise LoadError(f"there is no query {args.name!r}; choose from {', '.join(sorted(known))}")
-    result = known[args.name](spark, args.data)
-    if args.save_to:
-        quarantine.set_aside(result, args.save_to)
-    else:
-        result.show()
+    _present(known[args.name](spark, args.data), args)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -205,12 +232,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripledger").setLevel(logging.INFO)
     try:
-        report = args.command(spark or build_session(f"tripledger {args.command.__name__}"), args)
+        outcome = args.command(spark or build_session(f"tripledger {args.command.__name__}"), args)
     except LoadError as error:
         print(f"tripledger: {error}", file=sys.stderr)
         return 1
-    if report is not None:
-        print(json.dumps(report, default=dataclasses.asdict))
+    if outcome is not None:
+        print(json.dumps(outcome, default=dataclasses.asdict))
     return 0
 
 
@@ -226,10 +253,26 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _connection(args: Namespace) -> Connection:
+def _connection(args: Namespace, url: str | None = None) -> Connection:
     properties = json.loads(args.properties.read_text()) if args.properties else {}
     texts = {name: str(value) for name, value in properties.items()}
-    return Connection(args.url, args.table, texts, args.parallelism, args.journal)
+    return Connection(url or args.url, args.table, texts, args.parallelism, args.journal)
+
+
+def _stored_trips(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The rows of any of the three targets. Those that are slow to read are read once."""
+    if args.stored.startswith("jdbc:"):
+        return materialize(trip_table(spark, _connection(args, args.stored)).read_existing())
+    if Location(spark, args.stored).holds("*.csv"):
+        return materialize(trip_files(spark, args.stored).read_existing())
+    return trip_lake(spark, args.stored).read_existing()
+
+
+def _present(result: DataFrame, args: Namespace) -> None:
+    if args.save_to:
+        ParquetFolder(result.sparkSession, args.save_to).publish(result)
+    else:
+        result.show()
 
 
 def _rules(args: Namespace) -> database_load.MergeRules:
@@ -241,10 +284,10 @@ def _feed(args: Namespace) -> Feed:
 
 
 def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    modules = (importlib.import_module(f"{queries.__name__}.{each.name}") for each in pkgutil.iter_modules(queries.__path__))
+    modules = pkgutil.iter_modules(queries.__path__, prefix=f"{queries.__name__}.")
     return {
         name: function
         for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
+        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

@@ -44,9 +44,15 @@ class AnomalyModel:
 
 def score_incoming_trips(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """Every incoming row with its score, its main reason, and the ``stored_rows`` that it would overwrite."""
-    model = AnomalyModel.fit(stored, F.col(trips.CREATE_TS).cast("date"))
+    model = AnomalyModel.fit(stored, _delivery_date(stored))
     at_stake = look_up_key(batches, count_by(stored, trips.KEY, "stored_rows"), trips.KEY, "left")
-    return model.score(at_stake.fillna({"stored_rows": 0}), F.col(trips.BATCH_MONTH).try_cast("date"))
+    return model.score(at_stake.fillna({"stored_rows": 0}), _delivery_date(batches))
+
+
+def _delivery_date(rows: DataFrame) -> Column:
+    """When each row came, as far as its table records that; otherwise it is taken to have come on time."""
+    clues = [name for name in (trips.BATCH_MONTH, trips.CREATE_TS, trips.PICKUP) if name in rows.columns]
+    return F.coalesce(*(F.col(name).try_cast("date") for name in clues))
 
 
 def _features(delivered_on: Column) -> list[Feature]:

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.models.features import look_up, trip_minutes
+from tripledger.models.features import in_flood, look_up, trip_minutes
 
 # Rate codes below 99 have a tariff each. All others, null included, share the tariff of 99, "unknown".
 _UNKNOWN_CODE = 99
@@ -45,7 +45,7 @@ class FareModel:
     @classmethod
     def fit(cls, history: DataFrame) -> FareModel:
         """Learn the tariffs by trimmed least squares. Each fit is one aggregation into ten sums per code."""
-        fare = _plausible(F.col("fare_amount"), _MAX_FARE)
+        fare = F.when(~in_flood(history), _plausible(F.col("fare_amount"), _MAX_FARE))
         usable = history.select(
             _code().alias("code"), _miles().alias("miles"), _minutes().alias("minutes"), fare.alias("fare")
         ).dropna()

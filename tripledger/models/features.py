@@ -1,8 +1,7 @@
 """Features with a fixed number of bins.
 
 A model over such features is a small table of counts or sums, whatever the size of the data. Spark computes
-it in one aggregation, it does not depend on how the rows are partitioned, and applying it is a plain column
-expression without a shuffle.
+it in one aggregation, and applying it is a plain column expression without a shuffle.
 """
 
 import json
@@ -17,12 +16,16 @@ from pyspark.sql import functions as F
 from tripledger import trips
 from tripledger.functions.amounts import finite
 from tripledger.functions.times import seconds_between
+from tripledger.operators.hot_keys import hot_key_condition
 
 MISSING = 0
 
 # Magnitudes beyond this share the outermost bins of a scaled feature.
 _LARGEST_MAGNITUDE = 10_000
 
+# A key with more than this share of all rows is a flood. Its rows count with this weight in a histogram.
+_FLOOD_SHARE, _FLOOD_WEIGHT = 0.001, 1 / 128
+
 
 class Feature(NamedTuple):
     """A named expression whose value is one of ``size`` bins, of which bin 0 stands for a missing value."""
@@ -53,14 +56,21 @@ def trip_minutes() -> Column:
     return seconds_between(trips.PICKUP, trips.DROPOFF) / 60
 
 
+def in_flood(rows: DataFrame) -> Column:
+    """True for the rows of a key that comes so often that it must be a stuck meter, not that many trips."""
+    condition = hot_key_condition(rows, trips.KEY, _FLOOD_SHARE)
+    return F.lit(False) if condition is None else condition
+
+
 def count_bins(rows: DataFrame, features: Sequence[Feature], label: Column, labels: int) -> list[np.ndarray]:
-    """For each feature, the number of rows per label and bin. ``label`` must lie in ``range(labels)``."""
+    """For each feature, the weighted number of rows per label and bin. ``label`` must lie in ``range(labels)``."""
+    weight = F.when(in_flood(rows), _FLOOD_WEIGHT).otherwise(1.0).alias("weight")
     # In a step of their own the features share their common terms, which inside the explode they would not.
-    binned = rows.select(label.alias("label"), F.array(*(feature.bin for feature in features)).alias("bins"))
-    cells = binned.select("label", F.posexplode_outer("bins").alias("feature", "bin"))
+    binned = rows.select(label.alias("label"), weight, F.array(*(feature.bin for feature in features)).alias("bins"))
+    cells = binned.select("label", "weight", F.posexplode_outer("bins").alias("feature", "bin"))
     counts = [np.zeros((labels, feature.size)) for feature in features]
-    for row in cells.groupBy("feature", "label", "bin").count().collect():
-        counts[row["feature"]][row["label"], row["bin"]] = row["count"]
+    for row in cells.groupBy("feature", "label", "bin").agg(F.sum("weight").alias("rows")).collect():
+        counts[row["feature"]][row["label"], row["bin"]] = row["rows"]
     return counts
 
 

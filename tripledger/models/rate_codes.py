@@ -34,13 +34,12 @@ class RateCodeModel:
         """Learn from the rows whose rate code is neither null nor 99, in two aggregations."""
         code = F.col("ratecodeid")
         shares = history.where(code != _UNKNOWN_CODE).groupBy(code).count()
-        commonest = dict(shares.orderBy(F.desc("count"), code).take(_MAX_CODES))
-        if not commonest:
+        codes = [value for value, _ in shares.orderBy(F.desc("count"), code).take(_MAX_CODES)]
+        if not codes:
             return cls((), (), ())
-        codes = list(commonest)
         label = F.array_position(F.lit(codes), code) - 1
         counts = count_bins(history.where(code.isin(codes)), _features(), label, len(codes))
-        priors = np.log(list(commonest.values())).tolist()
+        priors = np.log(counts[0].sum(axis=1)).tolist()
         return cls(tuple(codes), tuple(priors), tuple(map(_log_likelihoods, counts)))
 
     def predicted_code(self) -> Column:

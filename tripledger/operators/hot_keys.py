@@ -24,15 +24,18 @@ _PROBED_SHARE, _MIN_SIGHTINGS = 0.01, 10
 _MAX_HOT_KEYS = 10_000
 
 
-def hot_key_condition(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of hot keys, or None if there is no such key. Runs a job."""
+def hot_key_condition(rows: DataFrame, key: Sequence[str], share: float | None = None) -> Column | None:
+    """A condition that holds for the rows of hot keys, or None if there is no such key. Runs a job.
+
+    ``share`` is the part of all rows above which a key is hot, by default half of a task's.
+    """
     digest = key_digest(key)
     probed = rows.sample(_PROBED_SHARE, seed=0).select(digest.alias("digest"))
     frequent = probed.rollup("digest").count().where(f"count >= {_MIN_SIGHTINGS}")
     sightings = dict(frequent.orderBy("count", ascending=False).take(_MAX_HOT_KEYS + 1))
     # The rollup's row without a digest counts all probed rows.
-    task_load = sightings.pop(None, 0) / shuffle_tasks(rows)
-    hot = [value for value, count in sightings.items() if count > task_load / 2]
+    threshold = sightings.pop(None, 0) * (share or 0.5 / shuffle_tasks(rows))
+    hot = [value for value, count in sightings.items() if count > threshold]
     return digest.isin(hot) if hot else None
 
 

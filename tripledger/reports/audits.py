@@ -103,7 +103,7 @@ def reconcile(files: DataFrame, database: DataFrame) -> DataFrame:
     )
 
 
-def retimed_trips(stored: DataFrame, batches: DataFrame, tolerance: timedelta) -> DataFrame:
+def retimed_trips(stored: DataFrame, batches: DataFrame, tolerance: timedelta = timedelta(seconds=5)) -> DataFrame:
     """The keys that are one trip sent repeatedly with a drifting clock, each with its group's first times.
 
     Keys of one vendor and route are linked if both of their times are within ``tolerance``, and a group is a

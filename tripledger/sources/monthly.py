@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripledger import trips
+from tripledger.errors import SchemaMismatch
 from tripledger.functions.times import clock_time
 from tripledger.operators.conform import cast_columns, match_columns
 from tripledger.sources.storage import Folder, Location
@@ -32,7 +33,7 @@ class Delivery:
     received_at: datetime | None = None
 
     def __post_init__(self) -> None:
-        _month_number(self.month)
+        valid_month(self.month)
 
     @property
     def file_name(self) -> str:
@@ -89,7 +90,11 @@ class MonthlyFiles:
         return files.withColumn(trips.BATCH_MONTH, month)
 
     def _read(self, delivery: Delivery) -> DataFrame:
-        return match_columns(self.spark.read.parquet((self.folder / delivery.file_name).literal), trips.COLUMNS)
+        file = self.folder / delivery.file_name
+        try:
+            return match_columns(self.spark.read.parquet(file.literal), trips.COLUMNS)
+        except SchemaMismatch as mismatch:
+            raise SchemaMismatch(f"{file}: {mismatch}") from None
 
 
 def current_month() -> str:
@@ -103,7 +108,13 @@ def months_from(first: str, last: str) -> Iterator[str]:
         yield f"{number // 12:04d}-{number % 12 + 1:02d}"
 
 
-def _month_number(month: str) -> int:
-    if not re.fullmatch(_MONTH, month):
-        raise ValueError(f"a month is written yyyy-MM, not {month!r}")
-    return int(month[:4]) * 12 + int(month[5:]) - 1
+def valid_month(text: str) -> str:
+    """The text, if it is a month as ``yyyy-MM``. Anything else raises ``ValueError``."""
+    if not re.fullmatch(_MONTH, text):
+        raise ValueError(f"a month is written yyyy-MM, not {text!r}")
+    return text
+
+
+def _month_number(text: str) -> int:
+    year, month = map(int, valid_month(text).split("-"))
+    return year * 12 + month - 1
