@@ -54,7 +54,7 @@ def test_exactly_the_hot_key_is_found(spark, skewed):
 def test_key_aggregates_equal_a_plain_window(skewed):
     aggregates = {"rows": F.count("*"), "last_day": F.max("day")}
     expected = skewed.withColumns({name: each.over(window_by(skewed, KEY)) for name, each in aggregates.items()})
-    assert_equal_and_spread(hot_keys.with_key_aggregates(skewed, KEY, **aggregates), expected)
+    assert_equal_and_spread(hot_keys.with_key_aggregates(skewed, KEY, aggregates), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -4,6 +4,7 @@ Every operation on a ``Column`` is several calls into the JVM. Expressions that
 a wide table are therefore put together as Spark SQL text and handed over at once.
 """
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -25,6 +26,16 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """An array or map that travels as one piece of JSON, which Spark parses once, not as a literal per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def computed_apart(value: Column) -> Column:
+    """The value as a step of its own, which Spark neither copies into later steps nor moves filters below."""
+    return F.explode(F.array(value))
+
+
 def any_of(conditions: Iterable[str]) -> Column:
     """True where at least one of the SQL conditions is; false if there are none."""
     return F.expr(" OR ".join(f"({condition})" for condition in conditions) or "false")

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger import trips
-from tripledger.models.features import Feature, categorical, count_bins, look_up, scaled, trip_minutes
+from tripledger.functions.columns import computed_apart, constant
+from tripledger.models.features import Feature, categorical, count_bins, scaled, trip_minutes
 from tripledger.operators.hot_keys import look_up_key
 from tripledger.operators.keyed import count_by
 
@@ -34,12 +35,15 @@ class AnomalyModel:
     def score(self, rows: DataFrame, delivered_on: Column) -> DataFrame:
         """The rows with their ``anomaly_score`` and, as ``main_reason``, the name of their rarest feature."""
         features = _features(delivered_on)
-        found = F.array(*(look_up(table, feature.bin) for table, feature in zip(self.rarities, features)))
-        mean = sum(F.get("_rarities", position) for position in range(len(features))) / len(features)
+        tables = constant([table.tolist() for table in self.rarities], "array<array<double>>")
+        # Whatever stands inside a function with a lambda is interpreted, not compiled.
+        binned = rows.withColumn("_bins", computed_apart(F.array(*(feature.bin for feature in features))))
+        found = binned.withColumn("_rarities", F.zip_with(tables, "_bins", F.get))
+        mean = F.aggregate("_rarities", F.lit(0.0), lambda so_far, rarity: so_far + rarity) / len(features)
         rarest = F.array_position("_rarities", F.array_max("_rarities")).cast("int")
         reason = F.element_at(F.lit([feature.name for feature in features]), rarest)
         scores = {"anomaly_score": F.round(F.log10(mean), 3), "main_reason": reason}
-        return rows.withColumn("_rarities", found).withColumns(scores).drop("_rarities")
+        return found.withColumns(scores).drop("_bins", "_rarities")
 
 
 def score_incoming_trips(stored: DataFrame, batches: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ A model over such features is a small table of counts or sums, whatever the size
 it in one aggregation, and applying it is a plain column expression without a shuffle.
 """
 
-import json
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger import trips
-from tripledger.functions.amounts import finite
+from tripledger.functions.columns import constant
 from tripledger.functions.times import seconds_between
 from tripledger.operators.hot_keys import hot_key_condition
 
@@ -37,18 +36,16 @@ class Feature(NamedTuple):
 
 def scaled(name: str, number: Column, bins_per_doubling: int) -> Feature:
     """A number of either sign on a logarithmic scale. Zero has a bin of its own."""
-    outermost = math.ceil(bins_per_doubling * math.log2(_LARGEST_MAGNITUDE))
-    value = finite(number)
-    step = F.least(F.ceil(F.log2(F.abs(value) + 1) * bins_per_doubling), F.lit(outermost))
-    position = (F.signum(value) * step + outermost + 1).cast("int")
-    return Feature(name, F.coalesce(position, F.lit(MISSING)), 2 * outermost + 2)
+    reach = math.asinh(_LARGEST_MAGNITUDE)
+    steps = 2 * math.ceil(bins_per_doubling * reach / math.log(2))
+    position = F.width_bucket(F.asinh(number), F.lit(-reach), F.lit(reach), steps) + (number > 0).cast("long")
+    return Feature(name, F.coalesce(position + 1, F.lit(MISSING)), steps + 4)
 
 
 def categorical(name: str, code: Column, codes: int) -> Feature:
-    """A bin for each whole number from 0 to below ``codes``, and one more for all other values."""
-    known = code.between(0, codes - 1)
-    position = F.when(code.isNull(), MISSING).when(known, code.cast("int") + 1).otherwise(codes + 1)
-    return Feature(name, position, codes + 2)
+    """A bin for each whole number from 0 to below ``codes``, one for all below them and one for all above."""
+    position = F.width_bucket(code, F.lit(0), F.lit(codes), codes)
+    return Feature(name, F.coalesce(position + 1, F.lit(MISSING)), codes + 3)
 
 
 def trip_minutes() -> Column:
@@ -75,9 +72,5 @@ def count_bins(rows: DataFrame, features: Sequence[Feature], label: Column, labe
 
 
 def look_up(table: np.ndarray, position: Column) -> Column:
-    """The element, or for a matrix the row, at a position of a small table.
-
-    The table travels as one JSON constant that Spark parses once, rather than as a literal per number.
-    """
-    data_type = "array<" * table.ndim + "double" + ">" * table.ndim
-    return F.get(F.from_json(F.lit(json.dumps(table.tolist())), data_type), position)
+    """The element, or for a matrix the row, at a position of a small table."""
+    return F.get(constant(table.tolist(), "array<" * table.ndim + "double" + ">" * table.ndim), position)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType, TimestampNTZType
 
 from tripledger.functions import csv_syntax
-from tripledger.functions.columns import quoted, quoted_names
+from tripledger.functions.columns import computed_apart, quoted, quoted_names
 
 FILE_NAME = "file_name"
 LINE_NO = "line_no"
@@ -27,8 +27,7 @@ _SHORT_FIELD = 6
 def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per well-formed line, followed by the line's ``keep`` columns."""
     line = F.col(LINE_TEXT)
-    # Exploding a single element stops later filters from moving down here and splitting the line again.
-    fields = F.explode(F.array(csv_syntax.split_fields(line))).alias("_fields")
+    fields = computed_apart(csv_syntax.split_fields(line)).alias("_fields")
     split = lines.where(csv_syntax.is_well_formed(line, schema)).select(fields, *quoted_names(keep))
     values = (
         csv_syntax.field_value(f"get(_fields, {position})", field.dataType) + f" AS {quoted(field.name)}"

@@ -8,7 +8,8 @@ they need to know about their key is broadcast to them.
 Which keys count as hot only decides the plan. Every row takes one of the two ways, and both give exact results.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,13 @@ _PROBED_SHARE, _MIN_SIGHTINGS = 0.01, 10
 _MAX_HOT_KEYS = 10_000
 
 
+class Placement(NamedTuple):
+    """Where a shuffle is to put rows: ``task`` is an integer below ``tasks`` that depends on the key alone."""
+
+    tasks: int
+    task: Column
+
+
 def hot_key_condition(rows: DataFrame, key: Sequence[str], share: float | None = None) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if there is no such key. Runs a job.
 
@@ -39,20 +47,31 @@ def hot_key_condition(rows: DataFrame, key: Sequence[str], share: float | None =
     return digest.isin(hot) if hot else None
 
 
-def with_key_aggregates(rows: DataFrame, key: Sequence[str], /, **aggregates: Column) -> DataFrame:
-    """Each row with the named aggregates of all rows that have its key."""
-    over_key = {name: aggregate.over(window_by(rows, key)) for name, aggregate in aggregates.items()}
-    is_hot = hot_key_condition(rows, key)
+def with_key_aggregates(
+    rows: DataFrame, key: Sequence[str], aggregates: Mapping[str, Column], placement: Placement | None = None
+) -> DataFrame:
+    """Each row with the named aggregates of all rows that have its key.
+
+    With a ``placement``, the shuffle that gathers the ordinary keys also serves the caller's next step.
+    """
+
+    def windowed(ordinary: DataFrame) -> DataFrame:
+        window = window_by(rows, [*key, "_task"] if placement else key)
+        if placement:
+            ordinary = ordinary.withColumn("_task", placement.task).repartitionById(placement.tasks, "_task")
+        return ordinary.withColumns({name: each.over(window) for name, each in aggregates.items()}).drop("_task")
+
+    is_hot = hot_key_condition(rows, key, share=0.5 / placement.tasks if placement else None)
     if is_hot is None:
-        return rows.withColumns(over_key)
+        return windowed(rows)
     hot = rows.where(is_hot)
-    per_key = group_by(hot, key).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return rows.where(~is_hot).withColumns(over_key).unionByName(join_on_key(hot, F.broadcast(per_key), key, "inner"))
+    per_key = group_by(hot, key).agg(*(each.alias(name) for name, each in aggregates.items()))
+    return windowed(rows.where(~is_hot)).unionByName(join_on_key(hot, F.broadcast(per_key), key, "inner"))
 
 
 def rows_of_repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows of the keys that occur more than once. Most keys do not, so comparisons start from these."""
-    return with_key_aggregates(rows, key, _key_rows=F.count("*")).where("_key_rows > 1").drop("_key_rows")
+    return with_key_aggregates(rows, key, {"_key_rows": F.count("*")}).where("_key_rows > 1").drop("_key_rows")
 
 
 def gathered_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -11,14 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.columns import column, quoted, quoted_names
-from tripledger.operators.hot_keys import gathered_by_key, rows_of_repeated_keys, with_key_aggregates
+from tripledger.operators.hot_keys import Placement, gathered_by_key, rows_of_repeated_keys, with_key_aggregates
 from tripledger.operators.keyed import group_by, window_by
 
 
-def latest_versions(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """All rows of each key's newest version."""
+def latest_versions(
+    rows: DataFrame, key: Sequence[str], version: Sequence[str], placement: Placement | None = None
+) -> DataFrame:
+    """All rows of each key's newest version, in the tasks that ``placement`` names if one is given."""
     rank = F.struct(*quoted_names(version))
-    return with_key_aggregates(rows, key, _newest=F.max(rank)).where(rank == F.col("_newest")).drop("_newest")
+    marked = with_key_aggregates(rows, key, {"_newest": F.max(rank)}, placement)
+    return marked.where(rank == F.col("_newest")).drop("_newest")
 
 
 def net_changes(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -28,7 +31,7 @@ def net_changes(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """
     values = [name for name in rows.columns if name != version]
     gain = F.expr(f"bigint({quoted(version)} <=> _newest) - bigint({quoted(version)} IS NULL)")
-    weighed = with_key_aggregates(rows, key, _newest=F.max(column(version))).where(gain != 0)
+    weighed = with_key_aggregates(rows, key, {"_newest": F.max(column(version))}).where(gain != 0)
     changes = group_by(weighed, values).agg(F.sum(gain).alias("_gain")).where("_gain != 0")
     kind = F.when(F.col("_gain") > 0, "insert").otherwise("delete")
     return changes.select(*quoted_names(values), kind.alias("change_type"), F.abs("_gain").alias("copies"))

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tripledger import trips
-from tripledger.operators.merge import matched_rows, upsert
+from tripledger.operators.merge import matched_rows, retained_rows
 from tripledger.plans.lake_load import read_lake_batch
 from tripledger.plans.outcome import LoadReport, Status
 from tripledger.reports.totals import DAY_AND_ZONE, PICKUP_DATE, daily_zone_totals, with_pickup_date
@@ -46,12 +46,9 @@ def load_month_with_totals(
     totals.recover()
     if not totals.exists():
         build_daily_totals(spark, target_folder, totals_folder)
-    touched = lake.count_incoming(batch)
-    report = LoadReport(Status.LOADED, first_load=not lake.exists(), batch_rows=sum(touched.values()))
-    lake.publish(upsert(target=lake.read_partitions(touched), batch=batch, key=trips.KEY), label=month)
-    affected = matched_rows(
-        target=with_pickup_date(lake.read_partitions(touched)), batch=with_pickup_date(batch), key=DAY_AND_ZONE
-    )
-    refreshed = daily_zone_totals(affected)
-    totals.publish(upsert(target=totals.read_partitions(touched), batch=refreshed, key=DAY_AND_ZONE), label=month)
-    return report.logged(job)
+    first_load = not lake.exists()
+    months, days = lake.upsert(batch, trips.KEY, label=month).incoming, with_pickup_date(batch)
+    affected = matched_rows(target=with_pickup_date(lake.read_partitions(months)), batch=days, key=DAY_AND_ZONE)
+    unaffected = retained_rows(target=totals.read_partitions(months), batch=days, key=DAY_AND_ZONE)
+    totals.publish(unaffected.unionByName(daily_zone_totals(affected)), label=month)
+    return LoadReport(Status.LOADED, first_load, batch_rows=months.total()).logged(job)

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger import trips
-from tripledger.operators import merge
 from tripledger.operators.conform import cast_columns
 from tripledger.operators.versions import latest_versions
 from tripledger.plans.outcome import LoadReport, Status
 from tripledger.sources.folders import ParquetFolder
 from tripledger.sources.monthly import MonthlyFiles, months_from
+from tripledger.sources.partitioned import INCOMING
 from tripledger.sources.storage import Folder
 from tripledger.sources.trip_targets import trip_lake
 
@@ -56,12 +56,9 @@ def load_month_to_lake(
     if batch is None:
         return None
     lake = trip_lake(spark, target_folder)
-    lake.recover()
-    incoming = lake.count_incoming(batch)
-    before = lake.count_stored(incoming)
-    lake.publish(merge.upsert(target=lake.read_partitions(incoming), batch=batch, key=trips.KEY), label=month)
+    incoming, before = lake.upsert(batch, trips.KEY, label=month)
     after = lake.count_stored(incoming)
-    return [PartitionLoad(month, name, before.get(name, 0), incoming[name], after[name]) for name in sorted(incoming)]
+    return [PartitionLoad(month, name, before[name], incoming[name], after[name]) for name in sorted(incoming)]
 
 
 def load_period(
@@ -98,12 +95,9 @@ def backfill(spark: SparkSession, input_folder: Folder, target_folder: Folder) -
         return LoadReport(Status.SKIPPED).logged(job)
     lake = trip_lake(spark, target_folder)
     lake.recover()
-    incoming = lake.count_incoming(batches)
-    report = LoadReport(Status.LOADED, first_load=not lake.exists(), batch_rows=sum(incoming.values()))
-    stored = lake.read_partitions(incoming)
-    merged = merge.upsert_in_order(target=stored, batch=batches, key=trips.KEY, version=[trips.BATCH_MONTH])
-    lake.publish(merged, label="backfill")
-    return report.logged(job)
+    first_load = not lake.exists()
+    touched = lake.upsert(batches, trips.KEY, label="backfill", precedence=[INCOMING, trips.BATCH_MONTH])
+    return LoadReport(Status.LOADED, first_load, batch_rows=touched.incoming.total()).logged(job)
 
 
 def merge_editions(spark: SparkSession, input_folder: Folder, target_folder: Folder) -> LoadReport:

@@ -1,6 +1,10 @@
 """Parquet tables with one subfolder per partition, of which a write changes only those it has rows for."""
 
+import math
+from collections import Counter
 from collections.abc import Collection, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,8 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripledger.errors import TargetError
-from tripledger.operators import merge
+from tripledger.functions.columns import constant
+from tripledger.functions.keys import key_digest
 from tripledger.operators.conform import cast_columns
+from tripledger.operators.hot_keys import Placement, shuffle_tasks
+from tripledger.operators.versions import latest_versions
 from tripledger.sources.constants import no_rows
 from tripledger.sources.folders import FolderTarget
 from tripledger.sources.journal import Entry
@@ -18,6 +25,19 @@ from tripledger.sources.storage import Folder, Location
 # A small partition is written as this many files at most, however many tasks have rows for it.
 _LANES = 8
 
+# An upsert uses as many tasks as a shuffle has, unless that would give each fewer or more rows than this.
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 20_000, 4_000_000
+
+# In the precedence of an upsert, this ranks the batch above the stored rows.
+INCOMING = "_incoming"
+
+
+class Touched(NamedTuple):
+    """For each partition that an upsert rewrote, the rows that came and the rows that were there before."""
+
+    incoming: Counter[str]
+    stored: Counter[str]
+
 
 class PartitionedFolder(FolderTarget):
     """A table whose ``publish`` replaces the partitions that occur in the rows and leaves the others alone.
@@ -41,18 +61,46 @@ class PartitionedFolder(FolderTarget):
         """The stored rows of the partitions that ``rows`` fall into."""
         return self.read_partitions(self.count_incoming(rows))
 
-    def count_incoming(self, rows: DataFrame) -> dict[str, int]:
+    def count_incoming(self, rows: DataFrame) -> Counter[str]:
         """How many of the rows fall into each partition."""
-        return dict(rows.groupBy(self._partition).count().collect())
+        return Counter(dict(rows.groupBy(self._partition).count().collect()))
 
-    def count_stored(self, partitions: Collection[str] | None = None) -> dict[str, int]:
+    def count_stored(self, partitions: Collection[str] | None = None) -> Counter[str]:
         """How many rows the given partitions, or all, hold. Only Parquet footers are read."""
-        return dict(self._scan(partitions).groupBy(self._name).count().collect())
+        return Counter(dict(self._scan(partitions).groupBy(self._name).count().collect()))
 
-    def upsert(self, batch: DataFrame, key: Sequence[str], label: str = "load") -> None:
-        """Replace the stored rows of the batch's keys with the batch."""
+    def publish(self, rows: DataFrame, label: str = "load") -> None:
+        """Put the rows in place, gathering a small partition in a few files and cutting a large one into many."""
+        lane = (F.spark_partition_id() % _LANES).alias("_lane")
+        super().publish(rows.select("*", self._partition, lane).hint("rebalance", self._name, "_lane"), label)
+
+    def upsert(
+        self, batch: DataFrame, key: Sequence[str], label: str = "load", precedence: Sequence[str] = (INCOMING,)
+    ) -> Touched:
+        """Keep for each key the stored or incoming rows that rank highest in the ``precedence`` columns.
+
+        One shuffle both gathers the rows of a key and lays out the new files.
+        """
         self.recover()
-        self.publish(merge.upsert(target=self.read_touched_by(batch), batch=batch, key=key), label)
+        batch = cast_columns(batch, self.schema)
+        incoming = self.count_incoming(batch)
+        touched = Touched(incoming, self.count_stored(incoming))
+        stored = self.read_partitions(incoming).withColumn(INCOMING, F.lit(False))
+        versions = stored.unionByName(batch.withColumn(INCOMING, F.lit(True)))
+        placement = self._placement(key, touched.incoming + touched.stored, shuffle_tasks(batch))
+        super().publish(latest_versions(versions, key, precedence, placement), label)
+        return touched
+
+    def _placement(self, key: Sequence[str], sizes: Counter[str], usual_tasks: int) -> Placement:
+        """Line the partitions up end to end, give each key a place within its own, and cut the line evenly."""
+        per_task = min(max(math.ceil(sizes.total() / usual_tasks), _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
+        # Spark searches a map from its start, so the large partitions come first.
+        ordered = dict(sizes.most_common())
+        starts = accumulate(ordered.values(), initial=0)
+        spans = {name: {"start": start, "rows": rows} for (name, rows), start in zip(ordered.items(), starts)}
+        span = constant(spans, "map<string, struct<start: bigint, rows: bigint>>")[self._partition]
+        place = span["start"] + F.pmod(key_digest(key), span["rows"])
+        return Placement(max(math.ceil(sizes.total() / per_task), 1), (place / per_task).cast("int"))
 
     def _read(self) -> DataFrame:
         return self.read_partitions()
@@ -70,11 +118,7 @@ class PartitionedFolder(FolderTarget):
         return reader.parquet(*(f"{self.folder.literal}/{name}" for name in chosen))
 
     def _stage(self, rows: DataFrame, folder: Location) -> None:
-        # Rebalancing gathers a small partition in a few files and cuts a large one into many of a good size.
-        lane = (F.spark_partition_id() % _LANES).alias("_lane")
-        placed = cast_columns(rows, self.schema).select("*", self._partition, lane)
-        balanced = placed.hint("rebalance", F.col(self._name), F.col("_lane")).drop("_lane")
-        balanced.write.partitionBy(self._name).parquet(str(folder))
+        cast_columns(rows, self.schema).select("*", self._partition).write.partitionBy(self._name).parquet(str(folder))
 
     def _apply(self, entry: Entry) -> None:
         staged, replaced = entry.staged, entry.replaced
@@ -92,6 +136,10 @@ class AppendOnlyFolder(PartitionedFolder):
     Spark's own append mode would also commit the files that a crashed earlier attempt left behind.
     """
 
+    def upsert(self, *args: object, **kwargs: object) -> Touched:
+        """Refuse, since an upsert would have to replace files."""
+        raise TargetError(f"{self} can only be appended to")
+
     def _swap(self, live: Location, *, staged: Location, replaced: Location) -> None:
         for name in staged.names():
             (staged / name).move_to(live / name)

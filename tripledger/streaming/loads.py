@@ -5,9 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripledger import trips
 from tripledger.operators.compare import added_rows
-from tripledger.operators.conform import cast_columns
 from tripledger.operators.merge import new_rows
-from tripledger.operators.versions import latest_versions
 from tripledger.sources.partitioned import PartitionedFolder
 from tripledger.sources.storage import Folder
 from tripledger.sources.trip_targets import table_by_month, trip_lake
@@ -26,8 +24,7 @@ def start_upsert(spark: SparkSession, feed: Feed, target_folder: Folder) -> Stre
     def publish(batch: DataFrame, label: str) -> None:
         lake.recover()
         if not lake.journal.has_committed(label):
-            versions = lake.read_touched_by(batch).unionByName(cast_columns(batch, trips.LAKE_SCHEMA))
-            lake.publish(latest_versions(versions, trips.KEY, [trips.BATCH_MONTH]), label)
+            lake.upsert(batch, trips.KEY, label, precedence=[trips.BATCH_MONTH])
 
     return feed.start(feed.trips(spark), publish)
 
