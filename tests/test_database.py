@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.awkward_data import HEADER, SCHEMAS, csv_line, reversal, stored
+from tests.awkward_data import HEADER, SCHEMAS, SKIPPED_HOUR, csv_line, reversal, stored
 from tests.support import Stopped, bag, deliver, files_in, frame, run_sql, stop_at_call, trip
 from tripledger import trips
 from tripledger.errors import LoadError, SchemaMismatch, TargetError
@@ -16,6 +16,7 @@ from tripledger.plans.database_load import MergeRules, catch_up_database, load_m
 from tripledger.plans.merge_mode import MergeMode
 from tripledger.plans.outcome import LoadReport, Status
 from tripledger.queries import database_target
+from tripledger.sources import database
 from tripledger.sources.database import Connection, DatabaseTable
 from tripledger.sources.trip_targets import SPREAD_COLUMNS, trip_table
 
@@ -205,6 +206,29 @@ def test_the_table_can_be_repaired_rekeyed_and_loaded_on(spark, connection, sour
     assert fingerprint in rows_of(spark, connection, "key_hash")
 
 
+def test_the_database_itself_shows_the_clock_times_of_the_file(spark, connection):
+    table = trip_table(spark, connection)
+    table.publish(frame(spark, [stored(trip(pickup=SKIPPED_HOUR))], trips.DATABASE_SCHEMA))
+    as_text = f"(SELECT CAST(tpep_pickup_datetime AS VARCHAR(30)) AS pickup FROM {connection.table}) times"
+    assert bag(spark.read.jdbc(connection.url, as_text)) == bag([("2025-03-09 02:30:00.00025",)])
+
+
+def test_a_jvm_in_another_zone_is_warned_about(spark, connection, caplog):
+    zones = spark._jvm.java.util.TimeZone
+    for zone, warned in (("Europe/London", True), ("UTC", False)):
+        caplog.clear()
+        zones.setDefault(zones.getTimeZone(zone))
+        trip_table(spark, connection)
+        assert ("will shift the times" in caplog.text) == warned
+
+
+def test_a_journal_that_the_next_run_could_not_find_is_refused(spark, connection, monkeypatch, tmp_path):
+    monkeypatch.setattr(database, "configured_folder", lambda spark: None)
+    with pytest.raises(LoadError, match="lasting journal"):
+        trip_table(spark, connection)
+    assert not trip_table(spark, replace(connection, journal_folder=tmp_path)).exists()
+
+
 def test_connection_settings_are_checked_and_secrets_stay_out_of_logs(spark):
     # The password is made up for the test.
     assert "hunter2" not in repr(Connection("jdbc:derby:x;password=hunter2", properties={"password": "hunter2"}))

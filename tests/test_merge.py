@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan, session_settings
 from tripledger.errors import DuplicateKeys, SchemaMismatch
 from tripledger.operators import merge
 
@@ -84,6 +84,16 @@ def test_upsert_in_order_equals_upserting_one_by_one(spark, target, batches):
     assert bag(found) == bag(expected)
 
 
+@pytest.mark.parametrize("operation", MERGES)
+def test_periods_that_the_batch_lacks_bypass_the_merge(spark, operation):
+    target = spark.range(30).selectExpr("int(id % 3) AS shelf", "string(id % 5) AS item", "int(id) AS stock")
+    tables = {"target": target, "batch": frame(spark, [(1, "1", 0), (1, None, 0)], SCHEMA), "key": KEY}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = merge.within_periods(operation, **tables, period=F.col("shelf"))
+        assert "Range" in physical_plan(found).partition("Exchange")[0]
+    assert bag(found) == bag(operation(**tables))
+
+
 def test_a_reloaded_pair_stays_a_pair_unless_merged_pairwise(spark):
     pair = [(1, "a", 5), (1, "a", -5)]
     assert merged(spark, merge.upsert, pair, pair) == bag(pair)

@@ -2,6 +2,7 @@
 
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -98,13 +99,30 @@ def test_an_upsert_touches_only_the_partitions_of_its_batch(spark, tmp_path):
     table.upsert(frame(spark, [("banana", 7), (":x", 8)], SCHEMA), ["name"])
     untouched = files_in(tmp_path / "a [table]/initial=a")
     batch = frame(spark, [("bean", None), (":y", 9)], SCHEMA)
-    assert len(table.read_touched_by(batch).inputFiles()) == 2
+    assert len(table.read_partitions(table.count_incoming(batch)).inputFiles()) == 2
     table.upsert(batch, ["name"])
     assert bag(table.read()) == bag([("apple", 1), ("bean", None), ("banana", 7), ("corn", 3), (":x", 8), (":y", 9)])
     assert files_in(tmp_path / "a [table]/initial=a") == untouched
     assert table.count_stored() == {"a": 1, "b": 2, "c": 1, ":": 2}
 
 
+@pytest.mark.parametrize("name", ["concat('a', id)", "if(id % 3 = 0, 'apple', concat('a', id))"], ids=["even", "hot key"])
+def test_an_upsert_cuts_a_large_partition_evenly_and_keeps_a_small_one_together(spark, tmp_path, name):
+    table = filled_table(spark, "partitioned", tmp_path / "table")
+    names = f"if(id % 4000 = 0, concat('z', id), {name}) AS name"
+    touched = table.upsert(spark.range(0, 200_000, 1, 8).selectExpr(names, "0 AS stock"), ["name"])
+    assert touched == ({"a": 199_950, "z": 50}, {"a": 1})
+    sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "table/initial=a").glob("*.parquet")]
+    assert sum(sizes) == 199_950 + ("apple" not in name)
+    assert max(sizes) < 27_000
+    assert len(files_in(tmp_path / "table/initial=z")) == 1
+
+
+def test_an_append_only_table_refuses_an_upsert(spark, tmp_path):
+    with pytest.raises(TargetError, match="only be appended"):
+        open_table(spark, "append_only", tmp_path / "table").upsert(frame(spark, NEW, SCHEMA), ["name"])
+
+
 def test_a_folder_with_another_layout_is_not_taken_for_an_empty_table(spark, tmp_path):
     filled_table(spark, "parquet", tmp_path / "table")
     with pytest.raises(TargetError, match="not partitioned"):

@@ -25,8 +25,10 @@ from tripledger.session import build_session
 from tripledger.sources.database import Connection
 from tripledger.sources.folders import ParquetFolder
 from tripledger.sources.monthly import MonthlyFiles, current_month, valid_month
+from tripledger.sources.partitioned import PartitionedFolder
 from tripledger.sources.scratch import materialize
 from tripledger.sources.storage import Location
+from tripledger.sources.target import Target
 from tripledger.sources.trip_targets import trip_files, trip_lake, trip_table
 from tripledger.streaming import hourly_totals, loads, reversals
 from tripledger.streaming.runner import Feed
@@ -193,7 +195,9 @@ def stream_upsert(spark: SparkSession, args: Namespace) -> None:
 @_command("stored", "output", *_FEED, *_TABLE)
 def stream_new_trips(spark: SparkSession, args: Namespace) -> None:
     """Append the arriving rows whose key a target lacks."""
-    loads.start_append_new(spark, _feed(args), _stored_trips(spark, args), args.output).awaitTermination()
+    target = _any_target(spark, args)
+    stored = target if isinstance(target, PartitionedFolder) and target.exists() else _read_once(target)
+    loads.start_append_new(spark, _feed(args), stored, args.output).awaitTermination()
 
 
 @_command("output", *_FEED)
@@ -214,7 +218,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
     batches = MonthlyFiles(spark, args.input).read_all(trips.COMMON_SCHEMA)
     if batches is None:
         raise LoadError(f"{args.input} has no monthly file")
-    _present(_REPORTS[args.kind](_stored_trips(spark, args), batches), args)
+    _present(_REPORTS[args.kind](_read_once(_any_target(spark, args)), batches), args)
 
 
 @_command("name", "data", "save-to")
@@ -259,13 +263,18 @@ def _connection(args: Namespace, url: str | None = None) -> Connection:
     return Connection(url or args.url, args.table, texts, args.parallelism, args.journal)
 
 
-def _stored_trips(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The rows of any of the three targets. Those that are slow to read are read once."""
+def _any_target(spark: SparkSession, args: Namespace) -> Target:
     if args.stored.startswith("jdbc:"):
-        return materialize(trip_table(spark, _connection(args, args.stored)).read_existing())
+        return trip_table(spark, _connection(args, args.stored))
     if Location(spark, args.stored).holds("*.csv"):
-        return materialize(trip_files(spark, args.stored).read_existing())
-    return trip_lake(spark, args.stored).read_existing()
+        return trip_files(spark, args.stored)
+    return trip_lake(spark, args.stored)
+
+
+def _read_once(target: Target) -> DataFrame:
+    """The target's rows as Parquet, since they will be used several times."""
+    rows = target.read_existing()
+    return rows if isinstance(target, PartitionedFolder) else materialize(rows)
 
 
 def _present(result: DataFrame, args: Namespace) -> None:

@@ -32,7 +32,7 @@ def clock_time(moment: datetime | None) -> Column:
 def month_of(time: str) -> Column:
     """The month of a time or date as ``yyyy-MM``, or 'unknown' for null."""
     day = F.col(time).cast("date").cast("string")
-    return F.coalesce(F.substring_index(day, "-", 2), F.lit(UNKNOWN_MONTH))
+    return F.coalesce(F.left(day, F.length(day) - len("-dd")), F.lit(UNKNOWN_MONTH))
 
 
 def hour_of(time: str) -> Column:

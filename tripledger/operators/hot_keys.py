@@ -84,7 +84,7 @@ def gathered_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def look_up_key(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join with a table that has at most one row per key."""
-    plain = _will_be_broadcast(per_key) or not _have_same_digests(rows, per_key, key)
+    plain = will_be_broadcast(per_key) or not _have_same_digests(rows, per_key, key)
     is_hot = None if plain else hot_key_condition(rows, key)
     if is_hot is None:
         return join_on_key(rows, per_key, key, how)
@@ -97,7 +97,7 @@ def salted_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFr
 
     The rows of a hot key are dealt out over all tasks instead, and each task gets a copy of their partners.
     """
-    plain = _will_be_broadcast(left) or _will_be_broadcast(right) or not _have_same_digests(left, right, key)
+    plain = will_be_broadcast(left) or will_be_broadcast(right) or not _have_same_digests(left, right, key)
     conditions = [None if plain else hot_key_condition(side, key) for side in (left, right)]
     if all(condition is None for condition in conditions):
         return join_on_key(left, right, key, "inner")
@@ -117,7 +117,7 @@ def estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
+def will_be_broadcast(table: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``; such a join has no shuffle."""
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 

@@ -11,14 +11,14 @@ Target and batch are keyword arguments because swapping them silently turns one
 The batch is read more than once and must give the same rows each time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.errors import DuplicateKeys, SchemaMismatch
 from tripledger.functions.columns import quoted_names
-from tripledger.operators.hot_keys import look_up_key, salted_join, shuffle_tasks
+from tripledger.operators.hot_keys import look_up_key, salted_join, shuffle_tasks, will_be_broadcast
 from tripledger.operators.keyed import count_by, distinct_keys, group_by
 from tripledger.operators.versions import latest_versions
 
@@ -124,6 +124,20 @@ def merge_pairwise(
     return merged if class_column else merged.drop(row_class)
 
 
+def within_periods(
+    merge: Callable[..., DataFrame], *, target: DataFrame | None, batch: DataFrame, key: Sequence[str], period: Column
+) -> DataFrame:
+    """What ``merge`` gives, without shuffling the target rows of periods in which the batch has none.
+
+    ``period`` must depend on the key alone, never be null, and have few enough values to list, like a month.
+    The shuffle then grows with the batch's reach and not with the length of the history.
+    """
+    if target is None or will_be_broadcast(distinct_keys(batch, key)):
+        return merge(target=target, batch=batch, key=key)
+    reached = period.isin([value for (value,) in batch.select(period).distinct().collect()])
+    return target.where(~reached).unionByName(merge(target=target.where(reached), batch=batch, key=key))
+
+
 def align(*, target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """A full outer join: the key, ``side`` ('both', 'target' or 'batch'), then each side's other columns.
 

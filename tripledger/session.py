@@ -6,12 +6,16 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # JDBC passes clock times through the zone of the JVM, whatever the session's is.
+    "spark.executorEnv.TZ": "UTC",
     # Partitioned writes rely on adaptive execution to cut a large month into files of a good size.
     "spark.sql.adaptive.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark would only record average block sizes, which hide the large ones.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The JVM only interprets a generated method beyond this size; Spark then splits the stage's code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One monthly load compiles more than the default of 100 classes, which the next month could reuse.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -19,5 +23,14 @@ SETTINGS = {
 
 
 def build_session(app_name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, sizes and ``spark.checkpoint.dir`` come from the cluster."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    """Start a session in UTC. Master, sizes and ``spark.checkpoint.dir`` come from the cluster."""
+    spark = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    zones = spark._jvm.java.util.TimeZone
+    zones.setDefault(zones.getTimeZone("UTC"))
+    return spark
+
+
+def runs_in_utc(spark: SparkSession) -> bool:
+    """Whether the clock of the session's JVM is UTC all year."""
+    zones = spark._jvm.java.util.TimeZone
+    return zones.getDefault().hasSameRules(zones.getTimeZone("UTC"))

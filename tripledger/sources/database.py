@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tripledger.errors import TargetError
+from tripledger.errors import LoadError, TargetError
 from tripledger.functions.columns import any_of, quoted
 from tripledger.functions.declared import declared_size
 from tripledger.operators.conform import cast_columns
+from tripledger.session import runs_in_utc
 from tripledger.sources.constants import no_rows
 from tripledger.sources.dialects import Dialect, dialect_of
 from tripledger.sources.journal import Entry
-from tripledger.sources.scratch import materialize, shared_folder
+from tripledger.sources.scratch import configured_folder, materialize
 from tripledger.sources.storage import Folder, Location
 from tripledger.sources.target import Target
 
@@ -72,6 +73,8 @@ class DatabaseTable(Target):
         self._spread_by = spread_by
         self._dialect = connection.dialect or dialect_of(connection.url)
         self._options = {**_OPTIONS, **connection.properties}
+        if not runs_in_utc(spark):
+            log.warning("JDBC will shift the times in %s; start all of Spark with -Duser.timezone=UTC", self)
 
     def __str__(self) -> str:
         return f"table {self.connection.table}"
@@ -183,6 +186,9 @@ def _without_null_texts(rows: DataFrame) -> Iterator[DataFrame]:
 def _journal_folder(spark: SparkSession, connection: Connection) -> Location:
     if connection.journal_folder is not None:
         return Location(spark, connection.journal_folder)
+    # A folder of this application's own would hide a half-written table from the next one.
+    if not (folder := configured_folder(spark)):
+        raise LoadError("the table needs a lasting journal; name a folder for it, or set spark.checkpoint.dir")
     database = f"{connection.properties.get('user', '')}@{connection.url}"
     digest = hashlib.sha256(database.encode()).hexdigest()[:16]
-    return shared_folder(spark) / f"tripledger-journals/{connection.table.upper()}-{digest}"
+    return Location(spark, folder) / f"tripledger-journals/{connection.table.upper()}-{digest}"

@@ -57,10 +57,6 @@ class PartitionedFolder(FolderTarget):
         """The rows of the given partitions, or of all. Other partitions' files are not even listed."""
         return self._scan(partitions).drop(self._name)
 
-    def read_touched_by(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into."""
-        return self.read_partitions(self.count_incoming(rows))
-
     def count_incoming(self, rows: DataFrame) -> Counter[str]:
         """How many of the rows fall into each partition."""
         return Counter(dict(rows.groupBy(self._partition).count().collect()))

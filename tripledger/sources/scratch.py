@@ -17,10 +17,15 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def configured_folder(spark: SparkSession) -> str | None:
+    """What the session has in ``spark.checkpoint.dir``, if anything."""
+    return spark.conf.get(_SETTING, None)
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that the cluster names in ``spark.checkpoint.dir``. Only local mode can do without."""
     context = spark.sparkContext
-    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    folder = configured_folder(spark) or context.getCheckpointDir()
     if not folder:
         if not runs_in_one_process(spark):
             raise LoadError(f"set {_SETTING} to a folder that all executors can reach")

@@ -1,9 +1,12 @@
 """Continuous loads of arriving trip files."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger import trips
+from tripledger.functions.times import month_of
 from tripledger.operators.compare import added_rows
 from tripledger.operators.merge import new_rows
 from tripledger.sources.partitioned import PartitionedFolder
@@ -34,18 +37,26 @@ def new_trips_table(spark: SparkSession, folder: Folder) -> PartitionedFolder:
     return table_by_month(spark, folder, trips.FILE_SCHEMA, append_only=True)
 
 
-def start_append_new(spark: SparkSession, feed: Feed, stored: DataFrame, output_folder: Folder) -> StreamingQuery:
+def start_append_new(
+    spark: SparkSession, feed: Feed, stored: DataFrame | PartitionedFolder, output_folder: Folder
+) -> StreamingQuery:
     """Append each distinct arriving row once, unless its key is among the stored trips.
 
     A row may be sent again at any later time, so no watermark could ever clear a state store of seen rows.
-    The output itself serves as that memory, and only the pickup months of a micro-batch are read from it.
-    A repeated micro-batch finds all its rows there already.
+    The output itself serves as that memory, and a repeated micro-batch finds all its rows there already.
+    Only the pickup months of a micro-batch are taken from the output and from the stored trips.
     """
     output = new_trips_table(spark, output_folder)
 
+    def stored_in(months: Collection[str]) -> DataFrame:
+        if isinstance(stored, PartitionedFolder):
+            return stored.read_partitions(months)
+        return stored.where(month_of(trips.PICKUP).isin(list(months)))
+
     def publish(batch: DataFrame, label: str) -> None:
         output.recover()
-        unstored = new_rows(target=stored, batch=batch, key=trips.KEY)
-        output.publish(added_rows(before=output.read_touched_by(batch), after=unstored), label)
+        months = output.count_incoming(batch)
+        unstored = new_rows(target=stored_in(months), batch=batch, key=trips.KEY)
+        output.publish(added_rows(before=output.read_partitions(months), after=unstored), label)
 
     return feed.start(feed.trips(spark).drop(trips.BATCH_MONTH), publish)
