@@ -5,9 +5,11 @@ import uuid
 
 import pytest
 
-from tests.awkward_data import reversal
+from tests.awkward_data import csv_line, reversal
 from tests.support import bag, deliver, files_in, trip
 from tripledger import cli
+from tripledger.cli import commands
+from tripledger.cli.catalog import REPORTS
 
 
 @pytest.fixture
@@ -37,7 +39,7 @@ def test_file_commands(spark, tmp_path, run):
     (tmp_path / "csv/more.csv").write_text("VendorID,\n2,2025\n")
     assert run("damaged-lines --target @csv --quarantine @damaged") == {"damaged_lines": 1}
     assert run("validate --input @in --output @good --quarantine @bad")[0]["quarantined_rows"] == 1
-    run("report --kind load-changes --input @in --stored @csv --save-to @report")
+    run("report load-changes --input @in --stored @csv --output @report")
     assert stored(spark, tmp_path / "report") == bag([("2025-01", 0, 0, 3, 0), ("2025-02", 0, 1, 0, 2)])
 
 
@@ -49,7 +51,7 @@ def test_database_commands(tmp_path, run):
     assert run(f"migrate --target @csv --url {url} {table}")["first_load"]
     assert run(f"load-database --input @in --month 2025-01 --url {url} {table}")["unfit_rows"] == 1
     assert run(f"catch-up-database --input @in --load-time 2025-08-01 --url {url} {table}")["batch_rows"] == 5
-    assert "repeat" in run(f"report --kind duplicate-keys --input @in --stored {url} {table}")
+    assert "repeat" in run(f"report duplicate-keys --input @in --stored {url} {table}")
     for command in ("repair", "rekey", "recover", "export --output @export --single-file"):
         run(f"{command} --url {url} {table}")
     (export,) = files_in(tmp_path / "export").values()
@@ -68,7 +70,7 @@ def test_parquet_commands_agree_with_each_other(spark, tmp_path, run):
     for folder in ("period", "backfill", "stream", "editions"):
         assert stored(spark, tmp_path / folder, "batch_month", "fare_amount") == expected
     assert stored(spark, tmp_path / "totals", "trips", "row_count") == bag([(3, 4)])
-    assert "anomaly_score" in run("report --kind anomalies --input @in --stored @period")
+    assert "anomaly_score" in run("report anomalies --input @in --stored @period")
 
 
 def test_stream_commands(spark, tmp_path, run):
@@ -81,11 +83,41 @@ def test_stream_commands(spark, tmp_path, run):
     assert stored(spark, tmp_path / "pairs", "fare_month", "reversal_month") == bag([("2025-01", "2025-02")])
 
 
+def test_the_zone_lookup_is_read_from_csv_and_updated(spark, tmp_path, run):
+    header = '"LocationID","Borough","Zone","service_zone"'
+    (tmp_path / "zones.csv").write_text(f'{header}\n10,"North","Field, ""East""","N/A"\n20,"South","Quay","Core"\n')
+    (tmp_path / "updates.csv").write_text(f"{header},published_at\n20,West,Quay,,2025-02-01 00:00:00\n")
+    run("update-zones --zones @zones.csv --updates @updates.csv --output @zones")
+    assert stored(spark, tmp_path / "zones", "borough", "zone_name", "service_zone", "outcome") == bag(
+        [("North", 'Field, "East"', "N/A", "retained"), ("West", "Quay", None, "updated")]
+    )
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_every_report_accepts_real_files_and_targets(tmp_path, run, awkward, monkeypatch, name):
+    deliver(tmp_path / "in", "2025-01_20250301T000000", [trip(0)])
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv/part.csv").write_text(csv_line())
+    shown = []
+    monkeypatch.setattr(commands, "_present", lambda result, output_folder: shown.append(result.columns))
+    zones = f"--zones {awkward}/taxi_zones.parquet --updates {awkward}/zone_updates.parquet"
+    run(f"report {name} --input @in --stored @csv --target @csv {zones}")
+    assert len(shown) == 1
+
+
+def test_a_report_says_which_input_it_lacks(run):
+    assert "--stored is needed" in run("report load-changes --input @in", status=1)
+    assert "has no monthly file" in run("report preview --input @nowhere", status=1)
+
+
 def test_queries_are_found_by_name(run, small_data):
-    assert "key_count" in run(f"query --name batch_control_totals --data {small_data}")
-    assert "scd1_upsert" in run(f"query --name nonsense --data {small_data}", status=1)
+    assert "key_count" in run(f"query batch_control_totals --data {small_data}")
 
 
-def test_a_malformed_month_is_a_usage_error(run):
+@pytest.mark.parametrize(
+    "line",
+    ["load-files --input @in --target @csv --month January", "load-files --input @in", "query nonsense --data @"],
+)
+def test_usage_errors(run, line):
     with pytest.raises(SystemExit, match="2"):
-        run("load-files --input @in --target @csv --month January")
+        run(line)

@@ -110,6 +110,14 @@ def test_unfit_rows_of_a_looser_table_are_counted_and_left_out(spark, connection
     assert rows_of(spark, connection, *TIPS) == bag([trip(8), *FEBRUARY], *TIPS)
 
 
+def test_a_table_that_a_plain_spark_write_created_can_be_loaded_on(spark, connection, source):
+    rows = frame(spark, [trip(1), trip(8, tip_amount=1.005), trip(9, total_amount=1e12)], trips.FILE_SCHEMA)
+    spelled = rows.toDF(*trips.HEADER_SPELLING.values()).selectExpr("*", "7 AS key_hash", "now() AS CREATE_TS")
+    spelled.write.jdbc(connection.url, connection.table)
+    assert load_month_to_database(spark, source, connection, "2025-02").unfit_stored_rows == 1
+    assert rows_of(spark, connection, *TIPS) == bag([trip(8, tip_amount=Decimal("1.01")), *FEBRUARY], *TIPS)
+
+
 def test_a_parallel_read_gives_each_row_to_exactly_one_task(spark, connection):
     zones = (None, -7, 0, 1, 2, 9_999_999_999)
     rows = [stored(trip(pulocationid=zone, total_amount=amount)) for zone in zones for amount in (None, -1.5, 2.0)]

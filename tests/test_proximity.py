@@ -33,7 +33,7 @@ def grouped(points, tolerance):
 @pytest.mark.parametrize(("tolerance", "extent"), [(0, 5), (1, 15), (5, 60), (1000, 12_000)])
 def test_scattered_points(spark, tolerance, extent):
     draw = random.Random(tolerance)
-    points = [(draw.choice([None, 1]), draw.randint(-extent, extent), draw.randint(-extent, extent)) for _ in range(600)]
+    points = [(draw.choice([None, 1]), *(draw.randint(-extent, extent) for _axis in "xy")) for _ in range(600)]
     assert bag(grouped(frame(spark, points, SCHEMA), tolerance)) == bag(by_hand(points, tolerance))
 
 

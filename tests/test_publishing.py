@@ -1,5 +1,6 @@
 """A folder target loses nothing, wherever a write stops."""
 
+from collections import Counter
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -106,7 +107,7 @@ def test_an_upsert_touches_only_the_partitions_of_its_batch(spark, tmp_path):
     assert table.count_stored() == {"a": 1, "b": 2, "c": 1, ":": 2}
 
 
-@pytest.mark.parametrize("name", ["concat('a', id)", "if(id % 3 = 0, 'apple', concat('a', id))"], ids=["even", "hot key"])
+@pytest.mark.parametrize("name", ["concat('a', id)", "if(id % 3 = 0, 'apple', concat('a', id))"], ids=["even", "hot"])
 def test_an_upsert_cuts_a_large_partition_evenly_and_keeps_a_small_one_together(spark, tmp_path, name):
     table = filled_table(spark, "partitioned", tmp_path / "table")
     names = f"if(id % 4000 = 0, concat('z', id), {name}) AS name"
@@ -118,6 +119,14 @@ def test_an_upsert_cuts_a_large_partition_evenly_and_keeps_a_small_one_together(
     assert len(files_in(tmp_path / "table/initial=z")) == 1
 
 
+def test_a_batch_that_changes_after_it_was_counted_cannot_wipe_a_partition(spark, tmp_path, monkeypatch):
+    table = filled_table(spark, "partitioned", tmp_path / "table")
+    monkeypatch.setattr(table, "count_incoming", lambda batch: Counter(a=1))
+    with pytest.raises(Exception, match="same rows each time"):
+        table.upsert(frame(spark, NEW, SCHEMA), ["name"])
+    assert bag(table.read()) == bag(OLD)
+
+
 def test_an_append_only_table_refuses_an_upsert(spark, tmp_path):
     with pytest.raises(TargetError, match="only be appended"):
         open_table(spark, "append_only", tmp_path / "table").upsert(frame(spark, NEW, SCHEMA), ["name"])

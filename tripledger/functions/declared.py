@@ -42,7 +42,7 @@ def exceeds(field: StructField, source_type: DataType) -> str | None:
 def to_declared(field: StructField, source_type: DataType) -> str:
     """SQL for the column of the field's name in the field's type, for values that do not exceed it.
 
-    Empty text becomes null. Halves go away from zero, judged by a number's shortest decimal form: 1.005
+    Empty text becomes null. Halves go away from zero, going by a number's shortest decimal form: 1.005
     becomes 1.01.
     """
     value = quoted(field.name)

@@ -1,4 +1,4 @@
-"""How unusual an incoming trip is, judged by histograms of the trips already loaded.
+"""How unusual an incoming trip is, measured against histograms of the trips already loaded.
 
 For each feature, a value's *rarity* is 1 over the share of loaded trips whose value is at least as uncommon.
 The score is the decimal logarithm of the mean rarity. Ordinary trips score below 1, each further point means

@@ -15,6 +15,7 @@ from tripledger.functions.columns import computed_apart, quoted, quoted_names
 FILE_NAME = "file_name"
 LINE_NO = "line_no"
 LINE_TEXT = "line_text"
+WELL_FORMED = "well_formed"
 
 # One bit per type that a value can be read as. Every int is a bigint, and every bigint a double.
 _INT, _BIGINT, _DOUBLE, _TIMESTAMP = 1, 2, 4, 8
@@ -26,14 +27,19 @@ _SHORT_FIELD = 6
 
 def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per well-formed line, followed by the line's ``keep`` columns."""
+    return parse_every_line(lines, schema, keep).where(WELL_FORMED).drop(WELL_FORMED)
+
+
+def parse_every_line(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Like ``parse_lines``, but other lines give a row of nulls, and ``well_formed`` tells them apart."""
     line = F.col(LINE_TEXT)
-    fields = computed_apart(csv_syntax.split_fields(line)).alias("_fields")
-    split = lines.where(csv_syntax.is_well_formed(line, schema)).select(fields, *quoted_names(keep))
+    fields = F.when(csv_syntax.is_well_formed(line, schema), csv_syntax.split_fields(line))
+    split = lines.select(computed_apart(fields).alias("_fields"), *quoted_names(keep))
     values = (
         csv_syntax.field_value(f"get(_fields, {position})", field.dataType) + f" AS {quoted(field.name)}"
         for position, field in enumerate(schema)
     )
-    return split.selectExpr(*values, *quoted_names(keep))
+    return split.selectExpr(*values, *quoted_names(keep), f"_fields IS NOT NULL AS {WELL_FORMED}")
 
 
 def damaged_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -130,8 +130,9 @@ def _have_same_digests(one: DataFrame, other: DataFrame, key: Sequence[str]) ->
 
 def _salted(rows: DataFrame, *, dealt: Column, copied: Column) -> DataFrame:
     tasks = shuffle_tasks(rows)
+    hashable = quoted_names(name for name, kind in rows.dtypes if "map<" not in kind)
     # Unlike a random salt, this one is the same when a lost task runs again. The partition separates copies.
-    own_salt = F.pmod(F.hash(F.spark_partition_id(), *quoted_names(rows.columns)), F.lit(tasks))
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(tasks))
     every_salt = F.sequence(F.lit(0), F.lit(tasks - 1))
     salts = F.when(copied, every_salt).otherwise(F.array(F.when(dealt, own_salt).otherwise(0)))
     return rows.withColumn("_salts", salts).withColumn("_salt", F.explode("_salts")).drop("_salts")

@@ -163,7 +163,7 @@ def _copy_per_match(target: DataFrame, counts: DataFrame, key: Sequence[str]) ->
     count, made = F.col(_COUNT), F.col("_made")
     first_blocks = look_up_key(target, counts, key, "left").withColumn("_made", F.lit(0))
     block = F.lit(_COPIES_PER_BLOCK)
-    # A fixed number of tasks, since adaptive execution would judge the blocks by their size before copying.
+    # A fixed number of tasks, since adaptive execution would go by the size of the blocks before copying.
     further_blocks = (
         look_up_key(target, counts.where(count > block), key, "inner")
         .withColumn("_made", F.explode(F.sequence(block, count - 1, block)))

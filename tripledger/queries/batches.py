@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger import trips
 from tripledger.functions.keys import key_hash, key_text
-from tripledger.operators import estimates, sampling
+from tripledger.operators import sampling
 from tripledger.operators.conform import conform
-from tripledger.operators.profile import profile_columns
 from tripledger.plans.quarantine import validate_batches
 from tripledger.queries import sql
 from tripledger.queries.tables import Tables
 from tripledger.queries.workspace import Workspace
+from tripledger.reports import deliveries
 from tripledger.reports.history import trip_history
 from tripledger.reports.totals import control_totals, unbalanced_totals
 from tripledger.sources.folders import ParquetFolder
@@ -77,8 +77,7 @@ def sample_by_key(spark: SparkSession, data_dir: str, fraction: float = 0.1) ->
 
 def preview_first_rows(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
     """The first rows of each monthly file in key order."""
-    firsts = sampling.first_rows_per_group(Tables(spark, data_dir).trip_batches, BATCH_MONTH, count, KEY)
-    return firsts.select(BATCH_MONTH, "row_position", *trips.COLUMNS)
+    return deliveries.preview(Tables(spark, data_dir).trip_batches, count)
 
 
 _PREVIEW_ORDER_SQL = ", ".join(f"{name} NULLS FIRST" for name in (*KEY, *trips.VALUES))
@@ -118,7 +117,7 @@ FROM (SELECT *, {_GAP_SQL} AS gap FROM trip_batches) GROUP BY ALL
 
 def batch_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls, distinct values and range of every column in each monthly file."""
-    return profile_columns(Tables(spark, data_dir).trip_batches, BATCH_MONTH, trips.COLUMNS)
+    return deliveries.column_profile(Tables(spark, data_dir).trip_batches)
 
 
 def _column_profile_sql(name: str) -> str:
@@ -135,18 +134,15 @@ BATCH_COLUMN_PROFILE_SQL = " UNION ALL ".join(map(_column_profile_sql, trips.COL
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the distinct trips in each monthly file, and in all files up to it."""
-    per_month = estimates.estimate_distinct_keys(Tables(spark, data_dir).trip_batches, KEY, BATCH_MONTH)
-    return per_month.withColumnRenamed("keys", "month_keys")
+    return deliveries.distinct_key_estimates(Tables(spark, data_dir).trip_batches)
 
 
 def approx_merge_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many of each file's trips are stored already, and how many are new."""
     tables = Tables(spark, data_dir)
-    return estimates.estimate_overlap(target=tables.stored_trips, batch=tables.trip_batches, key=KEY, group=BATCH_MONTH)
+    return deliveries.merge_size_estimates(tables.stored_trips, tables.trip_batches)
 
 
 def approx_batch_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of distance and amounts in each monthly file, to notice drift between them."""
-    measures = ["trip_distance", "fare_amount", "tip_amount", "total_amount"]
-    batches = Tables(spark, data_dir).trip_batches
-    return estimates.estimate_quantiles(batches, BATCH_MONTH, measures, percents=[1, 25, 50, 75, 99])
+    return deliveries.quantiles(Tables(spark, data_dir).trip_batches)

@@ -92,7 +92,7 @@ FROM {sql.PARSED_LINES} WHERE line_no > 1 AND NOT well_formed
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The narrowest type of each field of the CSV target, judged from all of its text."""
+    """The narrowest type of each field of the CSV target, inferred from all of its text."""
     is_data = (F.col(LINE_NO) != 1) & ~is_header(F.col(LINE_TEXT), trips.CSV_SCHEMA)
     lines = _lines_of_csv_files(Tables(spark, data_dir)).where(is_data)
     return csv_lines.infer_field_types(lines, len(trips.CSV_SCHEMA))

@@ -1,32 +1,20 @@
 """Checks of incoming trips by models learned from earlier ones."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripledger.models.anomalies import score_incoming_trips
-from tripledger.models.fares import FareModel
-from tripledger.models.rate_codes import RateCodeModel
+from tripledger.models.checks import expected_fares, proposed_rate_codes
 from tripledger.queries.tables import Tables
-from tripledger.trips import BATCH_MONTH, KEY
-
-
-def _earlier_and_newest(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    newest = F.lit(batches.agg(F.max(BATCH_MONTH)).first()[0])
-    return batches.where(F.col(BATCH_MONTH) < newest), batches.where(F.col(BATCH_MONTH) == newest)
 
 
 def expected_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row of the newest monthly file with the fare that the earlier files lead one to expect."""
-    earlier, newest = _earlier_and_newest(Tables(spark, data_dir).trip_batches)
-    expected = FareModel.fit(earlier).expected_fare()
-    return newest.select(*KEY, "trip_distance", "ratecodeid", "fare_amount", expected.alias("expected_fare"))
+    return expected_fares(Tables(spark, data_dir).trip_batches)
 
 
 def impute_rate_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row of the newest monthly file with the rate code that the earlier files suggest for it."""
-    earlier, newest = _earlier_and_newest(Tables(spark, data_dir).trip_batches)
-    predicted = RateCodeModel.fit(earlier).predicted_code()
-    return newest.select(*KEY, "trip_distance", "fare_amount", "ratecodeid", predicted.alias("predicted_ratecodeid"))
+    return proposed_rate_codes(Tables(spark, data_dir).trip_batches)
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

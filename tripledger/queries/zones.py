@@ -8,6 +8,7 @@ from tripledger.queries.tables import Tables
 from tripledger.queries.workspace import Workspace
 from tripledger.reports import zones
 from tripledger.sources.folders import ParquetFolder
+from tripledger.sources.zones import ZONE_TEXTS
 
 _LATEST_UPDATES_SQL = """(
     FROM zone_updates QUALIFY row_number() OVER (PARTITION BY locationid ORDER BY published_at DESC) = 1)"""
@@ -23,7 +24,7 @@ def zone_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ZONE_DIMENSION_UPSERT_SQL = f"""
-SELECT u.*, CASE WHEN z.locationid IS NULL THEN 'inserted' WHEN {sql.same("u", "z", zones.ZONE_TEXTS)}
+SELECT u.*, CASE WHEN z.locationid IS NULL THEN 'inserted' WHEN {sql.same("u", "z", ZONE_TEXTS)}
                  THEN 'unchanged' ELSE 'updated' END AS outcome
 FROM {_LATEST_UPDATES_SQL} u LEFT JOIN taxi_zones z ON z.locationid = u.locationid
 UNION ALL SELECT *, NULL, 'retained' FROM taxi_zones ANTI JOIN zone_updates USING (locationid)

@@ -9,7 +9,7 @@ from tripledger import trips
 from tripledger.functions.keys import key_hash, key_text
 from tripledger.functions.times import microseconds
 from tripledger.operators.compare import compare_keys
-from tripledger.operators.conform import cast_columns
+from tripledger.operators.conform import cast_columns, match_columns
 from tripledger.operators.hot_keys import look_up_key, rows_of_repeated_keys
 from tripledger.operators.keyed import count_by, distinct_keys, group_by, join_on_key
 from tripledger.operators.merge import new_rows
@@ -57,7 +57,7 @@ def hash_collisions(stored: DataFrame, batches: DataFrame) -> DataFrame:
 def trips_lost_to_hash_matches(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """The new trips whose hash some stored rows carry, so that a hash-matched load would discard them."""
     hashed = batches.withColumn(KEY_HASH, key_hash(KEY).cast("string"))
-    matching = look_up_key(hashed, count_by(stored, [KEY_HASH], "stored_rows"), [KEY_HASH], "inner")
+    matching = look_up_key(hashed, count_by(_stored_hashes(stored), [KEY_HASH], "stored_rows"), [KEY_HASH], "inner")
     return new_rows(target=stored, batch=matching, key=KEY).withColumn(KEY_HASH, F.col(KEY_HASH).cast("int"))
 
 
@@ -69,8 +69,8 @@ def hash_matched_growth(stored: DataFrame, batches: DataFrame, runs: int = 3) ->
     """
     hashed = batches.select(BATCH_MONTH, key_hash(KEY).cast("string").alias(KEY_HASH))
     incoming = count_by(hashed, [KEY_HASH, BATCH_MONTH], "factor")
-    per_hash = join_on_key(incoming, count_by(stored, [KEY_HASH], "before"), [KEY_HASH], "left").fillna({"before": 0})
-    alike = count_by(per_hash, [BATCH_MONTH, "factor", "before"], "hashes")
+    per_hash = join_on_key(incoming, count_by(_stored_hashes(stored), [KEY_HASH], "before"), [KEY_HASH], "left")
+    alike = count_by(per_hash.fillna({"before": 0}), [BATCH_MONTH, "factor", "before"], "hashes")
     after = F.greatest("before", F.lit(1)) * F.pow("factor", "run")
     return (
         alike.withColumn("run", F.explode(F.lit(list(range(1, runs + 1)))))
@@ -82,7 +82,7 @@ def hash_matched_growth(stored: DataFrame, batches: DataFrame, runs: int = 3) ->
 def stale_hashes(stored: DataFrame) -> DataFrame:
     """The stored rows whose hash is 'missing' or 'stale', which a hash-matched reload would insert again."""
     problem = F.when(F.isnull(KEY_HASH), "missing").otherwise("stale")
-    checked = stored.select(*KEY, KEY_HASH, key_hash(KEY).cast("string").alias("expected_hash"))
+    checked = _stored_hashes(stored).withColumn("expected_hash", key_hash(KEY).cast("string"))
     return checked.where(~F.col(KEY_HASH).eqNullSafe(F.col("expected_hash"))).withColumn("problem", problem)
 
 
@@ -118,3 +118,8 @@ def retimed_trips(stored: DataFrame, batches: DataFrame, tolerance: timedelta =
         F.col("first")[trips.DROPOFF].alias("first_dropoff"),
         "group_size",
     )
+
+
+def _stored_hashes(stored: DataFrame) -> DataFrame:
+    """The key and hash of each stored row. The database holds the hash as text, the CSV files as a number."""
+    return match_columns(stored, [*KEY, KEY_HASH]).withColumn(KEY_HASH, F.col(KEY_HASH).cast("string"))

@@ -14,12 +14,9 @@ from tripledger.operators.keyed import count_by, distinct_keys
 from tripledger.operators.merge import upsert_in_order
 from tripledger.operators.versions import summarize_latest
 from tripledger.reports.history import trip_history
+from tripledger.sources.zones import PUBLISHED_AT, ZONE_ID, ZONE_TEXTS
 from tripledger.trips import BATCH_MONTH, DROPOFF_ZONE, KEY, PICKUP_MONTH, PICKUP_ZONE
 
-ZONE_ID = "locationid"
-ZONE_TEXTS = ("borough", "zone_name", "service_zone")
-PUBLISHED_AT = "published_at"
-
 # A city's lookup takes a few kilobytes. One beyond this size is joined like any other table.
 _MAX_BROADCAST_BYTES = 2**20
 

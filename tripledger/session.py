@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark would only record average block sizes, which hide the large ones.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Trips take several times the room in memory that they do in Parquet, which broadcasts must allow for.
+    "spark.sql.sources.fileCompressionFactor": "5",
     # The JVM only interprets a generated method beyond this size; Spark then splits the stage's code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One monthly load compiles more than the default of 100 classes, which the next month could reuse.

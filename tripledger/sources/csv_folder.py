@@ -11,8 +11,8 @@ from tripledger.errors import SchemaMismatch, TargetError
 from tripledger.functions import csv_syntax
 from tripledger.functions.columns import column
 from tripledger.operators import csv_lines
-from tripledger.operators.conform import cast_columns
-from tripledger.operators.csv_lines import FILE_NAME, LINE_NO, LINE_TEXT
+from tripledger.operators.conform import cast_columns, match_columns
+from tripledger.operators.csv_lines import FILE_NAME, LINE_NO, LINE_TEXT, WELL_FORMED
 from tripledger.sources.folders import FolderTarget
 from tripledger.sources.scratch import materialize
 from tripledger.sources.storage import Folder, Location
@@ -58,7 +58,9 @@ class CsvFolder(FolderTarget):
     def read_with_file_names(self) -> DataFrame | None:
         """Like ``read``, with each row's ``file_name`` as a last column."""
         self._begin_read()
-        return csv_lines.parse_lines(self._lines(), self.schema, keep=[FILE_NAME]) if self.exists() else None
+        if not self.exists():
+            return None
+        return _decode_file_names(csv_lines.parse_lines(self._lines(), self.schema, keep=[FILE_NAME]))
 
     def read_inferred(self) -> DataFrame | None:
         """The files as Spark's lenient reader sees them, with names from the header and inferred types.
@@ -73,15 +75,19 @@ class CsvFolder(FolderTarget):
 
         Every line that gave no row counts as damaged, apart from a header that opens its file.
         """
-        rows = self.read()
-        if rows is None:
+        self._begin_read()
+        if not self.exists():
             return Parsed(None)
-        first_is_header = F.min_by(csv_syntax.is_header(F.col(LINE_TEXT), self.schema), "place")
-        headers = ((F.col("split_start") == 0) & first_is_header).cast("long")
-        splits = self._numbered_within_splits().groupBy(FILE_NAME, "split_start")
-        (lines,) = splits.agg((F.count("*") - headers).alias("lines")).agg(F.sum("lines")).first()
-        parsed = materialize(rows)
-        return Parsed(parsed, (lines or 0) - parsed.count())
+        numbered, unsound = self._numbered_within_splits(), ~F.col(WELL_FORMED)
+        lines = materialize(
+            csv_lines.parse_every_line(numbered, self.schema, keep=numbered.columns)
+            .withColumn("is_header", unsound & csv_syntax.is_header(F.col(LINE_TEXT), self.schema))
+            .drop(LINE_TEXT)
+        )
+        header_lines = ((F.col("split_start") == 0) & F.min_by("is_header", "place")).cast("long")
+        per_split = lines.groupBy(FILE_NAME, "split_start").agg((F.count_if(unsound) - header_lines).alias("damaged"))
+        (damaged,) = per_split.agg(F.sum("damaged")).first()
+        return Parsed(match_columns(lines.where(WELL_FORMED), self.schema.names), damaged or 0)
 
     def damaged_lines(self) -> DataFrame:
         """The lines below line 1 that give no row, with their file, line number and the reason.
@@ -109,7 +115,7 @@ class CsvFolder(FolderTarget):
             .join(shifts, [FILE_NAME, "split_start"])
             .withColumn(LINE_NO, F.col("place") + F.col("shift") + 1)
         )
-        return csv_lines.damaged_lines(numbered, self.schema)
+        return _decode_file_names(csv_lines.damaged_lines(numbered, self.schema))
 
     def _read(self) -> DataFrame:
         return csv_lines.parse_lines(self._lines(), self.schema)
@@ -133,13 +139,12 @@ class CsvFolder(FolderTarget):
         """Lines end in LF or CR LF; a CR anywhere else is part of the line."""
         text = F.col("value")
         line = F.when(text.endswith("\r"), F.substring(text, 1, F.length(text) - 1)).otherwise(text)
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
         return (
             self._reader()
             .text(self.folder.literal, lineSep="\n")
             .select(
                 line.alias(LINE_TEXT),
-                name.alias(FILE_NAME),
+                F.col("_metadata.file_name").alias(FILE_NAME),
                 F.col("_metadata.file_block_start").alias("split_start"),
             )
         )
@@ -147,3 +152,8 @@ class CsvFolder(FolderTarget):
     def _numbered_within_splits(self) -> DataFrame:
         """One task reads a split from start to end, so its lines get consecutive values of ``place``."""
         return self._lines().withColumn("place", F.monotonically_increasing_id())
+
+
+def _decode_file_names(rows: DataFrame) -> DataFrame:
+    """Spark gives a file's name as it stands in a URL, except that a plus is a plus."""
+    return rows.withColumn(FILE_NAME, F.url_decode(F.replace(FILE_NAME, F.lit("+"), F.lit("%2B"))))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tripledger.errors import LoadError, TargetError
 from tripledger.functions.columns import any_of, quoted
 from tripledger.functions.declared import declared_size
-from tripledger.operators.conform import cast_columns
+from tripledger.operators.conform import cast_columns, match_columns
 from tripledger.session import runs_in_utc
 from tripledger.sources.constants import no_rows
 from tripledger.sources.dialects import Dialect, dialect_of
@@ -107,7 +107,12 @@ class DatabaseTable(Target):
         return int(self._query(f"SELECT COUNT(*) AS n FROM {self.connection.table}").first()[0])
 
     def read_for_update(self) -> DataFrame | None:
-        """The table's rows as Parquet, so that the database is scanned once however often they are used.
+        """The rows of ``copy_for_update`` in the declared types, which must be able to hold them."""
+        rows = self.copy_for_update()
+        return None if rows is None else cast_columns(rows, self.schema)
+
+    def copy_for_update(self) -> DataFrame | None:
+        """The rows in the table's own types, as Parquet, so that the database is scanned only once.
 
         If an overwrite was interrupted they are its staged rows. The coming overwrite then takes its place,
         which saves refilling the table twice.
@@ -117,16 +122,19 @@ class DatabaseTable(Target):
         if interrupted is not None:
             log.warning("%s is half written; continuing from %s", self, interrupted.folder)
             return self._read_staged(interrupted)
-        return materialize(self._read()) if self.exists() else None
+        return materialize(self._read_in_parallel()) if self.exists() else None
 
     def _read_staged(self, entry: Entry) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(entry.staged.literal)
 
     def _read(self) -> DataFrame:
+        return cast_columns(self._read_in_parallel(), self.schema)
+
+    def _read_in_parallel(self) -> DataFrame:
         tasks = self.connection.parallelism
         spread = self._dialect.row_hash or self._value_spread()
         shares = [f"MOD({spread}, {tasks}) = {task}" for task in range(tasks)]
-        return cast_columns(self._scan(self.connection.table, shares), self.schema)
+        return match_columns(self._scan(self.connection.table, shares), self.schema.names)
 
     def _value_spread(self) -> str:
         """SQL for a non-negative integer that is never null, so that each row is in exactly one share."""

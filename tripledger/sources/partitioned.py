@@ -68,7 +68,8 @@ class PartitionedFolder(FolderTarget):
     def publish(self, rows: DataFrame, label: str = "load") -> None:
         """Put the rows in place, gathering a small partition in a few files and cutting a large one into many."""
         lane = (F.spark_partition_id() % _LANES).alias("_lane")
-        super().publish(rows.select("*", self._partition, lane).hint("rebalance", self._name, "_lane"), label)
+        placed = cast_columns(rows, self.schema).select("*", self._partition, lane)
+        super().publish(placed.hint("rebalance", self._name, "_lane"), label)
 
     def upsert(
         self, batch: DataFrame, key: Sequence[str], label: str = "load", precedence: Sequence[str] = (INCOMING,)
@@ -95,7 +96,9 @@ class PartitionedFolder(FolderTarget):
         starts = accumulate(ordered.values(), initial=0)
         spans = {name: {"start": start, "rows": rows} for (name, rows), start in zip(ordered.items(), starts)}
         span = constant(spans, "map<string, struct<start: bigint, rows: bigint>>")[self._partition]
-        place = span["start"] + F.pmod(key_digest(key), span["rows"])
+        # A partition that was not counted was not read either, and publishing it would lose its stored rows.
+        uncounted = F.raise_error("the batch does not give the same rows each time it is read")
+        place = F.coalesce(span["start"] + F.pmod(key_digest(key), span["rows"]), uncounted)
         return Placement(max(math.ceil(sizes.total() / per_task), 1), (place / per_task).cast("int"))
 
     def _read(self) -> DataFrame:
