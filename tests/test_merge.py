@@ -94,6 +94,15 @@ def test_periods_that_the_batch_lacks_bypass_the_merge(spark, operation):
     assert bag(found) == bag(operation(**tables))
 
 
+def test_a_large_target_is_cut_down_to_the_keys_of_a_small_batch_before_it_is_shuffled(spark):
+    target = spark.range(100_000).selectExpr("int(nullif(id, 0)) AS shelf", "string(id) AS item", "0 AS stock")
+    batch = frame(spark, [(None, "0", 1), (5, "5", 1), (5, "6", 1)], SCHEMA)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
+        found = merge.new_rows(target=target, batch=batch, key=KEY)
+        assert "BroadcastHashJoin" in physical_plan(found).rpartition("Exchange hashpartitioning")[0]
+        assert bag(found) == bag([(5, "6", 1)])
+
+
 def test_a_reloaded_pair_stays_a_pair_unless_merged_pairwise(spark):
     pair = [(1, "a", 5), (1, "a", -5)]
     assert merged(spark, merge.upsert, pair, pair) == bag(pair)

@@ -10,11 +10,11 @@ from pyspark.sql.types import StructType
 
 from tests.support import Stopped, bag, files_in, frame, stop_at_call
 from tripledger.errors import TargetError
+from tripledger.scratch import materialize
 from tripledger.sources.csv_folder import CsvFolder
 from tripledger.sources.folders import ParquetFolder
 from tripledger.sources.partitioned import AppendOnlyFolder, PartitionedFolder
-from tripledger.sources.scratch import materialize
-from tripledger.sources.storage import Location
+from tripledger.storage import Location
 
 SCHEMA = StructType().add("name", "string").add("stock", "integer")
 OLD = [("apple", 1), ("bean", 2), ("corn", 3)]

@@ -3,10 +3,10 @@
 import pytest
 
 from tests.support import bag, session_settings
+from tripledger import scratch
 from tripledger.errors import LoadError
 from tripledger.queries import workspace
-from tripledger.sources import scratch
-from tripledger.sources.storage import Location
+from tripledger.storage import Location
 
 
 def test_rows_are_materialized_once_in_the_shared_folder(spark):

@@ -15,8 +15,8 @@ from tripledger.queries import streams
 from tripledger.queries.tables import Tables
 from tripledger.reports.history import as_stored_version
 from tripledger.sources.journal import Entry
-from tripledger.sources.storage import Location
 from tripledger.sources.trip_targets import trip_lake
+from tripledger.storage import Location
 from tripledger.streaming import hourly_totals, loads, reversals
 from tripledger.streaming.runner import Feed
 

@@ -11,14 +11,14 @@ from tripledger import trips
 from tripledger.errors import LoadError
 from tripledger.plans.database_load import MergeRules
 from tripledger.plans.merge_mode import MergeMode
+from tripledger.scratch import materialize
 from tripledger.sources.database import Connection
 from tripledger.sources.monthly import MonthlyFiles, valid_month
 from tripledger.sources.partitioned import PartitionedFolder
-from tripledger.sources.scratch import materialize
-from tripledger.sources.storage import Location
 from tripledger.sources.target import Target
 from tripledger.sources.trip_targets import trip_files, trip_lake, trip_table
 from tripledger.sources.zones import UPDATE_SCHEMA, read_zones
+from tripledger.storage import Location
 from tripledger.streaming.runner import Feed
 
 OPTIONS = {

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.operators.hot_keys import look_up_key
-from tripledger.sources.scratch import materialize
+from tripledger.scratch import materialize
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:

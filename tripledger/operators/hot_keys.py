@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tripledger.functions.columns import quoted_names
 from tripledger.functions.keys import key_digest
 from tripledger.operators.keyed import group_by, join_on_key, window_by
+from tripledger.operators.sizes import shuffle_tasks, will_be_broadcast
 
 # Hot keys are looked for in this share of the rows, and must be seen this often there.
 _PROBED_SHARE, _MIN_SIGHTINGS = 0.01, 10
@@ -107,21 +108,6 @@ def salted_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFr
     return join_on_key(salted_left, salted_right, [*key, "_salt"], "inner").drop("_salt")
 
 
-def shuffle_tasks(rows: DataFrame) -> int:
-    """The number of tasks among which the session divides a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def estimated_bytes(table: DataFrame) -> int:
-    """The size by which Spark plans joins with the table."""
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def will_be_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``; such a join has no shuffle."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def _have_same_digests(one: DataFrame, other: DataFrame, key: Sequence[str]) -> bool:
     """Equal keys have equal digests if their types agree. Other joins are left to Spark's adaptive skew join."""
     first, second = ({name.lower(): kind for name, kind in table.dtypes} for table in (one, other))

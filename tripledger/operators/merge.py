@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tripledger.errors import DuplicateKeys, SchemaMismatch
 from tripledger.functions.columns import quoted_names
-from tripledger.operators.hot_keys import look_up_key, salted_join, shuffle_tasks, will_be_broadcast
-from tripledger.operators.keyed import count_by, distinct_keys, group_by
+from tripledger.operators.hot_keys import look_up_key, salted_join
+from tripledger.operators.keyed import count_by, distinct_keys, group_by, join_on_key
+from tripledger.operators.sizes import estimated_bytes, shuffle_tasks, will_be_broadcast
 from tripledger.operators.versions import latest_versions
 
 _COUNT = "_batch_rows"
@@ -27,6 +28,9 @@ _COUNT = "_batch_rows"
 # One row is copied this often at most in one place; further copies are made after a shuffle.
 _COPIES_PER_BLOCK = 4096
 
+# A target this many times the size of a small batch is cut down to the batch's keys before it is shuffled.
+_FAR_LARGER = 20
+
 
 def retained_rows(*, target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Target rows whose key the batch lacks."""
@@ -35,7 +39,10 @@ def retained_rows(*, target: DataFrame, batch: DataFrame, key: Sequence[str]) ->
 
 def new_rows(*, target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Batch rows whose key the target lacks."""
-    return look_up_key(batch, distinct_keys(target, key), key, "left_anti")
+    stored_keys, batch_keys = distinct_keys(target, key), distinct_keys(batch, key)
+    if will_be_broadcast(batch_keys) and estimated_bytes(stored_keys) > _FAR_LARGER * estimated_bytes(batch_keys):
+        stored_keys = distinct_keys(join_on_key(target, batch_keys, key, "left_semi"), key)
+    return look_up_key(batch, stored_keys, key, "left_anti")
 
 
 def matched_rows(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripledger.functions.columns import column, quoted_names
 from tripledger.operators.components import connected_components
 from tripledger.operators.hot_keys import look_up_key
-from tripledger.sources.scratch import materialize
+from tripledger.scratch import materialize
 
 # Half of a cell's eight neighbours; the other half find the cell from their side.
 _DIRECTIONS = ((0, 1), (1, -1), (1, 0), (1, 1))

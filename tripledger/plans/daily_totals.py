@@ -9,8 +9,8 @@ from tripledger.plans.lake_load import read_lake_batch
 from tripledger.plans.outcome import LoadReport, Status
 from tripledger.reports.totals import DAY_AND_ZONE, PICKUP_DATE, daily_zone_totals, with_pickup_date
 from tripledger.sources.partitioned import PartitionedFolder
-from tripledger.sources.storage import Folder
 from tripledger.sources.trip_targets import table_by_month, trip_lake
+from tripledger.storage import Folder
 
 _SCHEMA = (
     f"{PICKUP_DATE} date, {trips.PICKUP_ZONE} bigint, trips bigint, row_count bigint, "

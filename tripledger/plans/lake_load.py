@@ -13,8 +13,8 @@ from tripledger.plans.outcome import LoadReport, Status
 from tripledger.sources.folders import ParquetFolder
 from tripledger.sources.monthly import MonthlyFiles, months_from
 from tripledger.sources.partitioned import INCOMING
-from tripledger.sources.storage import Folder
 from tripledger.sources.trip_targets import trip_lake
+from tripledger.storage import Folder
 
 log = logging.getLogger(__name__)
 

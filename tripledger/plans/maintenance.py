@@ -9,8 +9,8 @@ from tripledger.functions.keys import key_fingerprint, key_hash
 from tripledger.operators.keyed import group_by
 from tripledger.reports.zones import apply_zone_updates
 from tripledger.sources.folders import ParquetFolder
-from tripledger.sources.storage import Folder
 from tripledger.sources.target import Target
+from tripledger.storage import Folder
 
 
 def remove_copies(target: Target) -> None:

@@ -12,8 +12,8 @@ from tripledger.functions.columns import any_of
 from tripledger.operators import merge
 from tripledger.operators.conform import excess_conditions
 from tripledger.sources.folders import ParquetFolder
-from tripledger.sources.storage import Folder
 from tripledger.sources.trip_targets import trip_files
+from tripledger.storage import Folder
 
 log = logging.getLogger(__name__)
 

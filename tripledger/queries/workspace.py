@@ -14,13 +14,13 @@ from tripledger.operators.conform import fit_rows
 from tripledger.operators.csv_lines import FILE_NAME, LINE_NO, LINE_TEXT
 from tripledger.queries.tables import Tables
 from tripledger.reports.history import as_stored_version
+from tripledger.scratch import runs_in_one_process, scratch_folder
 from tripledger.sources.constants import no_rows
 from tripledger.sources.database import Connection
 from tripledger.sources.folders import ParquetFolder
 from tripledger.sources.monthly import Delivery
-from tripledger.sources.scratch import runs_in_one_process, scratch_folder
-from tripledger.sources.storage import Location
 from tripledger.sources.trip_targets import trip_files, trip_lake, trip_table
+from tripledger.storage import Location
 
 DATABASE_URL_SETTING = "spark.tripledger.workspace.jdbcUrl"
 

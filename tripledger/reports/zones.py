@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tripledger import trips
 from tripledger.functions.amounts import cents, total
 from tripledger.functions.times import month_of
-from tripledger.operators.hot_keys import estimated_bytes, look_up_key
+from tripledger.operators.hot_keys import look_up_key
 from tripledger.operators.keyed import count_by, distinct_keys
 from tripledger.operators.merge import upsert_in_order
+from tripledger.operators.sizes import estimated_bytes
 from tripledger.operators.versions import summarize_latest
 from tripledger.reports.history import trip_history
 from tripledger.sources.zones import PUBLISHED_AT, ZONE_ID, ZONE_TEXTS

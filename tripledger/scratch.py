@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.errors import LoadError
-from tripledger.sources.storage import Location
+from tripledger.storage import Location
 
 _SETTING = "spark.checkpoint.dir"
 

@@ -13,9 +13,9 @@ from tripledger.functions.columns import column
 from tripledger.operators import csv_lines
 from tripledger.operators.conform import cast_columns, match_columns
 from tripledger.operators.csv_lines import FILE_NAME, LINE_NO, LINE_TEXT, WELL_FORMED
+from tripledger.scratch import materialize
 from tripledger.sources.folders import FolderTarget
-from tripledger.sources.scratch import materialize
-from tripledger.sources.storage import Folder, Location
+from tripledger.storage import Folder, Location
 
 
 class Parsed(NamedTuple):

@@ -15,13 +15,13 @@ from tripledger.errors import LoadError, TargetError
 from tripledger.functions.columns import any_of, quoted
 from tripledger.functions.declared import declared_size
 from tripledger.operators.conform import cast_columns, match_columns
+from tripledger.scratch import configured_folder, materialize
 from tripledger.session import runs_in_utc
 from tripledger.sources.constants import no_rows
 from tripledger.sources.dialects import Dialect, dialect_of
 from tripledger.sources.journal import Entry
-from tripledger.sources.scratch import configured_folder, materialize
-from tripledger.sources.storage import Folder, Location
 from tripledger.sources.target import Target
+from tripledger.storage import Folder, Location
 
 log = logging.getLogger(__name__)
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.errors import TargetError
 from tripledger.sources.journal import Entry
-from tripledger.sources.storage import Folder, Location
 from tripledger.sources.target import Target
+from tripledger.storage import Folder, Location
 
 
 class FolderTarget(Target):

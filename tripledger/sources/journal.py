@@ -15,7 +15,7 @@ writer. Nothing in a journal is ever deleted by this package.
 import re
 from dataclasses import dataclass
 
-from tripledger.sources.storage import Location
+from tripledger.storage import Location
 
 _ENTRY_NAME = re.compile(r"(?P<number>\d{8})-(?P<label>[\w.-]+)")
 

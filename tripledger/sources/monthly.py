@@ -18,7 +18,7 @@ from tripledger import trips
 from tripledger.errors import SchemaMismatch
 from tripledger.functions.times import clock_time
 from tripledger.operators.conform import cast_columns, match_columns
-from tripledger.sources.storage import Folder, Location
+from tripledger.storage import Folder, Location
 
 _PREFIX, _SUFFIX = "yellow_tripdata_", ".parquet"
 _MONTH = r"\d{4}-(?:0[1-9]|1[0-2])"

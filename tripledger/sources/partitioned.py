@@ -15,12 +15,13 @@ from tripledger.errors import TargetError
 from tripledger.functions.columns import constant
 from tripledger.functions.keys import key_digest
 from tripledger.operators.conform import cast_columns
-from tripledger.operators.hot_keys import Placement, shuffle_tasks
+from tripledger.operators.hot_keys import Placement
+from tripledger.operators.sizes import shuffle_tasks
 from tripledger.operators.versions import latest_versions
 from tripledger.sources.constants import no_rows
 from tripledger.sources.folders import FolderTarget
 from tripledger.sources.journal import Entry
-from tripledger.sources.storage import Folder, Location
+from tripledger.storage import Folder, Location
 
 # A small partition is written as this many files at most, however many tasks have rows for it.
 _LANES = 8

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tripledger.errors import TargetError
 from tripledger.sources.journal import Entry, Journal
-from tripledger.sources.storage import Location
+from tripledger.storage import Location
 
 log = logging.getLogger(__name__)
 

@@ -8,7 +8,7 @@ from tripledger.functions.times import month_of
 from tripledger.sources.csv_folder import CsvFolder
 from tripledger.sources.database import Connection, DatabaseTable
 from tripledger.sources.partitioned import AppendOnlyFolder, PartitionedFolder
-from tripledger.sources.storage import Folder
+from tripledger.storage import Folder
 
 # The amount also divides the rows of a busy route, and of a key with many different rows.
 SPREAD_COLUMNS = (trips.PICKUP_ZONE, trips.DROPOFF_ZONE, "total_amount")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tripledger.operators.conform import cast_columns
-from tripledger.sources.storage import Folder, Location
+from tripledger.storage import Folder, Location
 
 ZONE_ID = "locationid"
 ZONE_TEXTS = ("borough", "zone_name", "service_zone")

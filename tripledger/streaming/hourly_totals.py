@@ -9,8 +9,8 @@ from tripledger import trips
 from tripledger.functions.amounts import cents, total
 from tripledger.functions.times import hour_of
 from tripledger.sources.partitioned import PartitionedFolder
-from tripledger.sources.storage import Folder
 from tripledger.sources.trip_targets import table_by_month
+from tripledger.storage import Folder
 from tripledger.streaming.runner import Feed
 
 _HOUR = "pickup_hour"

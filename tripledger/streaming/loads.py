@@ -10,8 +10,8 @@ from tripledger.functions.times import month_of
 from tripledger.operators.compare import added_rows
 from tripledger.operators.merge import new_rows
 from tripledger.sources.partitioned import PartitionedFolder
-from tripledger.sources.storage import Folder
 from tripledger.sources.trip_targets import table_by_month, trip_lake
+from tripledger.storage import Folder
 from tripledger.streaming.runner import Feed
 
 

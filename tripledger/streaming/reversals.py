@@ -15,8 +15,8 @@ from tripledger.functions.amounts import finite
 from tripledger.operators.hot_keys import look_up_key
 from tripledger.operators.keyed import distinct_keys, group_by
 from tripledger.sources.partitioned import PartitionedFolder
-from tripledger.sources.storage import Folder
 from tripledger.sources.trip_targets import table_by_month
+from tripledger.storage import Folder
 from tripledger.streaming.runner import Feed
 
 _MATCH = (*trips.KEY, "reversed_fare")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.sources.monthly import MonthlyFiles
-from tripledger.sources.storage import Folder
+from tripledger.storage import Folder
 
 
 @dataclass(frozen=True)
