@@ -17,7 +17,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     ordered = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = materialize(ordered.where(F.col("node") != F.col("root")))
     while not _is_settled(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
 
 

@@ -34,10 +34,11 @@ def group_nearby(points: DataFrame, within: Sequence[str], x: str, y: str, toler
     cell = _cell(F.struct(*quoted_names(within)), _floor_divide(column(x), side), _floor_divide(column(y), side))
     candidates = materialize(_not_alone(points, within, x, y, tolerance).distinct().withColumn("node", cell))
     roots = connected_components(_linked_cells(candidates, column(x), column(y), tolerance), "near", "far")
-    members = look_up_key(candidates, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = look_up_key(candidates, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
+    members = materialize(rooted.drop("node"))
     point = F.struct(*quoted_names(dict.fromkeys([x, y, *points.columns])))
     groups = members.groupBy("root").agg(F.min(point).alias("first"), F.count("*").alias("group_size"))
-    return look_up_key(members, groups.where(F.col("group_size") > 1), ["root"], "inner").drop("node", "root")
+    return look_up_key(members, groups.where(F.col("group_size") > 1), ["root"], "inner").drop("root")
 
 
 def _not_alone(points: DataFrame, within: Sequence[str], x: str, y: str, tolerance: int) -> DataFrame:
