@@ -24,9 +24,6 @@ from tripledger.storage import Location
 
 DATABASE_URL_SETTING = "spark.tripledger.workspace.jdbcUrl"
 
-# One task writes one file, so a longer CSV file is laid out in several pieces.
-_LINES_PER_PIECE = 200_000
-
 
 class Workspace(Tables):
     """A fresh folder within ``spark.checkpoint.dir``, into which the tables are copied on request."""
@@ -62,15 +59,17 @@ class Workspace(Tables):
             prepared.move_to(self.input_folder / delivery.file_name)
 
     def start_csv_target(self) -> None:
-        """Fill the target folder with the files of ``stored_csv_lines``, named ``<piece>-<file name>``."""
-        piece = F.floor((F.col(LINE_NO) - 1) / _LINES_PER_PIECE)
-        lines = self.stored_csv_lines.withColumn("file", F.concat_ws("-", piece, F.url_encode(FILE_NAME)))
+        """Fill the target folder with the files of ``stored_csv_lines``, named ``<piece>_<file name>``.
+
+        Each task writes an equal run of lines, so a file that is longer than that comes in several pieces.
+        """
+        lines = self.stored_csv_lines.withColumn("file", F.url_encode(FILE_NAME))
+        in_order = lines.repartitionByRange("file", LINE_NO).sortWithinPartitions("file", LINE_NO)
         outbox = self.folder / "outbox-lines"
-        in_order = lines.repartition("file").sortWithinPartitions("file", LINE_NO).select(LINE_TEXT, "file")
-        in_order.write.partitionBy("file").text(str(outbox), lineSep="\r\n")
+        in_order.select(LINE_TEXT, "file").write.partitionBy("file").text(str(outbox), lineSep="\r\n")
         for name, folder in _partitions(outbox):
-            (part,) = folder.names()
-            (folder / part).move_to(self.target_folder / name)
+            for piece, part in enumerate(folder.names()):
+                (folder / part).move_to(self.target_folder / f"{piece}_{name}")
 
     def read_csv_target(self) -> DataFrame:
         """The rows of the CSV files in the target folder; none if there is no such file."""
@@ -118,7 +117,7 @@ class Workspace(Tables):
 
 def original_file_name() -> Column:
     """The name in ``stored_csv_lines`` of the file that ``start_csv_target`` laid out as ``file_name``."""
-    return F.url_decode(F.substring(FILE_NAME, F.instr(FILE_NAME, "-") + 1, F.length(FILE_NAME)))
+    return F.url_decode(F.substring(FILE_NAME, F.instr(FILE_NAME, "_") + 1, F.length(FILE_NAME)))
 
 
 def _partitions(outbox: Location) -> list[tuple[str, Location]]:
