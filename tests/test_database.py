@@ -6,6 +6,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.awkward_data import HEADER, SCHEMAS, SKIPPED_HOUR, csv_line, reversal, stored
 from tests.support import Stopped, bag, deliver, files_in, frame, run_sql, stop_at_call, trip
@@ -102,6 +103,15 @@ def test_an_unreachable_or_foreign_table_is_not_taken_for_a_first_load(spark, co
     assert trip_table(spark, connection).row_count() == 3
 
 
+def test_a_column_that_someone_added_to_the_table_is_not_emptied(spark, connection, source):
+    wider = StructType([*trips.DATABASE_SCHEMA]).add("audited", "integer")
+    table = DatabaseTable(spark, connection, wider, SPREAD_COLUMNS)
+    table.publish(frame(spark, [{**stored(trip()), "audited": 1}], wider))
+    with pytest.raises(SchemaMismatch, match=r"further columns.*\['AUDITED'\]"):
+        load_month_to_database(spark, source, connection, "2025-01")
+    assert bag(table.read(), "audited") == bag([(1,)])
+
+
 def test_unfit_rows_of_a_looser_table_are_counted_and_left_out(spark, connection, source):
     loose = SCHEMAS["stored_trips"]
     rows = [stored(trip(8)), stored(trip(9, passenger_count=10**10))]
@@ -212,6 +222,8 @@ def test_the_table_can_be_repaired_rekeyed_and_loaded_on(spark, connection, sour
     (fingerprint,) = rows_of(spark, connection, "key_hash")
     load_month_to_database(spark, source, connection, "2025-02", rules=MergeRules(fingerprints=True))
     assert fingerprint in rows_of(spark, connection, "key_hash")
+    maintenance.remove_copies(table, fingerprints=True)
+    assert fingerprint in rows_of(spark, connection, "key_hash")
 
 
 def test_the_database_itself_shows_the_clock_times_of_the_file(spark, connection):

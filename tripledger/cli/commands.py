@@ -52,11 +52,19 @@ def catch_up_database(spark: SparkSession, given: Given) -> LoadReport:
     return database_load.catch_up_database(spark, given.input, given.connection(), rules=given.rules())
 
 
-@_command("input", "target", optional=("month", "mode", "single-file", "row-cap"))
+@_command("input", "target", optional=("month", "mode", "single-file", "row-cap", "max-damaged"))
 def load_files(spark: SparkSession, given: Given) -> LoadReport:
     """Merge one month's file into a folder of CSV files."""
-    options = {"mode": given.mode, "single_file": given.single_file, "row_cap": given.row_cap}
-    return file_load.load_month_to_files(spark, given.input, given.target, given.month, **options)
+    return file_load.load_month_to_files(
+        spark,
+        given.input,
+        given.target,
+        given.month,
+        mode=given.mode,
+        single_file=given.single_file,
+        row_cap=given.row_cap,
+        max_damaged=given.max_damaged,
+    )
 
 
 @_command("input", "target", "first", "last")
@@ -116,10 +124,10 @@ def export(spark: SparkSession, given: Given) -> None:
     transfer.export_to_csv(spark, given.connection(), given.output, single_file=given.single_file)
 
 
-@_command("url", optional=TABLE)
+@_command("url", optional=("fingerprints", *TABLE))
 def repair(spark: SparkSession, given: Given) -> None:
     """Remove multiplied rows from the database table."""
-    maintenance.remove_copies(trip_table(spark, given.connection()))
+    maintenance.remove_copies(trip_table(spark, given.connection()), fingerprints=given.fingerprints)
 
 
 @_command("url", optional=TABLE)

@@ -38,6 +38,7 @@ OPTIONS = {
     "mode": {"type": MergeMode, "choices": list(MergeMode), "default": MergeMode.UPSERT, "help": "how to merge"},
     "single-file": {"action": "store_true", "help": "write exactly one CSV file"},
     "row-cap": {"type": int, "help": "load only this many rows, as a trial"},
+    "max-damaged": {"type": int, "help": "stop if the target has more damaged lines than this"},
     "sample": {"type": float, "help": "load only this random fraction of the rows, as a trial"},
     "load-time": {"type": datetime.fromisoformat, "help": "the stamp for create_ts; by default now, in UTC"},
     "keep-stamps": {"action": "store_true", "help": "stamp only the incoming rows"},

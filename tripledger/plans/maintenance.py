@@ -5,30 +5,31 @@ from pyspark.sql import functions as F
 
 from tripledger import trips
 from tripledger.errors import TargetError
-from tripledger.functions.keys import key_fingerprint, key_hash
 from tripledger.operators.keyed import group_by
+from tripledger.plans.database_load import stored_hash
 from tripledger.reports.zones import apply_zone_updates
 from tripledger.sources.folders import ParquetFolder
 from tripledger.sources.target import Target
 from tripledger.storage import Folder
 
 
-def remove_copies(target: Target) -> None:
+def remove_copies(target: Target, *, fingerprints: bool = False) -> None:
     """Keep one of each set of equal trip rows in the database table or a Parquet snapshot of it.
 
     Rows must agree in every trip column, so a fare and its reversal both stay. The row that stays gets a
     fresh key hash and the latest stamp of its copies; a Parquet snapshot also records their number.
+    ``fingerprints`` is for a table that has been rekeyed.
     """
     distinct = group_by(_stored_rows(target), trips.COLUMNS).agg(
         F.max(trips.CREATE_TS).alias(trips.CREATE_TS), F.count("*").alias("copies")
     )
-    fresh_hash = key_hash(trips.KEY).cast("string").alias(trips.KEY_HASH)
+    fresh_hash = stored_hash(fingerprints).alias(trips.KEY_HASH)
     target.publish(distinct.select(*trips.COLUMNS, fresh_hash, trips.CREATE_TS, "copies"), label="repair")
 
 
 def rekey(target: Target) -> None:
     """Replace the 32-bit key hash with a fingerprint, in the database table or a Parquet snapshot of it."""
-    target.publish(_stored_rows(target).withColumn(trips.KEY_HASH, key_fingerprint(trips.KEY)), label="rekey")
+    target.publish(_stored_rows(target).withColumn(trips.KEY_HASH, stored_hash(fingerprints=True)), label="rekey")
 
 
 def update_zones(spark: SparkSession, zones: DataFrame, updates: DataFrame, output_folder: Folder) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tripledger.errors import LoadError, TargetError
+from tripledger.errors import LoadError, SchemaMismatch, TargetError
 from tripledger.functions.columns import any_of, quoted
 from tripledger.functions.declared import declared_size
 from tripledger.operators.conform import cast_columns, match_columns
@@ -122,7 +122,12 @@ class DatabaseTable(Target):
         if interrupted is not None:
             log.warning("%s is half written; continuing from %s", self, interrupted.folder)
             return self._read_staged(interrupted)
-        return materialize(self._read_in_parallel()) if self.exists() else None
+        if not self.exists():
+            return None
+        rows = self._read_in_parallel()
+        if unknown := rows.drop(*self.schema.names).columns:
+            raise SchemaMismatch(f"{self} has further columns, which an overwrite would empty: {unknown}")
+        return materialize(match_columns(rows, self.schema.names))
 
     def _read_staged(self, entry: Entry) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(entry.staged.literal)
@@ -134,7 +139,7 @@ class DatabaseTable(Target):
         tasks = self.connection.parallelism
         spread = self._dialect.row_hash or self._value_spread()
         shares = [f"MOD({spread}, {tasks}) = {task}" for task in range(tasks)]
-        return match_columns(self._scan(self.connection.table, shares), self.schema.names)
+        return self._scan(self.connection.table, shares)
 
     def _value_spread(self) -> str:
         """SQL for a non-negative integer that is never null, so that each row is in exactly one share."""
