@@ -86,10 +86,10 @@ def assert_same_table(found, expected):
     assert not surplus and not missing, f"surplus: {surplus.most_common(3)}; missing: {missing.most_common(3)}"
 
 
-def physical_plan(rows):
+def physical_plan(rows, mode="simple"):
     """What ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode)
     return printed.getvalue()
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support import bag, physical_plan, session_settings
-from tripledger.queries import audits, batches, changes, csv_target, merges, zones
+from tripledger.queries import audits, batches, changes, csv_target, merges, predictions, zones
 from tripledger.queries.tables import Tables
 from tripledger.reports.zones import with_zones
 
@@ -53,6 +53,15 @@ def test_a_preview_is_cut_before_the_shuffle(spark, small_data):
     assert "WindowGroupLimit" in below_shuffle
 
 
+@pytest.mark.parametrize(
+    "query", [csv_target.scan_csv_target, batches.conform_to_target_types, predictions.trip_anomaly_scores]
+)
+def test_wide_conversions_stay_short_enough_for_the_jvm_to_compile(spark, small_data, query):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = physical_plan(query(spark, small_data), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_a_large_zone_lookup_is_not_broadcast(spark, small_data):
     tables = Tables(spark, small_data)
     unused = spark.range(-300_000, -1000).selectExpr("id AS locationid", "'x'", "'y'", "'z'")

@@ -32,14 +32,15 @@ def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ())
 
 def parse_every_line(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Like ``parse_lines``, but other lines give a row of nulls, and ``well_formed`` tells them apart."""
-    line = F.col(LINE_TEXT)
+    line, kept = F.col(LINE_TEXT), quoted_names(keep)
     fields = F.when(csv_syntax.is_well_formed(line, schema), csv_syntax.split_fields(line))
-    split = lines.select(computed_apart(fields).alias("_fields"), *quoted_names(keep))
+    # In one step with the conversions, the generated method would be too long for the JVM to compile.
+    split = lines.withColumn("_split", fields).select(computed_apart(F.col("_split")).alias("_fields"), *kept)
     values = (
         csv_syntax.field_value(f"get(_fields, {position})", field.dataType) + f" AS {quoted(field.name)}"
         for position, field in enumerate(schema)
     )
-    return split.selectExpr(*values, *quoted_names(keep), f"_fields IS NOT NULL AS {WELL_FORMED}")
+    return split.selectExpr(*values, *kept, f"_fields IS NOT NULL AS {WELL_FORMED}")
 
 
 def damaged_lines(lines: DataFrame, schema: StructType) -> DataFrame:
