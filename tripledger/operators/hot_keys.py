@@ -39,7 +39,7 @@ def hot_key_condition(rows: DataFrame, key: Sequence[str], share: float | None =
     ``share`` is the part of all rows above which a key is hot, by default half of a task's.
     """
     digest = key_digest(key)
-    probed = rows.sample(_PROBED_SHARE, seed=0).select(digest.alias("digest"))
+    probed = rows.sample(fraction=_PROBED_SHARE, seed=0).select(digest.alias("digest"))
     frequent = probed.rollup("digest").count().where(f"count >= {_MIN_SIGHTINGS}")
     sightings = dict(frequent.orderBy("count", ascending=False).take(_MAX_HOT_KEYS + 1))
     # The rollup's row without a digest counts all probed rows.

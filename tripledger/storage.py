@@ -1,4 +1,4 @@
-"""Files and folders on any file system that Spark can reach. Only names pass through here, never rows."""
+"""Files and folders on any file system that Spark can reach. No rows pass through here."""
 
 from __future__ import annotations
 
@@ -53,7 +53,15 @@ class Location:
 
     def touch(self) -> None:
         """Create an empty file. Fails if one is there already."""
-        self._file_system.create(self._as_path(self._text), False).close()
+        self.write_bytes(b"")
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. Fails if one is there already."""
+        stream = self._file_system.create(self._as_path(self._text), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def move_to(self, destination: Location) -> None:
         """Rename to a destination that must be free, creating its parent if needed."""
