@@ -28,6 +28,7 @@ _TURN_ORDER = ("unnumbered", "turn", "role", "text")
 _BYTES_AT_ONCE = 1 << 19
 _FORMATTED = "n_turns long, input_ids array<int>, loss_mask array<boolean>, text string"
 _DECODED = "turns array<struct<role: string, text: string, loss_text: string>>, formatted_chars long"
+_ARROW_TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string(), "loss_text": pa.string()}))
 _DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -121,7 +122,7 @@ def decode_conversations(
             for run in runs_within(batch["input_ids"].value_lengths().to_numpy(), _BYTES_AT_ONCE):
                 some = batch[run]
                 turns, chars = zip(*map(codec.read, some["input_ids"], some["loss_mask"]))
-                read = {"turns": list(turns), "formatted_chars": list(chars)}
+                read = {"turns": pa.array(turns, _ARROW_TURNS), "formatted_chars": list(chars)}
                 yield pa.record_batch({"conv_id": some["conv_id"], "part": some["part"], **read})
 
     schema = f"{formatted.select('conv_id', 'part').schema.toDDL()}, {_DECODED}"
@@ -152,8 +153,8 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first = next(batches, None)
     if first is None:
         return
-    everything = itertools.chain([first], batches)
-    parts = (part for batch in everything for at in range(0, len(batch), 256) for part in batch[at : at + 256].to_pylist())
+    runs = (batch[at : at + 256] for batch in itertools.chain([first], batches) for at in range(0, len(batch), 256))
+    parts = (part for run in runs for part in run.to_pylist())
     totals = ((key, _totals(own)) for key, own in itertools.groupby(parts, lambda part: part["conv_id"]))
     while some := list(itertools.islice(totals, 4096)):
         keys, rows = zip(*some)
@@ -185,7 +186,8 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
         return turns.withColumn("part", whole)
     short, long = (look_up_key(turns, long_ones, ["conv_id"], how) for how in ("left_anti", "left_semi"))
     # The number of a written row tells copies apart, so that they need not share a task.
-    ordered = materialize(long.withColumn("row", F.monotonically_increasing_id())).orderBy("conv_id", *_TURN_ORDER, "row")
+    numbered = materialize(long.withColumn("row", F.monotonically_increasing_id()))
+    ordered = numbered.orderBy("conv_id", *_TURN_ORDER, "row")
     ordered = materialize(ordered.withColumns({"run": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
     runs = ordered.groupBy("conv_id", "run").agg(F.count("*").alias("turns"), F.max("row").alias("last"))
     shift = F.sum("turns").over(Window.partitionBy("conv_id").orderBy("run")) - 1 - F.col("last")
@@ -238,7 +240,10 @@ class _Codec:
         edges = np.zeros(ends[-1, -1] + 1, np.int8)
         edges[ends[trained, -3]], edges[ends[trained, -1]] = 1, -1
         token_bounds = np.append(0, ends[:, -1])[bounds]
-        rendered = [frame[0] + name + "".join(frame[1:-1]) + text + frame[-1] for frame, name, text in zip(frames, names, texts)]
+        rendered = [
+            "".join([opener, name, *divider, text, closer])
+            for (opener, *divider, closer), name, text in zip(frames, names, texts)
+        ]
         return {
             "n_turns": pa.array(np.diff(bounds)),
             "input_ids": list_rows(pool[ranges(starts.ravel(), lengths.ravel())], token_bounds),
