@@ -48,14 +48,14 @@ class ModelSettings:
     ending_units: int = 255
     context: int = 3
     width: int = 12
-    noise_units: int = 16
+    noise_units: int = 8
     warm_up_tokens: int = 1 << 18
     """Training begins with ``warm_up_passes`` over about so many tokens, so that all tasks set out from one model."""
     warm_up_passes: int = 2
     shard_tokens: int = 1 << 21
     """Then every training document is learnt from once, in shards of this size whose models are averaged."""
-    warm_up_rate: float = 0.1
-    rate: float = 0.04
+    warm_up_rate: float = 0.15
+    rate: float = 0.02
     broadcast_words: int = 1 << 19
     """The counts of so many frequent words are broadcast. This has no bearing on the result."""
 
@@ -161,11 +161,11 @@ def _count_words(texts: DataFrame) -> DataFrame:
 def _read_lexicon(counts: DataFrame, n_documents: int, settings: ModelSettings) -> Lexicon:
     """The bounded part of the counts: totals, the most frequent words and the most frequent endings."""
     band = F.floor(4 * F.log2("count"))
-    bands = counts.groupBy(band.alias("band")).agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).collect()
-    n_words, n_distinct = sum(each.tokens for each in bands), sum(each.words for each in bands)
-    fitting = (low.band for low in bands if sum(b.words for b in bands if b.band >= low.band) <= settings.broadcast_words)
-    by_count = [("count", "descending"), ("word", "ascending")]
-    frequent = counts.where(band >= min(fitting, default=math.inf)).toArrow().sort_by(by_count)
+    sizes = counts.groupBy(band.alias("band")).agg(F.count("*").alias("words"), F.sum("count").alias("tokens"))
+    bands, words, tokens = (each.to_numpy() for each in sizes.toArrow().sort_by([("band", "descending")]).columns)
+    n_words, n_distinct = int(tokens.sum()), int(words.sum())
+    fitting = bands[np.cumsum(words) <= settings.broadcast_words].tolist()
+    frequent = counts.where(band.isin(fitting)).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     if len(frequent) < min(settings.word_units, n_distinct):
         frequent = counts.orderBy(F.desc("count"), "word").limit(settings.word_units).toArrow()
     own_units = frequent[: settings.word_units]

@@ -15,7 +15,10 @@ from tripledger.llm.arrays import owners
 # This unit ends every text and fills the context before its first word.
 BOUNDARY = 0
 
-_STEP_TOKENS, _SCORED_AT_ONCE = 2048, 256
+# So many tokens share their noise units, and so many such runs make one training step.
+_RUN_TOKENS, _STEP_RUNS = 32, 64
+
+_SCORED_AT_ONCE = 128
 
 
 class LogBilinear:
@@ -57,19 +60,22 @@ class LogBilinear:
         return np.einsum("ij,ij->i", predicted, outputs.T.take(units, axis=0)) - np.log(totals)
 
     def gradient(self, contexts: np.ndarray, units: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The direction in ``weights`` that better tells these tokens from the noise units, which they all share."""
+        """The direction in ``weights`` that better tells tokens from noise. Equal runs of them share a row of noise."""
         before = self._context_vectors(contexts)
-        predicted, true_vectors = before @ self._places, self._outputs.take(units, axis=0)
-        odds = self._biases - np.float32(np.log(len(noise)))
-        pull = _sigmoid(-np.einsum("ij,ij->i", predicted, true_vectors) - odds[units])
-        push = -_sigmoid(predicted @ self._outputs[noise].T + odds[noise])
-        toward = pull[:, None] * true_vectors + push @ self._outputs[noise]
-        targets = np.concatenate([units, noise])
+        predicted = before @ self._places
+        runs = predicted.reshape(len(noise), -1, self.width)
+        true_vectors, noise_vectors = self._outputs.take(units, axis=0), self._outputs.take(noise, axis=0)
+        odds = self._biases - np.float32(np.log(noise.shape[1]))
+
+        pull = _sigmoid(-np.einsum("ij,ij->i", predicted, true_vectors) - odds[units])[:, None]
+        push = -_sigmoid(noise_vectors @ runs.mT + odds[noise, None])
+        toward = pull * true_vectors + (push.mT @ noise_vectors).reshape(predicted.shape)
+        targets = np.append(units, noise)
         parts = (
             self._sum_by_unit(contexts.ravel(), toward @ self._places.T),
-            self._sum_by_unit(targets, np.vstack([pull[:, None] * predicted, push.T @ predicted])),
+            self._sum_by_unit(targets, np.append(pull * predicted, push @ runs)),
             (before.T @ toward).ravel(),
-            np.bincount(targets, np.concatenate([pull, push.sum(axis=0)]), len(odds)),
+            np.bincount(targets, np.append(pull, push.sum(axis=2)), len(odds)),
         )
         return np.concatenate(parts, dtype=np.float32)
 
@@ -91,11 +97,14 @@ class Trainer:
 
     def learn(self, units: np.ndarray, bounds: np.ndarray) -> None:
         """One pass over these texts."""
-        order, starts = self._draw.permutation(len(units)), range(0, len(units), _STEP_TOKENS)
+        # The last run is filled up with tokens from the start.
+        order = np.resize(self._draw.permutation(len(units)), -(-len(units) // _RUN_TOKENS) * _RUN_TOKENS)
         contexts, targets = self.model.contexts(units, bounds).take(order, axis=0), units[order]
-        noises = self._draw.choice(len(self.model.frequencies), (len(starts), self._noise_units), p=self.model.frequencies)
-        for at, noise in zip(starts, noises):
-            gradient = self.model.gradient(contexts[at : at + _STEP_TOKENS], targets[at : at + _STEP_TOKENS], noise)
+        frequencies = self.model.frequencies
+        noise = self._draw.choice(len(frequencies), (len(order) // _RUN_TOKENS, self._noise_units), p=frequencies)
+        for run in range(0, len(noise), _STEP_RUNS):
+            step = slice(run * _RUN_TOKENS, (run + _STEP_RUNS) * _RUN_TOKENS)
+            gradient = self.model.gradient(contexts[step], targets[step], noise[run : run + _STEP_RUNS])
             self._squares += gradient * gradient
             self.model.weights += self._rate * gradient / np.sqrt(self._squares)
         self.tokens += len(units)
