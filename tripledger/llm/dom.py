@@ -46,6 +46,9 @@ HINT_WORDS = {
     "extras": "byline login meta newsletter search share sharing signup social subscribe tags",
 }
 
+# Each part has a hint bit, in that order.
+CONTENT_HINT = 1
+
 # Elements without an end tag, elements whose content is not text of the page, and the controls of forms.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("iframe noembed noframes noscript script style textarea title".split())
@@ -151,7 +154,7 @@ class _Page:
                 if self._block_tag == ended:
                     self.close(ended)
             self.end_block()
-        elif hints > 1 and self._between_blocks():
+        elif hints > CONTENT_HINT and self._between_blocks():
             kind = Kind.BOX.value
         elif not (hidden or tag == "a" or self._open.get(tag)):
             return

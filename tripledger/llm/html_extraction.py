@@ -25,7 +25,7 @@ def train_content_model(labelled: DataFrame, *, max_pages: int = 2000) -> np.nda
     Of more than ``max_pages`` distinct rows, so many are chosen by hash. Rows with a null are no examples, and
     having none at all is an error. ``starter_pages`` gives examples to begin with.
     """
-    examples = labelled.select("html", "text").dropna().select(text_of("html").alias("html"), text_of("text").alias("text"))
+    examples = labelled.select("html", "text").dropna().withColumns({name: text_of(name) for name in ("html", "text")})
     forest, is_content = Forest(), []
     for source, text in examples.distinct().orderBy(F.xxhash64("html", "text")).take(max_pages):
         forest.add_page(source)

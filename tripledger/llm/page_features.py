@@ -1,79 +1,119 @@
-"""What the content model sees of each node of a page: its markup, its text and its place. No feature reads words."""
+"""What the content model sees of each node of a page: its markup, its text and its place. No feature reads words.
+
+Three notions help to describe a place. A *frame* is an element whose tag or name suggests boilerplate. A page's *core*
+is its smallest container with most of the prose, where prose in frames weighs little. Its *story* is the nearest
+element around the core that is named as an article or has a title. They are only features: the model learns how far
+to trust them.
+"""
+
+import enum
+from typing import NamedTuple
 
 import numpy as np
 
 from tripledger.llm.arrays import bounds_of, owners
-from tripledger.llm.dom import HINT_WORDS, Forest, Kind
+from tripledger.llm.dom import CONTENT_HINT, HINT_WORDS, Forest, Kind
 from tripledger.llm.tree_model import Observed, Trees
 
 _LINK_SHARES = (0.05, 0.3, 0.6, 0.9)
 _LENGTHS = (1, 25, 80, 250, 1000)
+_CONTAINERS = (Kind.BOX, Kind.ARTICLE, Kind.MAIN, Kind.TABLE, Kind.FORM)
+
+# The weight of prose in each frame, and in an article or under a title. The core has this share of all weight.
+_FRAME_WEIGHT, _STORY_WEIGHT, _CORE_SHARE = 0.001, 8.0, 0.6
+
 
-# Where a node lies relative to the page's core, which is the smallest container with most of the prose.
-_AROUND, _INSIDE, _IN_SAME_STORY, _BESIDE, _BESIDE_STORY, _ELSEWHERE = range(6)
-_N_PLACES = 6
+class _Place(enum.IntEnum):
+    AROUND_CORE, IN_CORE, IN_STORY, BESIDE_CORE, BESIDE_STORY, ELSEWHERE = range(6)
 
-_CORE_SHARE = 0.6
+
+class _Feature(NamedTuple):
+    """For each node, one of ``size`` values."""
+
+    values: np.ndarray
+    size: int = 2
 
 
 def observe(forest: Forest) -> Observed:
     """The trees of these pages with their features."""
     parents, depths, kinds, hints, chars, link_chars = np.array(forest.nodes).T
     trees, page = Trees(parents, depths), owners(np.array([*forest.roots, len(parents)]))
-    chars_below = trees.sum_below(chars)
-    links = np.searchsorted(_LINK_SHARES, trees.sum_below(link_chars) / np.maximum(chars_below, 1)), len(_LINK_SHARES) + 1
-    length = np.searchsorted(_LENGTHS, chars_below, "right"), len(_LENGTHS) + 1
-
-    is_frame = (kinds >= Kind.HEADER) | (hints > 1)
-    is_named_story = ((kinds == Kind.ARTICLE) | (kinds == Kind.MAIN) | (hints == 1)) & ~is_frame
-    is_title = (kinds == Kind.TITLE) & (links[0] < len(_LINK_SHARES))
-    has_title = np.bincount(parents, is_title, len(parents)) > 0
-    holds_story = trees.sum_below(is_title | (is_named_story & (hints == 0))) > 0
-    frames_above, stories_above = trees.sum_above(is_frame), trees.sum_above(is_named_story)
-
-    trust = 0.001 ** np.minimum(frames_above, 4) * 8.0 ** (stories_above > 0) * 8.0 ** (trees.sum_above(has_title) > 0)
-    place = _places(trees, page, kinds, (chars - link_chars) * trust, is_named_story | has_title), _N_PLACES
-
-    kind, frame = (kinds, len(Kind)), (is_frame, 2)
-    crosses = [
+    chars_below, chars_before = trees.sum_below(chars), bounds_of(chars)[:-1]
+    link_share = trees.sum_below(link_chars) / np.maximum(chars_below, 1)
+
+    is_frame = (kinds >= Kind.HEADER) | (hints > CONTENT_HINT)
+    is_article = (np.isin(kinds, (Kind.ARTICLE, Kind.MAIN)) | (hints == CONTENT_HINT)) & ~is_frame
+    is_title = (kinds == Kind.TITLE) & (link_share < _LINK_SHARES[-1])
+    has_title = (np.bincount(parents, is_title, len(parents)) > 0) & ~is_frame
+    frames_above, in_article = trees.sum_above(is_frame), trees.sum_above(is_article) > 0
+    weight = _FRAME_WEIGHT**frames_above * _STORY_WEIGHT**in_article * _STORY_WEIGHT ** (trees.sum_above(has_title) > 0)
+    core, story = _core_and_story(trees, page, kinds, (chars - link_chars) * weight, is_article | has_title)
+    places = _places(trees, core, story)
+
+    opens_story = (kinds == Kind.HEADING) & (chars_before == chars_before[story]) & (depths[story] > 0)
+    holds_title = _Feature(trees.sum_below((is_title | opens_story) & (places <= _Place.IN_STORY)) > 0)
+    role = _Feature(np.where(places == _Place.AROUND_CORE, 2, holds_title.values) * is_frame, 3)
+    kind, place, box = _Feature(kinds, len(Kind)), _Feature(places, len(_Place)), _Feature(kinds == Kind.BOX)
+    links = _binned(link_share * (places != _Place.AROUND_CORE), _LINK_SHARES)
+    features, n_weights = _weight_numbers(
         [kind],
-        [frame],
+        [place],
+        [_Feature(is_frame), role],
         [kind, place],
-        [(kinds == Kind.TEXT, 2), (kinds[parents], len(Kind))],
-        [frame, place, (holds_story, 2)],
-        [(kinds == Kind.BOX, 2), place, links],
-        [(kinds == Kind.BOX, 2), place, length],
         [kind, links],
-        [(frames_above[parents] > 0, 2), (stories_above > 0, 2), (holds_story, 2)],
-        *([(hints >> bit & 1, 2), (holds_story & (hints > 0), 2)] for bit in range(len(HINT_WORDS))),
-    ]
-    shapes = [[size for _, size in cross] for cross in crosses]
+        [kind, role],
+        [_Feature(kinds == Kind.TEXT), _Feature(kinds[parents], len(Kind))],
+        [_Feature(frames_above > frames_above[core]), place, holds_title],
+        [_Feature(in_article), _Feature(in_article[core]), place],
+        [box, place, links],
+        [box, place, _Feature(depths[story] > 0), _Feature(has_title[parents])],
+        [box, place, _binned(chars_below, _LENGTHS)],
+        *([_Feature(hints >> bit & 1), role] for bit in range(len(HINT_WORDS))),
+    )
+
+    # A plain wrapper or a text that fills its parent says nothing new, however many such wrappers are nested.
+    is_plain = np.isin(kinds, (Kind.BOX, Kind.TABLE, Kind.TEXT)) & (hints == 0)
+    tied = is_plain & (chars_below == chars_below[parents]) & (depths > 1)
+    return Observed(trees, features, n_weights, chars / np.maximum(chars_below[trees.roots], 1)[page], tied)
+
+
+def _binned(numbers: np.ndarray, edges: tuple[float, ...]) -> _Feature:
+    return _Feature(np.searchsorted(edges, numbers, "right"), len(edges) + 1)
+
+
+def _weight_numbers(*crosses: list[_Feature]) -> tuple[np.ndarray, int]:
+    """Give each combination of values in each cross a weight. Returns the nodes' weights, and how many there are."""
+    shapes = [[feature.size for feature in cross] for cross in crosses]
     firsts = bounds_of(np.array([np.prod(shape) for shape in shapes]))
-    cells = [np.ravel_multi_index([values for values, _ in cross], shape) for cross, shape in zip(crosses, shapes)]
-    shares = chars / np.maximum(chars_below[trees.roots], 1)[page]
-    return Observed(trees, np.stack(cells) + firsts[:-1, None], int(firsts[-1]), shares)
+    cells = [np.ravel_multi_index([each.values for each in cross], shape) for cross, shape in zip(crosses, shapes)]
+    return np.stack(cells) + firsts[:-1, None], int(firsts[-1])
 
 
-def _places(trees: Trees, page: np.ndarray, kinds: np.ndarray, prose: np.ndarray, is_story: np.ndarray) -> np.ndarray:
-    """Each node's place. A *story* is the nearest element around the core that is named as one or holds a title."""
+def _core_and_story(
+    trees: Trees, page: np.ndarray, kinds: np.ndarray, prose: np.ndarray, may_be_story: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, the core and the story of its page. The root stands in for either if the page has none."""
     nodes = np.arange(len(page))
 
     def innermost(on_one_path: np.ndarray) -> np.ndarray:
         return np.maximum(np.maximum.reduceat(nodes * on_one_path, trees.roots), trees.roots)[page]
 
     below = trees.sum_below(prose)
-    is_container = np.isin(kinds, (Kind.BOX, Kind.ARTICLE, Kind.MAIN, Kind.TABLE, Kind.FORM))
-    is_container &= is_story | (np.bincount(trees.parents, minlength=len(page)) > 1)
-    core = innermost(is_container & (below > _CORE_SHARE * below[trees.roots][page]))
-    around = trees.sum_below(nodes == core) > 0
-    article = innermost(around & (kinds == Kind.ARTICLE))
-    story = np.where(kinds[article] == Kind.ARTICLE, article, innermost(around & is_story))
-    has_story = kinds[story] != Kind.PAGE
+    has_most = below > _CORE_SHARE * below[trees.roots][page]
+    branches = np.bincount(trees.parents, minlength=len(page)) > 1
+    core = innermost(has_most & np.isin(kinds, _CONTAINERS) & (may_be_story | branches))
+    is_whole = (kinds == Kind.ARTICLE) | (trees.sum_below(kinds == Kind.TITLE) > 0)
+    whole = innermost(has_most & may_be_story & is_whole)
+    return core, np.where(trees.parents[whole] != whole, whole, innermost(has_most & may_be_story))
+
+
+def _places(trees: Trees, core: np.ndarray, story: np.ndarray) -> np.ndarray:
+    nodes, has_story = np.arange(len(core)), trees.parents[story] != story
     conditions = {
-        _AROUND: around,
-        _INSIDE: trees.sum_above(nodes == core) > 0,
-        _IN_SAME_STORY: has_story & (trees.sum_above(nodes == story) > 0),
-        _BESIDE: ~has_story & (trees.parents == trees.parents[core]),
-        _BESIDE_STORY: has_story & (trees.parents == trees.parents[story]),
+        _Place.AROUND_CORE: trees.sum_below(nodes == core) > 0,
+        _Place.IN_CORE: trees.sum_above(nodes == core) > 0,
+        _Place.IN_STORY: has_story & (trees.sum_above(nodes == story) > 0),
+        _Place.BESIDE_CORE: ~has_story & (trees.parents == trees.parents[core]),
+        _Place.BESIDE_STORY: has_story & (trees.parents == trees.parents[story]),
     }
-    return np.select(list(conditions.values()), list(conditions), _ELSEWHERE)
+    return np.select(list(conditions.values()), list(conditions), _Place.ELSEWHERE)

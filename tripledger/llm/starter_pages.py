@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tripledger.llm.dom import HINT_WORDS
 
 _ELEMENTS = {"content": "article", "header": "header", "footer": "footer", "menu": "nav", "sidebar": "aside"}
+_BLOCK_ODDS = {"p": 12, "h2": 2, "div": 1, "pre": 1, "list": 1, "quote": 1, "table": 1, "inset": 2}
+_INSETS = ("advert", "advert", "sidebar", "menu", "notice", "form")
 
 
 class LabelledPage(NamedTuple):
@@ -23,7 +25,7 @@ class LabelledPage(NamedTuple):
     text: str
 
 
-def starter_pages(spark: SparkSession, count: int = 400) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 600) -> DataFrame:
     """So many composed pages as ``html`` and ``text``. They are the same on every call."""
     pages = [compose_page(seed)._asdict() for seed in range(count)]
     return spark.createDataFrame(pa.Table.from_pylist(pages), "html string, text string")
@@ -38,6 +40,7 @@ class _Composer:
     def __init__(self, seed: int):
         self._draw = random.Random(seed)
         self._style = self._draw.choice(["semantic", "semantic", "named", "named", "plain"])
+        self._paragraph = self._draw.choice(["p"] * 5 + ["div"])
         self._main_text: list[str] = []
 
     def page(self) -> LabelledPage:
@@ -71,8 +74,8 @@ class _Composer:
         return self._box("content", title + body)
 
     def _passage(self) -> str:
-        blocks = [self._block("p", 1 if self._style != "plain" else 30, 100)]
-        for form in self._draw.choices(["p", "h2", "div", "pre", "list", "quote", "table", "inset"], [12, 2, 1, 1, 1, 1, 1, 2], k=self._draw.randint(0, 5)):
+        blocks = [self._block(self._paragraph, 1 if self._style != "plain" else 30, 100)]
+        for form in self._draw.choices(list(_BLOCK_ODDS), _BLOCK_ODDS.values(), k=self._draw.randint(0, 5)):
             if form == "list":
                 blocks.append(f"<ul>{''.join(self._block('li', 1, 20) for _ in range(3))}</ul>")
             elif form == "quote":
@@ -80,10 +83,9 @@ class _Composer:
             elif form == "table":
                 blocks.append(f"<table><tr>{''.join(self._block('td', 1, 8) for _ in range(3))}</tr></table>")
             elif form == "inset":
-                insets = ["menu"] if self._style == "plain" else ["advert", "advert", "sidebar", "menu", "notice", "form"]
-                blocks.append(self._boilerplate(self._draw.choice(insets)))
+                blocks.append(self._boilerplate("menu" if self._style == "plain" else self._draw.choice(_INSETS)))
             else:
-                blocks.append(self._block(form, 1, 10 if form == "h2" else 150))
+                blocks.append(self._block(self._paragraph if form == "p" else form, 1, 10 if form == "h2" else 150))
         return "".join(blocks)
 
     def _block(self, tag: str, fewest: int, most: int) -> str:
@@ -103,12 +105,14 @@ class _Composer:
         if part == "form":
             return f"<form>{heading}<p>{self._words(3, 25)}</p><input></form>"
         if part == "comments":
-            remarks = (f"<div>{self._words(1, 3)}</div><p>{self._words(3, most)}</p>" for _ in range(self._draw.randint(1, 4)))
-            return self._box(part, heading + "".join(self._box(self._draw.choice([part, ""]), each) for each in remarks))
+            name = self._draw.choice([part, "", "content"])
+            remark = self._box(name, f"<div>{self._words(1, 3)}</div><p>{self._words(3, most)}")
+            return self._box(part, heading + remark * self._draw.choice([1, 1, 2, 3, 4, most // 4]))
         if part == "header" and self._maybe(0.3):
             heading = self._draw.choice(['<h1><a href="/">{}</a></h1>', "<h1>{}</h1>"]).format(self._words(1, 3))
         prose = self._draw.choice(["{}", "<p>{}</p>"]).format(self._words(2, most))
-        forms = [self._links()] if part == "menu" else [prose, prose, heading + prose, heading + self._links(), prose + self._links()]
+        links = self._links()
+        forms = [links] if part == "menu" else [prose, prose, heading + prose, heading + links, prose + links]
         return self._box(part, self._draw.choice(forms))
 
     def _links(self) -> str:

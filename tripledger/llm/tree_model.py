@@ -9,6 +9,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Log odds that leave no doubt, for either state of the parent.
+_CERTAIN = np.array([[-30.0], [30.0]])
+
 
 class Trees:
     """The shape of many trees, as each node's parent, and the nodes below the roots grouped by depth."""
@@ -40,6 +43,8 @@ class Observed(NamedTuple):
     n_weights: int
     shares: np.ndarray
     """How much each node's own evidence counts."""
+    tied: np.ndarray
+    """The nodes that always have their parent's state."""
 
 
 class Beliefs(NamedTuple):
@@ -54,7 +59,7 @@ def infer(weights: np.ndarray, observed: Observed) -> Beliefs:
     """Pass messages up and down. ``weights`` has a row for each state of the parent, and one for a node's evidence."""
     trees = observed.trees
     scores = sum(weights.take(row, axis=1) for row in observed.features)
-    links, odds = scores[:2], scores[2] * observed.shares
+    links, odds = np.where(observed.tied, _CERTAIN, scores[:2]), scores[2] * observed.shares
     for level in reversed(trees.levels):
         messages = np.logaddexp(0, links[:, level] + odds[level]) - np.logaddexp(0, links[:, level])
         np.add.at(odds, trees.parents[level], messages[1] - messages[0])
