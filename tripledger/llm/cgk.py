@@ -160,7 +160,8 @@ class PassageIndex:
         firsts = (bounds + gaps).tolist()
         known_before = bounds_of(self._word_pairs.may_hold(_pair_hashes(spaced)) & (spaced[1:] > 0)).astype(np.int32)
         for index in self._indexes:
-            for start, item, offset in index.collisions(spaced, _possible_windows(known_before, index.size, index.edits)):
+            windows = _possible_windows(known_before, index.size, index.edits)
+            for start, item, offset in index.collisions(spaced, windows):
                 text = bisect.bisect_right(firsts, start) - 1
                 origins[text, item].add(start - firsts[text] - offset)
 

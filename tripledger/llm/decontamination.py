@@ -72,7 +72,9 @@ def drop_contaminated(
     return matched.where(F.size("matches") == 0).select("row.*")
 
 
-def _with_matches(docs: DataFrame, row: Column, text_column: str, benchmark: DataFrame, rule: Contamination) -> DataFrame:
+def _with_matches(
+    docs: DataFrame, row: Column, text_column: str, benchmark: DataFrame, rule: Contamination
+) -> DataFrame:
     items = id_and_text(benchmark, "item_id", "text").where("id IS NOT NULL").distinct()
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / rule.block_bytes)
     rows = docs.select(row.alias("row"), text_of(text_column).alias("text"), F.array().cast(_MATCHES).alias("matches"))

@@ -143,7 +143,8 @@ def _verdicts(docs: DataFrame, row: Column, model: LetterModel, evidence: Eviden
     scored = _with_tallies(observed).select("row", "text_language", F.transform(names, log_posterior).alias("scores"))
     best = scored.withColumn("best", F.array_max("scores"))
     total = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - F.col("best")))
-    return best.select("row", "text_language", _likeliest(names, "scores").alias("language"), (1 / total).alias("confidence"))
+    verdict = _likeliest(names, "scores").alias("language"), (1 / total).alias("confidence")
+    return best.select("row", "text_language", *verdict)
 
 
 def _likeliest(names: Column, scores: str) -> Column:

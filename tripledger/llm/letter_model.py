@@ -52,8 +52,8 @@ def language_code(tag: Column) -> Column:
 def train_letter_model(labelled: DataFrame, *, language_column: str = "lang", text_column: str = "text") -> LetterModel:
     """Count the trigrams of all rows that name a language. Without any, the model knows only ``und``."""
     supply_package(labelled.sparkSession)
-    rows = labelled.select(language_code(text_of(language_column)).alias("language"), text_of(text_column).alias("text"))
-    rows = rows.where(F.col("language") != UNKNOWN)
+    label = language_code(text_of(language_column)).alias("language")
+    rows = labelled.select(label, text_of(text_column).alias("text")).where(F.col("language") != UNKNOWN)
     if rows.select("language").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"{language_column} names more than {MAX_LANGUAGES} languages")
     counts = rows.mapInArrow(_count_trigrams, "language string, bucket long, count long")
@@ -79,8 +79,8 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             for rows in slices(texts):
                 counts[language] += np.bincount(_trigrams(texts[rows])[0], minlength=_BUCKETS + 1)
     for language, table in counts.items():
-        buckets = np.flatnonzero(table[:_BUCKETS])
-        yield pa.record_batch({"language": pa.repeat(language, len(buckets)), "bucket": buckets, "count": table[buckets]})
+        seen = np.flatnonzero(table[:_BUCKETS])
+        yield pa.record_batch({"language": pa.repeat(language, len(seen)), "bucket": seen, "count": table[seen]})
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

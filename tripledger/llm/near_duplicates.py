@@ -84,8 +84,8 @@ def drop_near_duplicates(
     single, repeated = by_id(surplus, "left_anti"), surplus.where("kept")
     if repeated.isEmpty():
         return single
-    one_each = by_id(repeated, "left_semi").groupBy(column(id_column).alias("id")).agg(F.first(F.struct("*")).alias("row"))
-    return single.union(one_each.select("row.*"))
+    sharing_an_id = by_id(repeated, "left_semi").groupBy(column(id_column).alias("id"))
+    return single.union(sharing_an_id.agg(F.first(F.struct("*")).alias("row")).select("row.*"))
 
 
 def _sketch(texts: pa.Array, rule: Resemblance) -> pa.Array:
@@ -193,8 +193,9 @@ class _Linker:
         """Each document's ``size``, and how many of its shingles are its ``own``; none if its id has several texts."""
         shingles = sliced_udf(texts.sparkSession, partial(_shingles, rule=self._rule), "array<long>")
         sets = texts.select("id", shingles("text").alias("set"))
-        holders = sets.select("id", F.explode("set").alias("shingle")).groupBy("shingle")
-        own = holders.agg(F.count("*").alias("holders"), F.min("id").alias("id")).where("holders = 1").groupBy("id").count()
+        postings = sets.select("id", F.explode("set").alias("shingle"))
+        holders = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("id"))
+        own = holders.where("holders = 1").groupBy("id").count()
         sizes = sets.groupBy("id").agg(F.sum(F.size("set")).alias("size"), F.count("*").alias("texts"))
         return sizes.join(own, "id", "left").selectExpr("id", "size", "if(texts = 1, coalesce(count, 0), 0) AS own")
 

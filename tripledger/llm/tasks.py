@@ -55,7 +55,9 @@ def sliced_udf(spark: SparkSession, function: Callable[[pa.Array], pa.Array], re
     return F.arrow_udf(evaluate, result)
 
 
-def apply_to_groups(groups: GroupedData, function: Callable[[pa.Table], pa.Table], result: str | StructType) -> DataFrame:
+def apply_to_groups(
+    groups: GroupedData, function: Callable[[pa.Table], pa.Table], result: str | StructType
+) -> DataFrame:
     """Call any function of one table on each group. The caller must have bounded the groups' size."""
 
     def apply(rows: pa.Table) -> pa.Table:
