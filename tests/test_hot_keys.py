@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame, physical_plan, session_settings
 from tripledger.operators import hot_keys, merge
 from tripledger.operators.keyed import count_by, join_on_key, window_by
+from tripledger.operators.pairs import spread_join
 from tripledger.operators.versions import latest_versions
 
 KEY = ["shelf", "item"]
@@ -65,22 +66,33 @@ def test_a_lookup_equals_a_plain_join(spark, how, listed):
     assert_equal_and_spread(hot_keys.look_up_key(rows, per_key, KEY, how), join_on_key(rows, per_key, KEY, how))
 
 
-def test_a_lookup_with_other_key_types_stays_exact(spark):
+def test_a_lookup_with_other_key_types_is_exact_and_spread(spark):
     rows = stock(spark).fillna({"shelf": -1})
     per_key = frame(spark, [(-1, "a")], "shelf int, item string")
-    assert hot_keys.look_up_key(rows, per_key, KEY, "left_semi").count() == 8000
+    assert_equal_and_spread(hot_keys.look_up_key(rows, per_key, KEY, "left_semi"), rows.where("item = 'a'"))
 
 
-def test_a_salted_join_equals_a_plain_join_whichever_side_is_hot(spark, skewed):
-    partners = stock(spark, is_hot="id < 4").select(*KEY, F.col("amount").alias("price"))
+def test_the_probe_finds_the_same_keys_each_time(spark):
+    borderline = spark.range(0, 24_000, 1, 8).selectExpr("id % 24 AS shelf")
+    assert len({str(hot_keys.hot_key_condition(borderline, ["shelf"])) for _ in range(2)}) == 1
+
+
+@pytest.mark.parametrize("how", ["inner", "full"])
+def test_a_spread_join_equals_a_plain_join_whichever_side_is_hot(spark, skewed, how):
+    partners = stock(spark, is_hot="id < 4").where("shelf IS NULL OR shelf > 9")
+    partners = partners.select((F.col("shelf") + 1).cast("int").alias("shelf"), "item", F.col("amount").alias("price"))
     for left, right in ((skewed, partners), (partners, skewed)):
-        assert_equal_and_spread(hot_keys.salted_join(left, right, KEY), join_on_key(left, right, KEY, "inner"))
+        assert_equal_and_spread(spread_join(left, right, KEY, how), join_on_key(left, right, KEY, how))
+
+
+def test_a_hot_key_without_partners_is_spread_and_kept(spark, skewed):
+    partners = stock(spark, is_hot="id < 0").select(*KEY, F.col("amount").alias("price")).limit(10)
+    assert_equal_and_spread(spread_join(partners, skewed, KEY, "full"), join_on_key(partners, skewed, KEY, "full"))
 
 
 def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark):
     left, right = (spark.range(0, 2000, 1, 4).selectExpr("1 AS shelf", f"id AS {name}") for name in "ab")
-    pairs = hot_keys.salted_join(left, right, ["shelf"])
-    assert "_salt" in physical_plan(pairs)
+    pairs = spread_join(left, right, ["shelf"], "full")
     assert tuple(pairs.selectExpr("count(*)", "sum(a * b)").first()) == (2000**2, sum(range(2000)) ** 2)
 
 

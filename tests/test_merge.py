@@ -109,8 +109,8 @@ def test_a_reloaded_pair_stays_a_pair_unless_merged_pairwise(spark):
     assert merged(spark, merge.merge_pairwise, pair, pair) == bag(pair * 2)
 
 
-@pytest.mark.parametrize("matches", [4095, 4096, 4097, 8192, 20_000])
-def test_pairwise_copies_beyond_one_block_are_all_made(spark, matches):
+@pytest.mark.parametrize("matches", [499, 500, 4097, 20_000])
+def test_pairwise_copies_are_all_made_whether_or_not_the_key_is_heavy(spark, matches):
     target = [(1, "a", 1), (1, "a", 2), (2, "b", 3)]
     found = merged(spark, merge.merge_pairwise, target, [(1, "a", 9)] * matches)
     assert found == Counter({target[0]: matches, target[1]: matches, target[2]: 1})

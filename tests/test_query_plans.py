@@ -1,10 +1,13 @@
 """Properties of the physical plans on which the running time at scale depends."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from tests.support import bag, physical_plan, session_settings
+from tripledger.operators import hot_keys
+from tripledger.operators.components import connected_components
 from tripledger.queries import audits, batches, changes, csv_target, merges, predictions, zones
 from tripledger.queries.tables import Tables
 from tripledger.reports.zones import with_zones
@@ -24,6 +27,8 @@ SHUFFLES = {
     changes.changed_columns_report: 2,
     batches.batch_column_profile: 2,
     csv_target.reconcile_file_and_database: 2,
+    merges.align_target_and_batch: 2,
+    merges.merge_pairwise: 2,
     changes.load_change_report: 3,
     merges.scd1_upsert: 3,
     merges.merge_insert_only: 3,
@@ -43,6 +48,23 @@ def test_plans_have_few_shuffles_and_neither_python_nor_nested_loops(spark, smal
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    ("query", "probes"),
+    [(merges.align_target_and_batch, 0), (merges.merge_pairwise, 0), (audits.trips_lost_to_hash_matches, 1)],
+)
+def test_hot_keys_are_looked_for_once_at_most_and_never_behind_a_join(spark, small_data, query, probes):
+    with mock.patch.object(hot_keys, "hot_key_condition", wraps=hot_keys.hot_key_condition) as probe:
+        query(spark, small_data)
+    assert probe.call_count == probes
+    assert not any("Join" in physical_plan(call.args[0]) for call in probe.call_args_list)
+
+
+def test_components_take_their_hubs_from_the_degrees(spark, monkeypatch):
+    monkeypatch.delattr(hot_keys, "hot_key_condition")
+    links = spark.range(3000).selectExpr("id AS one", "if(id < 2990, 2000, id + 1) AS other")
+    assert bag(connected_components(links, "one", "other"), "root") == {(0,): 2989, (2990,): 10}
+
+
 def test_only_the_key_is_read_from_the_other_side_of_a_merge(spark, small_data):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(merges.rows_new(spark, small_data)))
     assert sorted(len(columns.split(",")) for columns in scans) == [5, 21]

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.columns import quoted_names
 
+# The hash of every key that holds a null.
+NULL_KEY_HASH = 42
+
 
 def key_text(key: Sequence[str]) -> Column:
     """The key's values run together without a separator; null if any of them is null."""
@@ -31,12 +34,16 @@ def key_fingerprint(key: Sequence[str]) -> Column:
     return F.sha2(F.concat(*framed), 256)
 
 
-def key_digest(key: Sequence[str], seed: int = 0) -> Column:
-    """A fast, evenly spread 64-bit hash for sketches, samples and filters. It depends on the columns' types.
+def key_digest(key: Sequence[str], seed: int = 0, types: Sequence[str] | None = None) -> Column:
+    """A fast, evenly spread 64-bit hash for sketches, samples and filters.
 
-    Spark's hash skips nulls, so each value is followed by a flag that keeps (1, null) from (null, 1).
+    It depends on the columns' types, so tables that differ in them must name common ``types``. Spark's hash skips
+    nulls, so each value is followed by a flag that keeps (1, null) from (null, 1).
     """
-    parts = "".join(f", {name}, isnull({name})" for name in quoted_names(key))
+    values = quoted_names(key)
+    if types:
+        values = [f"CAST({name} AS {kind})" for name, kind in zip(values, types, strict=True)]
+    parts = "".join(f", {value}, isnull({value})" for value in values)
     return F.expr(f"xxhash64({seed:d}{parts})")
 
 

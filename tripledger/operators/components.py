@@ -5,41 +5,67 @@ with each pass and the number of edges never grows. Each step is an aggregation
 holds a component or a node's neighbours.
 """
 
-from pyspark.sql import DataFrame
+import itertools
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.operators.hot_keys import look_up_key
+from tripledger.operators.hot_keys import look_up_apart
+from tripledger.operators.sizes import shuffle_tasks
 from tripledger.scratch import materialize
 
+# A node with fewer edges is never worth a plan of its own.
+_MIN_HOT_DEGREE = 1000
+
+
+class _Degrees(NamedTuple):
+    """What counting the edges of each node tells."""
+
+    settled: bool
+    """Whether the edges form stars: a node with an outgoing edge has no other edge."""
+    hubs: list[int]
+    """The hashes of the nodes with half a task's share of the edges, of which there are four per task at most."""
+
+    def is_hub(self, name: str) -> Column | None:
+        return F.xxhash64(name).isin(self.hubs) if self.hubs else None
+
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """Each linked ``node`` with the ``root`` of its component, which is the least node. Roots have no row."""
     ordered = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = materialize(ordered.where(F.col("node") != F.col("root")))
-    while not _is_settled(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges
+    for step in itertools.cycle([_large_star, _small_star]):
+        degrees = _count_degrees(edges)
+        if degrees.settled:
+            return edges
+        edges = materialize(step(edges, degrees))
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, degrees: _Degrees) -> DataFrame:
     """Let every edge that ends in a node end in that node's least neighbour instead."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return look_up_key(edges, onward, ["root"], "left").select("node", F.coalesce("least", "root").alias("root"))
+    joined = look_up_apart(edges, onward, ["root"], "left", degrees.is_hub("root"))
+    return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, degrees: _Degrees) -> DataFrame:
     """Tie every node and its lesser neighbours to the least of them."""
     tied = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = look_up_key(edges, _least_neighbours(edges), ["node"], "inner")
+    joined = look_up_apart(edges, _least_neighbours(edges), ["node"], "inner", degrees.is_hub("node"))
     return joined.select(tied.alias("node"), F.col("least").alias("root")).distinct()
 
 
-def _is_settled(edges: DataFrame) -> bool:
-    """Whether the edges form stars: a node with an outgoing edge has no other edge."""
-    ends = edges.unpivot([], ["node", "root"], "end", "id")
-    degrees = ends.groupBy("id").agg(F.bool_or(F.col("end") == "node").alias("leads"), F.count("*").alias("degree"))
-    return degrees.where(F.col("leads") & (F.col("degree") > 1)).isEmpty()
+def _count_degrees(edges: DataFrame) -> _Degrees:
+    ends, tasks = edges.unpivot([], ["node", "root"], "end", "id"), shuffle_tasks(edges)
+    nodes = ends.groupBy("id").agg(F.bool_or(F.col("end") == "node").alias("leads"), F.count("*").alias("degree"))
+    busy = nodes.withColumn("hash", F.when(F.col("degree") >= _MIN_HOT_DEGREE, F.xxhash64("id"))).rollup("hash")
+    unsettled = F.bool_or(F.col("leads") & (F.col("degree") > 1)).alias("unsettled")
+    sums = busy.agg(F.sum("degree").alias("degree"), unsettled, F.grouping_id().alias("is_total"))
+    found = sums.orderBy(F.desc("is_total"), F.desc("degree")).take(4 * tasks + 2)
+    hubs = [each.hash for each in found if each.hash is not None and 4 * tasks * each.degree > found[0].degree]
+    return _Degrees(not any(each.unsettled for each in found), hubs)

@@ -33,18 +33,21 @@ class Placement(NamedTuple):
     task: Column
 
 
-def hot_key_condition(rows: DataFrame, key: Sequence[str], share: float | None = None) -> Column | None:
+def hot_key_condition(
+    rows: DataFrame, key: Sequence[str], share: float | None = None, types: Sequence[str] | None = None
+) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if there is no such key. Runs a job.
 
-    ``share`` is the part of all rows above which a key is hot, by default half of a task's.
+    ``share`` is the part of all rows above which a key is hot, by default half of a task's. With the
+    ``common_key_types`` of two tables, the condition applies to both.
     """
-    digest = key_digest(key)
+    digest = key_digest(key, types=types)
     probed = rows.sample(fraction=_PROBED_SHARE, seed=0).select(digest.alias("digest"))
     frequent = probed.rollup("digest").count().where(f"count >= {_MIN_SIGHTINGS}")
     sightings = dict(frequent.orderBy("count", ascending=False).take(_MAX_HOT_KEYS + 1))
     # The rollup's row without a digest counts all probed rows.
     threshold = sightings.pop(None, 0) * (share or 0.5 / shuffle_tasks(rows))
-    hot = [value for value, count in sightings.items() if count > threshold]
+    hot = sorted(value for value, count in sightings.items() if count > threshold)
     return digest.isin(hot) if hot else None
 
 
@@ -85,40 +88,25 @@ def gathered_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def look_up_key(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join with a table that has at most one row per key."""
-    plain = will_be_broadcast(per_key) or not _have_same_digests(rows, per_key, key)
-    is_hot = None if plain else hot_key_condition(rows, key)
+    if will_be_broadcast(per_key):
+        return join_on_key(rows, per_key, key, how)
+    is_hot = hot_key_condition(rows, key, types=common_key_types(rows, per_key, key))
+    return look_up_apart(rows, per_key, key, how, is_hot)
+
+
+def look_up_apart(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str, is_hot: Column | None
+) -> DataFrame:
+    """``look_up_key`` for a caller who knows the hot keys. ``is_hot`` must hold for a bounded number of keys."""
     if is_hot is None:
         return join_on_key(rows, per_key, key, how)
     ordinary = join_on_key(rows.where(~is_hot), per_key, key, how)
     return ordinary.unionByName(join_on_key(rows.where(is_hot), F.broadcast(per_key.where(is_hot)), key, how))
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An inner join of two tables that may both repeat keys, so that neither side of a hot key can be broadcast.
-
-    The rows of a hot key are dealt out over all tasks instead, and each task gets a copy of their partners.
-    """
-    plain = will_be_broadcast(left) or will_be_broadcast(right) or not _have_same_digests(left, right, key)
-    conditions = [None if plain else hot_key_condition(side, key) for side in (left, right)]
-    if all(condition is None for condition in conditions):
-        return join_on_key(left, right, key, "inner")
-    hot_left, hot_right = (F.lit(False) if condition is None else condition for condition in conditions)
-    salted_left = _salted(left, dealt=hot_left, copied=hot_right & ~hot_left)
-    salted_right = _salted(right, dealt=hot_right & ~hot_left, copied=hot_left)
-    return join_on_key(salted_left, salted_right, [*key, "_salt"], "inner").drop("_salt")
-
-
-def _have_same_digests(one: DataFrame, other: DataFrame, key: Sequence[str]) -> bool:
-    """Equal keys have equal digests if their types agree. Other joins are left to Spark's adaptive skew join."""
+def common_key_types(one: DataFrame, other: DataFrame, key: Sequence[str]) -> list[str] | None:
+    """The types in which the keys of two tables are compared, or None if they have the same ones anyway."""
     first, second = ({name.lower(): kind for name, kind in table.dtypes} for table in (one, other))
-    return all(first.get(name.lower()) == second.get(name.lower()) for name in key)
-
-
-def _salted(rows: DataFrame, *, dealt: Column, copied: Column) -> DataFrame:
-    tasks = shuffle_tasks(rows)
-    hashable = quoted_names(name for name, kind in rows.dtypes if "map<" not in kind)
-    # Unlike a random salt, this one is the same when a lost task runs again. The partition separates copies.
-    own_salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(tasks))
-    every_salt = F.sequence(F.lit(0), F.lit(tasks - 1))
-    salts = F.when(copied, every_salt).otherwise(F.array(F.when(dealt, own_salt).otherwise(0)))
-    return rows.withColumn("_salts", salts).withColumn("_salt", F.explode("_salts")).drop("_salts")
+    if all(first.get(name.lower()) == second.get(name.lower()) for name in key):
+        return None
+    return [kind for _, kind in one.select(quoted_names(key)).union(other.select(quoted_names(key))).dtypes]

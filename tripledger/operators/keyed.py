@@ -33,13 +33,22 @@ def count_by(rows: DataFrame, names: Sequence[str], count_name: str) -> DataFram
     return group_by(rows, names).agg(F.count("*").alias(count_name))
 
 
-def join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join on equal keys, keeping the key columns of ``rows``."""
+def join_on_key(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, also_equal: Sequence[str] = ()
+) -> DataFrame:
+    """Join on equal keys, keeping the key columns of ``rows``; in a full join, those of either side.
+
+    The ``also_equal`` columns are never null and are compared plainly, so that a partitioning by them is kept.
+    """
     if not key:
         raise ValueError("a key needs at least one column")
-    twins = {name: f"_other_key_{position}" for position, name in enumerate(_times_first(rows, key))}
-    same_key = F.expr(" AND ".join(f"{quoted(name)} <=> {twin}" for name, twin in twins.items()))
-    return rows.join(other.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+    signs = dict.fromkeys(_times_first(rows, key), "<=>") | dict.fromkeys(also_equal, "=")
+    twins = {name: f"_other_key_{position}" for position, name in enumerate(signs)}
+    same_key = F.expr(" AND ".join(f"{quoted(name)} {signs[name]} {twin}" for name, twin in twins.items()))
+    joined = rows.join(other.withColumnsRenamed(twins), same_key, how)
+    if how == "full":
+        joined = joined.withColumns({name: F.coalesce(quoted(name), twin) for name, twin in twins.items()})
+    return joined.drop(*twins.values())
 
 
 def _times_first(rows: DataFrame, names: Sequence[str]) -> list[str]:

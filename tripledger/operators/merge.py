@@ -18,16 +18,14 @@ from pyspark.sql import functions as F
 
 from tripledger.errors import DuplicateKeys, SchemaMismatch
 from tripledger.functions.columns import quoted_names
-from tripledger.operators.hot_keys import look_up_key, salted_join
+from tripledger.operators.hot_keys import look_up_key
 from tripledger.operators.keyed import count_by, distinct_keys, group_by, join_on_key
-from tripledger.operators.sizes import estimated_bytes, shuffle_tasks, will_be_broadcast
+from tripledger.operators.pairs import spread_join
+from tripledger.operators.sizes import estimated_bytes, will_be_broadcast
 from tripledger.operators.versions import latest_versions
 
 _COUNT = "_batch_rows"
 
-# One row is copied this often at most in one place; further copies are made after a shuffle.
-_COPIES_PER_BLOCK = 4096
-
 # A target this many times the size of a small batch is cut down to the batch's keys before it is shuffled.
 _FAR_LARGER = 20
 
@@ -117,17 +115,18 @@ def merge_pairwise(
 
     This explains and continues targets that were loaded that way; repeated keys multiply on every run.
     ``class_column`` names an extra column that says 'retained', 'new' or 'matched'.
-    No pairs are joined: the batch is reduced to a count per key, and target rows are copied that often.
     """
     row_class = class_column or "_row_class"
     if target is None:
         merged = batch.withColumn(row_class, F.lit("new"))
     else:
         _require_same_columns(target, batch, key)
-        stored = _copy_per_match(target, count_by(batch, key, _COUNT), key)
-        stored = stored.withColumn(row_class, F.when(F.isnull(_COUNT), "retained").otherwise("matched"))
-        added = new_rows(target=target, batch=batch, key=key).withColumn(row_class, F.lit("new"))
-        merged = stored.drop(_COUNT).unionByName(added)
+        values = F.struct(F.lit(True).alias("_present"), *quoted_names(target.drop(*key).columns))
+        stored = target.select(*quoted_names(key), values.alias("_stored"))
+        pairs = spread_join(stored, batch.select(*quoted_names(key), values.alias("_incoming")), key, "full")
+        kind = F.when(F.isnull("_stored"), "new").when(F.isnull("_incoming"), "retained").otherwise("matched")
+        winners = pairs.withColumns({"_winner": F.coalesce("_stored", "_incoming"), row_class: kind})
+        merged = winners.select("*", "_winner.*").select(quoted_names([*target.columns, row_class]))
     return merged if class_column else merged.drop(row_class)
 
 
@@ -146,41 +145,20 @@ def within_periods(
 
 
 def align(*, target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A full outer join: the key, ``side`` ('both', 'target' or 'batch'), then each side's other columns.
-
-    A hot key of a full outer join cannot be split, nor a small side broadcast. Both can be done for the inner
-    join and the two anti joins that give the same rows here.
-    """
+    """A full outer join: the key, ``side`` ('both', 'target' or 'batch'), then each side's other columns."""
     others = [name for name in (*target.columns, *batch.columns) if name not in key]
     if len({name.lower() for name in ("side", *others)}) <= len(others):
         raise SchemaMismatch(f"columns outside the key need names of their own, other than 'side': {others}")
-    both = salted_join(target, batch, key).withColumn("side", F.lit("both"))
-    stored = retained_rows(target=target, batch=batch, key=key).withColumn("side", F.lit("target"))
-    incoming = new_rows(target=target, batch=batch, key=key).withColumn("side", F.lit("batch"))
-    aligned = both.unionByName(stored, allowMissingColumns=True).unionByName(incoming, allowMissingColumns=True)
-    return aligned.select(*quoted_names([*key, "side", *others]))
+    stored, incoming = target.withColumn("_stored", F.lit(True)), batch.withColumn("_incoming", F.lit(True))
+    side = F.when(F.isnull("_stored"), "batch").when(F.isnull("_incoming"), "target").otherwise("both")
+    aligned = spread_join(stored, incoming, key, "full")
+    return aligned.select(*quoted_names(key), side.alias("side"), *quoted_names(others))
 
 
 def _repeated_keys(batch: DataFrame, key: Sequence[str]) -> DataFrame:
     return count_by(batch, key, _COUNT).where(F.col(_COUNT) > 1)
 
 
-def _copy_per_match(target: DataFrame, counts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each target row as often as its key was counted, or once, with the count."""
-    count, made = F.col(_COUNT), F.col("_made")
-    first_blocks = look_up_key(target, counts, key, "left").withColumn("_made", F.lit(0))
-    block = F.lit(_COPIES_PER_BLOCK)
-    # A fixed number of tasks, since adaptive execution would go by the size of the blocks before copying.
-    further_blocks = (
-        look_up_key(target, counts.where(count > block), key, "inner")
-        .withColumn("_made", F.explode(F.sequence(block, count - 1, block)))
-        .repartition(shuffle_tasks(target))
-    )
-    copies = F.least(F.coalesce(count, F.lit(1)) - made, block).cast("int")
-    blocks = first_blocks.unionByName(further_blocks)
-    return blocks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("_made", "_copy")
-
-
 def _require_same_columns(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> None:
     stored, incoming = ({f"{name.lower()} {kind}" for name, kind in side.dtypes} for side in (target, batch))
     if stored != incoming:

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger import trips
-from tripledger.functions.keys import key_hash, key_text
+from tripledger.functions.keys import NULL_KEY_HASH, key_hash, key_text
 from tripledger.functions.times import microseconds
 from tripledger.operators.compare import compare_keys
 from tripledger.operators.conform import cast_columns, match_columns
-from tripledger.operators.hot_keys import look_up_key, rows_of_repeated_keys
+from tripledger.operators.hot_keys import look_up_apart, look_up_key, rows_of_repeated_keys
 from tripledger.operators.keyed import count_by, distinct_keys, group_by, join_on_key
-from tripledger.operators.merge import new_rows
 from tripledger.operators.proximity import group_nearby
 from tripledger.reports.history import trip_history
+from tripledger.scratch import materialize
 from tripledger.trips import BATCH_MONTH, KEY, KEY_HASH
 
 
@@ -56,9 +56,12 @@ def hash_collisions(stored: DataFrame, batches: DataFrame) -> DataFrame:
 
 def trips_lost_to_hash_matches(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """The new trips whose hash some stored rows carry, so that a hash-matched load would discard them."""
-    hashed = batches.withColumn(KEY_HASH, key_hash(KEY).cast("string"))
-    matching = look_up_key(hashed, count_by(_stored_hashes(stored), [KEY_HASH], "stored_rows"), [KEY_HASH], "inner")
-    return new_rows(target=stored, batch=matching, key=KEY).withColumn(KEY_HASH, F.col(KEY_HASH).cast("int"))
+    new_keys = join_on_key(distinct_keys(batches, KEY), distinct_keys(stored, KEY), KEY, "left_anti")
+    hashed = new_keys.withColumn(KEY_HASH, key_hash(KEY).cast("string"))
+    per_hash = count_by(_stored_hashes(stored), [KEY_HASH], "stored_rows")
+    # Among distinct keys, only those with a null can crowd one hash.
+    lost_keys = look_up_apart(hashed, per_hash, [KEY_HASH], "inner", F.col(KEY_HASH) == str(NULL_KEY_HASH))
+    return look_up_key(batches, materialize(lost_keys.withColumn(KEY_HASH, F.col(KEY_HASH).cast("int"))), KEY, "inner")
 
 
 def hash_matched_growth(stored: DataFrame, batches: DataFrame, runs: int = 3) -> DataFrame:
