@@ -1,15 +1,16 @@
 """The models are accurate on a month that they have not seen, and answer for any input."""
 
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
 from statistics import median, mode
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward_data
-from tests.support import bag, frame, key_of, read_table, trip
+from tests.support import NOON, bag, frame, key_of, read_table, session_settings, trip
 from tripledger import trips
+from tripledger.models import anomalies, checks
 from tripledger.models.anomalies import score_incoming_trips
 from tripledger.models.fares import FareModel
 from tripledger.models.rate_codes import RateCodeModel
@@ -47,8 +48,9 @@ def test_proposed_rate_codes_are_far_better_than_the_commonest_code(spark, mediu
 
 def test_every_awkward_row_gets_a_usable_answer(spark, awkward):
     batches = Tables(spark, awkward).trip_batches
-    fare, code = FareModel.fit(batches).expected_fare(), RateCodeModel.fit(batches).predicted_code()
-    answers = batches.select(fare.alias("fare"), code.alias("code")).collect()
+    answered = RateCodeModel.fit(batches).predict(FareModel.fit(batches).predict(batches))
+    answers = answered.selectExpr("expected_fare AS fare", "predicted_ratecodeid AS code").collect()
+    assert len(answers) == batches.count()
     assert all(0 <= row.fare < math.inf for row in answers)
     assert {row.code for row in answers} <= {row["ratecodeid"] for row in labelled(read_table(awkward, "trip_batches"))}
 
@@ -79,13 +81,61 @@ def test_a_flood_of_one_faulty_record_does_not_spoil_the_models(spark, medium_da
     faulty = frame(spark, [trip(pulocationid=77, **fault)], trips.FILE_SCHEMA)
     flood = faulty.withColumn("batch_month", F.explode(F.array_repeat(F.lit("2025-01"), batches.count() // 2)))
     history = batches.unionByName(flood)
-    miss = F.abs(FareModel.fit(history).expected_fare() - F.col("fare_amount"))
-    wrong = (RateCodeModel.fit(history).predicted_code() != F.col("ratecodeid")).cast("int")
-    usual_miss, wrong_share = batches.where("ratecodeid < 99").agg(F.median(miss), F.avg(wrong)).first()
+    answered = RateCodeModel.fit(history).predict(FareModel.fit(history).predict(batches))
+    miss, wrong = F.expr("abs(expected_fare - fare_amount)"), F.expr("int(predicted_ratecodeid != ratecodeid)")
+    usual_miss, wrong_share = answered.where("ratecodeid < 99").agg(F.median(miss), F.avg(wrong)).first()
     assert usual_miss < 0.75
     assert wrong_share < 0.015
 
 
+def test_every_code_gets_its_own_tariff_in_any_units(spark, medium_data):
+    code = F.pmod(F.hash(trips.PICKUP), F.lit(300))
+    fare = F.col("fare_amount") * 1000 * (1 + code % 7)
+    changes = {"ratecodeid": code + 5000, "fare_amount": fare, "trip_distance": F.col("trip_distance") * 1609}
+    metered = Tables(spark, medium_data).trip_batches.where("ratecodeid = 1").withColumns(changes)
+    rows = paid(checks.expected_fares(metered).collect())
+    assert median(abs(row.expected_fare / row.fare_amount - 1) for row in rows) < 0.02
+
+
+def test_a_code_with_one_row_and_a_very_long_trip_are_priced_by_their_own_values(spark):
+    def metered(miles):
+        return trip(trip_distance=float(miles), dropoff=NOON + timedelta(minutes=miles), fare_amount=4.0 + 2 * miles)
+
+    history = [*map(metered, range(1, 30)), trip(ratecodeid=777, fare_amount=5000.0)]
+    incoming = [metered(9000), trip(ratecodeid=777), {**metered(10), "ratecodeid": -5}]
+    priced = FareModel.fit(frame(spark, history, trips.FILE_SCHEMA)).predict(frame(spark, incoming, trips.FILE_SCHEMA))
+    fares = dict(priced.select("ratecodeid", "expected_fare").collect())
+    assert fares == pytest.approx({1: 18_004, 777: 5000, -5: 24}, rel=1e-3)
+
+
+@pytest.mark.parametrize("broadcast_up_to", ["10MB", "-1"])
+def test_hundreds_of_codes_and_large_zone_ids_are_learned(spark, medium_data, broadcast_up_to):
+    zone = F.col(trips.DROPOFF_ZONE) + 1000
+    batches = Tables(spark, medium_data).trip_batches.withColumns({trips.DROPOFF_ZONE: zone, "ratecodeid": zone * 3})
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to}):
+        rows = labelled(checks.proposed_rate_codes(batches).collect())
+    assert len({row.predicted_ratecodeid for row in rows}) > 200
+    assert sum(row.ratecodeid != row.predicted_ratecodeid for row in rows) < len(rows) / 20
+
+
+def test_scores_depend_neither_on_the_run_nor_on_copies_of_a_stored_row(spark, small_data):
+    tables, extra = Tables(spark, small_data), awkward_data.stored(trip())
+    once = tables.stored_trips.union(frame(spark, [extra], tables.stored_trips.schema))
+    flooded = tables.stored_trips.union(frame(spark, [extra] * 1024, tables.stored_trips.schema)).repartition(5)
+    scores = [bag(score_incoming_trips(stored, tables.trip_batches)) for stored in (once, flooded)]
+    assert scores[0] == scores[1]
+
+
+@pytest.mark.parametrize("listed_cells", [100_000, 5])
+def test_large_codes_and_amounts_are_told_apart_by_models_of_any_size(spark, monkeypatch, listed_cells):
+    monkeypatch.setattr(anomalies, "_MAX_LISTED_CELLS", listed_cells)
+    usual = {"pulocationid": 5000, "vendorid": 900, "tolls_amount": 1e5, "total_amount": 1e5 + 19}
+    stored = frame(spark, [trip(number, **usual) for number in range(200)], trips.FILE_SCHEMA)
+    faults = [{}, {"pulocationid": 5001}, {"vendorid": 901}, {"tolls_amount": 1e7, "total_amount": 1e7 + 19}]
+    scored = score_incoming_trips(stored, frame(spark, [trip(**usual | each) for each in faults], trips.FILE_SCHEMA))
+    assert set(bag(scored.where("anomaly_score > 1"), "main_reason")) == {("pickup_zone",), ("vendor",), ("tolls",)}
+
+
 def test_planted_faults_outscore_ordinary_trips_and_are_named(spark, medium_data):
     tables = Tables(spark, medium_data)
     scored = predictions.trip_anomaly_scores(spark, medium_data).toArrow().sort_by("anomaly_score").to_pylist()

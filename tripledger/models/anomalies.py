@@ -9,41 +9,77 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tripledger import trips
-from tripledger.functions.columns import computed_apart, constant
-from tripledger.models.features import Feature, categorical, count_bins, scaled, trip_minutes
+from tripledger.functions.columns import computed_apart
+from tripledger.models.features import TRIP_WEIGHT, hashed, scaled, trip_minutes, weighted
 from tripledger.operators.hot_keys import look_up_key
 from tripledger.operators.keyed import count_by
+from tripledger.scratch import materialize
+
+# A model of up to this many cells is sent to the tasks. A larger one is joined, with the same result.
+_MAX_LISTED_CELLS = 100_000
 
 
 @dataclass(frozen=True)
 class AnomalyModel:
-    """Per feature, the rarity of each bin."""
+    """The ``rarity`` of every ``cell``, which is a feature's bin, that loaded trips have, and that of all others."""
 
-    rarities: tuple[np.ndarray, ...]
+    rarities: DataFrame
+    unseen_rarity: float
 
     @classmethod
     def fit(cls, loaded: DataFrame, delivered_on: Column) -> AnomalyModel:
-        """Learn from loaded trips in one aggregation. ``delivered_on`` is the date on which each came."""
-        counts = count_bins(loaded, _features(delivered_on), F.lit(0), labels=1)
-        return cls(tuple(_rarities(histogram[0]) for histogram in counts))
+        """Learn from all loaded trips. ``delivered_on`` is the date on which each came."""
+        rows = weighted(loaded, [_cells(_features(delivered_on)).alias("cells")])
+        cells = rows.select("weight", F.posexplode_outer("cells").alias("feature", "cell"))
+        counts = materialize(cells.groupBy("feature", "cell").agg(F.sum("weight").alias("weight")))
+        # Equally common bins are added up first, which leaves few rows per feature however many bins it has.
+        levels = counts.groupBy("feature", "weight").agg(F.sum("weight").alias("together"))
+        as_uncommon = F.sum("together").over(Window.partitionBy("feature").orderBy("weight"))
+        total = counts.where("feature = 0").agg(F.sum("weight")).first()[0] or 0
+        levels = levels.withColumn("rarity", (total + TRIP_WEIGHT) / (as_uncommon + TRIP_WEIGHT))
+        rarities = materialize(counts.join(levels, ["feature", "weight"]).select("cell", "rarity"))
+        return cls(rarities, total / TRIP_WEIGHT + 1)
 
     def score(self, rows: DataFrame, delivered_on: Column) -> DataFrame:
         """The rows with their ``anomaly_score`` and, as ``main_reason``, the name of their rarest feature."""
         features = _features(delivered_on)
-        tables = constant([table.tolist() for table in self.rarities], "array<array<double>>")
         # Whatever stands inside a function with a lambda is interpreted, not compiled.
-        binned = rows.withColumn("_bins", computed_apart(F.array(*(feature.bin for feature in features))))
-        found = binned.withColumn("_rarities", F.zip_with(tables, "_bins", F.get))
+        binned = rows.withColumn("_cells", computed_apart(_cells(features)))
+        listed = self.rarities.take(_MAX_LISTED_CELLS + 1)
+        found = _look_up(binned, listed) if len(listed) <= _MAX_LISTED_CELLS else self._join(binned, len(features))
+        rarities = F.transform("_rarities", lambda rarity: F.coalesce(rarity, F.lit(self.unseen_rarity)))
         mean = F.aggregate("_rarities", F.lit(0.0), lambda so_far, rarity: so_far + rarity) / len(features)
         rarest = F.array_position("_rarities", F.array_max("_rarities")).cast("int")
-        reason = F.element_at(F.lit([feature.name for feature in features]), rarest)
+        reason = F.element_at(F.lit(list(features)), rarest)
         scores = {"anomaly_score": F.round(F.log10(mean), 3), "main_reason": reason}
-        return found.withColumns(scores).drop("_bins", "_rarities")
+        return found.withColumn("_rarities", rarities).withColumns(scores).drop("_cells", "_rarities")
+
+    def _join(self, rows: DataFrame, features: int) -> DataFrame:
+        """The rows with their cells' ``_rarities``, by a join per feature, whose skew adaptive execution splits."""
+        names = [f"_rarity_{position}" for position in range(features)]
+        for position, name in enumerate(names):
+            rows = rows.withColumn("_cell", F.col("_cells")[position])
+            rows = rows.join(self.rarities.toDF("_cell", name), "_cell", "left")
+        return rows.withColumn("_rarities", F.array(*names)).drop("_cell", *names)
+
+
+def _look_up(rows: DataFrame, listed: list[Row]) -> DataFrame:
+    """The rows with their cells' ``_rarities``, from a hash table that is part of the plan."""
+    buckets: list[dict[str, list]] = [{"cells": [], "rarities": []} for _ in range(len(listed) // 8 + 1)]
+    for cell, rarity in listed:
+        buckets[cell % len(buckets)]["cells"].append(cell)
+        buckets[cell % len(buckets)]["rarities"].append(rarity)
+    table = constant(buckets, "array<struct<cells: array<long>, rarities: array<double>>>")
+
+    def rarity_of(cell: Column) -> Column:
+        bucket = F.get(table, F.pmod(cell, F.lit(len(buckets))).cast("int"))
+        return F.get(bucket["rarities"], F.array_position(bucket["cells"], cell).cast("int") - 1)
+
+    return rows.withColumn("_rarities", F.transform("_cells", rarity_of))
 
 
 def score_incoming_trips(stored: DataFrame, batches: DataFrame) -> DataFrame:
@@ -59,34 +95,33 @@ def _delivery_date(rows: DataFrame) -> Column:
     return F.coalesce(*(F.col(name).try_cast("date") for name in clues))
 
 
-def _features(delivered_on: Column) -> list[Feature]:
+def _features(delivered_on: Column) -> dict[str, Column]:
     def number(name: str) -> Column:
         return F.col(name).cast("double")
 
     fare, distance, minutes = number("fare_amount"), number("trip_distance"), trip_minutes()
     charged = sum(F.coalesce(number(name), F.lit(0.0)) for name in trips.CHARGES)
     whole_years_late = (F.datediff(delivered_on, F.col(trips.PICKUP).cast("date")) / 365).cast("int")
-    return [
-        scaled("distance", distance, 3),
-        scaled("duration", minutes, 3),
-        scaled("speed", F.try_divide(distance * 60, minutes), 3),
-        scaled("fare", fare, 3),
-        scaled("fare_per_mile", F.try_divide(F.abs(fare), distance), 3),
-        scaled("tip_share", F.try_divide(number("tip_amount") * 100, fare), 2),
-        scaled("tolls", number("tolls_amount"), 2),
-        scaled("total_mismatch", F.rint(number("total_amount") - charged), 1),
-        scaled("pickup_year", whole_years_late, 1),
-        categorical("passengers", F.col("passenger_count"), 16),
-        categorical("vendor", F.col(trips.VENDOR), 128),
-        categorical("rate_code", F.col("ratecodeid"), 128),
-        categorical("payment_type", F.col("payment_type"), 16),
-        categorical("flag", F.when(F.length(trips.FLAG) != 1, -1).otherwise(F.ascii(trips.FLAG)), 128),
-        categorical("pickup_zone", F.col(trips.PICKUP_ZONE), 512),
-        categorical("dropoff_zone", F.col(trips.DROPOFF_ZONE), 512),
-    ]
-
-
-def _rarities(counts: np.ndarray) -> np.ndarray:
-    ascending = np.sort(counts)
-    as_uncommon = np.cumsum(ascending)[np.searchsorted(ascending, counts, side="right") - 1]
-    return ((counts.sum() + 1) / (as_uncommon + 1)).round(3)
+    return {
+        "distance": scaled(distance, 3),
+        "duration": scaled(minutes, 3),
+        "speed": scaled(F.try_divide(distance * 60, minutes), 3),
+        "fare": scaled(fare, 3),
+        "fare_per_mile": scaled(F.try_divide(F.abs(fare), distance), 3),
+        "tip_share": scaled(F.try_divide(number("tip_amount") * 100, fare), 2),
+        "tolls": scaled(number("tolls_amount"), 2),
+        "total_mismatch": scaled(F.rint(number("total_amount") - charged), 1),
+        "pickup_year": scaled(whole_years_late, 1),
+        "passengers": hashed(number("passenger_count")),
+        "vendor": F.col(trips.VENDOR),
+        "rate_code": hashed(number("ratecodeid")),
+        "payment_type": F.col("payment_type"),
+        "flag": hashed(F.col(trips.FLAG)),
+        "pickup_zone": F.col(trips.PICKUP_ZONE),
+        "dropoff_zone": F.col(trips.DROPOFF_ZONE),
+    }
+
+
+def _cells(features: dict[str, Column]) -> Column:
+    """One number for each feature and its bin. A missing value has a cell too."""
+    return F.array(*(F.xxhash64(F.lit(name), value.cast("long")) for name, value in features.items()))

@@ -11,15 +11,13 @@ from tripledger.trips import BATCH_MONTH, KEY
 def expected_fares(batches: DataFrame) -> DataFrame:
     """Each row of the newest file with its fare and its ``expected_fare``."""
     earlier, newest = _earlier_and_newest(batches)
-    expected = FareModel.fit(earlier).expected_fare()
-    return newest.select(*KEY, "trip_distance", "ratecodeid", "fare_amount", expected.alias("expected_fare"))
+    return FareModel.fit(earlier).predict(newest.select(*KEY, "trip_distance", "ratecodeid", "fare_amount"))
 
 
 def proposed_rate_codes(batches: DataFrame) -> DataFrame:
     """Each row of the newest file with its rate code, if it has one, and a ``predicted_ratecodeid``."""
     earlier, newest = _earlier_and_newest(batches)
-    predicted = RateCodeModel.fit(earlier).predicted_code()
-    return newest.select(*KEY, "trip_distance", "fare_amount", "ratecodeid", predicted.alias("predicted_ratecodeid"))
+    return RateCodeModel.fit(earlier).predict(newest.select(*KEY, "trip_distance", "fare_amount", "ratecodeid"))
 
 
 def _earlier_and_newest(batches: DataFrame) -> tuple[DataFrame, DataFrame]:

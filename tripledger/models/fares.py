@@ -1,114 +1,142 @@
-"""The fare to expect for a trip: per rate code, a base plus so much per mile and per minute."""
+"""The fare to expect for a trip: per rate code, a base plus so much per mile and per minute.
+
+Every code that occurs, null included, gets a tariff of its own. What counts as a meter fault is learned per code too,
+from the quartiles of each measure, so nothing depends on the units or on the size of the city.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
-from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.models.features import in_flood, look_up, trip_minutes
+from tripledger.functions.amounts import finite
+from tripledger.models.features import trip_minutes, weighted
+from tripledger.operators.hot_keys import look_up_key
+from tripledger.scratch import materialize
 
-# Rate codes below 99 have a tariff each. All others, null included, share the tariff of 99, "unknown".
-_UNKNOWN_CODE = 99
+_TERMS = ("miles", "minutes", "fare")
+_MEASURES = (*_TERMS, "speed")
 
-# Values beyond these are taken for meter faults: not learned from, and replaced when predicting.
-_MAX_MILES, _MAX_MINUTES, _MAX_FARE = 200, 360, 2000
+# Quartiles are read off a histogram of base-2 logarithms with this many bins per doubling.
+_BINS_PER_DOUBLING = 8
 
-# A rate code with fewer usable rows is priced like the commonest code.
-_MIN_ROWS = 20
+# A value is a fault if it lies beyond a quartile by this many interquartile ranges, and one more doubling.
+_FENCE_RANGES = 2.0
 
 # After a first fit, the fit is repeated on the rows within this many standard errors of the last one.
 _REFITS, _TRIM_WIDTH = 2, 2.0
 
-
-class Tariff(NamedTuple):
-    """A fitted tariff, its standard error, and the average trip that it was learned from."""
-
-    base: float = 0.0
-    per_mile: float = 0.0
-    per_minute: float = 0.0
-    error: float = 0.0
-    usual_miles: float = 1.0
-    usual_minutes: float = 1.0
+# This much variance is added to distance and duration, so that any number of rows, even one, has a solution.
+_RIDGE = 1e-6
 
 
 @dataclass(frozen=True)
 class FareModel:
-    """One tariff for each rate code from 0 to 99."""
+    """A table with a ``_tariff`` for each ``_code``, and the commonest code's tariff for codes that it lacks."""
 
-    tariffs: tuple[Tariff, ...]
+    tariffs: DataFrame
+    fallback: dict[str, float] | None
 
     @classmethod
     def fit(cls, history: DataFrame) -> FareModel:
-        """Learn the tariffs by trimmed least squares. Each fit is one aggregation into ten sums per code."""
-        fare = F.when(~in_flood(history), _plausible(F.col("fare_amount"), _MAX_FARE))
-        usable = history.select(
-            _code().alias("code"), _miles().alias("miles"), _minutes().alias("minutes"), fare.alias("fare")
-        ).dropna()
-        model = cls._least_squares(usable)
-        for _ in range(_REFITS):
-            tariff = model._tariff(F.col("code"))
-            miss = F.abs(F.col("fare") - _price(tariff, F.col("miles"), F.col("minutes")))
-            model = cls._least_squares(usable.where(miss <= tariff["error"] * _TRIM_WIDTH + 0.01))
-        return model
-
-    def expected_fare(self) -> Column:
-        """A finite fare of at least 0 for any trip. An unusable distance or duration is estimated."""
-        tariff, miles, minutes = self._tariff(_code()), _miles(), _minutes()
-        speed = tariff["usual_miles"] / tariff["usual_minutes"]
+        """Learn the tariffs by trimmed least squares. Each fit is one aggregation into a few sums per code."""
+        columns = {"_code": F.col("ratecodeid"), "fare": _positive(F.col("fare_amount")), **_measures()}
+        rows = weighted(history, [each.alias(name) for name, each in columns.items()])
+        rows = materialize(rows.dropna(subset=list(_MEASURES)))
+        sound = F.least(*(_is_sound(name, F.col(name)) for name in _MEASURES))
+        miss = F.abs(F.col("fare") - _price(F.col("miles"), F.col("minutes")))
+        tariffs = materialize(_fences(rows))
+        for learned_from in [sound] + [sound & (miss <= _TRIM_WIDTH * _field("error"))] * _REFITS:
+            tariffs = materialize(_least_squares(look_up_key(rows, tariffs, ["_code"], "inner"), learned_from))
+        commonest = tariffs.orderBy(F.desc("_tariff.weight"), "_code").first()
+        return cls(tariffs, commonest and commonest["_tariff"].asDict())
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """The rows with an ``expected_fare`` that is finite and at least 0; it is 0 if nothing was learned.
+
+        A distance and a duration that fit each other are used however large they are. Otherwise a faulty one is
+        estimated from the other.
+        """
+        if self.fallback is None:
+            return rows.withColumn("expected_fare", F.lit(0.0))
+        measures, speed = _measures(), _field("usual_speed")
+        agree = _is_sound("speed", measures["speed"])
+        miles, minutes = (F.when(agree | _is_sound(name, measures[name]), measures[name]) for name in _TERMS[:2])
         price = _price(
-            tariff,
-            F.coalesce(miles, minutes * speed, tariff["usual_miles"]),
-            F.coalesce(minutes, miles / speed, tariff["usual_minutes"]),
+            F.coalesce(miles, minutes * speed, _field("usual_miles")),
+            F.coalesce(minutes, F.try_divide(miles, speed), _field("usual_minutes")),
         )
-        return F.round(F.greatest(price, F.lit(0.0)), 2)
-
-    @classmethod
-    def _least_squares(cls, usable: DataFrame) -> FareModel:
-        # Sums of whole hundredths are exact up to 2^53, so the partitioning does not show in the result.
-        terms = [F.lit(100.0), *(F.rint(F.col(name) * 100) for name in ("miles", "minutes", "fare"))]
-        sums = F.array(*(F.sum(one * other) for one, other in combinations_with_replacement(terms, 2)))
-        per_code = usable.groupBy("code").agg(F.count("*").alias("rows"), sums.alias("sums")).collect()
-        commonest = max(per_code, key=lambda code: (code["rows"], -code["code"]), default=None)
-        fallback = _solve(commonest["sums"]) if commonest else Tariff()
-        fitted = {code["code"]: _solve(code["sums"]) for code in per_code if code["rows"] >= _MIN_ROWS}
-        return cls(tuple(fitted.get(code, fallback) for code in range(_UNKNOWN_CODE + 1)))
-
-    def _tariff(self, code: Column) -> dict[str, Column]:
-        table = np.array(self.tariffs)
-        return {name: look_up(table[:, position], code) for position, name in enumerate(Tariff._fields)}
-
-
-def _solve(sums: list[float]) -> Tariff:
-    """The tariff from the sums of products of (1, miles, minutes, fare), all in hundredths."""
-    moments = np.zeros((4, 4))
-    moments[np.triu_indices(4)] = np.array(sums) / sums[0]
-    moments += np.triu(moments, 1).T
-    weights = np.linalg.lstsq(moments[:3, :3], moments[:3, 3], rcond=None)[0]
-    variance = max(moments[3, 3] - weights @ moments[:3, 3], 0.0)
-    return Tariff(*map(float, (*weights, np.sqrt(variance), moments[0, 1], moments[0, 2])))
-
-
-def _price(tariff: dict[str, Column], miles: Column, minutes: Column) -> Column:
-    return tariff["base"] + tariff["per_mile"] * miles + tariff["per_minute"] * minutes
-
-
-def _code() -> Column:
-    code = F.col("ratecodeid")
-    return F.when(code.between(0, _UNKNOWN_CODE), code.cast("int")).otherwise(_UNKNOWN_CODE)
-
-
-def _miles() -> Column:
-    return _plausible(F.col("trip_distance"), _MAX_MILES)
-
-
-def _minutes() -> Column:
-    return _plausible(trip_minutes(), _MAX_MINUTES)
-
-
-def _plausible(number: Column, most: float) -> Column:
-    return F.when(number.between(0.01, most), number.cast("double"))
+        fallback = F.struct(*(F.lit(value).cast("double").alias(name) for name, value in self.fallback.items()))
+        found = look_up_key(rows.withColumn("_code", F.col("ratecodeid")), self.tariffs, ["_code"], "left")
+        priced = found.withColumn("_tariff", F.coalesce("_tariff", fallback)).withColumn("expected_fare", price)
+        expected = F.round(F.greatest(finite(F.col("expected_fare")), F.lit(0.0)), 4)
+        return priced.withColumn("expected_fare", expected).drop("_code", "_tariff")
+
+
+def _measures() -> dict[str, Column]:
+    miles, minutes = _positive(F.col("trip_distance")), _positive(trip_minutes())
+    return {"miles": miles, "minutes": minutes, "speed": _positive(miles / minutes)}
+
+
+def _positive(number: Column) -> Column:
+    return F.nullif(F.greatest(finite(number), F.lit(0.0)), F.lit(0.0))
+
+
+def _field(name: str) -> Column:
+    return F.col(f"_tariff.{name}")
+
+
+def _is_sound(name: str, value: Column) -> Column:
+    return value.between(_field(f"least_{name}"), _field(f"most_{name}"))
+
+
+def _price(miles: Column, minutes: Column) -> Column:
+    return _field("base") + _field("per_mile") * miles + _field("per_minute") * minutes
+
+
+def _fences(rows: DataFrame) -> DataFrame:
+    """Per code, the least, usual and most value of each measure. The range of doubles bounds a histogram's length."""
+    values = rows.unpivot(["_code", "weight"], list(_MEASURES), "measure", "value")
+    level = (F.rint(F.log2("value") * _BINS_PER_DOUBLING) / _BINS_PER_DOUBLING).alias("level")
+    bins = values.groupBy("_code", "measure", level).agg(F.sum("weight").alias("weight"))
+    histogram = Window.partitionBy("_code", "measure")
+    share = F.sum("weight").over(histogram.orderBy("level")) / F.sum("weight").over(histogram)
+    fields = []
+    for name in _MEASURES:
+        low, middle, high = (f"min(if(measure = '{name}' AND 4 * share >= {k}, level, NULL))" for k in (1, 2, 3))
+        reach = f"({_FENCE_RANGES} * ({high} - {low}) + 1)"
+        levels = {"least": f"{low} - {reach}", "usual": middle, "most": f"{high} + {reach}"}
+        fields += [f"pow(2, {value}) AS {kind}_{name}" for kind, value in levels.items()]
+    return bins.withColumn("share", share).groupBy("_code").agg(F.expr(f"struct({', '.join(fields)}) AS _tariff"))
+
+
+def _least_squares(rows: DataFrame, learned_from: Column) -> DataFrame:
+    """Each code's tariff, fitted anew. Measures are taken relative to their usual values, which keeps sums in range."""
+    relative = {name: F.when(learned_from, F.try_divide(name, _field(f"usual_{name}"))) for name in _TERMS}
+    products = [(name,) for name in _TERMS] + list(combinations_with_replacement(_TERMS, 2))
+    learned = "sum(if(fare > 0, weight, NULL))"
+    means = (F.expr(f"sum(weight * {' * '.join(each)}) / {learned} AS {'_'.join(each)}") for each in products)
+    moments = rows.withColumns(relative).groupBy("_code", "_tariff").agg(F.sum("weight").alias("weight"), *means)
+    solved = moments.selectExpr(
+        "*",
+        f"miles_miles - miles * miles + {_RIDGE} AS a",
+        "miles_minutes - miles * minutes AS b",
+        f"minutes_minutes - minutes * minutes + {_RIDGE} AS c",
+        "miles_fare - miles * fare AS u",
+        "minutes_fare - minutes * fare AS v",
+        "try_divide(c * u - b * v, a * c - b * b) AS by_miles",
+        "try_divide(a * v - b * u, a * c - b * b) AS by_minutes",
+    )
+    fitted = {
+        "base": "coalesce(fare - by_miles * miles - by_minutes * minutes, 1)",
+        "per_mile": "coalesce(try_divide(by_miles, _tariff.usual_miles), 0)",
+        "per_minute": "coalesce(try_divide(by_minutes, _tariff.usual_minutes), 0)",
+        "error": f"sqrt(greatest(fare_fare - fare * fare - by_miles * u - by_minutes * v, {_RIDGE}))",
+    }
+    tariff = F.col("_tariff").withField("weight", F.col("weight").cast("double"))
+    for name, value in fitted.items():
+        tariff = tariff.withField(name, F.expr(value) * _field("usual_fare"))
+    return solved.select("_code", tariff.alias("_tariff"))

@@ -1,51 +1,33 @@
-"""Features with a fixed number of bins.
+"""What the models see of a trip, and how much each row counts when they learn.
 
-A model over such features is a small table of counts or sums, whatever the size of the data. Spark computes
-it in one aggregation, and applying it is a plain column expression without a shuffle.
+A feature maps a value to a bin, which is a whole number without any ceiling: a code is its own bin, and a measure has
+so many bins per doubling. Models are tables over the bins that occur, and are applied by joins.
 """
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger import trips
-from tripledger.functions.columns import constant
 from tripledger.functions.times import seconds_between
-from tripledger.operators.hot_keys import hot_key_condition
+from tripledger.operators.hot_keys import with_key_aggregates
 
-MISSING = 0
+# The weight of one trip. Weights are whole numbers, so their sums do not depend on the order of the rows.
+TRIP_WEIGHT = 1 << 20
 
-# Magnitudes beyond this share the outermost bins of a scaled feature.
-_LARGEST_MAGNITUDE = 10_000
 
-# A key with more than this share of all rows is a flood. Its rows count with this weight in a histogram.
-_FLOOD_SHARE, _FLOOD_WEIGHT = 0.001, 1 / 128
+def scaled(number: Column, bins_per_doubling: int) -> Column:
+    """The bin of a number of either sign on a logarithmic scale. Zero, NaN and infinities have their own."""
+    real = number.cast("double")
+    steps = F.signum(real) * (1 + F.log1p(F.abs(real)) * (bins_per_doubling / math.log(2)))
+    return F.when(F.abs(real) < math.inf, steps.cast("long")).otherwise(hashed(real))
 
 
-class Feature(NamedTuple):
-    """A named expression whose value is one of ``size`` bins, of which bin 0 stands for a missing value."""
-
-    name: str
-    bin: Column
-    size: int
-
-
-def scaled(name: str, number: Column, bins_per_doubling: int) -> Feature:
-    """A number of either sign on a logarithmic scale. Zero has a bin of its own."""
-    reach = math.asinh(_LARGEST_MAGNITUDE)
-    steps = 2 * math.ceil(bins_per_doubling * reach / math.log(2))
-    position = F.width_bucket(F.asinh(number), F.lit(-reach), F.lit(reach), steps) + (number > 0).cast("long")
-    return Feature(name, F.coalesce(position + 1, F.lit(MISSING)), steps + 4)
-
-
-def categorical(name: str, code: Column, codes: int) -> Feature:
-    """A bin for each whole number from 0 to below ``codes``, one for all below them and one for all above."""
-    position = F.width_bucket(code, F.lit(0), F.lit(codes), codes)
-    return Feature(name, F.coalesce(position + 1, F.lit(MISSING)), codes + 3)
+def hashed(value: Column) -> Column:
+    """A bin for each value of any type; null for null."""
+    return F.when(value.isNotNull(), F.xxhash64(value))
 
 
 def trip_minutes() -> Column:
@@ -53,24 +35,10 @@ def trip_minutes() -> Column:
     return seconds_between(trips.PICKUP, trips.DROPOFF) / 60
 
 
-def in_flood(rows: DataFrame) -> Column:
-    """True for the rows of a key that comes so often that it must be a stuck meter, not that many trips."""
-    condition = hot_key_condition(rows, trips.KEY, _FLOOD_SHARE)
-    return F.lit(False) if condition is None else condition
-
-
-def count_bins(rows: DataFrame, features: Sequence[Feature], label: Column, labels: int) -> list[np.ndarray]:
-    """For each feature, the weighted number of rows per label and bin. ``label`` must lie in ``range(labels)``."""
-    weight = F.when(in_flood(rows), _FLOOD_WEIGHT).otherwise(1.0).alias("weight")
-    # In a step of their own the features share their common terms, which inside the explode they would not.
-    binned = rows.select(label.alias("label"), weight, F.array(*(feature.bin for feature in features)).alias("bins"))
-    cells = binned.select("label", "weight", F.posexplode_outer("bins").alias("feature", "bin"))
-    counts = [np.zeros((labels, feature.size)) for feature in features]
-    for row in cells.groupBy("feature", "label", "bin").agg(F.sum("weight").alias("rows")).collect():
-        counts[row["feature"]][row["label"], row["bin"]] = row["rows"]
-    return counts
-
+def weighted(rows: DataFrame, columns: Sequence[Column]) -> DataFrame:
+    """These columns of every row, with a ``weight`` by which the rows of a key share that of one trip.
 
-def look_up(table: np.ndarray, position: Column) -> Column:
-    """The element, or for a matrix the row, at a position of a small table."""
-    return F.get(constant(table.tolist(), "array<" * table.ndim + "double" + ">" * table.ndim), position)
+    A record that a stuck meter sends a million times thus counts like any other trip.
+    """
+    counted = with_key_aggregates(rows, trips.KEY, {"_key_rows": F.count("*")})
+    return counted.select(*columns, F.ceil(TRIP_WEIGHT / F.col("_key_rows")).alias("weight"))

@@ -4,72 +4,77 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger import trips
 from tripledger.functions.amounts import finite
-from tripledger.models.features import MISSING, Feature, categorical, count_bins, look_up, scaled
+from tripledger.models.features import TRIP_WEIGHT, scaled, weighted
+from tripledger.operators.hot_keys import look_up_key
+from tripledger.operators.pairs import spread_join
+from tripledger.operators.sizes import will_be_broadcast
+from tripledger.scratch import materialize
 
 _UNKNOWN_CODE = 99
 
-# The model chooses among the commonest codes, which keeps its size fixed if a file is full of junk codes.
-_MAX_CODES = 16
-
-# Each code's counts are blended with this many average rows, so that one unseen bin cannot veto the code.
-_SMOOTHING_ROWS = 2.0
-
 
 @dataclass(frozen=True)
 class RateCodeModel:
-    """The codes from commonest to rarest, their log shares, and per feature their log likelihood per bin."""
+    """A table over every code and every bin that training has seen, and the commonest code.
+
+    A code's share of each bin is blended with that of all codes, so that one unseen bin cannot veto the code. The more
+    often a feature's bins have been seen just once with a code, the less that feature is trusted.
+    """
 
-    codes: tuple[int, ...]
-    priors: tuple[float, ...]
-    likelihoods: tuple[np.ndarray, ...]
+    lifts: DataFrame
+    """How much a ``feature``'s ``bin`` adds to a ``code``'s log likelihood, with that code's log ``prior``."""
+    commonest: int | None
 
     @classmethod
     def fit(cls, history: DataFrame) -> RateCodeModel:
-        """Learn from the rows whose rate code is neither null nor 99, in two aggregations."""
-        code = F.col("ratecodeid")
-        shares = history.where(code != _UNKNOWN_CODE).groupBy(code).count()
-        codes = [value for value, _ in shares.orderBy(F.desc("count"), code).take(_MAX_CODES)]
-        if not codes:
-            return cls((), (), ())
-        label = F.array_position(F.lit(codes), code) - 1
-        counts = count_bins(history.where(code.isin(codes)), _features(), label, len(codes))
-        priors = np.log(counts[0].sum(axis=1)).tolist()
-        return cls(tuple(codes), tuple(priors), tuple(map(_log_likelihoods, counts)))
-
-    def predicted_code(self) -> Column:
-        """The likeliest learned code for any trip; null only if nothing was learned."""
-        if not self.codes:
-            return F.lit(None).cast("long")
-        scores = F.lit(list(self.priors))
-        for feature, likelihood in zip(_features(), self.likelihoods):
-            scores = F.zip_with(scores, look_up(likelihood.T, feature.bin), lambda so_far, more: so_far + more)
-        ranked = F.arrays_zip(scores.alias("score"), F.lit(list(self.codes)).alias("code"))
-        return F.array_max(ranked)["code"].cast("long")
-
-
-def _features() -> list[Feature]:
+        """Learn from all rows whose rate code is neither null nor 99."""
+        code, weight = F.col("ratecodeid"), F.col("weight")
+        rows = weighted(history.where(code != _UNKNOWN_CODE), [code.try_cast("long").alias("code"), _bins()])
+        cells = rows.dropna(subset="code").select("code", "weight", F.posexplode("_bins").alias("feature", "bin"))
+        counts = materialize(cells.groupBy("feature", "bin", "code").agg(F.sum(weight).alias("weight")))
+
+        seen_once = F.sum(F.when(weight <= TRIP_WEIGHT, weight).otherwise(0))
+        trust = (F.sum(weight) - seen_once + TRIP_WEIGHT) / (seen_once + TRIP_WEIGHT)
+        per_feature = counts.groupBy("feature").agg((trust * F.sum(weight)).alias("scale"))
+        per_code = counts.where("feature = 0").groupBy("code").agg(F.sum(weight).alias("of_code"))
+        per_bin = counts.groupBy("feature", "bin").agg(F.sum(weight).alias("of_bin"))
+        lift = "CAST(log1p(scale * weight / of_code / of_bin) AS decimal(8, 5)) AS lift"
+        sums = counts.join(per_feature, "feature").join(per_code, "code").join(per_bin, ["feature", "bin"])
+        lifts = materialize(sums.selectExpr("feature", "bin", "code", "ln(of_code) AS prior", lift))
+        return cls(lifts, per_code.agg(_likeliest(F.col("of_code"))).first()[0])
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``predicted_ratecodeid``, which is null only if nothing was learned.
+
+        It is the likeliest of the codes that share a bin with the trip, or else the commonest. A missing value, or
+        one that no code has had, says nothing. Trips with the same bins are scored once.
+        """
+        binned = rows.withColumn("_bins", _bins())
+        cells = binned.select("_bins").distinct().select("_bins", F.posexplode("_bins").alias("feature", "bin"))
+        if will_be_broadcast(self.lifts):
+            matches = cells.join(self.lifts, ["feature", "bin"])
+        else:
+            matches = spread_join(materialize(cells), self.lifts, ["feature", "bin"], "inner")
+        scores = matches.groupBy("_bins", "code").agg((F.max("prior") + F.sum("lift")).alias("score"))
+        best = materialize(scores.groupBy("_bins").agg(_likeliest(F.col("score")).alias("_code")))
+        predicted = F.coalesce("_code", F.lit(self.commonest).cast("long"))
+        found = look_up_key(binned, best, ["_bins"], "left")
+        return found.withColumn("predicted_ratecodeid", predicted).drop("_bins", "_code")
+
+
+def _likeliest(score: Column) -> Column:
+    """The code with the highest score; the smallest if there is a tie."""
+    return F.min(F.struct(-score, "code"))["code"]
+
+
+def _bins() -> Column:
     """Zones give away the airfields. Flat, metered and agreed fares differ in their size and their cents."""
-    fare, distance = F.abs(finite(F.col("fare_amount"))), F.col("trip_distance")
-    return [
-        categorical("pickup_zone", F.col(trips.PICKUP_ZONE), 512),
-        categorical("dropoff_zone", F.col(trips.DROPOFF_ZONE), 512),
-        categorical("fare_cents", F.rint(fare % 1 * 100), 100),
-        scaled("fare", fare, 16),
-        scaled("fare_per_mile", F.try_divide(fare, distance), 8),
-    ]
-
-
-def _log_likelihoods(counts: np.ndarray) -> np.ndarray:
-    average = (counts.sum(axis=0) + 1) / (counts.sum() + counts.shape[1])
-    blended = counts + _SMOOTHING_ROWS * average
-    likelihoods = np.log(blended / blended.sum(axis=1, keepdims=True)).round(3)
-    # A missing value, or one that no code has had, says nothing about the code.
-    likelihoods[:, counts.sum(axis=0) == 0] = 0.0
-    likelihoods[:, MISSING] = 0.0
-    return likelihoods
+    fare = F.abs(finite(F.col("fare_amount")))
+    cents = F.rint(fare % 1 * 100).cast("long")
+    fare_per_mile = scaled(F.try_divide(fare, F.col("trip_distance")), 8)
+    return F.array(trips.PICKUP_ZONE, trips.DROPOFF_ZONE, cents, scaled(fare, 16), fare_per_mile).alias("_bins")
