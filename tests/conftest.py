@@ -34,13 +34,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_data():
     """A few thousand generated trips."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
     """Enough generated trips for estimates and models."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +53,9 @@ def awkward(tmp_path_factory):
 def empty(tmp_path_factory):
     """All tables without rows."""
     return awkward_data.write(tmp_path_factory.mktemp("empty"), {})
+
+
+def _data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

@@ -73,6 +73,19 @@ def test_parquet_commands_agree_with_each_other(spark, tmp_path, run):
     assert "anomaly_score" in run("report anomalies --input @in --stored @period")
 
 
+def test_undo_history_and_housekeeping_commands(spark, tmp_path, run):
+    run("load-period --input @in --target @lake --first 2025-01 --last 2025-02 --overrule")
+    assert run("undo --target @lake") == {"undone": True, "removed_rows": 1}
+    (folder,) = run("expendable --journal @lake.journal --keep 2")
+    assert folder.endswith("/00000001-2025-01/staged")
+    run("start-history --stored @lake --target @history")
+    assert run("load-history --input @in --target @history --month 2025-02")["batch_rows"] == 1
+    run("merge-editions --input @in --output @editions")
+    assert run("apply-withdrawals --input @in --target @editions") == {"withdrawn_trips": 0}
+    assert "NUMBER" in run("rehearse-oracle --input @in --script @load.sql")
+    assert run("check-headers --target @absent") == {"reordered": [], "unusable": []}
+
+
 def test_stream_commands(spark, tmp_path, run):
     run("load-period --input @in --target @target --first 2025-02 --last 2025-02")
     run("stream-new-trips --input @in --stored @target --output @new --checkpoint @one")

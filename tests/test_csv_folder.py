@@ -103,14 +103,38 @@ def test_a_folder_without_csv_files_is_an_absent_table(spark, tmp_path):
     assert CsvFolder(spark, tmp_path, PAIRS).read_inferred() is None
 
 
-@pytest.mark.parametrize("name", ["table", "table/_rows.csv", "table/.rows.csv", "table/year=2025/rows.csv"])
-def test_what_spark_would_misread_is_refused(spark, tmp_path, name):
-    (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-    (tmp_path / name).write_text("id,name\n1,a\n")
+def test_names_that_mean_something_to_spark_are_ordinary_names(spark, tmp_path):
+    read = ["a=b.csv", "_rows.csv", ".rows.csv", "_ 100% [x]*.csv", "copy_rows.csv"]
+    for name in (*read, "notes_v=2.txt", "year=2025/rows.csv", "folder.csv/rows.csv"):
+        (tmp_path / "year=2024" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "year=2024" / name).write_text("id,name\n1,a\n")
+    table = CsvFolder(spark, tmp_path / "year=2024", PAIRS)
+    assert bag(table.read_with_file_names()) == bag([(1, "a", name) for name in read])
+
+
+def test_a_file_in_place_of_the_folder_is_refused(spark, tmp_path):
+    (tmp_path / "table").write_text("id,name\n1,a\n")
     with pytest.raises(TargetError):
         CsvFolder(spark, tmp_path / "table", PAIRS).read()
 
 
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    files = {
+        "same.csv": "ID,Name\n1,a\n",
+        "turned.csv": 'note,"NAME",id\n' + '"x,y",b,2\n' * 50 + "b,2\nx,2,b\n",
+        "twice.csv": "id,name,id\n3,c,3\n",
+        "headless.csv": "4,d\n",
+        "empty.csv": "",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    table = CsvFolder(spark, tmp_path, PAIRS)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "1"}):
+        headers = table.headers()
+        assert (headers.reordered, headers.unusable) == (["turned.csv"], ["headless.csv", "twice.csv"])
+        assert bag(table.read_by_header(headers)) == {(1, "a", "same.csv"): 1, (2, "b", "turned.csv"): 50}
+
+
 def test_damaged_lines_keep_their_numbers_when_files_are_read_in_many_splits(spark, tmp_path):
     damage = {2: ("", "blank"), 150: ("id,name", "header"), 151: ("1,a,b", "field_count"), 400: ("x,a", "bad_value")}
     lines = ["id,name", *(damage[number][0] if number in damage else f"{number},abc" for number in range(2, 401))]

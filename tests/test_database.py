@@ -4,13 +4,14 @@ import uuid
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.sql.types import StructType
 
 from tests.awkward_data import HEADER, SCHEMAS, SKIPPED_HOUR, csv_line, reversal, stored
 from tests.support import Stopped, bag, deliver, files_in, frame, run_sql, stop_at_call, trip
-from tripledger import trips
+from tripledger import session, trips
 from tripledger.errors import LoadError, SchemaMismatch, TargetError
 from tripledger.plans import maintenance, transfer
 from tripledger.plans.database_load import MergeRules, catch_up_database, load_month_to_database
@@ -19,7 +20,7 @@ from tripledger.plans.outcome import LoadReport, Status
 from tripledger.queries import database_target
 from tripledger.sources import database
 from tripledger.sources.database import Connection, DatabaseTable
-from tripledger.sources.trip_targets import SPREAD_COLUMNS, trip_table
+from tripledger.sources.trip_targets import trip_table
 
 EARLY, LATE = datetime(2025, 2, 1), datetime(2025, 3, 1)
 TIPS = ("tpep_pickup_datetime", "tip_amount")
@@ -105,7 +106,7 @@ def test_an_unreachable_or_foreign_table_is_not_taken_for_a_first_load(spark, co
 
 def test_a_column_that_someone_added_to_the_table_is_not_emptied(spark, connection, source):
     wider = StructType([*trips.DATABASE_SCHEMA]).add("audited", "integer")
-    table = DatabaseTable(spark, connection, wider, SPREAD_COLUMNS)
+    table = DatabaseTable(spark, connection, wider, trips.PICKUP)
     table.publish(frame(spark, [{**stored(trip()), "audited": 1}], wider))
     with pytest.raises(SchemaMismatch, match=r"further columns.*\['AUDITED'\]"):
         load_month_to_database(spark, source, connection, "2025-01")
@@ -115,7 +116,7 @@ def test_a_column_that_someone_added_to_the_table_is_not_emptied(spark, connecti
 def test_unfit_rows_of_a_looser_table_are_counted_and_left_out(spark, connection, source):
     loose = SCHEMAS["stored_trips"]
     rows = [stored(trip(8)), stored(trip(9, passenger_count=10**10))]
-    DatabaseTable(spark, connection, loose, SPREAD_COLUMNS).publish(frame(spark, rows, loose))
+    DatabaseTable(spark, connection, loose, trips.PICKUP).publish(frame(spark, rows, loose))
     assert load_month_to_database(spark, source, connection, "2025-02").unfit_stored_rows == 1
     assert rows_of(spark, connection, *TIPS) == bag([trip(8), *FEBRUARY], *TIPS)
 
@@ -128,13 +129,37 @@ def test_a_table_that_a_plain_spark_write_created_can_be_loaded_on(spark, connec
     assert rows_of(spark, connection, *TIPS) == bag([trip(8, tip_amount=Decimal("1.01")), *FEBRUARY], *TIPS)
 
 
-def test_a_parallel_read_gives_each_row_to_exactly_one_task(spark, connection):
-    zones = (None, -7, 0, 1, 2, 9_999_999_999)
-    rows = [stored(trip(pulocationid=zone, total_amount=amount)) for zone in zones for amount in (None, -1.5, 2.0)]
+def test_a_parallel_read_gives_each_task_an_even_range_of_pickups_despite_stray_dates(spark, connection):
+    strays = [trip(pickup=each) for each in (None, datetime(1970, 1, 1), datetime(2090, 1, 1), datetime(2025, 1, 14))]
+    rows = [stored(row) for row in (*map(trip, range(300)), *strays)]
     table = trip_table(spark, connection)
     table.publish(frame(spark, rows, trips.DATABASE_SCHEMA))
-    assert bag(table.read()) == bag(rows)
-    assert table.read().selectExpr("spark_partition_id()").distinct().count() == connection.parallelism
+    placed = table.read().selectExpr("*", "spark_partition_id() AS task").toArrow()
+    assert bag(placed.drop_columns("task")) == bag(rows)
+    tasks = placed.sort_by(trips.PICKUP)["task"].to_pylist()
+    assert tasks == sorted(tasks) and all(70 < tasks.count(task) < 130 for task in range(connection.parallelism))
+
+
+def test_an_insert_only_load_that_keeps_stamps_just_appends(spark, connection, source):
+    load_month_to_database(spark, source, connection, "2025-01", rules=MergeRules(load_time=EARLY))
+    rules = MergeRules(MergeMode.INSERT_ONLY, LATE, restamp_all=False)
+    with mock.patch.object(DatabaseTable, "_apply", side_effect=AssertionError("the table was refilled")):
+        for _ in range(2):
+            load_month_to_database(spark, source, connection, "2025-02", rules=rules)
+    assert rows_of(spark, connection, "tip_amount", "create_ts") == {(2, EARLY): 3, (2, LATE): 1}
+
+
+@pytest.mark.parametrize("mishap", ["stop", "rerun task"])
+def test_an_append_that_goes_wrong_is_mended_by_a_refill(spark, connection, source, mishap):
+    rules, insert = MergeRules(MergeMode.INSERT_ONLY, restamp_all=False), DatabaseTable._insert
+    load_month_to_database(spark, source, connection, "2025-02")
+    if mishap == "stop":
+        with pytest.raises(Stopped), stop_at_call(DatabaseTable, "_write", 1):
+            load_month_to_database(spark, source, connection, "2025-01", rules=rules)
+    repeats = iter([2] if mishap == "rerun task" else [])
+    with mock.patch.object(DatabaseTable, "_insert", lambda *given: [insert(*given) for _ in range(next(repeats, 1))]):
+        load_month_to_database(spark, source, connection, "2025-01", rules=rules)
+    assert rows_of(spark, connection, *TIPS) == bag(BOTH_MONTHS, *TIPS)
 
 
 @pytest.mark.parametrize("restart", ["same load", "recovery alone", "another load"])
@@ -233,13 +258,26 @@ def test_the_database_itself_shows_the_clock_times_of_the_file(spark, connection
     assert bag(spark.read.jdbc(connection.url, as_text)) == bag([("2025-03-09 02:30:00.00025",)])
 
 
-def test_a_jvm_in_another_zone_is_warned_about(spark, connection, caplog):
-    zones = spark._jvm.java.util.TimeZone
-    for zone, warned in (("Europe/London", True), ("UTC", False)):
-        caplog.clear()
-        zones.setDefault(zones.getTimeZone(zone))
+def test_a_jvm_in_another_zone_is_refused_before_anything_is_read_or_written(spark, connection, source):
+    load_month_to_database(spark, source, connection, "2025-02")
+    planned, zones = trip_table(spark, connection).read(), spark._jvm.java.util.TimeZone
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        with pytest.raises(LoadError, match="America/New_York"):
+            load_month_to_database(spark, source, connection, "2025-01")
+        with pytest.raises(Exception, match="would shift clock times"):
+            planned.collect()
+    finally:
+        zones.setDefault(zones.getTimeZone("UTC"))
+    assert rows_of(spark, connection, *TIPS) == bag(FEBRUARY, *TIPS)
+
+
+def test_executors_are_asked_for_their_zone(spark, connection, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    trip_table(spark, connection)
+    monkeypatch.setattr(session, "_JVM_ZONE", "'Asia/Kolkata'")
+    with pytest.raises(LoadError, match="Asia/Kolkata"):
         trip_table(spark, connection)
-        assert ("will shift the times" in caplog.text) == warned
 
 
 def test_a_journal_that_the_next_run_could_not_find_is_refused(spark, connection, monkeypatch, tmp_path):

@@ -54,7 +54,7 @@ def test_a_failing_task_leaves_the_table_as_it_was(spark, tmp_path, kind):
     with pytest.raises(Exception, match="no disk"):
         table.publish(failing, label="failing")
     assert files_in(tmp_path / "table") == before
-    assert not table.journal.has_committed("failing")
+    assert table.journal.last_committed().label != "failing"
     assert bag(open_table(spark, kind, tmp_path / "table").read_for_update()) == bag(OLD)
 
 

@@ -6,11 +6,13 @@ from typing import NamedTuple
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from tests import awkward_data
 from tests.awkward_data import ALL_NULL, reversal, stored
 from tests.support import NOON, assert_same_table, bag, deliver, files_in, run_sql, stop_at_call, trip, write_parquet
 from tripledger import trips
+from tripledger.plans.lake_load import backfill
 from tripledger.queries import streams
 from tripledger.queries.tables import Tables
 from tripledger.reports.history import as_stored_version
@@ -85,8 +87,43 @@ def test_stops_at_every_step_of_a_write_lose_and_double_nothing(spark, tmp_path,
     for stop in ((Entry, "commit", 0), (Location, "move_to", 1), (Entry, "finish", 1)):
         with pytest.raises(StreamingQueryException, match="Stopped"), stop_at_call(*stop):
             job.start(feed).awaitTermination()
-    job.start(feed).awaitTermination()
-    assert_same_table(job.output(spark, tmp_path / "output").read().toArrow(), run_sql(data_dir, job.sql))
+    for restart in (feed, Feed(tmp_path / "input", tmp_path / "new checkpoint")):
+        job.start(restart).awaitTermination()
+        assert_same_table(job.output(spark, tmp_path / "output").read().toArrow(), run_sql(data_dir, job.sql))
+
+
+def test_a_file_that_lacks_a_column_stops_the_stream_before_any_write(tmp_path, job):
+    let_arrive(tmp_path / "input", 0)
+    lacking = StructType([field for field in trips.FILE_SCHEMA if field.name not in ("total_amount", trips.FLAG)])
+    write_parquet(tmp_path / "input/yellow_tripdata_2025-03.parquet/part-9.parquet", [trip(0)], lacking)
+    before = files_in(tmp_path / "output")
+    with pytest.raises(StreamingQueryException, match=f"part-9.parquet: missing columns: {trips.FLAG}, total_amount"):
+        job.start(Feed(tmp_path / "input", tmp_path / "checkpoint")).awaitTermination()
+    assert files_in(tmp_path / "output") == before and not files_in(tmp_path / "fares")
+
+
+def test_a_stream_after_a_backfill_takes_only_the_files_that_came_since(spark, tmp_path):
+    source, target = tmp_path / "in put", tmp_path / "target"
+    deliver(source, "2025-01", [trip(0), trip(0), trip(1)])
+    write_parquet(source / "yellow_tripdata_2025-02.parquet/first part+é%.parquet", [trip(2)], trips.FILE_SCHEMA)
+    backfill(spark, source, target)
+    write_parquet(source / "yellow_tripdata_2025-02.parquet/second.parquet", [reversal(trip(2))], trips.FILE_SCHEMA)
+    loads.start_upsert(spark, Feed(source, tmp_path / "checkpoint"), target).awaitTermination()
+    expected = [trip(0), trip(0), trip(1), trip(2), reversal(trip(2))]
+    assert bag(trip_lake(spark, target).read(), *trips.COLUMNS) == bag(expected)
+    assert not any(field.metadata for field in spark.read.parquet(str(target)).schema)
+
+
+def test_retention_clears_only_what_the_running_job_wrote_itself(spark, tmp_path):
+    source, target = tmp_path / "input", tmp_path / "target"
+    deliver(source, "2025-01", [trip()])
+    backfill(spark, source, target)
+    for month in (2, 3, 4, 5):
+        deliver(source, f"2025-0{month}", [trip(month)])
+    feed = Feed(source, tmp_path / "checkpoint", max_files_per_batch=1, keep_replaced=1)
+    loads.start_upsert(spark, feed, target).awaitTermination()
+    kept = {int(name[:8]) for name in files_in(tmp_path / "target.journal") if name.endswith(".parquet")}
+    assert kept == {2, 5} and trip_lake(spark, target).read().count() == 5
 
 
 def test_the_feed_of_new_trips_never_rewrites_a_file(spark, tmp_path, data_dir):

@@ -7,12 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.cli.catalog import QUERIES, REPORTS
 from tripledger.cli.options import PACE, RULES, TABLE, Given
-from tripledger.plans import daily_totals, database_load, file_load, lake_load, maintenance, quarantine, transfer
+from tripledger.plans import (
+    daily_totals,
+    database_load,
+    dry_run,
+    file_load,
+    history_load,
+    lake_load,
+    maintenance,
+    quarantine,
+    transfer,
+)
 from tripledger.plans.outcome import LoadReport
 from tripledger.sources.folders import ParquetFolder
+from tripledger.sources.journal import Journal
 from tripledger.sources.monthly import current_month
 from tripledger.sources.partitioned import PartitionedFolder
-from tripledger.sources.trip_targets import trip_table
+from tripledger.sources.trip_targets import trip_files, trip_table
+from tripledger.storage import Location
 from tripledger.streaming import hourly_totals, loads, reversals
 
 Job = Callable[[SparkSession, Given], object]
@@ -52,7 +64,7 @@ def catch_up_database(spark: SparkSession, given: Given) -> LoadReport:
     return database_load.catch_up_database(spark, given.input, given.connection(), rules=given.rules())
 
 
-@_command("input", "target", optional=("month", "mode", "single-file", "row-cap", "max-damaged"))
+@_command("input", "target", optional=("month", "mode", "single-file", "by-header", "max-damaged"))
 def load_files(spark: SparkSession, given: Given) -> LoadReport:
     """Merge one month's file into a folder of CSV files."""
     return file_load.load_month_to_files(
@@ -62,15 +74,35 @@ def load_files(spark: SparkSession, given: Given) -> LoadReport:
         given.month,
         mode=given.mode,
         single_file=given.single_file,
-        row_cap=given.row_cap,
+        by_header=given.by_header,
         max_damaged=given.max_damaged,
     )
 
 
-@_command("input", "target", "first", "last")
+@_command("input", "target", "first", "last", optional=("overrule",))
 def load_period(spark: SparkSession, given: Given) -> list[dict]:
     """Upsert each month of a period into the partitioned target."""
-    return [run._asdict() for run in lake_load.load_period(spark, given.input, given.target, given.first, given.last)]
+    runs = lake_load.load_period(spark, given.input, given.target, given.first, given.last, overrule=given.overrule)
+    return [run._asdict() for run in runs]
+
+
+@_command("target")
+def undo(spark: SparkSession, given: Given) -> dict:
+    """Put the partitioned target back as it was before its last load."""
+    removed = lake_load.undo_last_load(spark, given.target)
+    return {"undone": removed is not None, "removed_rows": 0 if removed is None else removed.count()}
+
+
+@_command("stored", "target", optional=TABLE)
+def start_history(spark: SparkSession, given: Given) -> None:
+    """Begin a history of trip versions with the rows of an existing target."""
+    history_load.start_history(given.stored_trips(), given.target)
+
+
+@_command("input", "target", optional=("month",))
+def load_history(spark: SparkSession, given: Given) -> LoadReport:
+    """Add one month's file to the history of trip versions."""
+    return history_load.add_month_to_history(spark, given.input, given.target, given.month or current_month())
 
 
 @_command("input", "target", "output", optional=("month",))
@@ -86,10 +118,17 @@ def backfill(spark: SparkSession, given: Given) -> LoadReport:
     return lake_load.backfill(spark, given.input, given.target)
 
 
-@_command("input", "output")
+@_command("input", "output", optional=("stored", *TABLE))
 def merge_editions(spark: SparkSession, given: Given) -> LoadReport:
     """Rebuild a snapshot from first deliveries and republished files."""
-    return lake_load.merge_editions(spark, given.input, given.output)
+    return lake_load.merge_editions(spark, given.input, given.output, given.stored_trips() if given.stored else None)
+
+
+@_command("input", "target", optional=("stored", *TABLE))
+def apply_withdrawals(spark: SparkSession, given: Given) -> dict:
+    """Take the trips that newer editions have dropped out of such a snapshot."""
+    stored = given.stored_trips() if given.stored else None
+    return {"withdrawn_trips": lake_load.apply_withdrawals(spark, given.input, given.target, stored)}
 
 
 @_command("zones", "updates", "output")
@@ -110,6 +149,25 @@ def damaged_lines(spark: SparkSession, given: Given) -> dict:
     return {"damaged_lines": quarantine.quarantine_damaged_lines(spark, given.target, given.quarantine)}
 
 
+@_command("target")
+def check_headers(spark: SparkSession, given: Given) -> dict:
+    """List the files of a CSV target whose header is in another order, or unusable."""
+    headers = trip_files(spark, given.target).headers()
+    return {"reordered": headers.reordered, "unusable": headers.unusable}
+
+
+@_command("input", "script", optional=("table", "parallelism", "output"))
+def rehearse_oracle(spark: SparkSession, given: Given) -> None:
+    """Write the statements of a load into Oracle, and report the values that its table would round or reject."""
+    _present(dry_run.rehearse_oracle_load(given.batches(), given.script, given.table, given.parallelism), given.output)
+
+
+@_command("journal", optional=("keep",))
+def expendable(spark: SparkSession, given: Given) -> list[str]:
+    """List the folders in a journal that a housekeeping job may delete."""
+    return list(map(str, Journal(Location(spark, given.journal)).expendable(given.keep)))
+
+
 @_command("target", "url", optional=("load-time", "replace", *TABLE))
 def migrate(spark: SparkSession, given: Given) -> LoadReport:
     """Copy a CSV target into a new database table."""

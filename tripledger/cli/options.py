@@ -37,7 +37,10 @@ OPTIONS = {
     "last": {"type": valid_month, "help": "the last month, as yyyy-MM"},
     "mode": {"type": MergeMode, "choices": list(MergeMode), "default": MergeMode.UPSERT, "help": "how to merge"},
     "single-file": {"action": "store_true", "help": "write exactly one CSV file"},
-    "row-cap": {"type": int, "help": "load only this many rows, as a trial"},
+    "by-header": {"action": "store_true", "help": "read each stored CSV file by its own header, not by position"},
+    "overrule": {"action": "store_true", "help": "let these months replace rows that later months have delivered"},
+    "keep": {"type": int, "default": 1, "help": "how many of the latest writes to keep whole"},
+    "script": {"help": "a new file for the SQL statements"},
     "max-damaged": {"type": int, "help": "stop if the target has more damaged lines than this"},
     "sample": {"type": float, "help": "load only this random fraction of the rows, as a trial"},
     "load-time": {"type": datetime.fromisoformat, "help": "the stamp for create_ts; by default now, in UTC"},
@@ -54,11 +57,12 @@ OPTIONS = {
     "checkpoint": {"help": "a lasting folder for the stream's progress"},
     "interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "max-files": {"type": int, "help": "the most Parquet files that one micro-batch takes"},
+    "keep-replaced": {"type": int, "help": "delete the job's own replaced files after so many further writes"},
     "fares": {"help": "the folder in which all fares are remembered"},
 }
 TABLE = ("table", "properties", "parallelism", "journal")
 RULES = ("mode", "load-time", "keep-stamps", "fingerprints")
-PACE = ("interval", "max-files")
+PACE = ("interval", "max-files", "keep-replaced")
 
 
 class Given(Namespace):
@@ -78,7 +82,7 @@ class Given(Namespace):
 
     def feed(self) -> Feed:
         """How a stream follows the input folder."""
-        return Feed(self.input, self.checkpoint, self.interval, self.max_files)
+        return Feed(self.input, self.checkpoint, self.interval, self.max_files, self.keep_replaced)
 
     def any_target(self) -> Target:
         """The target that ``--stored`` names."""

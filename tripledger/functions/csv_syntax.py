@@ -9,6 +9,8 @@ lines are sound. One regular expression per schema decides that, and plain casts
 * A time is ISO 8601 with up to six decimals. An offset may follow, but the written clock time counts.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -96,6 +98,20 @@ def writable_text(text: Column) -> Column:
     return F.nullif(F.translate(text, "\r\n", "  "), F.lit(""))
 
 
+def writable_time(time: Column) -> Column:
+    """The time as it is. One that a field cannot hold, as its year is not from 1 to 9999, fails the job."""
+    complaint = F.concat(F.lit("a CSV target could not be read back with the time "), time.cast("string"))
+    return F.when(~F.year(time).between(1, 9999), F.raise_error(complaint)).otherwise(time)
+
+
+def header_names(line: str) -> list[str] | None:
+    """The names in a header line, with A to Z in lower case; None if its quotes are not in order."""
+    fields = re.findall(f"(?s)({_ANY_FIELD}),", f"{line},")
+    if ",".join(fields) != line:
+        return None
+    return [(field[1:-1] if field.startswith('"') else field).encode().lower().decode() for field in fields]
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"(?s)\A(?:{pattern})\z")
 

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from tripledger import trips
 from tripledger.operators.merge import matched_rows, retained_rows
-from tripledger.plans.lake_load import read_lake_batch
+from tripledger.plans.lake_load import read_lake_batch, upsert_deliveries
 from tripledger.plans.outcome import LoadReport, Status
 from tripledger.reports.totals import DAY_AND_ZONE, PICKUP_DATE, daily_zone_totals, with_pickup_date
 from tripledger.sources.partitioned import PartitionedFolder
@@ -47,7 +47,7 @@ def load_month_with_totals(
     if not totals.exists():
         build_daily_totals(spark, target_folder, totals_folder)
     first_load = not lake.exists()
-    months, days = lake.upsert(batch, trips.KEY, label=month).incoming, with_pickup_date(batch)
+    months, days = upsert_deliveries(lake, batch, month).incoming, with_pickup_date(batch)
     affected = matched_rows(target=with_pickup_date(lake.read_partitions(months)), batch=days, key=DAY_AND_ZONE)
     unaffected = retained_rows(target=totals.read_partitions(months), batch=days, key=DAY_AND_ZONE)
     totals.publish(unaffected.unionByName(daily_zone_totals(affected)), label=month)

@@ -7,17 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger import trips
+from tripledger.errors import TargetError
+from tripledger.functions.columns import constant
 from tripledger.operators.conform import cast_columns
+from tripledger.operators.hot_keys import look_up_key
+from tripledger.operators.keyed import distinct_keys
 from tripledger.operators.versions import latest_versions
 from tripledger.plans.outcome import LoadReport, Status
+from tripledger.scratch import materialize
+from tripledger.sources.constants import no_rows
 from tripledger.sources.folders import ParquetFolder
-from tripledger.sources.monthly import MonthlyFiles, months_from
-from tripledger.sources.partitioned import INCOMING
+from tripledger.sources.monthly import MonthlyFiles, month_of_source, months_from, source_files
+from tripledger.sources.partitioned import INCOMING, PartitionedFolder, Touched
 from tripledger.sources.trip_targets import trip_lake
 from tripledger.storage import Folder
 
 log = logging.getLogger(__name__)
 
+FELL_BACK = "fell_back"
+_EDITION_RANK = (trips.BATCH_MONTH, trips.RECEIVED_AT)
+
 
 class PartitionLoad(NamedTuple):
     """What one month's file did to one pickup month of the target."""
@@ -48,21 +57,37 @@ def read_lake_batch(spark: SparkSession, input_folder: Folder, month: str) -> Da
     return cast_columns(delivered, trips.COMMON_SCHEMA).withColumn(trips.BATCH_MONTH, F.lit(month))
 
 
+def upsert_deliveries(lake: PartitionedFolder, delivered: DataFrame, label: str, *, overrule: bool = False) -> Touched:
+    """Upsert the rows of monthly files, and note those files in the journal.
+
+    A key keeps the rows of its newest month, so loading an old month again does not undo later corrections.
+    With ``overrule`` it does: the delivered rows replace the stored ones whatever their months.
+    """
+    precedence = [INCOMING, trips.BATCH_MONTH] if overrule else [trips.BATCH_MONTH, INCOMING]
+    return lake.upsert(delivered, trips.KEY, label, precedence, source_files(delivered))
+
+
 def load_month_to_lake(
-    spark: SparkSession, input_folder: Folder, target_folder: Folder, month: str
+    spark: SparkSession, input_folder: Folder, target_folder: Folder, month: str, *, overrule: bool = False
 ) -> list[PartitionLoad] | None:
     """Upsert a month's file into the pickup months that its trips lie in. None if the month has no file."""
     batch = read_lake_batch(spark, input_folder, month)
     if batch is None:
         return None
     lake = trip_lake(spark, target_folder)
-    incoming, before = lake.upsert(batch, trips.KEY, label=month)
+    incoming, before = upsert_deliveries(lake, batch, month, overrule=overrule)
     after = lake.count_stored(incoming)
     return [PartitionLoad(month, name, before[name], incoming[name], after[name]) for name in sorted(incoming)]
 
 
 def load_period(
-    spark: SparkSession, input_folder: Folder, target_folder: Folder, first_month: str, last_month: str
+    spark: SparkSession,
+    input_folder: Folder,
+    target_folder: Folder,
+    first_month: str,
+    last_month: str,
+    *,
+    overrule: bool = False,
 ) -> list[MonthRun]:
     """Upsert each month of a period into the partitioned target, in order.
 
@@ -73,7 +98,7 @@ def load_period(
     target_rows = sum(lake.count_stored().values())
     runs = []
     for month in months_from(first_month, last_month):
-        partitions = load_month_to_lake(spark, input_folder, target_folder, month)
+        partitions = load_month_to_lake(spark, input_folder, target_folder, month, overrule=overrule)
         status = Status.SKIPPED if partitions is None else Status.LOADED
         batch_rows = sum(partition.batch_rows for partition in partitions or ())
         growth = sum(partition.rows_after - partition.rows_before for partition in partitions or ())
@@ -96,21 +121,72 @@ def backfill(spark: SparkSession, input_folder: Folder, target_folder: Folder) -
     lake = trip_lake(spark, target_folder)
     lake.recover()
     first_load = not lake.exists()
-    touched = lake.upsert(batches, trips.KEY, label="backfill", precedence=[INCOMING, trips.BATCH_MONTH])
+    touched = upsert_deliveries(lake, batches, "backfill")
     return LoadReport(Status.LOADED, first_load, batch_rows=touched.incoming.total()).logged(job)
 
 
-def merge_editions(spark: SparkSession, input_folder: Folder, target_folder: Folder) -> LoadReport:
+def undo_last_load(spark: SparkSession, target_folder: Folder) -> DataFrame | None:
+    """Put the partitioned target back as it was before its last load, from its journal alone.
+
+    Returns the rows that the load had brought, or None, with the target untouched, if its last write was no load.
+    A stream takes the load's files again only if it starts from a new checkpoint.
+    """
+    undone = trip_lake(spark, target_folder).undo()
+    if undone is None:
+        log.warning("%s has no load to undo", target_folder)
+        return None
+    log.info("load %s of %s is undone", undone.label, target_folder)
+    months = sorted(set(map(month_of_source, undone.sources)))
+    return undone.rows.where(F.col(trips.BATCH_MONTH).isin(months)).drop(trips.PICKUP_MONTH)
+
+
+def merge_editions(
+    spark: SparkSession, input_folder: Folder, target_folder: Folder, stored: DataFrame | None = None
+) -> LoadReport:
     """Rebuild a Parquet snapshot from all first deliveries and republished editions in a folder.
 
     Deliveries rank by month before they rank by arrival, so republishing January in July does not undo a
-    correction that came with March. A trip that an edition no longer lists keeps its earlier rows.
+    correction that came with March. Any ``stored`` trips from before the first file rank lowest. A trip that an
+    edition no longer lists keeps its earlier rows, until ``apply_withdrawals`` is run.
     """
     job = f"merge of the editions in {input_folder} into {target_folder}"
-    deliveries = MonthlyFiles(spark, input_folder).read_all(trips.EDITION_SCHEMA, editions=True)
-    if deliveries is None:
+    versions = _all_versions(MonthlyFiles(spark, input_folder), stored)
+    if versions is None:
         return LoadReport(Status.SKIPPED).logged(job)
     snapshot = ParquetFolder(spark, target_folder)
-    report = LoadReport(Status.LOADED, first_load=not snapshot.exists(), batch_rows=deliveries.count())
-    snapshot.publish(latest_versions(deliveries, trips.KEY, [trips.BATCH_MONTH, trips.RECEIVED_AT]))
+    report = LoadReport(Status.LOADED, first_load=not snapshot.exists(), batch_rows=versions.count())
+    snapshot.publish(latest_versions(versions, trips.KEY, _EDITION_RANK))
     return report.logged(job)
+
+
+def apply_withdrawals(
+    spark: SparkSession, input_folder: Folder, target_folder: Folder, stored: DataFrame | None = None
+) -> int:
+    """Take the trips that their month's newest edition has dropped out of a snapshot of ``merge_editions``.
+
+    Each falls back to the newest edition of the latest month that still has it, or else to the ``stored`` trips, or
+    else disappears. Rows that came back this way are marked in ``fell_back``. Returns the number of withdrawn
+    trips; it is 0, and no row changes, if the job is run again.
+    """
+    files, snapshot = MonthlyFiles(spark, input_folder), ParquetFolder(spark, target_folder)
+    rows, versions = snapshot.read_for_update(), _all_versions(files, stored)
+    if rows is None or versions is None:
+        raise TargetError(f"{snapshot} has not been merged from the files in {input_folder}")
+    arrivals = {each.month: each.received_at.isoformat() for each in files.deliveries() if each.received_at}
+    newest = F.try_element_at(constant(arrivals, "map<string, string>"), F.col(trips.BATCH_MONTH)).cast("timestamp_ntz")
+    superseded = F.struct(trips.RECEIVED_AT) < F.struct(newest.alias(trips.RECEIVED_AT))
+
+    withdrawn = materialize(distinct_keys(rows.where(superseded), trips.KEY))
+    standing = materialize(look_up_key(versions.where(~superseded), withdrawn, trips.KEY, "left_semi"))
+    restored = latest_versions(standing, trips.KEY, _EDITION_RANK).withColumn(FELL_BACK, F.lit(True))
+    kept = rows if FELL_BACK in rows.columns else rows.withColumn(FELL_BACK, F.lit(False))
+    snapshot.publish(kept.where(~superseded).unionByName(restored), label="withdrawals")
+    return withdrawn.count()
+
+
+def _all_versions(files: MonthlyFiles, stored: DataFrame | None) -> DataFrame | None:
+    delivered = files.read_all(trips.EDITION_SCHEMA, editions=True)
+    if stored is None:
+        return delivered
+    delivered = no_rows(files.spark, trips.EDITION_SNAPSHOT_SCHEMA) if delivered is None else delivered
+    return delivered.unionByName(cast_columns(stored, trips.EDITION_SCHEMA), allowMissingColumns=True)

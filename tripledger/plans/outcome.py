@@ -24,10 +24,12 @@ class LoadReport:
     Attributes:
         status: 'skipped' if there was no input, in which case the target was not touched.
         first_load: whether the target was absent before.
-        batch_rows: the incoming rows, after any sampling or capping.
+        batch_rows: the incoming rows, after any sampling.
         unfit_rows: how many of them were left out because the target's types cannot hold them.
         unfit_stored_rows: stored rows left out for that reason, from a table with looser types.
         damaged_lines: lines of CSV files that gave no row.
+        reordered_files: CSV files whose header has the columns in another order. Unless they were read by their
+            headers, their values have been taken for those of other columns.
     """
 
     status: Status
@@ -36,6 +38,7 @@ class LoadReport:
     unfit_rows: int = 0
     unfit_stored_rows: int = 0
     damaged_lines: int = 0
+    reordered_files: tuple[str, ...] = ()
 
     @property
     def fit_rows(self) -> int:
@@ -44,7 +47,8 @@ class LoadReport:
 
     def logged(self, job: str) -> "LoadReport":
         """Write the report to the log, and return it."""
-        clean = self.status is Status.LOADED and not (self.unfit_rows or self.unfit_stored_rows or self.damaged_lines)
+        faults = self.unfit_rows or self.unfit_stored_rows or self.damaged_lines or self.reordered_files
+        clean = self.status is Status.LOADED and not faults
         counts = ", ".join(f"{name}={value}" for name, value in {**vars(self), "fit_rows": self.fit_rows}.items())
         log.log(logging.INFO if clean else logging.WARNING, "%s: %s", job, counts)
         return self

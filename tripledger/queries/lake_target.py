@@ -1,9 +1,12 @@
 """Loads of many months into Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripledger import trips
-from tripledger.plans import daily_totals, lake_load
+from tripledger.operators.hot_keys import look_up_key
+from tripledger.operators.keyed import distinct_keys
+from tripledger.plans import daily_totals, history_load, lake_load
 from tripledger.queries import sql
 from tripledger.queries.tables import FIRST_MONTH, LAST_MONTH
 from tripledger.queries.workspace import Workspace
@@ -78,6 +81,53 @@ def backfill_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
 BACKFILL_ALL_MONTHS_SQL = f"FROM {sql.LOADED}"
 
 
+def undo_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target after all monthly files were loaded and the last load was undone; ``restored`` marks its keys."""
+    workspace = Workspace(spark, data_dir)
+    workspace.start_lake_target()
+    files, target = workspace.prepare_files(workspace.trip_batches), workspace.target_folder
+    workspace.deliver(files[:-1])
+    lake_load.backfill(spark, workspace.input_folder, target)
+    workspace.deliver(files[-1:])
+    for last, _ in files[-1:]:
+        lake_load.load_month_to_lake(spark, workspace.input_folder, target, last.month)
+    undone, rows = lake_load.undo_last_load(spark, target), trip_lake(spark, target).read_partitions()
+    if undone is None:
+        return rows.withColumn("restored", F.lit(False))
+    keys = distinct_keys(undone, trips.KEY).withColumn("restored", F.lit(True))
+    return look_up_key(rows, keys, trips.KEY, "left").fillna({"restored": False})
+
+
+_LAST_MONTH_SQL = "(SELECT coalesce(max(batch_month), '') FROM trip_batches)"
+UNDO_LAST_LOAD_SQL = f"""
+SELECT t.*, EXISTS (FROM trip_batches b WHERE b.batch_month = {_LAST_MONTH_SQL} AND {sql.same("t", "b")}) AS restored
+FROM {sql.newest(f"(FROM {sql.HISTORY} WHERE batch_month IS DISTINCT FROM {_LAST_MONTH_SQL})")} t
+"""
+
+
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type 2 history after one load per monthly file: every version of every trip, with the months it held for."""
+    workspace = Workspace(spark, data_dir)
+    history_load.start_history(workspace.stored_trips, workspace.target_folder)
+    for month in workspace.deliver_months():
+        history_load.add_month_to_history(spark, workspace.input_folder, workspace.target_folder, month)
+    return history_load.history_table(spark, workspace.target_folder).read_partitions()
+
+
+TRIP_VERSION_HISTORY_SQL = f"""
+WITH distinct_rows AS (SELECT DISTINCT *, dense_rank() OVER (ORDER BY {sql.TRIP}) AS row_id FROM {sql.HISTORY}),
+deliveries AS (SELECT {sql.KEY}, batch_month, list(row_id ORDER BY row_id) AS row_ids FROM distinct_rows GROUP BY ALL),
+openers AS (
+    FROM deliveries
+    QUALIFY row_ids IS DISTINCT FROM lag(row_ids) OVER (PARTITION BY {sql.KEY} ORDER BY batch_month NULLS FIRST)),
+versions AS (
+    SELECT *, (row_number() OVER of_key)::INT AS version_no, lead(batch_month) OVER of_key AS valid_to
+    FROM openers WINDOW of_key AS (PARTITION BY {sql.KEY} ORDER BY batch_month NULLS FIRST))
+SELECT r.* EXCLUDE (batch_month, row_id), version_no, v.batch_month AS valid_from, valid_to
+FROM distinct_rows r JOIN versions v ON {sql.same("r", "v", [*trips.KEY, "batch_month"])}
+"""
+
+
 def reissued_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot merged from first deliveries and republished editions, with each row's delivery."""
     workspace = Workspace(spark, data_dir)
@@ -91,6 +141,26 @@ def reissued_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
 REISSUED_MONTH_LOAD_SQL = f"FROM {sql.LATEST_DELIVERIES}"
 
 
+def apply_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot of stored trips and all editions, after the trips that newer editions dropped were taken out."""
+    workspace = Workspace(spark, data_dir)
+    workspace.deliver_months()
+    workspace.deliver(workspace.prepare_files(workspace.trip_reissues))
+    for job in (lake_load.merge_editions, lake_load.apply_withdrawals):
+        job(spark, workspace.input_folder, workspace.target_folder, workspace.stored_trips)
+    return ParquetFolder(spark, workspace.target_folder).read_existing()
+
+
+_BY_RANK_SQL = "batch_month DESC NULLS LAST, received_at DESC NULLS LAST"
+APPLY_WITHDRAWALS_SQL = f"""
+WITH sources AS (FROM {sql.DELIVERIES} UNION ALL BY NAME SELECT {sql.typed(trips.EDITION_SCHEMA)} FROM stored_trips),
+standing AS (
+    SELECT *, rank() OVER (PARTITION BY {sql.KEY} ORDER BY {_BY_RANK_SQL}) > 1 AS fell_back FROM sources
+    QUALIFY received_at IS NOT DISTINCT FROM max(received_at) OVER (PARTITION BY batch_month))
+FROM {sql.newest("standing", _BY_RANK_SQL)}
+"""
+
+
 def maintain_zone_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of daily totals per pickup zone, after it has been kept current through all monthly loads."""
     workspace = Workspace(spark, data_dir)

@@ -133,13 +133,13 @@ def hashed(rows: str, kind: str = "INTEGER", name: str = "key_hash") -> str:
                     FROM (SELECT *, {KEY_TEXT} AS _text FROM {rows})))))"""
 
 
-_CSV_FIELD = r'(?:"(?:[^"\\]|\\.)*"|[^",][^,]*|)'
+CSV_FIELD = r'(?:"(?:[^"\\]|\\.)*"|[^",][^,]*|)'
 
 # Every line of the CSV files, with its ``fields`` unquoted; null unless there are exactly 21 of them.
 CSV_LINES = rf"""(
-    SELECT *, CASE WHEN regexp_full_match(line_text, '(?s){_CSV_FIELD}(?:,{_CSV_FIELD}){{20}}') THEN [
+    SELECT *, CASE WHEN regexp_full_match(line_text, '(?s){CSV_FIELD}(?:,{CSV_FIELD}){{20}}') THEN [
         nullif(if(starts_with(f, '"'), regexp_replace(f[2:-2], '\\(["\\])', '\1', 'g'), f), '')
-        FOR f IN regexp_extract_all(line_text || ',', '(?s)({_CSV_FIELD}),', 1)] END AS fields
+        FOR f IN regexp_extract_all(line_text || ',', '(?s)({CSV_FIELD}),', 1)] END AS fields
     FROM stored_csv_lines WHERE ends_with(file_name, '.csv'))"""
 
 

@@ -63,8 +63,11 @@ class Workspace(Tables):
 
         Each task writes an equal run of lines, so a file that is longer than that comes in several pieces.
         """
-        lines = self.stored_csv_lines.withColumn("file", F.url_encode(FILE_NAME))
-        in_order = lines.repartitionByRange("file", LINE_NO).sortWithinPartitions("file", LINE_NO)
+        self.lay_out_lines(self.stored_csv_lines.repartitionByRange(FILE_NAME, LINE_NO))
+
+    def lay_out_lines(self, lines: DataFrame) -> None:
+        """Write lines into the target folder, with a piece of each file from every task that holds some of it."""
+        in_order = lines.withColumn("file", F.url_encode(FILE_NAME)).sortWithinPartitions("file", LINE_NO)
         outbox = self.folder / "outbox-lines"
         in_order.select(LINE_TEXT, "file").write.partitionBy("file").text(str(outbox), lineSep="\r\n")
         for name, folder in _partitions(outbox):

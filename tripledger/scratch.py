@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,14 +25,10 @@ def configured_folder(spark: SparkSession) -> str | None:
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that the cluster names in ``spark.checkpoint.dir``. Only local mode can do without."""
-    context = spark.sparkContext
-    folder = configured_folder(spark) or context.getCheckpointDir()
-    if not folder:
-        if not runs_in_one_process(spark):
-            raise LoadError(f"set {_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tripledger-"))
-        folder = context.getCheckpointDir()
-    return Location(spark, folder)
+    folder = configured_folder(spark) or spark.sparkContext.getCheckpointDir()
+    if not folder and not runs_in_one_process(spark):
+        raise LoadError(f"set {_SETTING} to a folder that all executors can reach")
+    return Location(spark, folder or Path(tempfile.gettempdir()).as_uri())
 
 
 def scratch_folder(spark: SparkSession) -> Location:

@@ -1,8 +1,20 @@
 """The Spark session of the command line. Library functions take the caller's session instead."""
 
+import re
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from tripledger.errors import LoadError
+from tripledger.scratch import runs_in_one_process
+
+_JVM_ZONE = "java_method('java.time.ZoneId', 'systemDefault')"
+
+# The names under which a JVM knows UTC.
+_UTC = r"^(Etc/)?(UTC|UCT|GMT([+-]?0|[+-]00:00)?|Greenwich|Universal|Zulu|Z)$"
+
+_ADVICE = "JDBC would shift clock times outside UTC, so start all of Spark with -Duser.timezone=UTC"
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -32,7 +44,16 @@ def build_session(app_name: str, overrides: Mapping[str, str] | None = None) ->
     return spark
 
 
-def runs_in_utc(spark: SparkSession) -> bool:
-    """Whether the clock of the session's JVM is UTC all year."""
-    zones = spark._jvm.java.util.TimeZone
-    return zones.getDefault().hasSameRules(zones.getTimeZone("UTC"))
+def require_utc(spark: SparkSession) -> None:
+    """Raise ``LoadError`` unless the session's JVM is in UTC, and those of the executors that a short job reaches."""
+    zones = {spark._jvm.java.time.ZoneId.systemDefault().getId()}
+    if not runs_in_one_process(spark):
+        tasks = 2 * spark.sparkContext.defaultParallelism
+        zones |= {zone for (zone,) in spark.range(0, tasks, 1, tasks).selectExpr(_JVM_ZONE).distinct().collect()}
+    if others := sorted(zone for zone in zones if not re.match(_UTC, zone)):
+        raise LoadError(f"Spark runs in {', '.join(others)}; {_ADVICE}")
+
+
+def task_runs_in_utc() -> Column:
+    """True, or an error in a task whose JVM is in another zone, as that of an executor that joins later may be."""
+    return F.when(F.expr(_JVM_ZONE).rlike(_UTC), True).otherwise(F.raise_error(_ADVICE))

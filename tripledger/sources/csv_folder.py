@@ -1,11 +1,13 @@
 """A table kept as a folder of headered CSV files. Files with other endings, and subfolders, are not read."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from tripledger.errors import SchemaMismatch, TargetError
 from tripledger.functions import csv_syntax
@@ -13,16 +15,34 @@ from tripledger.functions.columns import column
 from tripledger.operators import csv_lines
 from tripledger.operators.conform import cast_columns, match_columns
 from tripledger.operators.csv_lines import FILE_NAME, LINE_NO, LINE_TEXT, WELL_FORMED
-from tripledger.scratch import materialize
+from tripledger.scratch import materialize, scratch_folder
+from tripledger.sources.constants import no_rows
 from tripledger.sources.folders import FolderTarget
 from tripledger.storage import Folder, Location
 
 
+Layout = tuple[str | None, ...]
+
+# Spark does not read files whose names begin like this, even when it is given their paths.
+_HIDDEN = (".", "_")
+
+
 class Parsed(NamedTuple):
     """The rows of a folder, None if it has no CSV file, and how many of its lines gave no row."""
 
     rows: DataFrame | None
     damaged_lines: int = 0
+    reordered_files: Sequence[str] = ()
+    """The files whose header has the columns in another order, or among others."""
+
+
+class Headers(NamedTuple):
+    """The files of a folder by the layout that their first lines name. Fields of no column are None in a layout."""
+
+    layouts: dict[Layout, list[str]]
+    reordered: list[str]
+    unusable: list[str]
+    """The files with lines whose first does not name each column exactly once."""
 
 
 class CsvFolder(FolderTarget):
@@ -50,10 +70,8 @@ class CsvFolder(FolderTarget):
 
     def exists(self) -> bool:
         """Whether the folder holds a CSV file."""
-        # Spark would skip the former and read the latter in place of the folder's own files.
-        if self.folder.holds("[._]*.csv") or self.folder.holds("*=*"):
-            raise TargetError(f"{self} holds CSV files named '.*' or '_*', or entries named like partitions")
-        return super().exists() and self.folder.holds("*.csv")
+        self._require_folder()
+        return bool(self._file_names())
 
     def read_with_file_names(self) -> DataFrame | None:
         """Like ``read``, with each row's ``file_name`` as a last column."""
@@ -68,26 +86,50 @@ class CsvFolder(FolderTarget):
         This is for a look at unknown files. It takes an extra pass and shifts times that carry an offset.
         """
         self._begin_read()
-        return self._reader().csv(self.folder.literal, header=True, inferSchema=True) if self.exists() else None
+        if not self.exists():
+            return None
+        paths = [path for paths in self._readable_paths(self._file_names()).values() for path in paths]
+        return self._reader().csv(paths, header=True, inferSchema=True)
 
     def parse_once(self) -> Parsed:
         """The rows as Parquet, for a job that uses them several times: parsing is the dearest step of a load.
 
-        Every line that gave no row counts as damaged, apart from a header that opens its file.
+        Fields are taken by position, and files whose header says otherwise are named in the result. Every line that
+        gave no row counts as damaged, apart from a header that opens its file.
         """
         self._begin_read()
         if not self.exists():
             return Parsed(None)
         numbered, unsound = self._numbered_within_splits(), ~F.col(WELL_FORMED)
-        lines = materialize(
-            csv_lines.parse_every_line(numbered, self.schema, keep=numbered.columns)
-            .withColumn("is_header", unsound & csv_syntax.is_header(F.col(LINE_TEXT), self.schema))
-            .drop(LINE_TEXT)
-        )
-        header_lines = ((F.col("split_start") == 0) & F.min_by("is_header", "place")).cast("long")
-        per_split = lines.groupBy(FILE_NAME, "split_start").agg((F.count_if(unsound) - header_lines).alias("damaged"))
-        (damaged,) = per_split.agg(F.sum("damaged")).first()
-        return Parsed(match_columns(lines.where(WELL_FORMED), self.schema.names), damaged or 0)
+        parsed = csv_lines.parse_every_line(numbered, self.schema, keep=numbered.columns)
+        lines = materialize(parsed.withColumn(LINE_TEXT, F.when(unsound, F.col(LINE_TEXT))))
+        per_file = lines.groupBy(FILE_NAME).agg(F.count_if(unsound).alias("unsound"), _first_line())
+        has_header = csv_syntax.is_header(F.col(LINE_TEXT), self.schema).eqNullSafe(True).cast("long")
+        files = _decode_file_names(per_file.withColumn("damaged", F.col("unsound") - has_header)).collect()
+        reordered = self._by_layout({each[FILE_NAME]: each[LINE_TEXT] or "" for each in files}).reordered
+        rows = match_columns(lines.where(WELL_FORMED), self.schema.names)
+        return Parsed(rows, sum(each["damaged"] for each in files), reordered)
+
+    def headers(self) -> Headers:
+        """What the first line of each file says about the order of its fields. Only first splits are scanned."""
+        self._begin_read()
+        first_lines = self._numbered_within_splits().where("split_start = 0").groupBy(FILE_NAME).agg(_first_line())
+        return self._by_layout(dict(_decode_file_names(first_lines).collect()))
+
+    def read_by_header(self, headers: Headers) -> DataFrame:
+        """The rows and ``file_name`` of the usable files among ``headers``, each value under its header's name."""
+        return _decode_file_names(self._parse_by_header(headers).where(WELL_FORMED).drop(WELL_FORMED))
+
+    def parse_once_by_header(self) -> Parsed:
+        """Like ``parse_once``, but each file is read by its own header. An unusable header raises ``TargetError``."""
+        headers = self.headers()
+        if headers.unusable:
+            raise TargetError(f"{self} has files whose header does not name each column once: {headers.unusable}")
+        if not self.exists():
+            return Parsed(None)
+        lines = materialize(self._parse_by_header(headers))
+        damaged = lines.where(~F.col(WELL_FORMED)).count() - sum(map(len, headers.layouts.values()))
+        return Parsed(match_columns(lines.where(WELL_FORMED), self.schema.names), damaged, headers.reordered)
 
     def damaged_lines(self) -> DataFrame:
         """The lines below line 1 that give no row, with their file, line number and the reason.
@@ -130,30 +172,78 @@ class CsvFolder(FolderTarget):
         value = column(field.name)
         if isinstance(field.dataType, StringType):
             value = csv_syntax.writable_text(value)
+        elif isinstance(field.dataType, TimestampNTZType):
+            value = csv_syntax.writable_time(value)
         return value.alias(self._header.get(field.name, field.name))
 
+    def _by_layout(self, first_lines: Mapping[str, str]) -> Headers:
+        spelling = {name.lower(): name for name in self.schema.names}
+        headers = Headers(defaultdict(list), [], [])
+        for file_name, line in sorted(first_lines.items()):
+            layout = tuple(map(spelling.get, csv_syntax.header_names(line) or ()))
+            if sorted(filter(None, layout)) != sorted(self.schema.names):
+                headers.unusable.append(file_name)
+                continue
+            headers.layouts[layout].append(file_name)
+            if layout != tuple(self.schema.names):
+                headers.reordered.append(file_name)
+        return headers
+
+    def _parse_by_header(self, headers: Headers) -> DataFrame:
+        """A row for every line, headers included, with one scan per layout."""
+        parts = []
+        for layout, file_names in (headers.layouts or {tuple(self.schema.names): []}).items():
+            fields = [
+                self.schema[name] if name else StructField(f"_other_{position}", StringType())
+                for position, name in enumerate(layout)
+            ]
+            parsed = csv_lines.parse_every_line(self._lines(file_names), StructType(fields), keep=[FILE_NAME])
+            parts.append(match_columns(parsed, [*self.schema.names, FILE_NAME, WELL_FORMED]))
+        return reduce(DataFrame.union, parts)
+
+    def _file_names(self) -> list[str]:
+        return self.folder.file_names("*.csv")
+
+    def _readable_paths(self, file_names: Sequence[str]) -> dict[str, list[str]]:
+        """The files' paths, by the prefix that their names have there. Hidden files are read from visible copies."""
+        paths = {"": [(self.folder / name).literal for name in file_names if not name.startswith(_HIDDEN)]}
+        if hidden := [name for name in file_names if name.startswith(_HIDDEN)]:
+            copies = scratch_folder(self.spark)
+            for name in hidden:
+                (self.folder / name).copy_to(copies / f"copy{name}")
+            paths["copy"] = [copies.literal]
+        return {prefix: found for prefix, found in paths.items() if found}
+
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.options(pathGlobFilter="*.csv", ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        return self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
 
-    def _lines(self) -> DataFrame:
-        """Lines end in LF or CR LF; a CR anywhere else is part of the line."""
+    def _lines(self, file_names: Sequence[str] | None = None) -> DataFrame:
+        """The lines of these files, or of all. Lines end in LF or CR LF; a CR anywhere else is part of the line."""
         text = F.col("value")
         line = F.when(text.endswith("\r"), F.substring(text, 1, F.length(text) - 1)).otherwise(text)
-        return (
+        scans = [
             self._reader()
-            .text(self.folder.literal, lineSep="\n")
+            .text(paths, lineSep="\n")
             .select(
                 line.alias(LINE_TEXT),
-                F.col("_metadata.file_name").alias(FILE_NAME),
+                F.substr(F.col("_metadata.file_name"), F.lit(len(prefix) + 1)).alias(FILE_NAME),
                 F.col("_metadata.file_block_start").alias("split_start"),
             )
-        )
+            for prefix, paths in self._readable_paths(self._file_names() if file_names is None else file_names).items()
+        ]
+        if not scans:
+            return no_rows(self.spark, StructType.fromDDL(f"{LINE_TEXT} string, {FILE_NAME} string, split_start long"))
+        return reduce(DataFrame.union, scans)
 
     def _numbered_within_splits(self) -> DataFrame:
         """One task reads a split from start to end, so its lines get consecutive values of ``place``."""
         return self._lines().withColumn("place", F.monotonically_increasing_id())
 
 
+def _first_line() -> Column:
+    return F.min_by(LINE_TEXT, F.when(F.col("split_start") == 0, F.col("place"))).alias(LINE_TEXT)
+
+
 def _decode_file_names(rows: DataFrame) -> DataFrame:
     """Spark gives a file's name as it stands in a URL, except that a plus is a plus."""
     return rows.withColumn(FILE_NAME, F.url_decode(F.replace(FILE_NAME, F.lit("+"), F.lit("%2B"))))

@@ -3,29 +3,26 @@
 import hashlib
 import itertools
 import logging
-import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from tripledger.errors import LoadError, SchemaMismatch, TargetError
 from tripledger.functions.columns import any_of, quoted
-from tripledger.functions.declared import declared_size
 from tripledger.operators.conform import cast_columns, match_columns
 from tripledger.scratch import configured_folder, materialize
-from tripledger.session import runs_in_utc
-from tripledger.sources.constants import no_rows
+from tripledger.session import require_utc, task_runs_in_utc
 from tripledger.sources.dialects import Dialect, dialect_of
-from tripledger.sources.journal import Entry
+from tripledger.sources.journal import Entry, Notes
+from tripledger.sources.statements import TABLE_NAME, Statements
 from tripledger.sources.target import Target
 from tripledger.storage import Folder, Location
 
 log = logging.getLogger(__name__)
 
-_TABLE_NAME = re.compile(r"(?:(?P<schema>[A-Za-z]\w*)\.)?(?P<table>[A-Za-z]\w*)")
 _OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 _WRITE_ATTEMPTS = 3
 
@@ -52,7 +49,7 @@ class Connection:
     dialect: Dialect | None = None
 
     def __post_init__(self) -> None:
-        if not _TABLE_NAME.fullmatch(self.table):
+        if not TABLE_NAME.fullmatch(self.table):
             raise ValueError(f"not a plain table name: {self.table!r}")
         if self.parallelism < 1:
             raise ValueError("at least one connection is needed")
@@ -63,48 +60,59 @@ class DatabaseTable(Target):
 
     An overwrite empties the table and refills it in many transactions. The new rows are therefore staged as
     Parquet first, and the journal marks the table as half written until they have all arrived.
-    ``spread_by`` names numeric columns that divide a read among tasks if the database has no row address.
+
+    Tasks read ranges of row addresses or, if the database has none, of the time column ``read_by``, which an index
+    or the table's partitions can serve. JDBC passes times through the zone of the JVM, so any JVM that is not in UTC
+    is refused.
     """
 
-    def __init__(self, spark: SparkSession, connection: Connection, schema: StructType, spread_by: Sequence[str]):
+    def __init__(self, spark: SparkSession, connection: Connection, schema: StructType, read_by: str):
         super().__init__(_journal_folder(spark, connection))
         self.connection = connection
         self.schema = schema
-        self._spread_by = spread_by
+        self._read_by = read_by
         self._dialect = connection.dialect or dialect_of(connection.url)
+        self._statements = Statements(self._dialect, connection.table)
         self._options = {**_OPTIONS, **connection.properties}
-        if not runs_in_utc(spark):
-            log.warning("JDBC will shift the times in %s; start all of Spark with -Duser.timezone=UTC", self)
+        require_utc(spark)
 
     def __str__(self) -> str:
         return f"table {self.connection.table}"
 
     def catalog(self) -> DataFrame:
         """The ``table_name`` of every table in this table's schema, in upper case and ascending order."""
-        named = _TABLE_NAME.fullmatch(self.connection.table)["schema"]
-        schema = F.lit(named) if named else F.col("session_schema")
-        tables = self._query(self._dialect.catalog_query).where(F.upper("schema_name") == F.upper(schema))
-        return tables.select(F.upper("table_name").alias("table_name")).orderBy("table_name")
+        return self._query(self._statements.tables_in_schema()).toDF("table_name").orderBy("table_name")
 
     def exists(self) -> bool:
         """Whether the database's catalog lists the table."""
-        name = _TABLE_NAME.fullmatch(self.connection.table)["table"].upper()
-        return self.catalog().where(F.col("table_name") == name).first() is not None
+        return self._query(self._statements.lookup()).first() is not None
 
     def create_if_absent(self) -> bool:
         """Create the table with its declared types, unless it exists. Tells whether it was created."""
         if self.exists():
             return False
-        sized = [f"{each.name.upper()} {self._sized_type(each)}" for each in self.schema if declared_size(each)]
-        types = {"createTableColumnTypes": ", ".join(sized)} if sized else {}
-        # Spark quotes the names; in upper case they can still be written without quotes in SQL.
-        columns = no_rows(self.spark, self.schema).toDF(*(name.upper() for name in self.schema.names))
-        self._write(columns, "errorifexists", **types)
+        self._execute(self._statements.create(self.schema))
         return True
 
     def row_count(self) -> int:
         """The number of rows, counted by the database."""
-        return int(self._query(f"SELECT COUNT(*) AS n FROM {self.connection.table}").first()[0])
+        return int(self._query(self._statements.count()).first()[0])
+
+    def append(self, *, stored: DataFrame, added: DataFrame, label: str = "load") -> None:
+        """Insert only the ``added`` rows into a table that holds the ``stored`` ones.
+
+        Both are staged all the same. If the table turns out to hold other than the expected number of rows, before or
+        after, or if the job stops halfway, it is refilled from there.
+        """
+        added = materialize(cast_columns(added, self.schema))
+        intact = self.journal.unfinished() is None
+        entry = self._commit(stored.unionByName(added), label, Notes())
+        expected = self._read_staged(entry).count()
+        if appended := intact and self.row_count() == expected - added.count():
+            self._insert(added)
+        if not appended or self.row_count() != expected:
+            self._apply(entry)
+        entry.finish()
 
     def read_for_update(self) -> DataFrame | None:
         """The rows of ``copy_for_update`` in the declared types, which must be able to hold them."""
@@ -136,17 +144,23 @@ class DatabaseTable(Target):
         return cast_columns(self._read_in_parallel(), self.schema)
 
     def _read_in_parallel(self) -> DataFrame:
-        tasks = self.connection.parallelism
-        spread = self._dialect.row_hash or self._value_spread()
-        shares = [f"MOD({spread}, {tasks}) = {task}" for task in range(tasks)]
-        return self._scan(self.connection.table, shares)
-
-    def _value_spread(self) -> str:
-        """SQL for a non-negative integer that is never null, so that each row is in exactly one share."""
-        wanted = {name.lower() for name in self._spread_by}
-        names = [name for name in self._scan(self.connection.table).columns if name.lower() in wanted]
-        tasks = self.connection.parallelism
-        return " + ".join(["0", *(f'ABS(MOD(COALESCE(CAST("{name}" AS BIGINT), 0), {tasks}))' for name in names)])
+        ranges = self._address_ranges() if self._dialect.address_query else self._time_ranges()
+        return self._scan(self.connection.table, ranges).where(task_runs_in_utc())
+
+    def _address_ranges(self) -> list[str]:
+        parts = self._query(self._statements.first_addresses(self.connection.parallelism)).toDF("first_row", "part")
+        return self._statements.address_ranges([part.first_row for part in parts.orderBy("part").collect()[1:]])
+
+    def _time_ranges(self) -> list[str]:
+        """Cut at quantiles rather than at equal steps, since a few stray dates stretch the span by decades."""
+        spelling = {name.lower(): name for name in self._scan(self.connection.table).columns}
+        if (time := spelling.get(self._read_by.lower())) is None:
+            raise SchemaMismatch(f"{self} has no column {self._read_by}")
+        days = self._query(self._statements.rows_per_day(time)).toDF("day", "rows")
+        shares = [part / self.connection.parallelism for part in range(self.connection.parallelism)]
+        quantiles = F.percentile(F.unix_date("day"), shares, F.col("rows").cast("long"))
+        (cuts,) = days.agg(F.transform(quantiles, lambda day: F.date_from_unix_date(F.ceil(day).cast("int")))).first()
+        return self._statements.time_ranges(time, sorted({day.isoformat() for day in (cuts or [])[1:]}))
 
     def _stage(self, rows: DataFrame, folder: Location) -> None:
         cast_columns(rows, self.schema).write.parquet(str(folder))
@@ -172,10 +186,16 @@ class DatabaseTable(Target):
         for part in [rows] if self._dialect.binds_null_text else _without_null_texts(rows):
             self._write(part, "append")
 
-    def _sized_type(self, declared: StructField) -> str:
-        if isinstance(declared.dataType, StringType):
-            return f"VARCHAR({max(declared_size(declared), self._dialect.units_per_character)})"
-        return f"DECIMAL({declared_size(declared)}, 0)"
+    def _execute(self, statement: str) -> None:
+        """Send a statement that Spark's JDBC source cannot word. An earlier query has registered the JDBC classes."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.connection.properties))
+        session = java.sql.DriverManager.getConnection(self.connection.url, properties)
+        try:
+            session.createStatement().executeUpdate(statement)
+        finally:
+            session.close()
 
     def _query(self, sql: str) -> DataFrame:
         return self._scan(f"({sql}) answer")
@@ -185,7 +205,7 @@ class DatabaseTable(Target):
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         properties = {**self._options, "numPartitions": str(self.connection.parallelism), **options}
-        rows.write.jdbc(self.connection.url, self.connection.table, mode, properties)
+        rows.where(task_runs_in_utc()).write.jdbc(self.connection.url, self.connection.table, mode, properties)
 
 
 def _without_null_texts(rows: DataFrame) -> Iterator[DataFrame]:

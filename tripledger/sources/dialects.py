@@ -7,40 +7,57 @@ from tripledger.errors import LoadError
 
 @dataclass(frozen=True)
 class Dialect:
-    """How to work with one kind of database.
+    """How to work with one kind of database. Names in braces are filled in.
 
     Attributes:
         catalog_query: lists tables as ``schema_name``, ``table_name`` and the ``session_schema`` in use.
-        row_hash: a non-negative integer from a row's address, which spreads even identical rows over the
-            reading tasks. Without one, rows are spread by their values.
-        units_per_character: the most that one character can take of a text column's declared width.
+        number_type: the type of a number with a ``size`` and a ``scale``.
+        text_type: the type of a text of up to ``size`` characters.
+        character_type: the type that holds any one character.
+        address_query: cuts a ``table`` into ``tasks`` equal parts and lists their ``first_row`` and ``part`` number.
+            Reading by ranges of addresses needs no index and spreads even identical rows.
+            Without it, the ranges are of times.
+        address: the name of a row's address, and how the text of one is written in a query.
         binds_null_text: whether the database accepts the way Spark sends a null for a VARCHAR column.
     """
 
     catalog_query: str
-    row_hash: str | None = None
-    units_per_character: int = 1
+    number_type: str = "DECIMAL({size},{scale})"
+    text_type: str = "VARCHAR({size})"
+    character_type: str = "CHAR(1)"
+    address_query: str | None = None
+    address: tuple[str, str] = ("ROWID", "'{text}'")
     binds_null_text: bool = True
 
 
-_BY_PROTOCOL = {
-    "derby": Dialect(
-        catalog_query=(
-            "SELECT s.schemaname AS schema_name, t.tablename AS table_name, CURRENT SCHEMA AS session_schema "
-            "FROM sys.systables t JOIN sys.sysschemas s ON s.schemaid = t.schemaid WHERE t.tabletype = 'T'"
-        ),
-        units_per_character=2,
-        binds_null_text=False,
+DERBY = Dialect(
+    catalog_query=(
+        "SELECT s.schemaname AS schema_name, t.tablename AS table_name, CURRENT SCHEMA AS session_schema "
+        "FROM sys.systables t JOIN sys.sysschemas s ON s.schemaid = t.schemaid WHERE t.tabletype = 'T'"
     ),
-    "oracle": Dialect(
-        catalog_query=(
-            "SELECT owner AS schema_name, table_name, "
-            "SYS_CONTEXT('USERENV', 'CURRENT_SCHEMA') AS session_schema FROM all_tables"
-        ),
-        row_hash="ORA_HASH(ROWID)",
-        units_per_character=4,
+    # Derby counts UTF-16 units, of which one character may need two.
+    character_type="VARCHAR(2)",
+    binds_null_text=False,
+)
+
+ORACLE = Dialect(
+    catalog_query=(
+        "SELECT owner AS schema_name, table_name, "
+        "SYS_CONTEXT('USERENV', 'CURRENT_SCHEMA') AS session_schema FROM all_tables"
+    ),
+    number_type="NUMBER({size},{scale})",
+    text_type="VARCHAR2({size} CHAR)",
+    character_type="CHAR(1 CHAR)",
+    # The sampled blocks only place the cuts. The ranges between any cuts hold every row once.
+    address_query=(
+        "SELECT ROWIDTOCHAR(MIN(address)) AS first_row, part FROM ("
+        "SELECT ROWID AS address, NTILE({tasks}) OVER (ORDER BY ROWID) AS part FROM {table} SAMPLE BLOCK (1)"
+        ") GROUP BY part"
     ),
-}
+    address=("ROWID", "CHARTOROWID('{text}')"),
+)
+
+_BY_PROTOCOL = {"derby": DERBY, "oracle": ORACLE}
 
 
 def dialect_of(url: str) -> Dialect:

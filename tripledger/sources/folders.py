@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.errors import TargetError
-from tripledger.sources.journal import Entry
+from tripledger.sources.journal import Entry, Notes
 from tripledger.sources.target import Target
 from tripledger.storage import Folder, Location
 
@@ -20,14 +20,17 @@ class FolderTarget(Target):
 
     def exists(self) -> bool:
         """Whether the folder holds anything but markers and hidden files."""
-        if self.folder.is_file():
-            raise TargetError(f"{self} is a file, not a folder")
+        self._require_folder()
         return self.folder.holds("[^._]*")
 
-    def publish(self, rows: DataFrame, label: str = "load") -> None:
+    def publish(self, rows: DataFrame, label: str = "load", notes: Notes = Notes()) -> None:
         """Put the rows in place, after any write that an earlier run left unfinished."""
         self.recover()
-        super().publish(rows, label)
+        super().publish(rows, label, notes)
+
+    def _require_folder(self) -> None:
+        if self.folder.is_file():
+            raise TargetError(f"{self} is a file, not a folder")
 
     def _apply(self, entry: Entry) -> None:
         self._swap(self.folder, staged=entry.staged, replaced=entry.replaced)

@@ -4,22 +4,40 @@ Each write gets a numbered folder::
 
     00000007-<label>/
         staged/      the new rows, written while the target is still untouched
+        notes.json   what else there is to know, such as the source files that the write took
         committed    an empty file: the staged rows are complete and must reach the target
         replaced/    what the write displaced, for targets that are folders
         finished     an empty file: the target holds the new rows
 
 A write that stopped before ``committed`` never happened. One that stopped after it is finished by the next
-writer. Nothing in a journal is ever deleted by this package.
+writer. The rows in ``staged`` and ``replaced`` may be deleted once a write is finished, at the price of its undo.
+The other files are tiny and must stay.
 """
 
+import json
 import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from tripledger.storage import Location
 
 _ENTRY_NAME = re.compile(r"(?P<number>\d{8})-(?P<label>[\w.-]+)")
 
 
+class Notes(NamedTuple):
+    """What a journal records about a write."""
+
+    sources: Sequence[str] = ()
+    """The input files whose rows it took, named relative to their input folder."""
+    rows_before: Mapping[str, int] | None = None
+    """For an upsert, the size that each partition had which it rewrote."""
+    dropped: Sequence[str] = ()
+    """The partitions that it takes away."""
+    undoes: int | None = None
+    """The number of the write that it took back."""
+
+
 @dataclass(frozen=True)
 class Entry:
     """One write to a target."""
@@ -38,8 +56,15 @@ class Entry:
         """Where the displaced files are kept."""
         return self.folder / "replaced"
 
-    def commit(self) -> None:
+    def notes(self) -> Notes:
+        """What was noted when the write was committed."""
+        file = self.folder / "notes.json"
+        return Notes(**json.loads(file.read_bytes())) if file.exists() else Notes()
+
+    def commit(self, notes: Notes = Notes()) -> None:
         """Record that the staged rows are complete."""
+        if any(notes):
+            (self.folder / "notes.json").write_bytes(json.dumps(notes._asdict()).encode())
         (self.folder / "committed").touch()
 
     def finish(self) -> None:
@@ -60,6 +85,7 @@ class Journal:
 
     def __init__(self, folder: Location):
         self.folder = folder
+        self._notes_read: dict[int, Notes] = {}
 
     def entries(self) -> list[Entry]:
         """All writes that were begun, oldest first."""
@@ -76,17 +102,28 @@ class Journal:
 
     def version(self) -> int:
         """The number of the last committed write, or 0 if there is none."""
-        last = self._last_committed()
+        last = self.last_committed()
         return last.number if last else 0
 
     def unfinished(self) -> Entry | None:
         """The last committed write, if it has not fully reached the target."""
-        last = self._last_committed()
+        last = self.last_committed()
         return None if last is None or last.is_finished() else last
 
-    def has_committed(self, label: str) -> bool:
-        """Whether a write with this label was committed."""
-        return any(entry.label == label and entry.is_committed() for entry in self.entries())
-
-    def _last_committed(self) -> Entry | None:
+    def sources_taken(self) -> set[str]:
+        """The input files of all committed writes that were not undone. Each entry is read only once."""
+        for entry in self.entries():
+            if entry.number not in self._notes_read and entry.is_committed():
+                self._notes_read[entry.number] = entry.notes()
+        undone = {notes.undoes for notes in self._notes_read.values()}
+        return {name for number, notes in self._notes_read.items() if number not in undone for name in notes.sources}
+
+    def expendable(self, keep: int) -> list[Location]:
+        """The folders of rows that can go if only the last ``keep`` finished writes are to be kept whole."""
+        finished = list(filter(Entry.is_finished, self.entries()))
+        older = finished[: max(len(finished) - keep, 0)]
+        return [folder for entry in older for folder in (entry.staged, entry.replaced) if folder.exists()]
+
+    def last_committed(self) -> Entry | None:
+        """The newest write that happened or must be finished."""
         return next(filter(Entry.is_committed, reversed(self.entries())), None)

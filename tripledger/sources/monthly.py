@@ -12,10 +12,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tripledger import trips
 from tripledger.errors import SchemaMismatch
+from tripledger.functions.columns import any_of
 from tripledger.functions.times import clock_time
 from tripledger.operators.conform import cast_columns, match_columns
 from tripledger.storage import Folder, Location
@@ -23,6 +24,18 @@ from tripledger.storage import Folder, Location
 _PREFIX, _SUFFIX = "yellow_tripdata_", ".parquet"
 _MONTH = r"\d{4}-(?:0[1-9]|1[0-2])"
 _FILE_NAME = rf"{_PREFIX}({_MONTH})(?:_(\d{{8}}T\d{{6}}(?:\.\d{{6}})?))?{re.escape(_SUFFIX)}"
+_SOURCE = f"/({_FILE_NAME}(?:/[^/]+)?)$"
+
+# The name of the Parquet file that a streamed row came from, relative to the input folder.
+SOURCE_FILE = "source_file"
+
+# What a stream reads in place of a column that a file lacks. No meter records these values.
+_ABSENT = {
+    "bigint": "-9223372036854775783L",
+    "double": "-1.2345678987654321E308",
+    "string": "'[this file has no such column]'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0001-02-03 04:05:06.070809'",
+}
 
 
 @dataclass(frozen=True)
@@ -52,7 +65,8 @@ class MonthlyFiles:
     def deliveries(self) -> list[Delivery]:
         """All files that are named like a delivery, oldest first."""
         matches = filter(None, (re.fullmatch(_FILE_NAME, name) for name in self.folder.names()))
-        return [Delivery(match[1], match[2] and datetime.fromisoformat(match[2])) for match in matches]
+        found = (Delivery(match[1], match[2] and datetime.fromisoformat(match[2])) for match in matches)
+        return sorted(found, key=lambda delivery: (delivery.month, delivery.received_at or datetime.min))
 
     def read(self, month: str) -> DataFrame | None:
         """The trip columns of a month's file in the file's own types, or None if the month has no file.
@@ -78,16 +92,31 @@ class MonthlyFiles:
         return reduce(DataFrame.unionByName, files) if files else None
 
     def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The monthly files as a stream, in the declared file types, with their ``batch_month``."""
-        reader = self.spark.readStream.schema(trips.FILE_SCHEMA)
+        """The monthly files as a stream, in the declared file types, with ``batch_month`` and ``source_file``.
+
+        A row of a file that lacks a trip column fails the micro-batch. Spark would read null there, which could not
+        be told from a correction to null, so it is given a marker value to read instead.
+        """
+        markers = {field.name: _ABSENT[field.dataType.simpleString()] for field in trips.FILE_SCHEMA}
+        fields = [
+            StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": markers[field.name]})
+            for field in trips.FILE_SCHEMA
+        ]
+        reader = self.spark.readStream.schema(StructType(fields))
         if max_files_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         # By default Spark ignores a file that is dated a week before the newest one, as a late copy may be.
         files = reader.option("maxFileAge", "36500d").parquet(
             f"{self.folder.literal}/{_PREFIX}{'[0-9]' * 4}-{{0[1-9],1[0-2]}}{_SUFFIX}"
         )
-        month = F.regexp_extract("_metadata.file_path", f"/{_FILE_NAME}(?:/[^/]+)?$", 1)
-        return files.withColumn(trips.BATCH_MONTH, month)
+        lacks = {name: f"{name} <=> {marker}" for name, marker in markers.items()}
+        missing = F.expr("concat_ws(', ', " + ", ".join(f"if({lacks[name]}, '{name}', NULL)" for name in lacks) + ")")
+        complaint = F.format_string("%s: missing columns: %s", "_metadata.file_path", missing)
+        complete = files.where(F.when(any_of(lacks.values()), F.raise_error(complaint)).otherwise(True))
+        source, month = (F.regexp_extract("_metadata.file_path", _SOURCE, group) for group in (1, 2))
+        # A computed column does not carry its marker on into the files that it is written to.
+        plain = (F.expr(f"coalesce({name}) AS {name}") for name in trips.COLUMNS)
+        return complete.select(*plain, month.alias(trips.BATCH_MONTH), source.alias(SOURCE_FILE))
 
     def _read(self, delivery: Delivery) -> DataFrame:
         file = self.folder / delivery.file_name
@@ -97,6 +126,16 @@ class MonthlyFiles:
             raise SchemaMismatch(f"{file}: {mismatch}") from None
 
 
+def source_files(delivered: DataFrame) -> list[str]:
+    """The monthly Parquet files that these rows are read from, named as a stream names them."""
+    return [found[1] for path in delivered.inputFiles() if (found := re.search(_SOURCE, path))]
+
+
+def month_of_source(source_file: str) -> str:
+    """The month that a source file delivers."""
+    return re.match(_FILE_NAME, source_file)[1]
+
+
 def current_month() -> str:
     """This month on the local calendar, as ``yyyy-MM``."""
     return f"{date.today():%Y-%m}"

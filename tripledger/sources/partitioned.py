@@ -4,7 +4,7 @@ import math
 from collections import Counter
 from collections.abc import Collection, Sequence
 from itertools import accumulate
-from typing import NamedTuple
+from typing import NamedTuple, Self
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +20,8 @@ from tripledger.operators.sizes import shuffle_tasks
 from tripledger.operators.versions import latest_versions
 from tripledger.sources.constants import no_rows
 from tripledger.sources.folders import FolderTarget
-from tripledger.sources.journal import Entry
+from tripledger.sources.journal import Entry, Notes
+from tripledger.sources.retention import Retention
 from tripledger.storage import Folder, Location
 
 # A small partition is written as this many files at most, however many tasks have rows for it.
@@ -40,6 +41,14 @@ class Touched(NamedTuple):
     stored: Counter[str]
 
 
+class Undone(NamedTuple):
+    """An upsert that was taken back: its label and source files, and the rows of the partitions as it left them."""
+
+    label: str
+    sources: Sequence[str]
+    rows: DataFrame
+
+
 class PartitionedFolder(FolderTarget):
     """A table whose ``publish`` replaces the partitions that occur in the rows and leaves the others alone.
 
@@ -53,6 +62,12 @@ class PartitionedFolder(FolderTarget):
         self.schema = schema
         self._name = name
         self._partition = partition.alias(name)
+        self._retention: Retention | None = None
+
+    def keeping_replaced(self, writes: int | None) -> Self:
+        """From now on, keep this job's own replaced files for so many writes only; for good if that is None."""
+        self._retention = None if writes is None else Retention(writes)
+        return self
 
     def read_partitions(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Other partitions' files are not even listed."""
@@ -66,18 +81,24 @@ class PartitionedFolder(FolderTarget):
         """How many rows the given partitions, or all, hold. Only Parquet footers are read."""
         return Counter(dict(self._scan(partitions).groupBy(self._name).count().collect()))
 
-    def publish(self, rows: DataFrame, label: str = "load") -> None:
+    def publish(self, rows: DataFrame, label: str = "load", notes: Notes = Notes()) -> None:
         """Put the rows in place, gathering a small partition in a few files and cutting a large one into many."""
         lane = (F.spark_partition_id() % _LANES).alias("_lane")
         placed = cast_columns(rows, self.schema).select("*", self._partition, lane)
-        super().publish(placed.hint("rebalance", self._name, "_lane"), label)
+        self._publish_placed(placed.hint("rebalance", self._name, "_lane"), label, notes)
 
     def upsert(
-        self, batch: DataFrame, key: Sequence[str], label: str = "load", precedence: Sequence[str] = (INCOMING,)
+        self,
+        batch: DataFrame,
+        key: Sequence[str],
+        label: str = "load",
+        precedence: Sequence[str] = (INCOMING,),
+        sources: Collection[str] = (),
     ) -> Touched:
         """Keep for each key the stored or incoming rows that rank highest in the ``precedence`` columns.
 
-        One shuffle both gathers the rows of a key and lays out the new files.
+        One shuffle both gathers the rows of a key and lays out the new files. The journal notes the
+        ``sources``, which are the files that the batch came from.
         """
         self.recover()
         batch = cast_columns(batch, self.schema)
@@ -86,9 +107,38 @@ class PartitionedFolder(FolderTarget):
         stored = self.read_partitions(incoming).withColumn(INCOMING, F.lit(False))
         versions = stored.unionByName(batch.withColumn(INCOMING, F.lit(True)))
         placement = self._placement(key, touched.incoming + touched.stored, shuffle_tasks(batch))
-        super().publish(latest_versions(versions, key, precedence, placement), label)
+        notes = Notes(sorted(sources), {name: touched.stored[name] for name in incoming})
+        self._publish_placed(latest_versions(versions, key, precedence, placement), label, notes)
         return touched
 
+    def undo(self) -> Undone | None:
+        """Take back the last write, if that was an upsert, from what the journal kept of the rows before it.
+
+        The undo is a write of its own: after a stop, the next call finishes it and then finds nothing to undo.
+        """
+        self.recover()
+        self._begin_read()
+        load = self.journal.last_committed()
+        notes = load.notes() if load else Notes()
+        if not notes.rows_before:
+            return None
+        earlier = self._scan_folder(load.replaced)
+        if earlier.count() != sum(notes.rows_before.values()):
+            raise TargetError(f"{load.replaced} no longer holds all the rows that the load replaced")
+        created = [name for name, rows in notes.rows_before.items() if rows == 0]
+        self.publish(earlier, f"undo-{load.label}", Notes(dropped=created, undoes=load.number))
+        return Undone(load.label, notes.sources, self._scan_folder(self.journal.last_committed().replaced))
+
+    def _publish_placed(self, rows: DataFrame, label: str, notes: Notes) -> None:
+        self.recover()
+        entry = self._commit(rows, label, notes)
+        subfolders = self._subfolders(entry.staged).values() if self._retention else ()
+        staged_files = {name: (entry.staged / name).file_names() for name in subfolders}
+        self._apply(entry)
+        entry.finish()
+        if self._retention:
+            self._retention.after_write(staged_files, entry.replaced)
+
     def _placement(self, key: Sequence[str], sizes: Counter[str], usual_tasks: int) -> Placement:
         """Line the partitions up end to end, give each key a place within its own, and cut the line evenly."""
         per_task = min(max(math.ceil(sizes.total() / usual_tasks), _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
@@ -107,21 +157,27 @@ class PartitionedFolder(FolderTarget):
 
     def _scan(self, partitions: Collection[str] | None) -> DataFrame:
         self._begin_read()
-        schema = StructType([*self.schema, StructField(self._name, StringType())])
-        subfolders = self._subfolders(self.folder)
-        if not subfolders and self.exists():
+        if self.exists() and not self.folder.holds(f"{self._name}=*"):
             raise TargetError(f"{self} is not partitioned by {self._name}")
+        return self._scan_folder(self.folder, partitions)
+
+    def _scan_folder(self, folder: Location, partitions: Collection[str] | None = None) -> DataFrame:
+        schema = StructType([*self.schema, StructField(self._name, StringType())])
+        subfolders = self._subfolders(folder)
         chosen = [name for value, name in subfolders.items() if partitions is None or value in partitions]
         if not chosen:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", str(self.folder))
-        return reader.parquet(*(f"{self.folder.literal}/{name}" for name in chosen))
+        reader = self.spark.read.schema(schema).option("basePath", str(folder))
+        return reader.parquet(*(f"{folder.literal}/{name}" for name in chosen))
 
     def _stage(self, rows: DataFrame, folder: Location) -> None:
         cast_columns(rows, self.schema).select("*", self._partition).write.partitionBy(self._name).parquet(str(folder))
 
     def _apply(self, entry: Entry) -> None:
         staged, replaced = entry.staged, entry.replaced
+        if dropped := entry.notes().dropped:
+            for name in filter(None, map(self._subfolders(self.folder).get, dropped)):
+                (self.folder / name).move_to(replaced / name)
         for name in self._subfolders(staged).values():
             self._swap(self.folder / name, staged=staged / name, replaced=replaced / name)
 

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 
 from tripledger.errors import TargetError
-from tripledger.sources.journal import Entry, Journal
+from tripledger.sources.journal import Entry, Journal, Notes
 from tripledger.storage import Location
 
 log = logging.getLogger(__name__)
@@ -51,15 +51,9 @@ class Target(ABC):
         self.recover()
         return self.read()
 
-    def publish(self, rows: DataFrame, label: str = "load") -> None:
+    def publish(self, rows: DataFrame, label: str = "load", notes: Notes = Notes()) -> None:
         """Put the rows in place. If computing or staging them fails, the table stays as it was."""
-        version = self.journal.version() if self._version_read is None else self._version_read
-        self._version_read = None
-        entry = self.journal.begin(label)
-        self._stage(rows, entry.staged)
-        if self.journal.version() != version:
-            raise TargetError(f"another job has written {self} in the meantime; run this one again")
-        entry.commit()
+        entry = self._commit(rows, label, notes)
         self._apply(entry)
         entry.finish()
 
@@ -71,6 +65,16 @@ class Target(ABC):
             self._apply(entry)
             entry.finish()
 
+    def _commit(self, rows: DataFrame, label: str, notes: Notes) -> Entry:
+        version = self.journal.version() if self._version_read is None else self._version_read
+        self._version_read = None
+        entry = self.journal.begin(label)
+        self._stage(rows, entry.staged)
+        if self.journal.version() != version:
+            raise TargetError(f"another job has written {self} in the meantime; run this one again")
+        entry.commit(notes)
+        return entry
+
     def _begin_read(self) -> None:
         self._version_read = self.journal.version()
         if self.journal.unfinished() is not None:

@@ -10,9 +10,6 @@ from tripledger.sources.database import Connection, DatabaseTable
 from tripledger.sources.partitioned import AppendOnlyFolder, PartitionedFolder
 from tripledger.storage import Folder
 
-# The amount also divides the rows of a busy route, and of a key with many different rows.
-SPREAD_COLUMNS = (trips.PICKUP_ZONE, trips.DROPOFF_ZONE, "total_amount")
-
 
 def trip_files(spark: SparkSession, folder: Folder, *, single_file: bool = False) -> CsvFolder:
     """The CSV target: the trip columns as delivered, and the key hash."""
@@ -21,7 +18,7 @@ def trip_files(spark: SparkSession, folder: Folder, *, single_file: bool = False
 
 def trip_table(spark: SparkSession, connection: Connection) -> DatabaseTable:
     """The database target: the trip columns in their declared types, the key hash and the load stamp."""
-    return DatabaseTable(spark, connection, trips.DATABASE_SCHEMA, SPREAD_COLUMNS)
+    return DatabaseTable(spark, connection, trips.DATABASE_SCHEMA, trips.PICKUP)
 
 
 def trip_lake(spark: SparkSession, folder: Folder) -> PartitionedFolder:

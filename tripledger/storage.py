@@ -47,6 +47,11 @@ class Location:
         entries = self._file_system.listStatus(self._as_path(self._text))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def file_names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the plain files in the folder that match the glob pattern."""
+        entries = self._file_system.globStatus(self._as_path(f"{self.literal}/{pattern}")) or ()
+        return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
+
     def holds(self, pattern: str) -> bool:
         """Whether anything in the folder matches the glob pattern."""
         return bool(self._file_system.globStatus(self._as_path(f"{self.literal}/{pattern}")))
@@ -63,6 +68,24 @@ class Location:
         finally:
             stream.close()
 
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        stream = self._file_system.open(self._as_path(self._text))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def copy_to(self, destination: Location) -> None:
+        """Copy a file to a destination that must be free, on any file system."""
+        source, target = self._as_path(self._text), self._as_path(str(destination))
+        files, settings = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil"), self._file_system.getConf()
+        files.copy(self._file_system, source, destination._file_system, target, False, False, settings)
+
+    def remove_file(self) -> None:
+        """Delete one file, which the caller must have written itself."""
+        self._file_system.delete(self._as_path(self._text), False)
+
     def move_to(self, destination: Location) -> None:
         """Rename to a destination that must be free, creating its parent if needed."""
         path = self._as_path(str(destination))

@@ -32,7 +32,7 @@ def start_hourly_totals(spark: SparkSession, feed: Feed, output_folder: Folder)
     row too late. The state grows with hours and zones, not with trips. The stream emits whole totals, so
     publishing a micro-batch twice does no harm.
     """
-    table = hourly_totals_table(spark, output_folder)
+    table = hourly_totals_table(spark, output_folder).keeping_replaced(feed.keep_replaced)
     totals = (
         feed.trips(spark)
         .where(F.col(trips.PICKUP).isNotNull())

@@ -3,12 +3,14 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger import trips
 from tripledger.functions.times import month_of
 from tripledger.operators.compare import added_rows
 from tripledger.operators.merge import new_rows
+from tripledger.sources.monthly import SOURCE_FILE
 from tripledger.sources.partitioned import PartitionedFolder
 from tripledger.sources.trip_targets import table_by_month, trip_lake
 from tripledger.storage import Folder
@@ -19,15 +21,17 @@ def start_upsert(spark: SparkSession, feed: Feed, target_folder: Folder) -> Stre
     """Upsert arriving files into the partitioned target, in whatever order they come.
 
     Each stored row remembers the month that delivered it. A newer month replaces a key's rows, an older one
-    is ignored, and further rows of the same month are added. Adding is not repeatable, so a micro-batch that
-    the target's journal already lists is skipped.
+    is ignored, and further files of the same month are added. Adding is not repeatable, so a file is skipped if
+    the target's journal lists it, whether a batch load took it, this stream or one with another checkpoint.
     """
-    lake = trip_lake(spark, target_folder)
+    lake = trip_lake(spark, target_folder).keeping_replaced(feed.keep_replaced)
 
     def publish(batch: DataFrame, label: str) -> None:
         lake.recover()
-        if not lake.journal.has_committed(label):
-            lake.upsert(batch, trips.KEY, label, precedence=[trips.BATCH_MONTH])
+        arrived = {name for (name,) in batch.select(SOURCE_FILE).distinct().collect()}
+        if new := sorted(arrived - lake.journal.sources_taken()):
+            rows = batch.where(F.col(SOURCE_FILE).isin(new))
+            lake.upsert(rows, trips.KEY, label, precedence=[trips.BATCH_MONTH], sources=new)
 
     return feed.start(feed.trips(spark), publish)
 
@@ -59,4 +63,4 @@ def start_append_new(
         unstored = new_rows(target=stored_in(months), batch=batch, key=trips.KEY)
         output.publish(added_rows(before=output.read_partitions(months), after=unstored), label)
 
-    return feed.start(feed.trips(spark).drop(trips.BATCH_MONTH), publish)
+    return feed.start(feed.trips(spark).drop(trips.BATCH_MONTH, SOURCE_FILE), publish)

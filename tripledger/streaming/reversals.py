@@ -37,7 +37,7 @@ def start_reversal_matching(
 
     Both months are minimums, which a repeated micro-batch cannot change.
     """
-    pairs = reversals_table(spark, output_folder)
+    pairs = reversals_table(spark, output_folder).keeping_replaced(feed.keep_replaced)
     fares = table_by_month(spark, fares_folder, StructType([*_MATCH_FIELDS, _FARE_MONTH]), append_only=True)
     amount, month = finite(F.col("fare_amount")), F.col(trips.BATCH_MONTH)
     records = (

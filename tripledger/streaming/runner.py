@@ -22,15 +22,18 @@ class Feed:
         interval: how often to look for files, such as "5 minutes". Without it the job takes what is there
             and ends.
         max_files_per_batch: the most Parquet files that one micro-batch takes.
+        keep_replaced: for how many writes the journal keeps the files that the running job has written and replaced
+            again. By default it keeps them for good.
     """
 
     input_folder: Folder
     checkpoint_folder: Folder
     interval: str | None = None
     max_files_per_batch: int | None = None
+    keep_replaced: int | None = None
 
     def trips(self, spark: SparkSession) -> DataFrame:
-        """The arriving trips, with the ``batch_month`` of their file."""
+        """The arriving trips, with their ``batch_month`` and ``source_file``. A file that lacks a column fails."""
         return MonthlyFiles(spark, self.input_folder).stream(self.max_files_per_batch)
 
     def start(
