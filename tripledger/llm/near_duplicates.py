@@ -8,7 +8,7 @@ similarity reaches a threshold, and a group is everything that links connect. No
    rarest lists. That keeps documents out of the long lists of boilerplate, unless they consist mostly of it.
 3. Lists with the same first document are merged into a *neighbourhood*, and a large one is cut into blocks. In a
    block, ``bottom_k`` counts overlaps, estimates similarity from union sketches, and confirms links on whole sets.
-4. Each block of a neighbourhood holds its most typical document, so a flood of near copies is one group by now. If
+4. All blocks of a neighbourhood hold the same two *pivots*, so a flood of near copies is one group by now. If
    some documents are left apart, blocks of them meet the other blocks, as far as an exact bound allows a link.
 5. The links that were found are merged into connected components.
 """
@@ -34,6 +34,9 @@ BLOCK_SHINGLES = 1 << 20
 # A document takes the room of at least this part of a block, since work in a block grows with its pairs.
 _BLOCK_DOCUMENTS = 512
 
+# The most typical document is often the source of the others. A random one is likely to be in the largest family.
+_PIVOTS = ("typical", "random")
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -134,36 +137,40 @@ class _Linker:
         """Pairs of ``id`` and ``root`` that connect whatever is linked within a neighbourhood."""
         suspects = materialize(texts.join(broadcast_if_small(members.select("id")), "id", "left_semi").distinct())
         inside = materialize(self._within_blocks(members, suspects))
-        unsettled = inside.where("blocks > 1 AND NOT with_pivot").select("leader").distinct()
+        counts = (F.count_if(~F.col(pivot)).alias(f"apart_from_{pivot}") for pivot in _PIVOTS)
+        apart = inside.where("blocks > 1").groupBy("leader").agg(*counts)
+        unsettled = materialize(apart.where("least(apart_from_typical, apart_from_random) > 0"))
         if unsettled.isEmpty():
             return inside.select("id", "root")
-        across = self._across_blocks(inside.join(unsettled, "leader", "left_semi"), suspects)
-        return inside.select("id", "root").unionByName(across)
+        joined = F.expr("if(apart_from_typical <= apart_from_random, typical, random)")
+        remaining = look_up_key(inside, unsettled, ["leader"], "inner").withColumn("joined", joined)
+        return inside.select("id", "root").unionByName(self._across_blocks(remaining, suspects))
 
     def _within_blocks(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        pivot = F.min_by("id", F.struct("unique", "id")).alias("pivot")
-        layout = materialize(members.groupBy("leader").agg(self._blocks(F.lit(True)).alias("blocks"), pivot))
-        block = _own_or_every_block("blocks", F.col("id") != F.col("pivot"))
+        """Each member's ``root`` in its block, and whether that is the root of either pivot."""
+        lot = F.xxhash64("leader", "id")
+        pivots = F.min_by("id", F.struct("unique", lot)).alias("typical"), F.min_by("id", lot).alias("random")
+        layout = materialize(members.groupBy("leader").agg(self._blocks(F.lit(True)).alias("blocks"), *pivots))
+        block = _own_or_every_block("blocks", F.expr("id NOT IN (typical, random)"))
         placed = look_up_key(members, layout, ["leader"], "inner").join(texts, "id").withColumn("block", block)
-        blocks = placed.select("leader", "block", "blocks", "pivot", "id", "text").groupBy("leader", "block")
-        result = "leader long, blocks long, id long, root long, with_pivot boolean"
+        blocks = placed.select("leader", "block", "blocks", *_PIVOTS, "id", "text").groupBy("leader", "block")
+        result = "leader long, blocks long, id long, root long, typical boolean, random boolean"
         return apply_to_groups(blocks, self._link_within, result)
 
     def _link_within(self, block: pa.Table) -> pa.Table:
-        ids, sets = block["id"].to_numpy(), self._sets(block)
-        roots = link_block(sets, ids, self._rule)
-        with_pivot = roots == roots[ids == block["pivot"][0].as_py()][0]
-        found = {"id": ids, "root": roots, "with_pivot": with_pivot}
-        return pa.table({"leader": block["leader"], "blocks": block["blocks"], **found})
+        ids = block["id"].to_numpy()
+        roots = link_block(self._sets(block), ids, self._rule)
+        joined = {pivot: roots == roots[ids == block[pivot][0].as_py()][0] for pivot in _PIVOTS}
+        return pa.table({"leader": block["leader"], "blocks": block["blocks"], "id": ids, "root": roots, **joined})
 
     def _across_blocks(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """The links of the documents that are apart from their neighbourhood's pivot.
+        """The links of the documents that are not ``joined`` with their neighbourhood's pivot.
 
-        Shingles that no other document has count against every link. Two linked documents share r of them for each
-        such shingle in either, where r is the threshold's odds. So both share r times their own, and one of them, a
+        Shingles that no other document has count against every link. Two linked documents share r shingles for each
+        such one in either, where r is the threshold's odds. So both share r times their own, and one of them, a
         *close* one, twice that. Pages that have only a template in common are not close, and never meet.
         """
-        members = members.groupBy("leader", "id").agg(F.min("root").alias("root"), F.max("with_pivot").alias("joined"))
+        members = members.groupBy("leader", "id").agg(F.min("root").alias("root"), F.max("joined").alias("joined"))
         members = members.join(self._own_shingles(texts.join(members, "id", "left_semi")), "id")
         shared = (F.col("size") - F.col("own")) * (100 - self._rule.min_percent)
         owed = F.col("own") * self._rule.min_percent
