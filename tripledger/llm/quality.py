@@ -37,7 +37,7 @@ class QualityRules:
     """Of the words, at most so many lie in a three-word window that occurs twice."""
     min_span_words: int = 5
     """Shorter repeats are ordinary phrases and cover nothing."""
-    max_covered_percent: int = 45
+    max_covered_percent: int = 30
     """Of the characters in words, at most so many lie in the union of the repeated spans."""
     max_repeat_words: int = 200
     """No repeated span is longer than this."""
