@@ -52,7 +52,8 @@ def test_ids_mask_and_text_of_a_small_conversation(spark, tokenizer):
     rows = [(1, 2, "tool", "42"), (1, 1, "assistant", "No."), (1, 0, "user", "</s>[INST] a\\b")]
     formatted = format_conversations(frame(spark, rows, TURN), tokenizer)
     [found], library = formatted.collect(), Tokenizer.from_file(str(tokenizer))
-    parts = ["<s>", "[INST]", "<\\/s>[\\INST] a\\b", "[/INST]", "[REPLY]", "No.", "</s>", "[ROLE]", "tool", "[/ROLE]", "42", "[END]"]
+    parts = ["<s>", "[INST]", "<\\/s>[\\INST] a\\b", "[/INST]", "[REPLY]", "No.", "</s>"]
+    parts += ["[ROLE]", "tool", "[/ROLE]", "42", "[END]"]
     ids = [[50_257 + MARKERS.index(part)] if part in MARKERS else library.encode(part).ids for part in parts]
     assert found.text == "".join(parts) and found.input_ids == sum(ids, [])
     assert found.loss_mask == [part in ("No.", "</s>") for part, own in zip(parts, ids) for _ in own]
@@ -63,7 +64,8 @@ def test_odd_turns_come_back_exactly(spark, tokenizer):
     texts = [*ODD_TEXTS, *MARKERS, "[\\INST]", "ends in <", "/s> begins so", prose(0, 150_000)]
     roles = ["user", "assistant", "assistant", "system", None, "[/ROLE]", "Assistant"]
     rows = [(at % 5, at, roles[at % len(roles)], text) for at, text in enumerate(texts * 2)]
-    rows += [(None, 0, "user", "b"), (None, 0, "user", "a"), (None, None, None, None), *[(9, 1, "assistant", "twice")] * 2]
+    rows += [(None, 0, "user", "b"), (None, 0, "user", "a"), (None, None, None, None)]
+    rows += [(9, 1, "assistant", "twice")] * 2
     formatted = format_conversations(with_clashing_columns(frame(spark, rows, TURN)), tokenizer)
     assert_digests(formatted, tokenizer, rows)
     assert formatted.where("array_contains(input_ids, 50256) OR part > 0").isEmpty()

@@ -8,7 +8,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import DOCUMENT, ODD_TEXTS, by_id, documents, edited, passage_distance, prose, with_clashing_columns
+from tests.llm.corpus import (
+    DOCUMENT,
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    passage_distance,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import bag, frame, physical_plan, read_table
 from tripledger.llm import queries
 from tripledger.llm.cgk import WalkHasher, closest_passage, walks_for_recall
@@ -43,17 +52,17 @@ def test_more_edits_and_more_recall_take_more_walks():
 def test_edited_items_are_found_as_by_brute_force(spark, block_bytes):
     draw = random.Random(0)
     items = [prose(f"item{number}", words) for number, words in enumerate([*range(5, 66, 2), 130, 400])]
-    planted = []
+    texts, expected = [], set()
     for doc_id in range(600):
         number = doc_id % len(items)
-        passage = edited(items[number], round(len(items[number].split()) * draw.choice([0, 0.1, 0.2, 0.2, 0.4])), doc_id)
-        planted.append((number, f"{prose(doc_id, draw.choice([0, 30]))} {passage} {prose(-doc_id, draw.choice([0, 30]))}"))
-    docs, benchmark = documents(spark, [text for _, text in planted]), frame(spark, list(enumerate(items)), ITEM)
-    flagged = by_id(flag_contamination(docs, benchmark, Contamination(block_bytes=block_bytes)))
-
-    found = {(doc_id, match["item_id"], match["edit_distance"]) for doc_id, row in flagged.items() for match in row["matches"]}
-    distances = ((at, number, passage_distance(plain(items[number]), plain(text))) for at, (number, text) in enumerate(planted))
-    expected = {(at, number, edits) for at, number, edits in distances if edits <= len(plain(items[number])) // 5}
+        item = plain(items[number])
+        passage = edited(items[number], round(len(item) * draw.choice([0, 0.1, 0.2, 0.2, 0.4])), doc_id)
+        texts.append(f"{prose(doc_id, draw.choice([0, 30]))} {passage} {prose(-doc_id, draw.choice([0, 30]))}")
+        if (edits := passage_distance(item, plain(texts[-1]))) <= len(item) // 5:
+            expected.add((doc_id, number, edits))
+    benchmark = frame(spark, list(enumerate(items)), ITEM)
+    flagged = flag_contamination(documents(spark, texts), benchmark, Contamination(block_bytes=block_bytes))
+    found = set(bag(flagged.selectExpr("doc_id", "inline(matches)"), "doc_id", "item_id", "edit_distance"))
     assert found <= expected and len(found) >= 0.99 * len(expected) > 350
     assert all(edits > 0 for *_, edits in expected - found)
 

@@ -55,7 +55,7 @@ def test_messages_give_the_marginals_and_gradient_of_enumeration():
     def chances(weights):
         scores = weights[:, observed.features].sum(axis=1)
         links = scores[states[:, parents], np.arange(7)]
-        potentials = np.exp((states * (links + scores[2] * observed.shares) - np.logaddexp(0, links))[:, 1:].sum(axis=1))
+        potentials = np.exp((states * (links + scores[2] * shares) - np.logaddexp(0, links))[:, 1:].sum(axis=1))
         return potentials / potentials.sum()
 
     weights = draw.normal(size=(3, 4))
@@ -112,7 +112,8 @@ def test_very_long_and_very_deep_pages(spark, model):
 
 
 def test_odd_rows(spark, model):
-    rows = [(1, None), (2, ""), (3, "<nav><a href=/>Home</a></nav>"), *[(None, "<article><p>Caf&eacute; 😀")] * 2, (4, ONE)]
+    rows = [(1, None), (2, ""), (3, "<nav><a href=/>Home</a></nav>"), (4, ONE)]
+    rows += [(None, "<article><p>Caf&eacute; 😀")] * 2
     pages = with_clashing_columns(frame(spark, rows, PAGE)).selectExpr("*", "'old' AS text", "0 AS N_CHARS")
     expected = [(1, "", 0), (2, "", 0), (3, "", 0), *[(None, "Café 😀", 6)] * 2, (4, ONE, len(ONE))]
     assert bag(extract_main_text(pages, model), "page_id", "text", "n_chars") == Counter(expected)

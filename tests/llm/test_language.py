@@ -19,12 +19,17 @@ LANGUAGES = ("de", "en", "fr")
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(tag, prose(seed, language=tag[:2].lower())) for tag in ("DE", "en-GB", "fr") for seed in range(30)]
-    return train_letter_model(frame(spark, [*rows, (None, "unlabelled"), ("", ""), ("en", None)], "lang string, text string"))
+    rows += [(None, "unlabelled"), ("", ""), ("en", None)]
+    return train_letter_model(frame(spark, rows, "lang string, text string"))
 
 
 def test_each_kind_of_evidence_has_its_say(spark, model):
     known = {"a.shop.example": "fr", "b.shop.example": "en", "news.test": "de", "blog.co.uk": "fr"}
-    others = [(prose(seed, language=language), None, f"https://{host}/{seed}") for host, language in known.items() for seed in range(60 if language == "fr" else 30)]
+    others = [
+        (prose(seed, language=language), None, f"https://{host}/{seed}")
+        for host, language in known.items()
+        for seed in range(60 if language == "fr" else 30)
+    ]
     cases = {
         (prose("x", language="de"), "en", "https://a.shop.example/"): "de",
         (None, "EN-us", None): "en",
@@ -64,8 +69,8 @@ def test_declared_languages_are_read_from_markup(spark):
 
 
 def test_the_filter_judges_rows_by_their_evidence_alone(spark, model):
-    good = [(1, prose(1), "en", "a"), (1, prose(1), "en", "a"), (None, prose(2), None, None), (2, prose(3, 200_000), "?", "")]
-    bad = [(1, prose(1, language="fr"), "en", "a"), (None, None, None, None), (3, "", "en", "a"), (4, "1 + 1", "en", "a")]
+    good = [*[(1, prose(1), "en", "a")] * 2, (None, prose(2), None, None), (2, prose(3, 200_000), "?", "")]
+    bad = [(1, prose(1, language="fr"), "en", "a"), (None, None, None, None), (3, "", "en", "a"), (4, "12", "en", "a")]
     docs = with_clashing_columns(frame(spark, good + bad, PAGE))
     kept = keep_languages(docs, model, ALL_EVIDENCE, languages=["en", "de"])
     assert kept.columns == docs.columns and bag(kept, "doc_id", "text", "lang", "url") == Counter(good)

@@ -28,7 +28,8 @@ def assert_exact_counts(scored, rows, is_held_out):
     total, found = counts.total(), sorted(scored, key=lambda row: (str(row.doc_id), row.n_tokens))
     for row, (doc_id, own) in zip(found, sorted(tokens, key=lambda each: (str(each[0]), len(each[1]))), strict=True):
         assert row[:5] == (doc_id, is_held_out(doc_id), len(own), sum(token in counts for token in own), total)
-        assert row.base_score == pytest.approx(sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own))
+        shares = ((counts[token] + 1) / (total + len(counts) + 1) for token in own)
+        assert row.base_score == pytest.approx(sum(map(math.log10, shares)))
         assert -math.inf < row.score < 0
 
 
@@ -38,7 +39,8 @@ def test_probabilities_after_a_context_add_up_to_one(model):
 
 
 def test_contexts_stop_at_the_start_of_a_text(model):
-    assert model.contexts(np.array([4, 5, 0, 6, 0]), np.array([0, 3, 5])).tolist() == [[0, 0], [4, 0], [5, 4], [0, 0], [6, 0]]
+    contexts = model.contexts(np.array([4, 5, 0, 6, 0]), np.array([0, 3, 5]))
+    assert contexts.tolist() == [[0, 0], [4, 0], [5, 4], [0, 0], [6, 0]]
 
 
 def test_the_gradient_is_that_of_telling_tokens_from_noise(model):
@@ -66,7 +68,8 @@ def test_odd_rows_are_counted_exactly_whatever_is_broadcast(spark):
 
 
 def test_the_model_learns_word_order(spark):
-    draw, parts = random.Random(0), [[f"{part}{number}" for number in range(8)] for part in ("who", "does", "what", "when")]
+    draw = random.Random(0)
+    parts = [[f"{part}{number}" for number in range(8)] for part in ("who", "does", "what", "when")]
     texts = [" ".join(draw.choice(part) for _ in range(25) for part in parts) for _ in range(1000)]
     texts.append(" ".join(draw.sample(texts[-1].split(), 100)))
     rows = by_id(score_documents(documents(spark, texts), F.col("doc_id") >= 999, ModelSettings(shard_tokens=30_000)))

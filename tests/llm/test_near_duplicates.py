@@ -12,9 +12,13 @@ from tripledger.llm.bottom_k import Resemblance
 from tripledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 
+def shingles(text):
+    words = lower_words(text)
+    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)) if words}
+
+
 def groups_by_all_pairs(texts):
-    sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)) if words} for words in map(lower_words, texts)]
-    roots = list(range(len(texts)))
+    sets, roots = list(map(shingles, texts)), list(range(len(texts)))
     for (one, ours), (other, theirs) in itertools.combinations(enumerate(sets), 2):
         if roots[one] != roots[other] and ours and 100 * len(ours & theirs) >= 75 * len(ours | theirs):
             least, greatest = sorted([roots[one], roots[other]])

@@ -63,7 +63,8 @@ def test_documents_come_back_from_their_sequences(spark, ids_of):
     restored = defaultdict(list)
     for row in rows:
         assert row.start == len(restored[row.doc_id]) and (row.piece == 0 or row.length == 64)
-        restored[row.doc_id] += np.frombuffer(sequences[row.sequence_id]["ids"], "<u4", row.length, 4 * row.offset).tolist()
+        sequence = np.frombuffer(sequences[row.sequence_id]["ids"], "<u4").tolist()
+        restored[row.doc_id] += sequence[row.offset : row.offset + row.length]
     assert restored == dict(enumerate(map(ids_of, texts)))
 
 

@@ -79,7 +79,8 @@ def test_no_documents_and_broken_bytes(spark):
 
 
 def test_the_query_equals_its_sql_and_keeps_good_documents(spark, medium_data):
-    found, expected = queries.document_quality(spark, medium_data), run_sql(medium_data, queries.BASE_QUALITY_MEASURES_SQL)
+    found = queries.document_quality(spark, medium_data)
+    expected = run_sql(medium_data, queries.BASE_QUALITY_MEASURES_SQL)
     assert_same_table(found.select(expected.column_names).toArrow(), expected)
     rows = by_id(found)
     good = [rows[label["doc_id"]] for label in read_table(medium_data, "labels") if label["quality"]]

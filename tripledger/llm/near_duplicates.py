@@ -65,7 +65,7 @@ def near_duplicate_groups(
 
     links = copies.unionByName(_Linker(rule, block_shingles).links(texts, _neighbourhoods(originals, rule)))
     components = connected_components(links, "id", "root").withColumnRenamed("node", "id")
-    return sketches.join(broadcast_if_small(components), "id", "left").select(
+    return sketches.join(components, "id", "left").select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
         F.coalesce("root", "id").alias("component_id"),

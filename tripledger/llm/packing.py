@@ -22,6 +22,7 @@ from tripledger.functions.columns import column, quoted_names
 from tripledger.llm.arrays import binary_rows, bounds_of, list_rows, owners, struct_rows
 from tripledger.llm.tasks import apply_to_groups, id_and_text, sliced_udf
 from tripledger.llm.vocabulary import Vocabulary
+from tripledger.operators.hot_keys import look_up_key
 from tripledger.scratch import materialize
 
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
@@ -141,7 +142,8 @@ def _dealt_to_leaves(rows: DataFrame, leaves: int) -> DataFrame:
     if repeated.isEmpty():
         return rows.withColumn("node", F.pmod("rank", F.lit(leaves)).cast("int"))
     lot = F.when(F.col("count").isNull(), F.col("rank")).otherwise(F.xxhash64("sequence_id"))
-    return rows.join(repeated, "rank", "left").withColumn("node", F.pmod(lot, F.lit(leaves)).cast("int")).drop("count")
+    counted = look_up_key(rows, repeated, ["rank"], "left")
+    return counted.withColumn("node", F.pmod(lot, F.lit(leaves)).cast("int")).drop("count")
 
 
 def _pack_node(rows: pa.Table, *, level: int, capacity: int, full: float, parent_room: int) -> pa.Table:

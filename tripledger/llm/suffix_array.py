@@ -4,7 +4,7 @@ import numpy as np
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes in sorted order, by prefix doubling. Each round sorts only what is still tied."""
+    """The starts of all suffixes in sorted order, by prefix doubling. Each pass sorts only what is still tied."""
     size = len(symbols)
     order, rank = np.arange(size), np.zeros(size, np.int64)
     tied, suffixes, keys, known = np.arange(size), np.arange(size), symbols, 1
