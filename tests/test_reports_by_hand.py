@@ -24,7 +24,8 @@ def run(spark, tmp_path):
     """Runs a query on the given tables, with the monthly files as lists of rows."""
 
     def run_query(query, january=(), february=(), **tables):
-        files = [{"batch_month": month, **row} for month, rows in ((JANUARY, january), (FEBRUARY, february)) for row in rows]
+        months = {JANUARY: january, FEBRUARY: february}
+        files = [{"batch_month": month, **row} for month, rows in months.items() for row in rows]
         return query(spark, awkward_data.write(tmp_path, {"trip_batches": files, "taxi_zones": ZONES, **tables}))
 
     return run_query
@@ -32,7 +33,8 @@ def run(spark, tmp_path):
 
 def test_growth_of_a_hash_matched_target(run):
     # Hash 42 has 3 stored rows that double on each run. The other trip is added once and then matches itself.
-    found = run(audits.hash_matched_growth_forecast, [NO_VENDOR, NO_ZONE, trip()], stored_trips=[stored(NO_ZONE, "42")] * 3)
+    rows = [NO_VENDOR, NO_ZONE, trip()]
+    found = run(audits.hash_matched_growth_forecast, rows, stored_trips=[stored(NO_ZONE, "42")] * 3)
     assert bag(found) == bag([(JANUARY, 1, 3 + 1), (JANUARY, 2, 9 + 1), (JANUARY, 3, 21 + 1)])
 
 
@@ -40,7 +42,8 @@ def test_withdrawn_trips(run):
     # The edition keeps trip 0 and drops trips 1 and 2, but February has delivered trip 2 again.
     edition = [{"batch_month": JANUARY, "received_at": datetime(2025, 3, 1), **trip(0)}]
     found = run(changes.withdrawn_trips, [trip(0), trip(1), trip(2)], [trip(2)], trip_reissues=edition)
-    assert bag(found, trips.PICKUP, "received_at", "newest_edition") == {(NOON.replace(hour=13), None, datetime(2025, 3, 1)): 1}
+    expected = [(NOON.replace(hour=13), None, datetime(2025, 3, 1))]
+    assert bag(found, trips.PICKUP, "received_at", "newest_edition") == bag(expected)
 
 
 def test_unbalanced_totals(run):
@@ -90,11 +93,13 @@ def test_column_profile(run):
 
 def test_control_totals(run):
     rows = [trip(0), reversal(trip(0)), trip(3, total_amount=1.005), trip(pickup=None, total_amount=math.nan)]
-    assert bag(run(batches.batch_control_totals, rows)) == {(JANUARY, 4, 3, NOON, NOON.replace(hour=15), Decimal("1.01")): 1}
+    expected = [(JANUARY, 4, 3, NOON, NOON.replace(hour=15), Decimal("1.01"))]
+    assert bag(run(batches.batch_control_totals, rows)) == bag(expected)
 
 
 def test_unknown_zones(run):
-    found = run(zones.unknown_zone_audit, [trip(), trip(pulocationid=7, dolocationid=7)], [trip(dolocationid=7), NO_ZONE])
+    january, february = [trip(), trip(pulocationid=7, dolocationid=7)], [trip(dolocationid=7), NO_ZONE]
+    found = run(zones.unknown_zone_audit, january, february)
     assert bag(found) == bag([(7, 1, 2, JANUARY, FEBRUARY), (None, 1, 0, FEBRUARY, FEBRUARY)])
 
 
@@ -107,7 +112,9 @@ def test_borough_flows(run):
 
 def test_borough_restatement(run):
     versions = [(10, "East", 1), (10, "West", 2), (7, "West", 1)]
-    updates = [{"locationid": zone, "borough": name, "published_at": datetime(2025, 2, day)} for zone, name, day in versions]
+    updates = [
+        {"locationid": zone, "borough": name, "published_at": datetime(2025, 2, day)} for zone, name, day in versions
+    ]
     rows = [trip(0), trip(0), trip(1), trip(pulocationid=7), trip(pulocationid=20)]
     found = run(zones.restate_by_updated_zones, rows, zone_updates=updates)
     assert bag(found) == bag([("North", "West", 1, 2), (None, "West", 1, 1), ("South", "South", 1, 1)])

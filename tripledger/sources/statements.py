@@ -1,4 +1,4 @@
-"""The SQL that is sent to a database about one table. It is only text here, so it can be reviewed without a server."""
+"""The SQL that is sent to a database about one table. It is only text here, so it can be read without a server."""
 
 import re
 from collections.abc import Sequence
