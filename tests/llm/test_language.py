@@ -68,7 +68,7 @@ def test_declared_languages_are_read_from_markup(spark):
     assert dict(rows.select("html", declared_language(F.col("html"))).collect()) == pages
 
 
-def test_the_filter_judges_rows_by_their_evidence_alone(spark, model):
+def test_the_filter_sorts_rows_by_their_evidence_alone(spark, model):
     good = [*[(1, prose(1), "en", "a")] * 2, (None, prose(2), None, None), (2, prose(3, 200_000), "?", "")]
     bad = [(1, prose(1, language="fr"), "en", "a"), (None, None, None, None), (3, "", "en", "a"), (4, "12", "en", "a")]
     docs = with_clashing_columns(frame(spark, good + bad, PAGE))

@@ -5,7 +5,7 @@ contaminated if some passage of it is within a word edit distance of a whole ite
 item-sized windows and verifies them exactly, so a clean document is never flagged. The benchmark is broadcast and
 the documents stay where they are.
 
-Documents are judged by themselves: ids may be null or repeated, and a null or empty text is clean. Items with a null
+Each document is searched alone: ids may be null or repeated, and a null or empty text is clean. Items with a null
 id or text, or with too few words, are ignored. Repeated items count once.
 """
 

@@ -2,7 +2,7 @@
 
 Repetition is read off a suffix array of each document's words, so a repeat is found whatever its length and
 however it lies across lines. Words are runs without ASCII white space and are compared exactly. A document is
-judged by itself: nothing is shuffled, and repeated rows or null ids need no special care.
+measured by itself: nothing is shuffled, and repeated rows or null ids need no special care.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.columns import column
+from tripledger.functions.columns import column, quoted_names
 from tripledger.llm.arrays import bounds_of, flat_bytes, owners, reduce_rows, row_sums, struct_rows
 from tripledger.llm.suffix_array import maximal_repeats
 from tripledger.llm.tasks import sliced_udf, text_of
@@ -26,6 +26,7 @@ _MEASURES = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     covered_chars long, longest_repeat long
 """
+_SPAN_MEASURES = ("covered_chars", "longest_repeat")
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,8 @@ def assess_quality(
     measures = F.col("measures")
     measured = docs.select(column(id_column).alias("id"), _measures(docs, rules, text_column).alias("measures"))
     verdicts = rules.base_failed(measures).alias("base_failed"), rules.kept(measures).alias("kept")
-    return measured.select(F.col("id").alias(id_column), "measures.*", *verdicts)
+    assessed = measured.select(F.col("id").alias(id_column), "measures.*", *verdicts)
+    return assessed.select(*quoted_names(assessed.drop(*_SPAN_MEASURES).columns), *_SPAN_MEASURES)
 
 
 def keep_good_documents(
