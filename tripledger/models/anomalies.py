@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripledger import trips
 from tripledger.functions.columns import computed_apart, constant
-from tripledger.models.features import TRIP_WEIGHT, hashed, scaled, trip_minutes, weighted
+from tripledger.models.features import TRIP_WEIGHT, scaled, trip_minutes, weighted
 from tripledger.operators.hot_keys import look_up_key
 from tripledger.operators.keyed import count_by
 from tripledger.scratch import materialize
@@ -112,16 +112,16 @@ def _features(delivered_on: Column) -> dict[str, Column]:
         "tolls": scaled(number("tolls_amount"), 2),
         "total_mismatch": scaled(F.rint(number("total_amount") - charged), 1),
         "pickup_year": scaled(whole_years_late, 1),
-        "passengers": hashed(number("passenger_count")),
-        "vendor": F.col(trips.VENDOR),
-        "rate_code": hashed(number("ratecodeid")),
-        "payment_type": F.col("payment_type"),
-        "flag": hashed(F.col(trips.FLAG)),
-        "pickup_zone": F.col(trips.PICKUP_ZONE),
-        "dropoff_zone": F.col(trips.DROPOFF_ZONE),
+        "passengers": number("passenger_count"),
+        "vendor": F.col(trips.VENDOR).cast("long"),
+        "rate_code": number("ratecodeid"),
+        "payment_type": F.col("payment_type").cast("long"),
+        "flag": F.col(trips.FLAG),
+        "pickup_zone": F.col(trips.PICKUP_ZONE).cast("long"),
+        "dropoff_zone": F.col(trips.DROPOFF_ZONE).cast("long"),
     }
 
 
 def _cells(features: dict[str, Column]) -> Column:
     """One number for each feature and its bin. A missing value has a cell too."""
-    return F.array(*(F.xxhash64(F.lit(name), value.cast("long")) for name, value in features.items()))
+    return F.array(*(F.xxhash64(F.lit(name), value) for name, value in features.items()))

@@ -1,7 +1,7 @@
 """What the models see of a trip, and how much each row counts when they learn.
 
-A feature maps a value to a bin, which is a whole number without any ceiling: a code is its own bin, and a measure has
-so many bins per doubling. Models are tables over the bins that occur, and are applied by joins.
+A feature maps values to bins, of which there is no fixed number: a code is its own bin, and a measure has so many
+bins per doubling. Models are tables over the bins that occur, and are applied by joins.
 """
 
 import math
@@ -19,15 +19,8 @@ TRIP_WEIGHT = 1 << 20
 
 
 def scaled(number: Column, bins_per_doubling: int) -> Column:
-    """The bin of a number of either sign on a logarithmic scale. Zero, NaN and infinities have their own."""
-    real = number.cast("double")
-    steps = F.signum(real) * (1 + F.log1p(F.abs(real)) * (bins_per_doubling / math.log(2)))
-    return F.when(F.abs(real) < math.inf, steps.cast("long")).otherwise(hashed(real))
-
-
-def hashed(value: Column) -> Column:
-    """A bin for each value of any type; null for null."""
-    return F.when(value.isNotNull(), F.xxhash64(value))
+    """The bin, as a whole double, of a number of either sign on a logarithmic scale. Zero has a bin of its own."""
+    return F.rint(F.asinh(number) * (bins_per_doubling / math.log(2)) + F.signum(number))
 
 
 def trip_minutes() -> Column:

@@ -75,6 +75,5 @@ def _likeliest(score: Column) -> Column:
 def _bins() -> Column:
     """Zones give away the airfields. Flat, metered and agreed fares differ in their size and their cents."""
     fare = F.abs(finite(F.col("fare_amount")))
-    cents = F.rint(fare % 1 * 100).cast("long")
-    fare_per_mile = scaled(F.try_divide(fare, F.col("trip_distance")), 8)
-    return F.array(trips.PICKUP_ZONE, trips.DROPOFF_ZONE, cents, scaled(fare, 16), fare_per_mile).alias("_bins")
+    measures = F.rint(fare % 1 * 100), scaled(fare, 16), scaled(F.try_divide(fare, F.col("trip_distance")), 8)
+    return F.array(trips.PICKUP_ZONE, trips.DROPOFF_ZONE, *(each.try_cast("long") for each in measures)).alias("_bins")
