@@ -8,6 +8,9 @@ import pytest
 from tests import awkward_data
 from tripledger.session import build_session
 
+# Short queries end before the JVM's optimizing compiler pays off.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +21,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+            "spark.driver.extraJavaOptions": f"{_QUICK_START} -Dderby.stream.error.file={scratch / 'derby.log'}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
