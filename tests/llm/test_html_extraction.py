@@ -31,6 +31,8 @@ LAYOUTS = [
     <div class=x4>Made by someone in 2024</div>""",
     f"""<form><table><tr><td><a href=/>Home</a><br><a href=/b>Shop</a><td><h1>Title</h1><p>{ONE}<p>{TWO}
     <tr><td>Imprint and <a href=/c>contact</a></table></form>""",
+    f"""<div class=a><p>{REMARK}</p><button>OK</button></div><div class=b><h1>Title</h1><p>{ONE}<p>{TWO}<div class=c>
+    <h3>Your views</h3>{f"<div class=d><span>Sam</span><p>{REMARK}</p></div>" * 6}</div></div>""",
     f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p><form><p>Sign up for more</p><input></form>",
 ]
 

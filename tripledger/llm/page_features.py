@@ -1,9 +1,9 @@
 """What the content model sees of each node of a page: its markup, its text and its place. No feature reads words.
 
-Three notions help to describe a place. A *frame* is an element whose tag or name suggests boilerplate. A page's *core*
-is its smallest container with most of the prose, where prose in frames weighs little. Its *story* is the nearest
-element around the core that is named as an article or has a title. They are only features: the model learns how far
-to trust them.
+A few notions help to describe a place. A *frame* is an element whose tag or name suggests boilerplate, and a *remark*
+is a small container that opens with a name-sized line. A page's *core* is its smallest container with most of the
+prose, where prose in frames and remarks weighs little. Its *story* is the nearest element around the core that is named
+as an article or has a title. They are only features: the model learns how far to trust them.
 """
 
 import enum
@@ -21,6 +21,7 @@ _CONTAINERS = (Kind.BOX, Kind.ARTICLE, Kind.MAIN, Kind.TABLE, Kind.FORM)
 
 # The weight of prose in each frame, and in an article or under a title. The core has this share of all weight.
 _FRAME_WEIGHT, _STORY_WEIGHT, _CORE_SHARE = 0.001, 8.0, 0.6
+_REMARK_BLOCKS = 5
 
 
 class _Place(enum.IntEnum):
@@ -36,45 +37,110 @@ class _Feature(NamedTuple):
 
 def observe(forest: Forest) -> Observed:
     """The trees of these pages with their features."""
-    parents, depths, kinds, hints, chars, link_chars = np.array(forest.nodes).T
-    trees, page = Trees(parents, depths), owners(np.array([*forest.roots, len(parents)]))
-    chars_below, chars_before = trees.sum_below(chars), bounds_of(chars)[:-1]
-    link_share = trees.sum_below(link_chars) / np.maximum(chars_below, 1)
-
-    is_frame = (kinds >= Kind.HEADER) | (hints > CONTENT_HINT)
-    is_article = (np.isin(kinds, (Kind.ARTICLE, Kind.MAIN)) | (hints == CONTENT_HINT)) & ~is_frame
-    is_title = (kinds == Kind.TITLE) & (link_share < _LINK_SHARES[-1])
-    has_title = (np.bincount(parents, is_title, len(parents)) > 0) & ~is_frame
-    frames_above, in_article = trees.sum_above(is_frame), trees.sum_above(is_article) > 0
-    weight = _FRAME_WEIGHT**frames_above * _STORY_WEIGHT**in_article * _STORY_WEIGHT ** (trees.sum_above(has_title) > 0)
-    core, story = _core_and_story(trees, page, kinds, (chars - link_chars) * weight, is_article | has_title)
+    nodes = _Nodes(forest)
+    trees, kinds, parents = nodes.trees, nodes.kinds, nodes.trees.parents
+    core, story = nodes.core_and_story()
     places = _places(trees, core, story)
 
-    opens_story = (kinds == Kind.HEADING) & (chars_before == chars_before[story]) & (depths[story] > 0)
-    holds_title = _Feature(trees.sum_below((is_title | opens_story) & (places <= _Place.IN_STORY)) > 0)
-    role = _Feature(np.where(places == _Place.AROUND_CORE, 2, holds_title.values) * is_frame, 3)
+    opens_story = (kinds == Kind.HEADING) & (nodes.before == nodes.before[story]) & (nodes.depths[story] > 0)
+    holds_title = _Feature(trees.sum_below((nodes.is_title | opens_story) & (places <= _Place.IN_STORY)) > 0)
+    # A frame may be a mere wrapper: that of the title, of the core, or of a whole story.
+    wraps = np.where(places == _Place.AROUND_CORE, 2 + (nodes.numbers < story), holds_title.values)
+    role = _Feature(wraps * nodes.is_frame, 4)
     kind, place, box = _Feature(kinds, len(Kind)), _Feature(places, len(_Place)), _Feature(kinds == Kind.BOX)
-    links = _binned(link_share * (places != _Place.AROUND_CORE), _LINK_SHARES)
+    links = _binned(nodes.link_share * (places != _Place.AROUND_CORE), _LINK_SHARES)
+    lead = nodes.place_beside(nodes.lead())
     features, n_weights = _weight_numbers(
         [kind],
         [place],
-        [_Feature(is_frame), role],
+        [_Feature(nodes.is_frame), role],
         [kind, place],
         [kind, links],
         [kind, role],
         [_Feature(kinds == Kind.TEXT), _Feature(kinds[parents], len(Kind))],
-        [_Feature(frames_above > frames_above[core]), place, holds_title],
-        [_Feature(in_article), _Feature(in_article[core]), place],
+        [_Feature(nodes.frames_above > nodes.frames_above[core]), place, holds_title],
+        [_Feature(nodes.in_article), _Feature(nodes.in_article[core]), place],
         [box, place, links],
-        [box, place, _Feature(depths[story] > 0), _Feature(has_title[parents])],
-        [box, place, _binned(chars_below, _LENGTHS)],
-        *([_Feature(hints >> bit & 1), role] for bit in range(len(HINT_WORDS))),
+        [box, place, _Feature(nodes.depths[story] > 0), _Feature(nodes.has_title[parents])],
+        [box, place, _binned(nodes.below, _LENGTHS)],
+        [box, nodes.place_beside(nodes.first(holds_title.values & nodes.is_title))],
+        [box, lead, _Feature(nodes.depths == 1)],
+        [box, _Feature(nodes.has_paragraphs), _Feature(nodes.has_paragraphs[parents])],
+        [box, lead, _Feature(trees.sum_below(nodes.is_link) > 0), _Feature(nodes.branches)],
+        [box, lead, place, _Feature(nodes.has_paragraphs[parents])],
+        [box, lead, _Feature(2 * trees.sum_below(nodes.chars * nodes.in_remark) > nodes.below)],
+        *([_Feature(nodes.hints >> bit & 1), role] for bit in range(len(HINT_WORDS))),
     )
 
     # A plain wrapper or a text that fills its parent says nothing new, however many such wrappers are nested.
-    is_plain = np.isin(kinds, (Kind.BOX, Kind.TABLE, Kind.TEXT)) & (hints == 0)
-    tied = is_plain & (chars_below == chars_below[parents]) & (depths > 1)
-    return Observed(trees, features, n_weights, chars / np.maximum(chars_below[trees.roots], 1)[page], tied)
+    is_plain = np.isin(kinds, (Kind.BOX, Kind.TABLE, Kind.TEXT)) & (nodes.hints == 0)
+    tied = is_plain & (nodes.below == nodes.below[parents]) & (nodes.depths > 1)
+    return Observed(trees, features, n_weights, nodes.chars / np.maximum(nodes.below[nodes.root], 1), tied)
+
+
+class _Nodes:
+    """Facts about all nodes, as arrays. Where a page lacks the node that a method looks for, its root stands in."""
+
+    def __init__(self, forest: Forest):
+        parents, self.depths, self.kinds, self.hints, self.chars, link_chars = np.array(forest.nodes).T
+        self.trees, self.numbers = Trees(parents, self.depths), np.arange(len(parents))
+        self.page = owners(np.array([*forest.roots, len(parents)]))
+        trees, kinds = self.trees, self.kinds
+        self.root = trees.roots[self.page]
+        self.below, self.before = trees.sum_below(self.chars), bounds_of(self.chars)[:-1]
+        self.link_share = trees.sum_below(link_chars) / np.maximum(self.below, 1)
+        self.is_link = self.link_share >= _LINK_SHARES[-1]
+        self.is_container = np.isin(kinds, _CONTAINERS)
+        self.branches = self.is_container & (self._sum_of_children(self.below > 0) > 1)
+
+        self.is_frame = (kinds >= Kind.HEADER) | (self.hints > CONTENT_HINT)
+        self.is_article = (np.isin(kinds, (Kind.ARTICLE, Kind.MAIN)) | (self.hints == CONTENT_HINT)) & ~self.is_frame
+        self.is_title = (kinds == Kind.TITLE) & ~self.is_link
+        self.has_title = (self._sum_of_children(self.is_title) > 0) & ~self.is_frame
+        self.has_paragraphs = self._sum_of_children(kinds == Kind.PARAGRAPH) > 0
+        is_name = np.isin(kinds, (Kind.TEXT, Kind.BOX)) & (self.below > 0) & (self.below < _LENGTHS[1])
+        opens_with_name = self._sum_of_children(is_name & (self.before == self.before[parents])) > 0
+        few_blocks = trees.sum_below(kinds == Kind.TEXT) <= _REMARK_BLOCKS
+        self.in_remark = trees.sum_above(self.branches & opens_with_name & few_blocks & ~self.is_article) > 0
+        # A name such as "has-sidebar" makes a frame of what really wraps a titled story and much of the page.
+        holds_story = trees.sum_below(self.has_title | (kinds == Kind.MAIN)) > 0
+        self.frames_above = trees.sum_above(self.is_frame & ~(holds_story & (4 * self.below > self.below[self.root])))
+        self.in_article = trees.sum_above(self.is_article) > 0
+
+        stories = (trees.sum_above(each) > 0 for each in (self.is_article, self.has_title, kinds == Kind.ARTICLE))
+        weights = _FRAME_WEIGHT**self.frames_above * _STORY_WEIGHT ** (sum(stories) - self.in_remark)
+        self.prose = trees.sum_below((self.chars - link_chars) * weights)
+
+    def core_and_story(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each node, the core and the story of its page."""
+        has_most, may_be_story = self.prose > _CORE_SHARE * self.prose[self.root], self.is_article | self.has_title
+        core = self._last(has_most & (self.branches | self.is_container & may_be_story))
+        is_whole = (self.kinds == Kind.ARTICLE) | (self.trees.sum_below(self.kinds == Kind.TITLE) > 0)
+        whole = self._last(has_most & may_be_story & is_whole)
+        return core, np.where(whole != self.root, whole, self._last(has_most & may_be_story))
+
+    def lead(self) -> np.ndarray:
+        """For each node, the container of its page with the most prose outside further containers."""
+        own = self._sum_of_children(self.prose * (self.trees.sum_below(self.branches) == 0))
+        own *= self.is_container | (self.depths == 0)
+        return self.first(own == np.maximum.reduceat(own, self.trees.roots)[self.page])
+
+    def first(self, among: np.ndarray) -> np.ndarray:
+        """For each node, the first of these nodes in its page."""
+        firsts = np.minimum.reduceat(np.where(among, self.numbers, len(among)), self.trees.roots)[self.page]
+        return np.where(firsts < len(among), firsts, self.root)
+
+    def place_beside(self, marks: np.ndarray) -> _Feature:
+        """Whether a page's marked node is its root, or else each node is around, in, before or after it."""
+        is_mark = self.numbers == marks
+        cases = [marks == self.root, self.trees.sum_below(is_mark) > 0, self.trees.sum_above(is_mark) > 0]
+        return _Feature(np.select([*cases, self.numbers < marks], range(4), 4), 5)
+
+    def _last(self, among: np.ndarray) -> np.ndarray:
+        return np.maximum(np.maximum.reduceat(self.numbers * among, self.trees.roots)[self.page], self.root)
+
+    def _sum_of_children(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.trees.parents, values * (self.depths > 0), len(values))
 
 
 def _binned(numbers: np.ndarray, edges: tuple[float, ...]) -> _Feature:
@@ -89,24 +155,6 @@ def _weight_numbers(*crosses: list[_Feature]) -> tuple[np.ndarray, int]:
     return np.stack(cells) + firsts[:-1, None], int(firsts[-1])
 
 
-def _core_and_story(
-    trees: Trees, page: np.ndarray, kinds: np.ndarray, prose: np.ndarray, may_be_story: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each node, the core and the story of its page. The root stands in for either if the page has none."""
-    nodes = np.arange(len(page))
-
-    def innermost(on_one_path: np.ndarray) -> np.ndarray:
-        return np.maximum(np.maximum.reduceat(nodes * on_one_path, trees.roots), trees.roots)[page]
-
-    below = trees.sum_below(prose)
-    has_most = below > _CORE_SHARE * below[trees.roots][page]
-    branches = np.bincount(trees.parents, minlength=len(page)) > 1
-    core = innermost(has_most & np.isin(kinds, _CONTAINERS) & (may_be_story | branches))
-    is_whole = (kinds == Kind.ARTICLE) | (trees.sum_below(kinds == Kind.TITLE) > 0)
-    whole = innermost(has_most & may_be_story & is_whole)
-    return core, np.where(trees.parents[whole] != whole, whole, innermost(has_most & may_be_story))
-
-
 def _places(trees: Trees, core: np.ndarray, story: np.ndarray) -> np.ndarray:
     nodes, has_story = np.arange(len(core)), trees.parents[story] != story
     conditions = {

@@ -25,7 +25,7 @@ class LabelledPage(NamedTuple):
     text: str
 
 
-def starter_pages(spark: SparkSession, count: int = 600) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 800) -> DataFrame:
     """So many composed pages as ``html`` and ``text``. They are the same on every call."""
     pages = [compose_page(seed)._asdict() for seed in range(count)]
     return spark.createDataFrame(pa.Table.from_pylist(pages), "html string, text string")
@@ -39,11 +39,14 @@ def compose_page(seed: int) -> LabelledPage:
 class _Composer:
     def __init__(self, seed: int):
         self._draw = random.Random(seed)
-        self._style = self._draw.choice(["semantic", "semantic", "named", "named", "plain"])
-        self._paragraph = self._draw.choice(["p"] * 5 + ["div"])
+        self._style = self._draw.choice(["semantic", "named", "plain"])
+        self._named = self._style == "named" or self._style == "semantic" and self._maybe(0.7)
+        self._paragraph = self._draw.choice(["p"] * 10 + ["div", "div", ""])
         self._main_text: list[str] = []
 
     def page(self) -> LabelledPage:
+        if self._maybe(0.02):
+            return LabelledPage(*[self._words(1, 150)] * 2)
         top = self._some(header=0.7, menu=0.7, notice=0.3, advert=0.3)
         column = self._article() + self._some(extras=0.2, comments=0.4, form=0.2, advert=0.2)
         side = self._some(sidebar=0.5, advert=0.2)
@@ -59,22 +62,23 @@ class _Composer:
         return LabelledPage(f"<html><body>{body}</body></html>", "\n\n".join(self._main_text))
 
     def _article(self) -> str:
-        if self._style != "plain" and self._maybe(0.06):
+        if self._named and self._maybe(0.06):
             return self._box("content", "") * self._maybe(0.5)
         title = self._block(self._draw.choice(["h1"] * 5 + ["h2"]), 1, 12) if self._maybe(0.9) else ""
         if title and self._style != "plain" and self._maybe(0.25):
-            title = self._box("header", title + self._some(extras=0.5))
+            title = self._box("header", title + self._some(extras=0.5 * self._named))
         parts = [self._passage() for _ in range(self._draw.choice([1, 1, 1, 2, 3]))]
         if len(parts) > 1 and self._maybe(0.6):
             tag = "section" if self._style == "semantic" else "div"
             parts = [f"<{tag}>{part}</{tag}>" for part in parts]
         body = self._box("content", "".join(parts), element=False) if self._maybe(0.3) else "".join(parts)
-        if self._style != "plain":
-            body += self._some(extras=0.2, footer=0.1, comments=0.2, form=0.1)
-        return self._box("content", title + body)
+        # Without a name, nothing would tell an extra line from one more paragraph.
+        body += self._some(extras=0.2 * self._named, footer=0.1 * self._named, comments=0.2, form=0.1)
+        unboxed = self._paragraph == "p" and self._maybe(0.08)
+        return title + body if unboxed else self._box("content", title + body)
 
     def _passage(self) -> str:
-        blocks = [self._block(self._paragraph, 1 if self._style != "plain" else 30, 100)]
+        blocks = [self._block(self._paragraph, 1 if self._named else 30, 100)]
         for form in self._draw.choices(list(_BLOCK_ODDS), _BLOCK_ODDS.values(), k=self._draw.randint(0, 5)):
             if form == "list":
                 blocks.append(f"<ul>{''.join(self._block('li', 1, 20) for _ in range(3))}</ul>")
@@ -83,7 +87,7 @@ class _Composer:
             elif form == "table":
                 blocks.append(f"<table><tr>{''.join(self._block('td', 1, 8) for _ in range(3))}</tr></table>")
             elif form == "inset":
-                blocks.append(self._boilerplate("menu" if self._style == "plain" else self._draw.choice(_INSETS)))
+                blocks.append(self._boilerplate(self._draw.choice(_INSETS) if self._named else "menu"))
             else:
                 blocks.append(self._block(self._paragraph if form == "p" else form, 1, 10 if form == "h2" else 150))
         return "".join(blocks)
@@ -94,19 +98,20 @@ class _Composer:
         if len(words) > 2 and self._maybe(0.2):
             linked = self._draw.randint(1, min(6, len(words) // 2))
             words[:linked] = [f'<a href="/">{" ".join(words[:linked])}</a>']
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+        return f"<{tag}>{' '.join(words)}</{tag}>" if tag else f"{' '.join(words)}<hr>"
 
     def _some(self, **chances: float) -> str:
         return "".join(self._boilerplate(part) for part, chance in chances.items() if self._maybe(chance))
 
     def _boilerplate(self, part: str) -> str:
-        most = 20 if self._style == "plain" else 100
+        most = 100 if self._named else 60
         heading = f"<h3>{self._words(1, 4)}</h3>" * self._maybe(0.4)
         if part == "form":
             return f"<form>{heading}<p>{self._words(3, 25)}</p><input></form>"
         if part == "comments":
             name = self._draw.choice([part, "", "content"])
-            remark = self._box(name, f"<div>{self._words(1, 3)}</div><p>{self._words(3, most)}")
+            author = self._draw.choice(["<div>{}</div>", "<b>{}</b>", '<a href="/">{}</a>']).format(self._words(1, 3))
+            remark = self._box(name, f"{author}<p>{self._words(3, most)}")
             return self._box(part, heading + remark * self._draw.choice([1, 1, 2, 3, 4, most // 4]))
         if part == "header" and self._maybe(0.3):
             heading = self._draw.choice(['<h1><a href="/">{}</a></h1>', "<h1>{}</h1>"]).format(self._words(1, 3))
@@ -122,7 +127,7 @@ class _Composer:
     def _box(self, part: str, inner: str, element: bool = True) -> str:
         if self._style == "semantic" and element and part in _ELEMENTS:
             return f"<{_ELEMENTS[part]}>{inner}</{_ELEMENTS[part]}>"
-        if self._style == "plain" or not part:
+        if not (self._named and part):
             return f"<div>{inner}</div>"
         prefix = "post-" * self._maybe(0.15)
         tag = "p" if part != "content" and "<" not in inner and self._maybe(0.3) else "div"
