@@ -24,6 +24,7 @@ from tripledger.llm.vocabulary import JsonEncoder, PieceEncoder, Vocabulary
 from tripledger.operators.hot_keys import look_up_key
 from tripledger.scratch import materialize
 
+_PART = ("conv_id", "part", "n_parts")
 _TURN_ORDER = ("unnumbered", "turn", "role", "text")
 _BYTES_AT_ONCE = 1 << 19
 _FORMATTED = "n_turns long, input_ids array<int>, loss_mask array<boolean>, text string"
@@ -86,8 +87,8 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Columns: ``conv_id``, ``part``, ``n_turns``, ``input_ids``, ``loss_mask`` and the rendered ``text``. A conversation
-    is one row, or as many parts from 0 as it has ``max_turns`` turns, so that no task gathers an endless one.
+    Columns: ``conv_id``, ``part`` from 0, ``n_parts``, ``n_turns``, ``input_ids``, ``loss_mask`` and the rendered
+    ``text``. A conversation has a row for every ``max_turns`` turns, so that no task gathers an endless one.
 
     Every input row is a turn, repeated rows too. Turns are in the order of ``turn`` with nulls last, then of role and
     text. A null text or role is empty, and rows without ``conv_id`` form one conversation.
@@ -96,14 +97,14 @@ def format_conversations(
     texts = [text_of(name).alias(name) for name in ("role", "text")]
     rows = _in_parts(turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", *texts), max_turns)
     in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
-    parts = rows.groupBy("conv_id", "part").agg(in_order, F.sum(F.octet_length("text") + 1).alias("bytes"))
+    parts = rows.groupBy(*_PART).agg(in_order, F.sum(F.octet_length("text") + 1).alias("bytes"))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _Codec(template, vocabulary.encoder())
         for some in (batch[run] for batch in batches for run in runs_within(batch["bytes"].to_numpy(), _BYTES_AT_ONCE)):
-            yield pa.record_batch({"conv_id": some["conv_id"], "part": some["part"], **codec.assemble(some["turns"])})
+            yield pa.record_batch({name: some[name] for name in _PART} | codec.assemble(some["turns"]))
 
-    return parts.mapInArrow(assemble, f"{parts.select('conv_id', 'part').schema.toDDL()}, {_FORMATTED}")
+    return parts.mapInArrow(assemble, f"{parts.select(*_PART).schema.toDDL()}, {_FORMATTED}")
 
 
 def decode_conversations(
@@ -111,8 +112,8 @@ def decode_conversations(
 ) -> DataFrame:
     """Read formatted rows back from their ids and masks alone. With a byte-level tokenizer nothing is lost.
 
-    Columns: ``conv_id``, ``part``, ``turns`` with each one's ``role``, ``text`` and the ``loss_text`` under the mask,
-    and ``formatted_chars``, the length of the rendered text.
+    Columns: ``conv_id``, ``part``, ``n_parts``, ``turns`` with each one's ``role``, ``text`` and the ``loss_text``
+    under the mask, and ``formatted_chars``, the length of the rendered text.
     """
     vocabulary = Vocabulary(formatted.sparkSession, tokenizer)
 
@@ -123,26 +124,28 @@ def decode_conversations(
                 some = batch[run]
                 turns, chars = zip(*map(codec.read, some["input_ids"], some["loss_mask"]))
                 read = {"turns": pa.array(turns, _ARROW_TURNS), "formatted_chars": list(chars)}
-                yield pa.record_batch({"conv_id": some["conv_id"], "part": some["part"], **read})
+                yield pa.record_batch({name: some[name] for name in _PART} | read)
 
-    schema = f"{formatted.select('conv_id', 'part').schema.toDDL()}, {_DECODED}"
-    return formatted.select("conv_id", "part", "input_ids", "loss_mask").mapInArrow(decode, schema)
+    schema = f"{formatted.select(*_PART).schema.toDDL()}, {_DECODED}"
+    return formatted.select(*_PART, "input_ids", "loss_mask").mapInArrow(decode, schema)
 
 
 def digest_conversations(decoded: DataFrame) -> DataFrame:
     """Control totals per decoded conversation, to hold formatted data against its source.
 
     ``turns_sha256`` covers role, newline, text and newline of each turn. ``loss_chars`` and ``loss_sha256`` cover the
-    text under the mask. A digest is sequential, so the parts of a conversation stream through one task in order.
+    text under the mask. A conversation of one part is digested where it lies. A digest is sequential, so the parts of
+    a longer one stream through one task in order.
     """
     supply_package(decoded.sparkSession)
     transcript = F.array_join(F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text)), "")
+    loss, is_whole = F.array_join("turns.loss_text", ""), F.col("n_parts") == 1
     parts = decoded.select(
-        "conv_id",
-        "part",
+        *_PART,
         F.size("turns").alias("n_turns"),
-        transcript.alias("transcript"),
-        F.array_join("turns.loss_text", "").alias("loss_text"),
+        F.when(is_whole, F.sha2(transcript, 256)).otherwise(transcript).alias("transcript"),
+        F.length(loss).alias("loss_chars"),
+        F.when(is_whole, F.sha2(loss, 256)).otherwise(loss).alias("loss"),
         "formatted_chars",
     )
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
@@ -165,26 +168,27 @@ def _totals(parts: Iterator[dict]) -> dict:
     turns, loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
     for part in parts:
         turns.update(part["transcript"].encode())
-        loss.update(part["loss_text"].encode())
+        loss.update(part["loss"].encode())
         n_turns += part["n_turns"]
-        loss_chars += len(part["loss_text"])
+        loss_chars += part["loss_chars"]
         formatted_chars += part["formatted_chars"]
+    digested = part["n_parts"] == 1
     return {
         "n_turns": n_turns,
-        "turns_sha256": turns.hexdigest(),
+        "turns_sha256": part["transcript"] if digested else turns.hexdigest(),
         "loss_chars": loss_chars,
-        "loss_sha256": loss.hexdigest(),
+        "loss_sha256": part["loss"] if digested else loss.hexdigest(),
         "formatted_chars": formatted_chars,
     }
 
 
 def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     """The turns with their ``part``. Long conversations are sorted across tasks and numbered by prefix sums."""
-    long_ones = materialize(turns.groupBy("conv_id").count().where(F.col("count") > max_turns).select("conv_id"))
-    whole = F.lit(0).cast("long")
+    long_ones = materialize(turns.groupBy("conv_id").count().where(F.col("count") > max_turns))
+    whole = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
     if long_ones.isEmpty():
-        return turns.withColumn("part", whole)
-    short, long = (look_up_key(turns, long_ones, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+        return turns.withColumns(whole)
+    short, long = (look_up_key(turns, long_ones, ["conv_id"], how) for how in ("left_anti", "inner"))
     # The number of a written row tells copies apart, so that they need not share a task.
     numbered = materialize(long.withColumn("row", F.monotonically_increasing_id()))
     ordered = numbered.orderBy("conv_id", *_TURN_ORDER, "row")
@@ -193,7 +197,8 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     shift = F.sum("turns").over(Window.partitionBy("conv_id").orderBy("run")) - 1 - F.col("last")
     placed = look_up_key(ordered, runs.select("conv_id", "run", shift.alias("shift")), ["conv_id", "run"], "inner")
     part = F.expr(f"(`row` + shift) DIV {max_turns:d}").alias("part")
-    return short.withColumn("part", whole).unionByName(placed.select(*turns.columns, part))
+    n_parts = F.ceil(F.col("count") / max_turns).alias("n_parts")
+    return short.withColumns(whole).unionByName(placed.select(*turns.columns, part, n_parts))
 
 
 class _Segment(NamedTuple):
