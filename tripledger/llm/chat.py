@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.llm.arrays import bounds_of, list_rows, ranges, runs_within
-from tripledger.llm.tasks import supply_package, text_of
+from tripledger.llm.tasks import prepare_session, text_of
 from tripledger.llm.vocabulary import JsonEncoder, PieceEncoder, Vocabulary
 from tripledger.operators.hot_keys import look_up_key
 from tripledger.scratch import materialize
@@ -137,7 +137,7 @@ def digest_conversations(decoded: DataFrame) -> DataFrame:
     text under the mask. A conversation of one part is digested where it lies. A digest is sequential, so the parts of
     a longer one stream through one task in order.
     """
-    supply_package(decoded.sparkSession)
+    prepare_session(decoded.sparkSession)
     transcript = F.array_join(F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text)), "")
     loss, is_whole = F.array_join("turns.loss_text", ""), F.col("n_parts") == 1
     parts = decoded.select(

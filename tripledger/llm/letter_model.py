@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.llm.arrays import flat_bytes, list_rows, row_sums
-from tripledger.llm.tasks import slices, supply_package, text_of
+from tripledger.llm.tasks import prepare_session, slices, text_of
 
 # The standard code for an undetermined language.
 UNKNOWN = "und"
@@ -51,7 +51,7 @@ def language_code(tag: Column) -> Column:
 
 def train_letter_model(labelled: DataFrame, *, language_column: str = "lang", text_column: str = "text") -> LetterModel:
     """Count the trigrams of all rows that name a language. Without any, the model knows only ``und``."""
-    supply_package(labelled.sparkSession)
+    prepare_session(labelled.sparkSession)
     label = language_code(text_of(language_column)).alias("language")
     rows = labelled.select(label, text_of(text_column).alias("text")).where(F.col("language") != UNKNOWN)
     if rows.select("language").distinct().count() > MAX_LANGUAGES:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tripledger.functions.columns import column
 from tripledger.llm.arrays import binary_rows, flat_bytes, list_rows, row_sums, struct_rows
 from tripledger.llm.log_bilinear import BOUNDARY, LogBilinear, Trainer
-from tripledger.llm.tasks import sliced_udf, slices, supply_package, text_of
+from tripledger.llm.tasks import prepare_session, sliced_udf, slices, text_of
 from tripledger.llm.words import Words, split_words
 from tripledger.operators.hot_keys import look_up_key
 from tripledger.scratch import materialize
@@ -95,7 +95,7 @@ def score_documents(
     apart by 64-bit hashes. The result does not depend on how the input is partitioned.
     """
     spark = docs.sparkSession
-    supply_package(spark)
+    prepare_session(spark)
     texts = docs.select(
         column(id_column).alias("id"), held_out.eqNullSafe(True).alias("held_out"), text_of(text_column).alias("text")
     )

@@ -22,6 +22,8 @@ from tripledger.scratch import scratch_folder
 # Working arrays take some tens of times the room of their texts, and each row adds a little whatever its length.
 _SLICE_BYTES, _ROW_BYTES = 1 << 19, 64
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
 # A written table of ids is broadcast only within both of these bounds.
 _MAX_BROADCAST_ROWS, _MAX_BROADCAST_BYTES = 500_000, 16 << 20
 
@@ -45,7 +47,7 @@ def slices(texts: pa.Array) -> Iterator[slice]:
 
 def sliced_udf(spark: SparkSession, function: Callable[[pa.Array], pa.Array], result: str) -> Callable[..., Column]:
     """A column function that hands ``function`` slices of a string or binary column without nulls."""
-    supply_package(spark)
+    prepare_session(spark)
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -63,7 +65,7 @@ def apply_to_groups(
     def apply(rows: pa.Table) -> pa.Table:
         return function(rows)
 
-    supply_package(groups.session)
+    prepare_session(groups.session)
     return groups.applyInArrow(apply, result)
 
 
@@ -73,8 +75,19 @@ def broadcast_if_small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if small else ids
 
 
-def supply_package(spark: SparkSession) -> None:
-    """Send this library's source to the executors, once per application, so that they need not have it installed."""
+def prepare_session(spark: SparkSession) -> None:
+    """Let the session run this package's tasks: supply its source, and keep the batches sent to Python small.
+
+    Spark's default batch of 64 MB is held several times over by the JVM and the worker, and gains nothing here.
+    A size that the session has set itself is left alone.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _supply_source(spark)
+
+
+def _supply_source(spark: SparkSession) -> None:
+    """Send this library to the executors, once per application, so that they need not have it installed."""
     package = Path(__file__).parents[1]
     if spark.sparkContext in _supplied or not package.is_dir():
         return

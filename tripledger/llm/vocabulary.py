@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import itertools
 import os
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tripledger.llm.arrays import binary_rows, bounds_of, flat_bytes, ranges, runs_within
-from tripledger.llm.tasks import supply_package
+from tripledger.llm.tasks import prepare_session
 from tripledger.llm.words import hash_spans, is_among
 
 # This bounds what is broadcast.
@@ -35,8 +36,6 @@ _MAY_OPEN_SPACE = bytes(range(33)) + b"\xc2\xe1\xe2\xe3"
 # One character of each kind that split patterns tell apart.
 _CHARACTER_KINDS = ("s", "A", "é", "7", "'", ".", ",", " ", "\n", "\N{COMBINING ACUTE ACCENT}")
 
-_loaded: dict[str, JsonEncoder | PieceEncoder] = {}
-
 
 class Tokens(NamedTuple):
     """The ids of many texts, end to end, and the bounds of each text's ids."""
@@ -68,19 +67,22 @@ class Vocabulary:
         path = Path(path)
         if path.suffix not in (".json", ".model") or path.stat().st_size > MAX_FILE_BYTES:
             raise ValueError(f"{path} is not a .json or .model file of up to {MAX_FILE_BYTES} bytes")
-        supply_package(spark)
-        content = path.read_bytes()
-        self._kind = JsonEncoder if path.suffix == ".json" else PieceEncoder
-        self._digest = hashlib.sha256(content).hexdigest()
-        self._content = spark.sparkContext.broadcast(content)
+        prepare_session(spark)
+        self._file = spark.sparkContext.broadcast(_TokenizerFile(path.suffix, path.read_bytes()))
+
+    def encoder(self) -> JsonEncoder | PieceEncoder:
+        """This process's encoder. A worker keeps it from task to task, until one does not use this vocabulary."""
+        return self._file.value.encoder
+
+
+@dataclass
+class _TokenizerFile:
+    suffix: str
+    content: bytes
 
+    @cached_property
     def encoder(self) -> JsonEncoder | PieceEncoder:
-        """This process's encoder. Only the latest is kept from task to task, which bounds a worker's memory."""
-        encoder = _loaded.get(self._digest)
-        if encoder is None:
-            _loaded.clear()
-            encoder = _loaded[self._digest] = self._kind(self._content.value)
-        return encoder
+        return JsonEncoder(self.content) if self.suffix == ".json" else PieceEncoder(self.content)
 
 
 class JsonEncoder:
