@@ -135,7 +135,7 @@ class _Linker:
 
     def links(self, texts: DataFrame, members: DataFrame) -> DataFrame:
         """Pairs of ``id`` and ``root`` that connect whatever is linked within a neighbourhood."""
-        suspects = materialize(texts.join(broadcast_if_small(members.select("id")), "id", "left_semi").distinct())
+        suspects = materialize(_texts_of(members, texts).distinct())
         inside = materialize(self._within_blocks(members, suspects))
         counts = (F.count_if(~F.col(pivot)).alias(f"apart_from_{pivot}") for pivot in _PIVOTS)
         apart = inside.where("blocks > 1").groupBy("leader").agg(*counts)
@@ -149,10 +149,11 @@ class _Linker:
     def _within_blocks(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Each member's ``root`` in its block, and whether that is the root of either pivot."""
         lot = F.xxhash64("leader", "id")
-        pivots = F.min_by("id", F.struct("unique", lot)).alias("typical"), F.min_by("id", lot).alias("random")
+        pivots = F.min_by("id", F.struct("unique", "id")).alias("typical"), F.min_by("id", lot).alias("random")
         layout = materialize(members.groupBy("leader").agg(self._blocks(F.lit(True)).alias("blocks"), *pivots))
         block = _own_or_every_block("blocks", F.expr("id NOT IN (typical, random)"))
-        placed = look_up_key(members, layout, ["leader"], "inner").join(texts, "id").withColumn("block", block)
+        places = materialize(look_up_key(members, layout, ["leader"], "inner").withColumn("block", block))
+        placed = texts.join(broadcast_if_small(places), "id")
         blocks = placed.select("leader", "block", "blocks", *_PIVOTS, "id", "text").groupBy("leader", "block")
         result = "leader long, blocks long, id long, root long, typical boolean, random boolean"
         return apply_to_groups(blocks, self._link_within, result)
@@ -171,7 +172,9 @@ class _Linker:
         *close* one, twice that. Pages that have only a template in common are not close, and never meet.
         """
         members = members.groupBy("leader", "id").agg(F.min("root").alias("root"), F.max("joined").alias("joined"))
-        members = members.join(self._own_shingles(texts.join(members, "id", "left_semi")), "id")
+        members = materialize(members)
+        texts = materialize(_texts_of(members, texts))
+        members = members.join(self._own_shingles(texts), "id")
         shared = (F.col("size") - F.col("own")) * (100 - self._rule.min_percent)
         owed = F.col("own") * self._rule.min_percent
         members = members.where(shared >= owed).withColumn("close", shared >= 2 * owed)
@@ -216,6 +219,10 @@ class _Linker:
         return [values for some in slices(texts) for values in shingle_sets(texts[some], self._rule.shingle_words)]
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(broadcast_if_small(members.select("id")), "id", "left_semi")
+
+
 def _own_or_every_block(count: str, own_only: Column) -> Column:
     own = F.array(F.pmod(F.xxhash64("id"), F.col(count)))
     return F.explode(F.when(own_only, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
