@@ -80,5 +80,15 @@ def test_an_endless_conversation_is_cut_into_parts(spark, tokenizer):
     assert_digests(formatted, tokenizer, rows)
 
 
+def test_a_conversation_of_few_but_large_turns_is_cut_into_parts(spark, tokenizer):
+    rows = [(1, at, "assistant", "é" * 150) for at in range(7)]
+    rows += [(2, 0, "user", "x" * 5000), (2, 1, "assistant", None), (3, 0, "user", "x" * 5000)]
+    rows += [(4, 0, "user", "x" * 999), (4, 1, "assistant", "y"), (5, 0, "user", ""), (5, 1, "user", "")]
+    formatted = format_conversations(frame(spark, rows, TURN), tokenizer, max_bytes=1000)
+    parts = formatted.orderBy("conv_id", "part").select("conv_id", "n_turns").collect()
+    assert list(map(tuple, parts)) == [(1, 3), (1, 3), (1, 1), (2, 1), (2, 1), (3, 1), (4, 2), (5, 2)]
+    assert_digests(formatted, tokenizer, rows)
+
+
 def test_no_conversations(spark, tokenizer):
     assert_digests(format_conversations(frame(spark, [], TURN), tokenizer), tokenizer, [])

@@ -83,19 +83,28 @@ class Escaping:
 
 
 def format_conversations(
-    turns: DataFrame, tokenizer: str | PathLike, template: ChatTemplate = ChatTemplate(), *, max_turns: int = 2048
+    turns: DataFrame,
+    tokenizer: str | PathLike,
+    template: ChatTemplate = ChatTemplate(),
+    *,
+    max_turns: int = 2048,
+    max_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Columns: ``conv_id``, ``part`` from 0, ``n_parts``, ``n_turns``, ``input_ids``, ``loss_mask`` and the rendered
-    ``text``. A conversation has a row for every ``max_turns`` turns, so that no task gathers an endless one.
+    ``text``. A row holds at most ``max_turns`` turns with ``max_bytes`` of text, so that no task gathers an endless
+    conversation. Turns are never cut, so one that is larger than that has a row to itself.
 
     Every input row is a turn, repeated rows too. Turns are in the order of ``turn`` with nulls last, then of role and
     text. A null text or role is empty, and rows without ``conv_id`` form one conversation.
     """
+    if min(max_turns, max_bytes) < 1:
+        raise ValueError("a row must have room for a turn")
     vocabulary = Vocabulary(turns.sparkSession, tokenizer)
     texts = [text_of(name).alias(name) for name in ("role", "text")]
-    rows = _in_parts(turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", *texts), max_turns)
+    rows = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", *texts)
+    rows = _in_parts(rows, max_turns, max_bytes)
     in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
     parts = rows.groupBy(*_PART).agg(in_order, F.sum(F.octet_length("text") + 1).alias("bytes"))
 
@@ -182,9 +191,12 @@ def _totals(parts: Iterator[dict]) -> dict:
     }
 
 
-def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+def _in_parts(turns: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:
     """The turns with their ``part``. Long conversations are sorted across tasks and numbered by prefix sums."""
-    long_ones = materialize(turns.groupBy("conv_id").count().where(F.col("count") > max_turns))
+    size = F.octet_length("text")
+    fitting = F.when(F.sum(size) > max_bytes, F.greatest(F.floor(max_bytes / F.max(size)), F.lit(1)))
+    counts = F.count("*").alias("count"), F.least(fitting, F.lit(max_turns)).alias("per_part")
+    long_ones = materialize(turns.groupBy("conv_id").agg(*counts).where("count > per_part"))
     whole = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
     if long_ones.isEmpty():
         return turns.withColumns(whole)
@@ -196,8 +208,8 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     runs = ordered.groupBy("conv_id", "run").agg(F.count("*").alias("turns"), F.max("row").alias("last"))
     shift = F.sum("turns").over(Window.partitionBy("conv_id").orderBy("run")) - 1 - F.col("last")
     placed = look_up_key(ordered, runs.select("conv_id", "run", shift.alias("shift")), ["conv_id", "run"], "inner")
-    part = F.expr(f"(`row` + shift) DIV {max_turns:d}").alias("part")
-    n_parts = F.ceil(F.col("count") / max_turns).alias("n_parts")
+    part = F.expr("(`row` + shift) DIV per_part").alias("part")
+    n_parts = F.ceil(F.col("count") / F.col("per_part")).alias("n_parts")
     return short.withColumns(whole).unionByName(placed.select(*turns.columns, part, n_parts))
 
 
