@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, by_id, documents, lower_words, prose, with_clashing_columns
 from tests.support import frame, read_table
-from tripledger.llm import queries
+from tripledger.llm import lm_scoring, queries
 from tripledger.llm.lm_scoring import ModelSettings, score_documents
 from tripledger.llm.log_bilinear import LogBilinear
 
@@ -90,3 +90,20 @@ def test_the_query_beats_word_frequencies_on_held_out_documents(spark, medium_da
     assert_exact_counts(scored, rows, lambda doc_id: zlib.crc32(b"%d" % doc_id) % 7 == 2)
     unseen = [row for row in scored if row.held_out]
     assert sum(row.score - row.base_score for row in unseen) > 0.15 * sum(row.n_tokens for row in unseen)
+
+
+def test_a_flood_of_one_row_is_learnt_from_in_full_and_in_even_shards(spark, monkeypatch):
+    rows = [(7, "one row sent again and again")] * 9000 + [(8, "twice")] * 2
+    rows += [(at, prose(at, 6)) for at in range(10, 1008)]
+    passes, averaged_pass = [], lm_scoring._averaged_pass
+
+    def counting(documents, shards, *arguments):
+        dealt = documents.repartition(shards, "lot").groupBy(F.spark_partition_id()).count()
+        passes.append([shard["count"] for shard in dealt.collect()])
+        return averaged_pass(documents, shards, *arguments)
+
+    monkeypatch.setattr(lm_scoring, "_averaged_pass", counting)
+    settings = ModelSettings(warm_up_tokens=1000, shard_tokens=10_000)
+    assert score_documents(frame(spark, rows, DOCUMENT), F.lit(False), settings).count() == len(rows)
+    [warm_up], shards = passes
+    assert sum(shards) == len(rows) and max(shards) < 1.2 * len(rows) / len(shards) and warm_up < len(rows) / 20

@@ -29,11 +29,12 @@ from tripledger.llm.log_bilinear import BOUNDARY, LogBilinear, Trainer
 from tripledger.llm.tasks import prepare_session, sliced_udf, slices, text_of
 from tripledger.llm.words import Words, split_words
 from tripledger.operators.hot_keys import look_up_key
+from tripledger.operators.sizes import shuffle_tasks
 from tripledger.scratch import materialize
 
 _ENDING_BYTES = 3
 _UNIT = np.dtype("<u2")
-_COUNTED_AT_ONCE = 1 << 21
+_COUNTED_AT_ONCE, _COPIES_AT_ONCE = 1 << 21, 1 << 12
 _ENCODED = "units binary, n_frequent long, log_counts double, rare array<long>"
 
 # Weights are averaged as integers of this scale, whose sum does not depend on the order of tasks.
@@ -223,7 +224,7 @@ def _units_of(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _train(encoded: DataFrame, lexicon: Lexicon, settings: ModelSettings) -> LogBilinear:
     model = LogBilinear(lexicon.unit_shares, settings.context, settings.width)
-    documents = encoded.select(F.xxhash64("id", "units").alias("lot"), "units")
+    documents = _draw_lots(encoded)
     some = documents.where(F.pmod("lot", F.lit(max(1, lexicon.n_tokens // settings.warm_up_tokens))) == 0)
     passes = some.select("lot", "units", F.explode(F.lit(list(range(settings.warm_up_passes)))).alias("pass"))
     warm_up = passes.select(F.xxhash64("lot", "pass").alias("lot"), "units")
@@ -232,6 +233,23 @@ def _train(encoded: DataFrame, lexicon: Lexicon, settings: ModelSettings) -> Log
     return _averaged_pass(documents, shards, model, settings.noise_units, settings.rate)
 
 
+def _draw_lots(encoded: DataFrame) -> DataFrame:
+    """Each row's ``units`` with a ``lot`` of its own, which does not depend on where the row lies.
+
+    Repeated rows would draw one lot and fill one task. They are counted and made anew with numbers, a run at a time.
+    """
+    documents = encoded.select(F.xxhash64("id", "units").alias("lot"), "units")
+    repeated = materialize(documents.groupBy("lot").count().where("count > 1").select("lot"))
+    if repeated.isEmpty():
+        return documents
+    single, alike = (look_up_key(documents, repeated, ["lot"], how) for how in ("left_anti", "left_semi"))
+    firsts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_AT_ONCE)))
+    runs = alike.groupBy("lot", "units").count().withColumn("first", firsts)
+    numbers = F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_AT_ONCE, "count") - 1))
+    copies = runs.repartition(shuffle_tasks(runs), "lot", "first").withColumn("copy", numbers)
+    return single.unionByName(copies.select(F.xxhash64("lot", "copy").alias("lot"), "units"))
+
+
 def _averaged_pass(documents: DataFrame, shards: int, model: LogBilinear, noise_units: int, rate: float) -> LogBilinear:
     """Train a copy of the model on each shard, in the order of the lots, and average them by their tokens."""
 
