@@ -77,6 +77,13 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(kept, "doc_id") == {(doc_id,): 1 for doc_id in (3, None, 7, 8, 9, 10)}
 
 
+def test_the_same_row_of_a_shared_id_stays_in_any_order(spark):
+    rows = [(1, None, "a"), (1, "short", "a"), (1, "longer b", "a"), (1, "longer a", "c"), (1, "longer a", "b")]
+    for ordered in rows, rows[::-1]:
+        docs = frame(spark, ordered, f"{DOCUMENT}, source string").selectExpr("*", "map('a', 1) AS tags")
+        assert bag(drop_near_duplicates(docs), "text", "source") == {("longer a", "b"): 1}
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tripledger.functions.columns import column, quoted
 from tripledger.llm.arrays import bounds_of, list_rows, struct_rows
 from tripledger.llm.bottom_k import Resemblance, link_block, shingle_sets
-from tripledger.llm.tasks import apply_to_groups, broadcast_if_small, id_and_text, sliced_udf, slices
+from tripledger.llm.tasks import apply_to_groups, broadcast_if_small, id_and_text, sliced_udf, slices, text_of
 from tripledger.operators.components import connected_components
 from tripledger.operators.hot_keys import look_up_key
 from tripledger.scratch import materialize
@@ -76,7 +76,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, rule: Resemblance = Resemblance(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row of each group, that of the least id, with all its columns. Of rows that share this id, any one stays."""
+    """One row of each group, that of the least id, with all its columns.
+
+    Of rows that share this id, the one with the longest text stays. Further ties go by the order of the text and then
+    of the whole row as JSON, so a task that runs again keeps the same row.
+    """
     groups = near_duplicate_groups(id_and_text(docs, id_column, text_column), rule, id_column="id")
     ids = groups.where("id IS NOT NULL").groupBy("id", "kept").count()
     surplus = materialize(ids.where("NOT kept OR count > 1").select("id", "kept"))
@@ -88,7 +92,9 @@ def drop_near_duplicates(
     if repeated.isEmpty():
         return single
     sharing_an_id = by_id(repeated, "left_semi").groupBy(column(id_column).alias("id"))
-    return single.union(sharing_an_id.agg(F.first(F.struct("*")).alias("row")).select("row.*"))
+    text, row = text_of(text_column), F.struct("*")
+    chosen = F.min_by(row, F.struct(-F.length(text), text, F.to_json(row))).alias("row")
+    return single.union(sharing_an_id.agg(chosen).select("row.*"))
 
 
 def _sketch(texts: pa.Array, rule: Resemblance) -> pa.Array:
