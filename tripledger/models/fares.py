@@ -43,8 +43,8 @@ class FareModel:
     @classmethod
     def fit(cls, history: DataFrame) -> FareModel:
         """Learn the tariffs by trimmed least squares. Each fit is one aggregation into a few sums per code."""
-        columns = {"_code": F.col("ratecodeid"), "fare": _positive(F.col("fare_amount")), **_measures()}
-        rows = weighted(history, [each.alias(name) for name, each in columns.items()])
+        measured = _with_measures(history).withColumn("_fare", _positive(F.col("fare_amount")))
+        rows = weighted(measured, [F.col("_code"), *(F.col(f"_{name}").alias(name) for name in _MEASURES)])
         rows = materialize(rows.dropna(subset=list(_MEASURES)))
         sound = F.least(*(_is_sound(name, F.col(name)) for name in _MEASURES))
         miss = F.abs(F.col("fare") - _price(F.col("miles"), F.col("minutes")))
@@ -62,7 +62,7 @@ class FareModel:
         """
         if self.fallback is None:
             return rows.withColumn("expected_fare", F.lit(0.0))
-        measures, speed = _measures(), _field("usual_speed")
+        measures, speed = {name: F.col(f"_{name}") for name in _MEASURES}, _field("usual_speed")
         agree = _is_sound("speed", measures["speed"])
         miles, minutes = (F.when(agree | _is_sound(name, measures[name]), measures[name]) for name in _TERMS[:2])
         price = _price(
@@ -70,15 +70,17 @@ class FareModel:
             F.coalesce(minutes, F.try_divide(miles, speed), _field("usual_minutes")),
         )
         fallback = F.struct(*(F.lit(value).cast("double").alias(name) for name, value in self.fallback.items()))
-        found = look_up_key(rows.withColumn("_code", F.col("ratecodeid")), self.tariffs, ["_code"], "left")
+        found = look_up_key(_with_measures(rows), self.tariffs, ["_code"], "left")
         priced = found.withColumn("_tariff", F.coalesce("_tariff", fallback)).withColumn("expected_fare", price)
         expected = F.round(F.greatest(finite(F.col("expected_fare")), F.lit(0.0)), 4)
-        return priced.withColumn("expected_fare", expected).drop("_code", "_tariff")
+        return priced.withColumn("expected_fare", expected).drop("_code", "_miles", "_minutes", "_speed", "_tariff")
 
 
-def _measures() -> dict[str, Column]:
-    miles, minutes = _positive(F.col("trip_distance")), _positive(trip_minutes())
-    return {"miles": miles, "minutes": minutes, "speed": _positive(miles / minutes)}
+def _with_measures(rows: DataFrame) -> DataFrame:
+    """Each step is a column, since an expression would be planned and compiled anew wherever it is used."""
+    raw = rows.withColumns({"_code": F.col("ratecodeid"), "_miles": F.col("trip_distance"), "_minutes": trip_minutes()})
+    measured = raw.withColumns({name: _positive(F.col(name)) for name in ("_miles", "_minutes")})
+    return measured.withColumn("_speed", _positive(F.col("_miles") / F.col("_minutes")))
 
 
 def _positive(number: Column) -> Column:
