@@ -107,3 +107,16 @@ def test_a_flood_of_one_row_is_learnt_from_in_full_and_in_even_shards(spark, mon
     assert score_documents(frame(spark, rows, DOCUMENT), F.lit(False), settings).count() == len(rows)
     [warm_up], shards = passes
     assert sum(shards) == len(rows) and max(shards) < 1.2 * len(rows) / len(shards) and warm_up < len(rows) / 20
+
+
+@pytest.mark.parametrize("n_units", [2, 512, 1300])
+def test_tabulated_factors_give_the_plain_softmax(n_units):
+    draw, start = np.random.default_rng(0), LogBilinear(np.arange(1.0, n_units + 1), context=3, width=4)
+    model = start.with_weights(draw.normal(0, 0.5, len(start.weights)))
+    inputs, outputs, places, biases = np.split(model.weights.astype(float), [4 * n_units, 8 * n_units, -n_units])
+    units = draw.integers(n_units, size=700)
+    contexts = model.contexts(units, np.array([0, len(units)]))
+    predicted = inputs.reshape(-1, 4)[contexts].reshape(-1, 12) @ places.reshape(12, 4)
+    weights = np.exp(predicted @ outputs.reshape(-1, 4).T + biases) * model.frequencies
+    expected = np.log(weights[np.arange(len(units)), units] / weights.sum(axis=1))
+    assert model.log_probabilities(contexts, units) == pytest.approx(expected, abs=1e-4)

@@ -8,6 +8,9 @@ never sums over all units. Scoring does, and gives true probabilities.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 import numpy as np
 
 from tripledger.llm.arrays import owners
@@ -18,7 +21,8 @@ BOUNDARY = 0
 # So many tokens share their noise units, and so many such runs make one training step.
 _RUN_TOKENS, _STEP_RUNS = 32, 64
 
-_SCORED_AT_ONCE = 128
+# Scoring works on arrays that fit the processor's caches.
+_TABLE_CELLS, _SCORES_AT_ONCE = 1 << 18, 1 << 15
 
 
 class LogBilinear:
@@ -49,15 +53,11 @@ class LogBilinear:
 
     def log_probabilities(self, contexts: np.ndarray, units: np.ndarray) -> np.ndarray:
         """The natural logarithm of each unit's probability after its context, normalised over all units."""
-        # The biases are learnt relative to the frequencies, and enter the product as one more row.
-        outputs = np.vstack([self._outputs.T, self._biases + np.log(self.frequencies)], dtype=np.float32)
-        predicted = np.ones((len(units), self.width + 1), np.float32)
-        predicted[:, :-1] = self._context_vectors(contexts) @ self._places
-        totals, ones = np.empty(len(units), np.float32), np.ones(len(self.frequencies), np.float32)
-        for at in range(0, len(units), _SCORED_AT_ONCE):
-            scores = predicted[at : at + _SCORED_AT_ONCE] @ outputs
-            totals[at : at + _SCORED_AT_ONCE] = np.exp(scores, out=scores) @ ones
-        return np.einsum("ij,ij->i", predicted, outputs.T.take(units, axis=0)) - np.log(totals)
+        # The biases are learnt relative to the frequencies.
+        biases = (self._biases + np.log(self.frequencies)).astype(np.float32)
+        predicted = self._context_vectors(contexts) @ self._places
+        scores = np.einsum("ij,ij->i", predicted, self._outputs.take(units, axis=0)) + biases[units]
+        return scores - np.log(self._normalisers(contexts, np.exp(biases)))
 
     def gradient(self, contexts: np.ndarray, units: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """The direction in ``weights`` that better tells tokens from noise. Equal runs of them share a row of noise."""
@@ -79,6 +79,22 @@ class LogBilinear:
         )
         return np.concatenate(parts, dtype=np.float32)
 
+    def _normalisers(self, contexts: np.ndarray, priors: np.ndarray) -> np.ndarray:
+        """For each context, the sum of all units' exponentiated scores.
+
+        A score has one term per place, so its exponential is a product of factors that each depend on one earlier unit.
+        A matrix product tabulates them for a block of units, and no token needs an exponential of its own.
+        """
+        projected = self._inputs @ self._places.reshape(self.context, self.width, self.width)
+        totals, block = np.zeros(len(contexts), np.float32), min(len(priors), _TABLE_CELLS // len(priors))
+        tokens = _SCORES_AT_ONCE // block
+        for first in range(0, len(priors), block):
+            factors = np.exp(projected @ self._outputs[first : first + block].T)
+            for at in range(0, len(contexts), tokens):
+                rows = (table.take(earlier, axis=0) for table, earlier in zip(factors, contexts[at : at + tokens].T))
+                totals[at : at + tokens] += reduce(operator.imul, rows) @ priors[first : first + block]
+        return totals
+
     def _context_vectors(self, contexts: np.ndarray) -> np.ndarray:
         return self._inputs.take(contexts, axis=0).reshape(len(contexts), self.context * self.width)
 
