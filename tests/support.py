@@ -2,6 +2,7 @@
 
 import io
 import math
+import uuid
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
@@ -93,6 +94,25 @@ def physical_plan(rows, mode="simple"):
     return printed.getvalue()
 
 
+@contextmanager
+def task_figures(spark):
+    """Once the block has ended: the rows that its jobs shuffled, and the most that one task read from a shuffle."""
+    context, tag, figures = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield figures
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = engine.statusTracker().getJobIdsForTag(tag)
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = engine.statusStore().taskList(stage, 0, 10_000)
+        for metrics in (tasks.apply(number).taskMetrics().get() for number in range(tasks.size())):
+            figures["rows_shuffled"] += metrics.shuffleWriteMetrics().recordsWritten()
+            figures["most_rows_read"] = max(figures["most_rows_read"], metrics.shuffleReadMetrics().recordsRead())
+
+
 def files_in(folder):
     """The visible files below a folder, each with its content."""
     paths = (path for path in Path(folder).rglob("*") if path.is_file() and path.name[0] not in "._")
