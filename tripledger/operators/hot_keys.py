@@ -8,7 +8,7 @@ they need to know about their key is broadcast to them.
 Which keys count as hot only decides the plan. Every row takes one of the two ways, and both give exact results.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -52,23 +52,30 @@ def hot_key_condition(
 
 
 def with_key_aggregates(
-    rows: DataFrame, key: Sequence[str], aggregates: Mapping[str, Column], placement: Placement | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    aggregates: Mapping[str, Column],
+    placement: Placement | None = None,
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Each row with the named aggregates of all rows that have its key.
 
     With a ``placement``, the shuffle that gathers the ordinary keys also serves the caller's next step.
+    ``condense`` is a grouping within the key that comes first. It shares the placement's shuffle, and must
+    therefore group by any column that it does not know.
     """
 
     def windowed(ordinary: DataFrame) -> DataFrame:
         window = window_by(rows, [*key, "_task"] if placement else key)
         if placement:
             ordinary = ordinary.withColumn("_task", placement.task).repartitionById(placement.tasks, "_task")
-        return ordinary.withColumns({name: each.over(window) for name, each in aggregates.items()}).drop("_task")
+        of_key = {name: each.over(window) for name, each in aggregates.items()}
+        return condense(ordinary).withColumns(of_key).drop("_task")
 
     is_hot = hot_key_condition(rows, key, share=0.5 / placement.tasks if placement else None)
     if is_hot is None:
         return windowed(rows)
-    hot = rows.where(is_hot)
+    hot = condense(rows.where(is_hot))
     per_key = group_by(hot, key).agg(*(each.alias(name) for name, each in aggregates.items()))
     return windowed(rows.where(~is_hot)).unionByName(join_on_key(hot, F.broadcast(per_key), key, "inner"))
 

@@ -12,16 +12,18 @@ from pyspark.sql.types import StructType
 from tripledger import trips
 from tripledger.errors import TargetError
 from tripledger.operators.conform import cast_columns
-from tripledger.operators.hot_keys import with_key_aggregates
+from tripledger.operators.hot_keys import Placement, with_key_aggregates
 from tripledger.operators.keyed import group_by
 from tripledger.plans.outcome import LoadReport, Status
-from tripledger.scratch import materialize
 from tripledger.sources.journal import Notes
 from tripledger.sources.monthly import MonthlyFiles, month_of_source, source_files, valid_month
 from tripledger.sources.partitioned import PartitionedFolder
 from tripledger.sources.trip_targets import table_by_month
 from tripledger.storage import Folder
 
+# A task sorts its rows several times, and so many of them fit into its memory.
+_MAX_ROWS_PER_TASK = 500_000
+
 
 def history_table(spark: SparkSession, folder: Folder) -> PartitionedFolder:
     """The trip columns, ``version_no`` from 1, ``valid_from`` (null if stored) and ``valid_to`` (null if current)."""
@@ -53,11 +55,12 @@ def add_month_to_history(spark: SparkSession, input_folder: Folder, history_fold
     history.recover()
     if month < (latest := max(map(month_of_source, history.journal.sources_taken()), default=month)):
         raise TargetError(f"{history} has reached {latest}, so {month} can no longer be added")
-    batch = cast_columns(delivered, trips.COMMON_SCHEMA)
-    touched = history.count_incoming(batch)
-    report = LoadReport(Status.LOADED, first_load=not history.exists(), batch_rows=touched.total())
-    extended = _with_delivery(history.read_partitions(touched), batch, month)
-    history.publish(extended, month, Notes(sources=source_files(delivered)))
+    unversioned = {field.name: F.lit(None).cast(field.dataType) for field in history.schema[len(trips.COLUMNS) :]}
+    batch = cast_columns(delivered, trips.COMMON_SCHEMA).withColumns(unversioned)
+    reach = history.reach_of(batch, trips.KEY, _MAX_ROWS_PER_TASK)
+    report = LoadReport(Status.LOADED, first_load=not history.exists(), batch_rows=reach.touched.incoming.total())
+    extended = _with_delivery(history.read_reached(reach), batch, month, reach.placement)
+    history.publish_reached(reach, extended, month, Notes(sources=source_files(delivered)))
     return report.logged(job)
 
 
@@ -67,16 +70,22 @@ def as_of(history: DataFrame, month: str) -> DataFrame:
     return history.where(opened & (F.isnull("valid_to") | (F.col("valid_to") > month)))
 
 
-def _with_delivery(history: DataFrame, batch: DataFrame, month: str) -> DataFrame:
+def _with_delivery(history: DataFrame, batch: DataFrame, month: str, placement: Placement) -> DataFrame:
     """Line up each distinct current and delivered row, and let each key tell whether any is on one side only."""
-    both = history.where("valid_to IS NULL").unionByName(batch, allowMissingColumns=True)
-    sides = (F.max(name).alias(name) for name in ("version_no", "valid_from"))
-    rows = materialize(group_by(both, trips.COLUMNS).agg(*sides, F.bool_or(F.isnull("version_no")).alias("delivered")))
-    current, delivered = F.col("version_no").isNotNull(), F.col("delivered")
+    ended = F.when(F.col("valid_to").isNotNull(), F.col("version_no"))
+    both = history.unionByName(batch).withColumn("ended_version", ended)
+    current, delivered = F.col("version_no").isNotNull() & F.isnull("valid_to"), F.col("delivered")
     of_key = {"came": F.bool_or(delivered), "differs": F.bool_or(current != delivered), "last": F.max("version_no")}
+    valid_to = f"coalesce(valid_to, if(came AND differs, '{month}', NULL))"
     versions = f"""inline(array_compact(array(
-        if(version_no > 0, struct(version_no, valid_from, if(came AND differs, '{month}', NULL) AS valid_to), NULL),
+        if(version_no > 0, struct(version_no, valid_from, {valid_to} AS valid_to), NULL),
         if(delivered AND differs,
            struct(coalesce(last, 0) + 1 AS version_no, '{month}' AS valid_from, string(NULL) AS valid_to), NULL))))"""
-    renewed = with_key_aggregates(rows, trips.KEY, of_key).selectExpr(*trips.COLUMNS, versions)
-    return history.where("valid_to IS NOT NULL").unionByName(renewed)
+    return with_key_aggregates(both, trips.KEY, of_key, placement, _lined_up).selectExpr(*trips.COLUMNS, versions)
+
+
+def _lined_up(rows: DataFrame) -> DataFrame:
+    """Equal current and delivered rows as one. Those of an ended version stay apart."""
+    sides = ("version_no", "valid_from")
+    alike = group_by(rows, [name for name in rows.columns if name not in sides])
+    return alike.agg(*(F.max(name).alias(name) for name in sides), F.bool_or(F.isnull("version_no")).alias("delivered"))

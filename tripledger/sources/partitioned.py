@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple, Self
 from urllib.parse import unquote
@@ -16,6 +16,7 @@ from tripledger.functions.columns import constant
 from tripledger.functions.keys import key_digest
 from tripledger.operators.conform import cast_columns
 from tripledger.operators.hot_keys import Placement
+from tripledger.operators.sieve import Sieve, sparse_periods
 from tripledger.operators.sizes import shuffle_tasks
 from tripledger.operators.versions import latest_versions
 from tripledger.sources.constants import no_rows
@@ -30,6 +31,8 @@ _LANES = 8
 # An upsert uses as many tasks as a shuffle has, unless that would give each fewer or more rows than this.
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 20_000, 4_000_000
 
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 # In the precedence of an upsert, this ranks the batch above the stored rows.
 INCOMING = "_incoming"
 
@@ -41,6 +44,18 @@ class Touched(NamedTuple):
     stored: Counter[str]
 
 
+class Reach(NamedTuple):
+    """The keys that a batch may concern: all of its partitions', but of the ``sparse`` ones what the sieve catches."""
+
+    touched: Touched
+    sparse: Collection[str]
+    sieve: Sieve | None
+    placement: Placement
+    """Where the stored and incoming rows of these keys go, so that they make files of even size."""
+    version: int
+    """The write after which the stored rows were counted."""
+
+
 class Undone(NamedTuple):
     """An upsert that was taken back: its label and source files, and the rows of the partitions as it left them."""
 
@@ -87,6 +102,35 @@ class PartitionedFolder(FolderTarget):
         placed = cast_columns(rows, self.schema).select("*", self._partition, lane)
         self._publish_placed(placed.hint("rebalance", self._name, "_lane"), label, notes)
 
+    def reach_of(self, batch: DataFrame, key: Sequence[str], max_task_rows: int = _MAX_ROWS_PER_TASK) -> Reach:
+        """Plan a write that shuffles about as many rows as the batch has, however large its partitions are."""
+        self.recover()
+        batch = cast_columns(batch, self.schema)
+        incoming = self.count_incoming(batch)
+        stored = self.count_stored(incoming)
+        sizes, sieve = incoming + stored, None
+        if sparse := sparse_periods(stored=stored, incoming=incoming):
+            sieve = Sieve(batch.where(self._partition.isin(list(sparse))), key, sparse.total())
+            for name, rows in sparse.items():
+                sizes[name] = 2 * rows + int(stored[name] * sieve.stray_share)
+        placement = self._placement(key, sizes, shuffle_tasks(batch), max_task_rows)
+        return Reach(Touched(incoming, stored), sparse, sieve, placement, self._version_read)
+
+    def read_reached(self, reach: Reach) -> DataFrame:
+        """All rows that the table now holds for the keys within reach."""
+        whole = self.read_partitions(reach.touched.incoming.keys() - reach.sparse)
+        return whole.unionByName(reach.sieve.caught(self.read_partitions(reach.sparse))) if reach.sparse else whole
+
+    def publish_reached(self, reach: Reach, rows: DataFrame, label: str, notes: Notes) -> None:
+        """Put the rows in place of those within reach. The rest of their partitions is copied without a shuffle."""
+        carried = {
+            subfolder: reach.sieve.passed(self._scan_folder(self.folder, [name]).drop(self._name))
+            for name, subfolder in self._subfolders(self.folder).items()
+            if name in reach.sparse
+        }
+        self._version_read = reach.version
+        self._publish_placed(rows, label, notes, carried)
+
     def upsert(
         self,
         batch: DataFrame,
@@ -106,7 +150,7 @@ class PartitionedFolder(FolderTarget):
         touched = Touched(incoming, self.count_stored(incoming))
         stored = self.read_partitions(incoming).withColumn(INCOMING, F.lit(False))
         versions = stored.unionByName(batch.withColumn(INCOMING, F.lit(True)))
-        placement = self._placement(key, touched.incoming + touched.stored, shuffle_tasks(batch))
+        placement = self._placement(key, touched.incoming + touched.stored, shuffle_tasks(batch), _MAX_ROWS_PER_TASK)
         notes = Notes(sorted(sources), {name: touched.stored[name] for name in incoming})
         self._publish_placed(latest_versions(versions, key, precedence, placement), label, notes)
         return touched
@@ -129,9 +173,15 @@ class PartitionedFolder(FolderTarget):
         self.publish(earlier, f"undo-{load.label}", Notes(dropped=created, undoes=load.number))
         return Undone(load.label, notes.sources, self._scan_folder(self.journal.last_committed().replaced))
 
-    def _publish_placed(self, rows: DataFrame, label: str, notes: Notes) -> None:
+    def _publish_placed(
+        self, rows: DataFrame, label: str, notes: Notes, carried: Mapping[str, DataFrame] | None = None
+    ) -> None:
         self.recover()
-        entry = self._commit(rows, label, notes)
+        with self._staging(label, notes) as entry:
+            self._stage(rows, entry.staged)
+            # A write into several subfolders at once would sort all of these rows first.
+            for subfolder, unchanged in (carried or {}).items():
+                unchanged.write.options(**_NO_MARKER).parquet(str(entry.staged / subfolder), mode="append")
         subfolders = self._subfolders(entry.staged).values() if self._retention else ()
         staged_files = {name: (entry.staged / name).file_names() for name in subfolders}
         self._apply(entry)
@@ -139,9 +189,9 @@ class PartitionedFolder(FolderTarget):
         if self._retention:
             self._retention.after_write(staged_files, entry.replaced)
 
-    def _placement(self, key: Sequence[str], sizes: Counter[str], usual_tasks: int) -> Placement:
+    def _placement(self, key: Sequence[str], sizes: Counter[str], usual_tasks: int, max_task_rows: int) -> Placement:
         """Line the partitions up end to end, give each key a place within its own, and cut the line evenly."""
-        per_task = min(max(math.ceil(sizes.total() / usual_tasks), _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
+        per_task = min(max(math.ceil(sizes.total() / usual_tasks), _MIN_ROWS_PER_TASK), max_task_rows)
         # Spark searches a map from its start, so the large partitions come first.
         ordered = dict(sizes.most_common())
         starts = accumulate(ordered.values(), initial=0)

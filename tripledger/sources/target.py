@@ -2,6 +2,8 @@
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -63,10 +65,17 @@ class Target(ABC):
             self._complete(entry)
 
     def _commit(self, rows: DataFrame, label: str, notes: Notes) -> Entry:
+        with self._staging(label, notes) as entry:
+            self._stage(rows, entry.staged)
+        return entry
+
+    @contextmanager
+    def _staging(self, label: str, notes: Notes) -> Iterator[Entry]:
+        """A new entry, which is committed if the block stages its rows without an error."""
         version = self.journal.version() if self._version_read is None else self._version_read
         self._version_read = None
         entry = self.journal.begin(label)
-        self._stage(rows, entry.staged)
+        yield entry
         if self.journal.version() != version:
             raise TargetError(f"another job has written {self} in the meantime; run this one again")
         entry.commit(notes)
