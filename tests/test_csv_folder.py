@@ -9,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
-from tests.support import bag, files_in, frame, session_settings
+from tests.support import bag, files_in, frame, session_settings, task_figures
 from tripledger.errors import SchemaMismatch, TargetError
 from tripledger.operators import csv_lines
+from tripledger.sources import joined_file
 from tripledger.sources.csv_folder import CsvFolder
 
 PAIRS = StructType().add("id", "integer").add("name", "string")
@@ -179,3 +180,14 @@ def test_a_table_whose_header_could_pass_for_a_row_is_refused(spark, tmp_path):
 def test_a_type_that_the_format_lacks_is_an_error(spark):
     with pytest.raises(SchemaMismatch, match="boolean"):
         parse(spark, [], "paid boolean")
+
+
+@pytest.mark.parametrize("block_bytes", [4096, 2**20])
+def test_a_single_file_is_written_without_gathering_its_rows_in_one_task(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(joined_file, "_BLOCK_BYTES", block_bytes)
+    rows = spark.range(0, 3000, 1, 6).where("id >= 500").selectExpr("int(id)", "concat('é,', id) AS name")
+    with task_figures(spark) as figures:
+        CsvFolder(spark, tmp_path / "a [table] 100%", PAIRS, single_file=True).publish(rows)
+    lines = "".join(f'{number},"é,{number}"\n' for number in range(500, 3000))
+    assert list(files_in(tmp_path / "a [table] 100%").values()) == [f"id,name\n{lines}".encode()]
+    assert figures["most_rows_read"] == 0

@@ -1,5 +1,6 @@
 """A table kept as a folder of headered CSV files. Files with other endings, and subfolders, are not read."""
 
+import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -18,6 +19,7 @@ from tripledger.operators.csv_lines import FILE_NAME, LINE_NO, LINE_TEXT, WELL_F
 from tripledger.scratch import materialize, scratch_folder
 from tripledger.sources.constants import no_rows
 from tripledger.sources.folders import FolderTarget
+from tripledger.sources.joined_file import join_files
 from tripledger.sources.journal import Entry
 from tripledger.sources.retention import Retention
 from tripledger.storage import Folder, Location
@@ -50,8 +52,8 @@ class Headers(NamedTuple):
 class CsvFolder(FolderTarget):
     """The well-formed lines of all ``*.csv`` files in a folder.
 
-    ``header`` gives the spelling in which column names are written. ``single_file`` writes exactly one file:
-    the rows are still computed in parallel, but one task writes them all, so it suits small tables only.
+    ``header`` gives the spelling in which column names are written. ``single_file`` writes exactly one file.
+    On a mounted file system all tasks write it together. Other stores allow a file one writer, which gets all rows.
     With a ``retention``, the snapshots that were written under it do not pile up in the journal.
     """
 
@@ -170,9 +172,10 @@ class CsvFolder(FolderTarget):
 
     def _stage(self, rows: DataFrame, folder: Location) -> None:
         written = cast_columns(rows, self.schema).select(*map(self._written, self.schema))
-        if self._single_file:
-            written = written.repartition(1)
-        written.write.options(**csv_syntax.WRITER_OPTIONS).csv(str(folder))
+        if self._single_file and folder.mounted_path:
+            _write_joined(written, folder)
+        else:
+            _write(written.repartition(1) if self._single_file else written, folder)
         if self._retention:
             self._retention.after_staging(folder)
 
@@ -253,6 +256,19 @@ class CsvFolder(FolderTarget):
         return self._lines().withColumn("place", F.monotonically_increasing_id())
 
 
+def _write(rows: DataFrame, folder: Location, *, header: bool = True) -> None:
+    rows.write.options(**csv_syntax.WRITER_OPTIONS).csv(str(folder), header=header)
+
+
+def _write_joined(rows: DataFrame, folder: Location) -> None:
+    """Write the header and each task's lines as files of their own, and join these into one."""
+    with folder.working_folder() as work:
+        _write(rows.limit(0), work / "header")
+        _write(rows, work / "lines", header=False)
+        parts = [work / kind / name for kind in ("header", "lines") for name in (work / kind).file_names("part-*")]
+        join_files(parts, folder / f"part-00000-{uuid.uuid4()}.csv")
+
+
 def _first_line() -> Column:
     return F.min_by(LINE_TEXT, F.when(F.col("split_start") == 0, F.col("place"))).alias(LINE_TEXT)
 

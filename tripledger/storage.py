@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from os import PathLike
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,12 @@ class Location:
         """The path for Spark's readers, which would take brackets, braces and stars in it for a pattern."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self._text)
 
+    @property
+    def mounted_path(self) -> Path | None:
+        """The path as the operating system knows it, or None in a store that only Hadoop's clients can reach."""
+        scheme, _, path = self._text.partition(":")
+        return Path(path) if scheme == "file" else None
+
     def exists(self) -> bool:
         """False only if the file system confirms that nothing is there; other failures raise."""
         return self._file_system.exists(self._as_path(self._text))
