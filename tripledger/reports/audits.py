@@ -2,21 +2,25 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger import trips
-from tripledger.functions.keys import NULL_KEY_HASH, key_hash, key_text
+from tripledger.functions.columns import any_of
+from tripledger.functions.keys import NULL_KEY_HASH, key_digest, key_hash, key_text
 from tripledger.functions.times import microseconds
 from tripledger.operators.compare import compare_keys
 from tripledger.operators.conform import cast_columns, match_columns
-from tripledger.operators.hot_keys import look_up_apart, look_up_key, rows_of_repeated_keys
+from tripledger.operators.hot_keys import hot_key_condition, look_up_apart, look_up_key, rows_of_repeated_keys
 from tripledger.operators.keyed import count_by, distinct_keys, group_by, join_on_key
 from tripledger.operators.proximity import group_nearby
 from tripledger.reports.history import trip_history
 from tripledger.scratch import materialize
 from tripledger.trips import BATCH_MONTH, KEY, KEY_HASH
 
+# The search for collisions takes as many tasks as it needs to sort no more keys than about this in each.
+_KEYS_PER_TASK = 500_000
+
 
 def duplicate_keys(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """The keys with several rows in the target or in one file, as a 'repeat', 'reversal' or 'conflict'.
@@ -41,16 +45,20 @@ def duplicate_keys(stored: DataFrame, batches: DataFrame) -> DataFrame:
 
 def hash_collisions(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """The 32-bit hashes that several keys share: by a 'null_key', by the 'same_text', or by 'collision'."""
-    keys = distinct_keys(trip_history(stored, batches), KEY)
-    # Few keys can share a text, except those with a null, and partial aggregation folds these into one row.
-    per_hash = keys.select(key_hash(KEY).alias(KEY_HASH), key_text(KEY).alias("text")).groupBy(KEY_HASH)
-    cause = (
-        F.when(F.count("text") < F.count("*"), "null_key")
-        .when(F.count_distinct("text") == 1, "same_text")
-        .otherwise("collision")
+    of_hash, key = Window.partitionBy(KEY_HASH, "lane"), F.struct(*KEY)
+    keys = (
+        _gathered_by_hash(trip_history(stored, batches).select(*KEY))
+        .withColumn("repeat", F.lag(key).over(of_hash.orderBy(*KEY)).eqNullSafe(key))
+        .where("NOT repeat")
+        .withColumn("shared", F.count("*").over(of_hash) > 1)
+        .where(F.col("shared") | (F.col(KEY_HASH) == NULL_KEY_HASH))
+    )
+    per_lane = keys.groupBy(KEY_HASH, "lane").agg(
+        F.count("*").alias("keys"), F.count_distinct(key_text(KEY)).alias("texts")
     )
-    return per_hash.agg(
-        F.count("*").alias("key_count"), F.count_distinct("text").alias("text_count"), cause.alias("cause")
+    cause = F.when(F.count("lane") > 0, "null_key").when(F.sum("texts") == 1, "same_text").otherwise("collision")
+    return per_lane.groupBy(KEY_HASH).agg(
+        F.sum("keys").alias("key_count"), F.sum("texts").alias("text_count"), cause.alias("cause")
     ).where(F.col("key_count") > 1)
 
 
@@ -123,6 +131,19 @@ def retimed_trips(stored: DataFrame, batches: DataFrame, tolerance: timedelta =
     )
 
 
+def _gathered_by_hash(keys: DataFrame) -> DataFrame:
+    """The keys in tasks of bounded size, by their hash and ``lane``. A key may still come several times.
+
+    All keys with a null have one hash, so each of them gets a lane of its own. The lane of the others is null.
+    """
+    tasks = max(keys.count() // _KEYS_PER_TASK + 1, keys.sparkSession.sparkContext.defaultParallelism)
+    is_hot = hot_key_condition(keys, KEY, share=0.5 / tasks)
+    if is_hot is not None:
+        keys = keys.where(~is_hot).unionByName(keys.where(is_hot).distinct())
+    lane = F.when(any_of(f"{name} IS NULL" for name in KEY), key_digest(KEY))
+    return keys.withColumns({KEY_HASH: key_hash(KEY), "lane": lane}).repartition(tasks, KEY_HASH, "lane")
+
+
 def _stored_hashes(stored: DataFrame) -> DataFrame:
     """The key and hash of each stored row. The database holds the hash as text, the CSV files as a number."""
     return match_columns(stored, [*KEY, KEY_HASH]).withColumn(KEY_HASH, F.col(KEY_HASH).cast("string"))
